@@ -7,7 +7,7 @@ no dates are generated and nothing is joined.
 
 from bisect import bisect_left
 from collections.abc import Iterable, Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,6 +39,12 @@ class BusinessCalendar:
             raise ValueError(f"{column} holds more than {MAX_HOLIDAYS} distinct dates")
         return cls(day for (day,) in days)
 
+    def open_days(self, first: date, last: date) -> list[date]:
+        """The business days from `first` to `last`, both included."""
+        holidays = set(self._days)
+        days = range((first - FIRST_MONDAY).days, (last - FIRST_MONDAY).days + 1)
+        return [FIRST_MONDAY + timedelta(day) for day in days if day % 7 < 5 and day not in holidays]
+
     def days_between(self, start: str, end: str) -> Column:
         """Business days from `start` up to but excluding `end`; 0 if reversed or if either is null."""
         return F.expr(f"greatest({self._ordinal(end)} - {self._ordinal(start)}, 0)")
@@ -52,7 +58,7 @@ class BusinessCalendar:
         ordinal = f"({self._ordinal(f'date_add({day}, 1)')} + {count} - 1)"
         holiday_ordinals = [number - earlier for earlier, number in enumerate(self._weekday_numbers)]
         number = f"({ordinal} + {_count_below(holiday_ordinals, f'({ordinal} + 1)')})"
-        later = f"date_add(DATE'{FIRST_MONDAY}', int(floor({number} * 7 / 5) - pmod({number}, 5) div 3))"
+        later = f"date_add(DATE'{FIRST_MONDAY}', int({number} + 2 * floor({number} / 5)))"
         return F.expr(f"CASE WHEN {count} = 0 THEN {day} WHEN {count} > 0 THEN {later} END")
 
     def next_open_weekday(self, day: str, weekday: int) -> Column:

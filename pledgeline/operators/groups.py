@@ -110,7 +110,7 @@ def by_group_size(
     """
     limit = int(rows.sparkSession.conf.get(HOT_GROUP_ROWS_SETTING, str(DEFAULT_HOT_GROUP_ROWS)))
     ordinary = OrdinaryGroups(tuple(keys))
-    hot = None if _is_small(rows) else _hot_keys(rows, keys, limit)
+    hot = None if _fits_one_task(rows) else _hot_keys(rows, keys, limit)
     if hot is None:
         return transform(rows, ordinary)
     return transform(join_on(rows, hot, keys, "left_anti", nulls_match=True), ordinary).unionByName(
@@ -127,16 +127,23 @@ def join_evenly(
     rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner", nulls_match: bool = False
 ) -> DataFrame:
     """Join `other`, which has few rows per key: by broadcast if it is small, else with hot keys salted."""
-    if _is_small(other):
-        return join_on(rows, F.broadcast(other), keys, how, nulls_match)
+    if _will_be_broadcast(other):
+        return join_on(rows, other, keys, how, nulls_match)
     return by_group_size(rows, keys, lambda part, groups: groups.join(part, other, keys, how, nulls_match))
 
 
-def _is_small(rows: DataFrame) -> bool:
-    """Whether all that `rows` is computed from stays under the session's broadcast threshold."""
+def _fits_one_task(rows: DataFrame) -> bool:
+    """Whether all that `rows` is computed from is no larger than what Spark would broadcast."""
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    input_bytes = sum(leaves.apply(index).stats().sizeInBytes() for index in range(leaves.size()))
-    return input_bytes <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return sum(leaves.apply(index).stats().sizeInBytes() for index in range(leaves.size())) <= _broadcast_bytes(rows)
+
+
+def _will_be_broadcast(rows: DataFrame) -> bool:
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= _broadcast_bytes(rows)
+
+
+def _broadcast_bytes(rows: DataFrame) -> int:
+    return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
 def _hot_keys(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame | None:

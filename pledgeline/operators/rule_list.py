@@ -76,7 +76,7 @@ class RuleList:
     def true_rules(self, own_matches: str) -> Column:
         """The numbers of all rules whose own condition and evidence hold, in order of precedence."""
         numbers = (f"if({test}, {rule.number}, NULL)" for rule, test in zip(self, self._tests(own_matches)))
-        return F.expr(f"array_except(array({', '.join(numbers)}), array(int(NULL)))")
+        return F.expr(f"array_compact(array({', '.join(numbers)}))")
 
     def label_of(self, number: str) -> Column:
         """The label of the rule whose number is in the given column."""

@@ -39,11 +39,9 @@ def contract_due_dates(spark: SparkSession, source_dir: str) -> DataFrame:
     released = read_table(spark, source_dir, "staging_lines").where("datetime_generation_do IS NOT NULL")
     allowed_days = f"if(delai_contractuel_expedition <= {MAX_CONTRACT_DAYS}, delai_contractuel_expedition, NULL)"
     due_date = read_calendar(spark, source_dir).add_days("date(datetime_generation_do)", allowed_days)
-    return distinct_lines(
-        released.withColumn("due_date", due_date),
-        *ROW_LABEL,
-        "datetime_generation_do",
-        "delai_contractuel_expedition",
-        "due_date",
-        F.expr("date(datetime_livraison) <= due_date AS delivered_in_time"),
+    shown = (*ROW_LABEL, "datetime_generation_do", "delai_contractuel_expedition")
+    return (
+        distinct_lines(released, *shown, "datetime_livraison")
+        .withColumn("due_date", due_date)
+        .selectExpr(*shown, "due_date", "date(datetime_livraison) <= due_date AS delivered_in_time")
     )

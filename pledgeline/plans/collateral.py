@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pledgeline.columns import LINE_NUMBER, ORDER, ORDER_BY_NUMBER, all_present
 from pledgeline.operators.distinct import ROW_DIGEST, row_digest
 from pledgeline.operators.groups import Groups, by_group_size
-from pledgeline.plans.facts import with_line_facts
+from pledgeline.plans.facts import SUPPLY_SIGNS, with_line_facts
 from pledgeline.plans.purchase_delay import DELAY_INPUTS, Lookups, with_purchase_delay
 from pledgeline.plans.run import DEFAULT_RUN, Run
 from pledgeline.sources.schemas import STAGING_COLUMNS
@@ -38,7 +38,7 @@ IT_FAULT_FLAGS = ("cause_it_date_oms", "cause_it_sourced", "top_back_ordered", "
 ROLES = {
     "held_up": f"released_late AND NOT bought_to_order AND {all_present((*ORDER, 'code_entrepot'))}",
     "late_purchase": "bought_to_order AND retard_non_annule = 1",
-    "supply_fault": "third_party_warehouse OR planned_past_promise OR received_late OR unblocked_late OR released_late",
+    "supply_fault": " OR ".join(SUPPLY_SIGNS),
     "it_fault": f"exists(array({', '.join(IT_FAULT_FLAGS)}), flag -> flag = 1)",
     "allocation_lag": "int(sign(allocation_hours))",
 }
@@ -92,7 +92,10 @@ def with_damage_flags(lines: DataFrame, groups: Groups, damage: Mapping[str, Seq
     def suffers(harm: Harm) -> str:
         return f"({harm.victim} AND (_min_{harm.name} <> {LINE_NUMBER} OR _max_{harm.name} <> {LINE_NUMBER}))"
 
-    flags = {flag: f"max(if(held_up AND ({' OR '.join(map(suffers, harms))}), 1, 0))" for flag, harms in damage.items()}
+    flags = {
+        flag: f"max(if(held_up AND num_art IS NOT NULL AND ({' OR '.join(map(suffers, harms))}), 1, 0))"
+        for flag, harms in damage.items()
+    }
     releases = groups.with_totals(lines, RELEASE, **culprit_lines)
     return groups.with_totals(releases, LABELLED_ARTICLE, **flags).drop(*culprit_lines)
 

@@ -15,6 +15,9 @@ from pledgeline.sources.schemas import STAGING_COLUMNS
 from pledgeline.sources.tables import read_table
 
 BOUGHT_TO_ORDER = "type_reservation = 'PO (stock futur)'"
+NOT_CANCELLED = "top_annulation IS DISTINCT FROM 1"
+
+SUPPLY_SIGNS = ("third_party_warehouse", "planned_past_promise", "received_late", "unblocked_late", "released_late")
 
 # Stand-ins for missing dates. They make goods that were never planned or never received count as late.
 NEVER_PLANNED = "DATE'2000-01-01'"

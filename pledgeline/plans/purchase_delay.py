@@ -10,7 +10,7 @@ from pledgeline.functions.calendar import BusinessCalendar
 from pledgeline.operators.groups import Groups, by_group_size
 from pledgeline.plans.business_days import read_calendar
 from pledgeline.plans.cadence import ROUTE, delivery_days, join_cadence_to_late_lines
-from pledgeline.plans.reservations import first_reservation_times
+from pledgeline.plans.reservations import Snapshots, first_reservation_times
 from pledgeline.plans.run import DEFAULT_RUN, Run
 from pledgeline.session import concurrently
 from pledgeline.sources.scratch import cut_lineage
@@ -39,9 +39,13 @@ class Lookups:
     calendar: BusinessCalendar
 
     @classmethod
-    def read(cls, spark: SparkSession, source_dir: str, run: Run) -> "Lookups":
+    def read(cls, spark: SparkSession, source_dir: str, run: Run, only_for: DataFrame | None = None) -> "Lookups":
+        """The lookups for all orders, or only for those of the staging rows in `only_for`."""
+        snapshots = Snapshots.read(spark, source_dir)
+        if only_for is not None:
+            snapshots = snapshots.for_orders(only_for)
         times, calendar = concurrently(
-            spark, lambda: first_reservation_times(spark, source_dir, run), lambda: read_calendar(spark, source_dir)
+            spark, lambda: first_reservation_times(snapshots, run), lambda: read_calendar(spark, source_dir)
         )
         reservations = times.selectExpr(
             "num_cc AS num_cmd",

@@ -1,19 +1,50 @@
 """When each order line first got stock, from the order system's three snapshot tables."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pledgeline.columns import LINE_NUMBER
 from pledgeline.functions.order_codes import CODE, CODE_NUMBER, CODE_STORE, CODE_UNIT, EXCLUDED_CODES
 from pledgeline.functions.text import integer_from_text, nearest_integer_from_text, quoted
 from pledgeline.operators.groups import Groups, by_group_size, join_evenly
+from pledgeline.operators.merge import KeySet
 from pledgeline.plans.run import DEFAULT_RUN, Run
 from pledgeline.sources.tables import read_table
 
 OMS_LINE = ("order_id", "line_id")
+KIT_COMPONENT = "contains(tc_po_line_id, ':')"
 
 # A line as it was entered. The same entry can reappear under new ids, which then compete for first.
 ENTRY = (CODE, "tc_po_line_id", "created_dttm")
 
+# What staging and the order system both know of a line within one store.
+STORE_LINE = ("num_cmd", LINE_NUMBER, "num_art")
+
+
+@dataclass(frozen=True)
+class Snapshots:
+    """The order system's allocations, order lines and order headers."""
+
+    allocations: DataFrame
+    lines: DataFrame
+    orders: DataFrame
+
+    @classmethod
+    def read(cls, spark: SparkSession, source_dir: str) -> "Snapshots":
+        tables = ("oms_allocations", "oms_order_lines", "oms_orders")
+        return cls(*(read_table(spark, source_dir, table) for table in tables))
+
+    def for_orders(self, staging: DataFrame) -> "Snapshots":
+        """Only what concerns the order numbers in `staging`, so that a small refresh shuffles little."""
+        numbered = self.orders.withColumn("num_cmd", integer_from_text(CODE_NUMBER))
+        ids = KeySet(KeySet(staging, ["num_cmd"]).matching(numbered), ["purchase_orders_id"])
+        allocations = self.allocations.withColumn("purchase_orders_id", integer_from_text("a_orderid"))
+        return Snapshots(
+            ids.matching(allocations).drop("purchase_orders_id"), ids.matching(self.lines), ids.matching(self.orders)
+        )
+
 
 def with_typed_ids(allocations: DataFrame) -> DataFrame:
     """Add the order and line id of each allocation as integers; null where the text is malformed."""
@@ -28,17 +59,16 @@ def granted_reservations(allocations: DataFrame, run: Run) -> DataFrame:
     return granted.select(*OMS_LINE, "a_createddate", "a_invobjectid").dropna(subset=OMS_LINE)
 
 
-def earliest_entries(reservations: DataFrame, lines: DataFrame, orders: DataFrame, run: Run) -> DataFrame:
+def earliest_entries(snapshots: Snapshots, run: Run) -> DataFrame:
     """For each entry in scope, the lines that were reserved first, with that time.
 
     Reservations are reduced to one time per line before any join, so a line that was reserved and
     snapshotted many times never multiplies the two.
     """
-    first_times = reservations.groupBy(*OMS_LINE).agg(
-        F.expr("if(count(a_createddate) = count(*), min(a_createddate), NULL) AS a_createddate")
-    )
-    codes = _codes_in_scope(orders, run)
-    whole_lines = lines.where(f"{run.in_history} AND NOT contains(tc_po_line_id, ':')").selectExpr(
+    first_time = F.expr("if(count(a_createddate) = count(*), min(a_createddate), NULL) AS a_createddate")
+    first_times = granted_reservations(snapshots.allocations, run).groupBy(*OMS_LINE).agg(first_time)
+    codes = _codes_in_scope(snapshots.orders, run)
+    whole_lines = snapshots.lines.where(f"{run.in_history} AND NOT {KIT_COMPONENT}").selectExpr(
         "purchase_orders_id AS order_id",
         "purchase_orders_line_item_id AS line_id",
         "tc_po_line_id",
@@ -61,10 +91,10 @@ def keep_earliest(candidates: DataFrame) -> DataFrame:
     return candidates.withColumn("_rank", F.expr(rank)).where("_rank = 1").drop("_rank")
 
 
-def earliest_reservations(allocations: DataFrame, lines: DataFrame, orders: DataFrame, run: Run) -> DataFrame:
+def earliest_reservations(snapshots: Snapshots, run: Run) -> DataFrame:
     """Each entry's earliest reservations with the objects they reserved, in the sources' own text."""
-    reservations = granted_reservations(allocations, run)
-    firsts = earliest_entries(reservations, lines, orders, run).distinct()
+    reservations = granted_reservations(snapshots.allocations, run)
+    firsts = earliest_entries(snapshots, run).distinct()
     reserved = join_evenly(reservations, firsts, (*OMS_LINE, "a_createddate"), nulls_match=True)
     return reserved.select(*ENTRY, "sku", "a_createddate", "a_invobjectid")
 
@@ -74,10 +104,24 @@ def describe_reservations(earliest: DataFrame) -> DataFrame:
     return _typed(earliest, "a_invobjectid AS numero_reservation").distinct()
 
 
-def first_reservation_times(spark: SparkSession, source_dir: str, run: Run) -> DataFrame:
+def first_reservation_times(snapshots: Snapshots, run: Run) -> DataFrame:
     """`first_reservation` without the reserved object, which saves a join. Rows may repeat."""
-    allocations, lines, orders = _read_snapshots(spark, source_dir)
-    return _typed(earliest_entries(granted_reservations(allocations, run), lines, orders, run))
+    return _typed(earliest_entries(snapshots, run))
+
+
+def store_lines(spark: SparkSession, source_dir: str, run: Run) -> DataFrame:
+    """The staging rows of the run's store that are recent enough for the order system's history."""
+    if run.store is None:
+        raise ValueError("comparing staging with the order system needs a run for one store")
+    staging = read_table(spark, source_dir, "staging_lines")
+    return staging.where(f"num_ett = {quoted(run.store)} AND date_cre_cmd >= DATE'{run.history_start}'")
+
+
+def reserved_store_lines(spark: SparkSession, source_dir: str, run: Run) -> DataFrame:
+    """The times of first reservations under staging's column names. Rows may repeat."""
+    return first_reservation_times(Snapshots.read(spark, source_dir), run).selectExpr(
+        "num_cc AS num_cmd", f"num_lig_cc AS {LINE_NUMBER}", "num_art", "date_rattachement_oa"
+    )
 
 
 def first_reservation(spark: SparkSession, source_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
@@ -85,11 +129,7 @@ def first_reservation(spark: SparkSession, source_dir: str, run: Run = DEFAULT_R
 
     Simulations, kit components and requests that got no stock are left out.
     """
-    return describe_reservations(earliest_reservations(*_read_snapshots(spark, source_dir), run))
-
-
-def _read_snapshots(spark: SparkSession, source_dir: str) -> list[DataFrame]:
-    return [read_table(spark, source_dir, table) for table in ("oms_allocations", "oms_order_lines", "oms_orders")]
+    return describe_reservations(earliest_reservations(Snapshots.read(spark, source_dir), run))
 
 
 def _codes_in_scope(orders: DataFrame, run: Run) -> DataFrame:

@@ -13,6 +13,11 @@ LATE_EXIT = "ENT - Retard en sortie (pb FIFO ou manque affrètement)"
 PARTY = "substring_index(responsabilite, ' ', 1)"
 PARTIES_AT_FAULT = ("VENTE", "IT", "DISPO", "ENT", "TPT")
 
+BLOCKED_BY_SUPPLIER = "Cause stock bloqué fournisseur"
+
+# Shipments used to get this much grace after their cutoff; they get none now.
+FORMER_GRACE_MINUTES = 45
+
 SALES_AND_IT_RULES = range(1, 9)
 SUPPLY_RULES = range(9, 17)
 WAREHOUSE_RULES = range(17, 24)
@@ -60,7 +65,7 @@ def _supply() -> list[Rule]:
         bought(11, "DISPO - IT date de livraison four > promesse", "planned_past_promise"),
         bought(12, "DISPO - Retard livraison", "received_late"),
         bought(13, "DISPO - retard stock bloqué APPRO", blocked_for("Cause stock bloqué Appro")),
-        bought(14, "DISPO - retard stock bloqué FOUR", blocked_for("Cause stock bloqué fournisseur")),
+        bought(14, "DISPO - retard stock bloqué FOUR", blocked_for(BLOCKED_BY_SUPPLIER)),
         bought(15, "DISPO Cause retard génération DO", "released_late"),
         Rule(16, "DISPO - Cause dommage collateral rupture associée", evidence="cause_dmg_coll_rupt_asso = 1"),
     ]
