@@ -10,9 +10,9 @@ from typing import Any, get_args
 from pledgeline.jobs import JOBS
 from pledgeline.plans.rules import standard_rules
 from pledgeline.plans.run import WINDOW_MONTHS, Run, months_before
+from pledgeline.quality.validation import MalformedValuesError
 from pledgeline.session import build_session
-from pledgeline.sources.schemas import SCHEMAS
-from pledgeline.sources.tables import check_schemas
+from pledgeline.sources.tables import SchemaError, check_schemas
 from pledgeline.streaming.runner import Pace
 
 # How `--set` reads a value, by the type of the job's parameter.
@@ -24,34 +24,49 @@ _READERS: dict[type, Callable[[str], Any]] = {
 }
 
 
+class OptionError(ValueError):
+    """The options do not fit the chosen job."""
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     parser = _parser()
     options = parser.parse_args(arguments)
-    if options.command == "list":
-        for name, job in JOBS.items():
-            print(f"{name:30}{inspect.getdoc(job).splitlines()[0]}")
-    elif options.command == "check":
-        check_schemas(build_session(), options.source, options.table or SCHEMAS)
-        print("The tables are stored as declared.")
+    try:
+        options.action(options)
+    except OptionError as error:
+        parser.error(str(error))
+    except (SchemaError, MalformedValuesError) as error:
+        parser.exit(1, f"pledgeline: {error}\n")
+
+
+def _list(_options: argparse.Namespace) -> None:
+    for name, job in JOBS.items():
+        print(f"{name:30}{inspect.getdoc(job).splitlines()[0]}")
+
+
+def _check(options: argparse.Namespace) -> None:
+    print("Stored as declared:", ", ".join(check_schemas(build_session(), options.source)))
+
+
+def _run(options: argparse.Namespace) -> None:
+    job = JOBS[options.job]
+    parameters = _job_parameters(job, options)
+    spark = build_session()
+    check_schemas(spark, options.source)
+    result = job(spark, options.source, **parameters)
+    if options.output:
+        result.write.parquet(options.output)
     else:
-        try:
-            parameters = job_parameters(JOBS[options.job], options)
-        except ValueError as error:
-            parser.error(str(error))
-        result = JOBS[options.job](build_session(), options.source, **parameters)
-        if options.output:
-            result.write.parquet(options.output)
-        else:
-            result.show(truncate=60)
+        result.show(truncate=60)
 
 
-def job_parameters(job: Callable[..., Any], options: argparse.Namespace) -> dict[str, Any]:
+def _job_parameters(job: Callable[..., Any], options: argparse.Namespace) -> dict[str, Any]:
     """The keyword arguments that the options ask for; fails on any that the job does not take."""
     accepted = inspect.signature(job).parameters
 
     def parameter(name: str, option: str) -> inspect.Parameter:
         if name not in accepted:
-            raise ValueError(f"{job.__name__} does not take {option}")
+            raise OptionError(f"{job.__name__} does not take {option}")
         return accepted[name]
 
     chosen: dict[str, Any] = {}
@@ -66,11 +81,11 @@ def job_parameters(job: Callable[..., Any], options: argparse.Namespace) -> dict
         annotation = parameter(name, name).annotation
         kinds = [kind for kind in get_args(annotation) or [annotation] if kind in _READERS]
         if not kinds:
-            raise ValueError(f"{name} cannot be given with --set")
+            raise OptionError(f"{name} cannot be given with --set")
         try:
             chosen[name] = _READERS[kinds[0]](text)
         except ValueError:
-            raise ValueError(f"{name} must be of type {kinds[0].__name__}, not {text!r}") from None
+            raise OptionError(f"{name} must be of type {kinds[0].__name__}, not {text!r}") from None
     return chosen
 
 
@@ -94,13 +109,14 @@ def _clock(text: str) -> datetime:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="pledgeline", description="Delivery-promise analytics on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("list", help="list the jobs")
+    commands.add_parser("list", help="list the jobs").set_defaults(action=_list)
 
     check = commands.add_parser("check", help="check the columns and types of the source tables")
+    check.set_defaults(action=_check)
     check.add_argument("source", help="folder that holds each source table as <table>.parquet")
-    check.add_argument("--table", action="append", choices=SCHEMAS, help="check only this table; may be repeated")
 
     run = commands.add_parser("run", help="run a job")
+    run.set_defaults(action=_run)
     run.add_argument("job", choices=JOBS, metavar="job", help="a name from `pledgeline list`")
     run.add_argument("source", help="folder that holds each source table as <table>.parquet")
     run.add_argument("--output", help="new folder for the result as Parquet; without it, the first rows are shown")

@@ -78,10 +78,13 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         scope.order_line_scope,
         consistency.staging_oms_reconciliation,
         consistency.late_release_flag_check,
+        consistency.lateness_flag_check,
+        consistency.cadence_gaps,
         consistency.order_line_count_check,
         consistency.verdict_fanout,
         audit.audit_late_counts,
         audit.audit_sample,
+        audit.audit_sample_lines,
         allocations.stream_allocation_landing,
         allocations.stream_first_reservation,
         allocations.stream_unreserved_in_hour,

@@ -34,6 +34,14 @@ def published_table(spark: SparkSession, target: str | None) -> DatedTable:
     return DatedTable(spark, f"{target or new_folder(spark, 'promise')}/published", PROMISE_MONTH)
 
 
+def ensure_published(spark: SparkSession, source_dir: str, target: str | None, run: Run) -> DatedTable:
+    """The published table under `target`; if there is none yet, `run` fills it."""
+    table = published_table(spark, target)
+    if not table.exists:
+        table.write(promise_lines(spark, source_dir, run))
+    return table
+
+
 def insert_into_catalog(rows: DataFrame, table_name: str) -> None:
     """Append published rows to an existing catalog table, matching its columns by position."""
     rows.write.insertInto(table_name)
@@ -122,9 +130,7 @@ def promise_window_refresh(
 
     A table that does not exist yet is first filled by `earlier_run`.
     """
-    table = published_table(spark, target)
-    if not table.exists:
-        table.write(promise_lines(spark, source_dir, earlier_run))
+    table = ensure_published(spark, source_dir, target, earlier_run)
     refresh_window(table, promise_lines(spark, source_dir, run), run.window_start)
     return table.read().select(*MAIN_COLUMNS)
 
@@ -142,19 +148,13 @@ def promise_incremental_refresh(
     order go to `<target>/quarantine`.
     """
     target = target or new_folder(spark, "promise")
-    table = published_table(spark, target)
     updates = read_table(spark, source_dir, "staging_updates")
-
-    def fill_if_new() -> None:
-        if not table.exists:
-            table.write(promise_lines(spark, source_dir, earlier_run))
-
-    touched, lookups, *_ = concurrently(
+    touched = KeySet(usable_updates(updates), ORDER)
+    table, lookups, _ = concurrently(
         spark,
-        lambda: KeySet(usable_updates(updates), ORDER),
-        lambda: Lookups.read(spark, source_dir, run, only_for=usable_updates(updates)),
+        lambda: ensure_published(spark, source_dir, target, earlier_run),
+        lambda: Lookups.read(spark, source_dir, run, only_for=touched).computed(),
         lambda: quarantine_updates(updates, f"{target}/quarantine"),
-        fill_if_new,
     )
     replace_keys(table, touched, published_rows(current_updates(updates), lookups, run))
     return touched.mark(table.read().select(*MAIN_COLUMNS), "refreshed")

@@ -62,8 +62,8 @@ def _late_counts(staging: DataFrame) -> DataFrame:
     members = {"warehouse": "code_entrepot", "carrier": "nom_transporteur_agg", "supplier": "num_foucom"}
     shipped = staging.where(all_present((*members.values(), "datetime_expedition")))
     return (
-        distinct_lines(shipped, *(F.expr(f"{column} AS {name}") for name, column in members.items()), "retard_non_annule")
-        .groupBy(*members)
+        distinct_lines(shipped, *members.values(), "retard_non_annule")
+        .groupBy(*(F.col(column).alias(name) for name, column in members.items()))
         .agg(F.expr("count(*) AS n_rows"), F.expr("count_if(retard_non_annule > 0) AS late"))
     )
 

@@ -59,6 +59,11 @@ def with_categories(lines: DataFrame, categories: Mapping[str, str]) -> DataFram
 
 
 def fit_on_categories(training: DataFrame, categories: Mapping[str, str], estimator: Estimator) -> PipelineModel:
-    """Fit a linear estimator with one effect for each value of each category."""
+    """Fit a linear estimator of `label`, with one effect for each value of each category.
+
+    Lines that look alike are merged into one of their summed weight, which gives the same fit. The
+    optimizer's passes then run over the combinations that occur, not over all lines.
+    """
     hasher = FeatureHasher(inputCols=list(categories), outputCol="features", numFeatures=HASHED_FEATURES)
-    return Pipeline(stages=[hasher, estimator]).fit(with_categories(training, categories))
+    merged = with_categories(training, categories).groupBy(*categories, "label").agg(F.sum("weight").alias("weight"))
+    return Pipeline(stages=[hasher, estimator]).fit(stash(merged))

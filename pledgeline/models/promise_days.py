@@ -40,15 +40,13 @@ DAYS_WITHOUT_HISTORY = 0
 
 def train_promise_days(history: DataFrame, model_dir: str) -> None:
     """Fit the regression and each class's safety margin on delivered lines, and store both in a new folder."""
-    estimator = LinearRegression(
-        labelCol="actual_days", weightCol="weight", regParam=1e-3, standardization=False, maxIter=30, tol=1e-4
-    )
-    regression = fit_on_categories(history, CATEGORIES, estimator)
+    estimator = LinearRegression(weightCol="weight", regParam=1e-3, standardization=False, maxIter=30, tol=1e-4)
+    regression = fit_on_categories(history.withColumn("label", F.col("actual_days")), CATEGORIES, estimator)
     regression.save(f"{model_dir}/regression")
     overruns = (
         _with_class(history, regression)
-        .selectExpr("actual_days - expected_days AS overrun", "weight", f"array(expected_days, {ALL_CLASSES}) AS classes")
-        .withColumn("expected_days", F.explode("classes"))
+        .withColumn("overrun", F.expr("actual_days - expected_days"))
+        .withColumn("expected_days", F.expr(f"explode(array(expected_days, {ALL_CLASSES}))"))
         .groupBy("expected_days", "overrun")
         .agg(F.sum("weight").alias("weight"))
     )

@@ -54,9 +54,8 @@ def supplier_segments(spark: SparkSession, source_dir: str, segments: int = 4) -
 def _best_clustering(points: DataFrame, segments: int, total_spread: float) -> KMeansModel:
     attempts = []
     for seed in range(MAX_STARTS):
-        model = KMeans(k=segments, seed=seed, initSteps=2 + seed, maxIter=200, tol=1e-4, predictionCol="segment").fit(
-            points
-        )
+        kmeans = KMeans(k=segments, seed=seed, initSteps=2 + seed, maxIter=200, predictionCol="segment")
+        model = kmeans.fit(points)
         empty = segments - sum(size > 0 for size in model.summary.clusterSizes)
         spread = model.summary.trainingCost / total_spread
         if not empty and spread <= ACCEPTED_SPREAD:

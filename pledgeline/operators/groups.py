@@ -9,9 +9,12 @@ and salted joins to hot ones. Both ways give the same rows.
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from itertools import starmap
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from pledgeline.sources.scratch import cut_lineage
 
@@ -23,6 +26,9 @@ DEFAULT_HOT_GROUP_ROWS = 100_000
 # ordinary one, and then holds less than a ten-thousandth of the table.
 MAX_HOT_GROUPS = 10_000
 
+# The most rows of a narrow lookup table that are broadcast whatever the session's threshold.
+MAX_LOOKUP_ROWS = 500_000
+
 _SLICE = "_slice"
 
 
@@ -49,6 +55,10 @@ class OrdinaryGroups:
         """Shuffle once, so that later totals, windows and aggregates within a group need no shuffle."""
         return rows.repartition(*self.group_keys)
 
+    def thin_copies(self, rows: DataFrame) -> DataFrame:
+        """For work to which repeated rows make no difference: leave no more copies of a row than fit a task."""
+        return rows
+
     def with_totals(self, rows: DataFrame, keys: Sequence[str], **aggregates: str) -> DataFrame:
         """Add SQL aggregates over the rows that have the same `keys`, nulls together, to every row."""
         partition = ", ".join(dict.fromkeys((*self.group_keys, *keys)))
@@ -76,6 +86,9 @@ class HotGroups:
     def gather(self, rows: DataFrame) -> DataFrame:
         return rows
 
+    def thin_copies(self, rows: DataFrame) -> DataFrame:
+        return rows.distinct()
+
     def with_totals(self, rows: DataFrame, keys: Sequence[str], **aggregates: str) -> DataFrame:
         sliced = self._sliced(rows)
         totals = sliced.groupBy(*keys).agg(
@@ -100,22 +113,29 @@ class HotGroups:
 Groups = OrdinaryGroups | HotGroups
 
 
-def by_group_size(
-    rows: DataFrame, keys: Sequence[str], transform: Callable[[DataFrame, Groups], DataFrame]
-) -> DataFrame:
-    """Apply `transform` to the ordinary and to the hot groups of `rows`, and unite the results.
+def split_by_group_size(rows: DataFrame, keys: Sequence[str]) -> list[tuple[DataFrame, Groups]]:
+    """The rows of ordinary groups and, if there are any, those of hot groups, each with their operations.
 
     The groups are counted at once, by a job that reads only the keys. That job is skipped if the
     whole input is small enough for one task.
     """
     limit = int(rows.sparkSession.conf.get(HOT_GROUP_ROWS_SETTING, str(DEFAULT_HOT_GROUP_ROWS)))
     ordinary = OrdinaryGroups(tuple(keys))
-    hot = None if _fits_one_task(rows) else _hot_keys(rows, keys, limit)
-    if hot is None:
-        return transform(rows, ordinary)
-    return transform(join_on(rows, hot, keys, "left_anti", nulls_match=True), ordinary).unionByName(
-        transform(join_on(rows, hot, keys, "left_semi", nulls_match=True), HotGroups(limit))
-    )
+    hot_keys = [] if _fits_one_task(rows) else _largest_keys(rows, keys, limit)
+    if not hot_keys:
+        return [(rows, ordinary)]
+    hot = F.broadcast(rows.sparkSession.createDataFrame(hot_keys, rows.select(*keys).schema))
+    return [
+        (join_on(rows, hot, keys, "left_anti", nulls_match=True), ordinary),
+        (join_on(_narrowed_to(rows, hot_keys), hot, keys, "left_semi", nulls_match=True), HotGroups(limit)),
+    ]
+
+
+def by_group_size(
+    rows: DataFrame, keys: Sequence[str], transform: Callable[[DataFrame, Groups], DataFrame]
+) -> DataFrame:
+    """Apply `transform` to the ordinary and to the hot groups of `rows`, and unite the results."""
+    return reduce(DataFrame.unionByName, starmap(transform, split_by_group_size(rows, keys)))
 
 
 def with_group_totals(rows: DataFrame, keys: Sequence[str], **aggregates: str) -> DataFrame:
@@ -132,6 +152,13 @@ def join_evenly(
     return by_group_size(rows, keys, lambda part, groups: groups.join(part, other, keys, how, nulls_match))
 
 
+def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join a narrow table that should be small: by broadcast once that is confirmed, else with hot keys salted."""
+    if _will_be_broadcast(lookup) or lookup.count() <= MAX_LOOKUP_ROWS:
+        return join_on(rows, F.broadcast(lookup), keys, how)
+    return join_evenly(rows, lookup, keys, how)
+
+
 def _fits_one_task(rows: DataFrame) -> bool:
     """Whether all that `rows` is computed from is no larger than what Spark would broadcast."""
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
@@ -146,8 +173,15 @@ def _broadcast_bytes(rows: DataFrame) -> int:
     return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame | None:
+def _largest_keys(rows: DataFrame, keys: Sequence[str], limit: int) -> list[Row]:
     sizes = rows.groupBy(*keys).agg(F.expr("count(*) AS _size"))
-    largest = sizes.where(f"_size > {limit}").orderBy(F.desc("_size")).limit(MAX_HOT_GROUPS).drop("_size")
-    found = largest.collect()
-    return F.broadcast(rows.sparkSession.createDataFrame(found, largest.schema)) if found else None
+    return sizes.where(f"_size > {limit}").orderBy(F.desc("_size")).drop("_size").take(MAX_HOT_GROUPS)
+
+
+def _narrowed_to(rows: DataFrame, hot_keys: list[Row]) -> DataFrame:
+    """Filter on an integer first key, which Parquet can use to skip row groups that hold no hot key."""
+    name, values = hot_keys[0].__fields__[0], {key[0] for key in hot_keys}
+    if not isinstance(rows.schema[name].dataType, IntegralType):
+        return rows
+    listed = ", ".join("NULL" if value is None else str(value) for value in values)
+    return rows.where(f"{name} IN ({listed})" + (f" OR {name} IS NULL" if None in values else ""))

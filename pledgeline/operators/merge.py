@@ -28,6 +28,10 @@ class KeySet:
         """The rows whose key is in the set."""
         return join_evenly(rows, self._values, self.keys, "left_semi", nulls_match=True)
 
+    def matching_on(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The rows that agree with some key of the set in the given part of its columns."""
+        return join_evenly(rows, self._values.select(*keys).distinct(), keys, "left_semi", nulls_match=True)
+
     def others(self, rows: DataFrame) -> DataFrame:
         """The rows whose key is not in the set."""
         return join_evenly(rows, self._values, self.keys, "left_anti", nulls_match=True)

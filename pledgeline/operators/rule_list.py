@@ -95,5 +95,10 @@ class RuleList:
         return self.numbers.index(number)
 
 
+def first_that_holds(**conditions: str) -> Column:
+    """For short lists that need no numbers: the name of the first true SQL condition, or null."""
+    return F.expr(f"CASE {' '.join(f'WHEN {test} THEN {quoted(name)}' for name, test in conditions.items())} END")
+
+
 def _with_evidence(rule: Rule, test: str) -> str:
     return f"({test}) AND ({rule.evidence})" if rule.evidence else test

@@ -1,8 +1,4 @@
-"""Questions about rows in time order.
-
-A group's timeline can be too long for one task, so it is reduced to one row per instant, solved
-hour by hour, and then stitched together from one summary row per hour.
-"""
+"""Questions about rows in time order, for groups whose timeline may be too long for one task."""
 
 from collections.abc import Sequence
 
@@ -10,13 +6,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pledgeline.functions.times import start_of_hour
-from pledgeline.operators.groups import Groups, by_group_size, join_on
+from pledgeline.operators.groups import Groups, by_group_size, join_on, with_group_totals
+
+
+def earliest_rows(rows: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
+    """Each group's distinct rows with the earliest `time`. An unknown time counts as earliest, and ties all stay."""
+    # Inside a struct, null is the least value; a plain minimum would skip it.
+    timed = with_group_totals(rows, keys, _first=f"min(struct({time}))")
+    return timed.where(f"{time} <=> _first.{time}").drop("_first").distinct()
 
 
 def later_minimum(rows: DataFrame, keys: Sequence[str], time: str, value: str, name: str) -> DataFrame:
     """One row per group and `time` with, as `name`, the least `value` at any strictly later time.
 
-    Keys and times must not be null.
+    Keys and times must not be null. One window sees the instants of a single hour, and a second one
+    sees one row per hour.
     """
 
     def least_after(partition: Sequence[str], order: str) -> str:
@@ -37,7 +41,8 @@ def value_changes(rows: DataFrame, keys: Sequence[str], time: str, value: str) -
     """One row per group whose `value` changes along its distinct pairs of `time` and `value`.
 
     Gives `n_changes`, `n_values`, `first_value`, `first_at`, `last_value` and `last_at`. Pairs with
-    the same time follow each other in the order of their values. No input may be null.
+    the same time follow each other in the order of their values. No input may be null. The timeline
+    is summarised per instant, then per hour, and only the hours are brought together.
     """
 
     def summarise(part: DataFrame, groups: Groups) -> DataFrame:

@@ -1,7 +1,6 @@
 """Lead times and due dates of order lines in business days."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pledgeline.columns import ROW_LABEL
 from pledgeline.functions.calendar import BusinessCalendar, register_sql_function

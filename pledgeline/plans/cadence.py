@@ -1,7 +1,6 @@
 """Suppliers' weekly delivery slots for customer orders.
 
-The cadence table grows with stores and suppliers, not with orders. Spark broadcasts it while its
-size is under the session's threshold, and otherwise shuffles it and splits skewed keys adaptively.
+The cadence table grows with stores and suppliers, not with orders, so it is joined as a lookup.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,6 +9,7 @@ from pyspark.sql import functions as F
 from pledgeline.columns import ROW_LABEL
 from pledgeline.functions.calendar import BusinessCalendar
 from pledgeline.functions.text import integer_from_text
+from pledgeline.operators.groups import join_lookup
 from pledgeline.plans.business_days import read_calendar
 from pledgeline.plans.facts import BOUGHT_TO_ORDER, distinct_lines, with_deadlines
 from pledgeline.sources.tables import read_table
@@ -73,8 +73,8 @@ def next_supplier_slot(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _join_route(lines: DataFrame, cadence: DataFrame, supplier: str) -> DataFrame:
-    same_route = [integer_from_text("num_ett") == F.col("magasin"), F.expr(f"{supplier} = code_fournisseur")]
-    return lines.join(cadence, same_route, "left").drop(*ROUTE)
+    routed = lines.withColumns(dict(zip(ROUTE, (integer_from_text("num_ett"), F.expr(supplier)))))
+    return join_lookup(routed, cadence, ROUTE, "left").drop(*ROUTE)
 
 
 def _first_slot(calendar: BusinessCalendar) -> Column:

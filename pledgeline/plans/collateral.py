@@ -18,7 +18,7 @@ from pledgeline.columns import LINE_NUMBER, ORDER, ORDER_BY_NUMBER, all_present
 from pledgeline.operators.distinct import ROW_DIGEST, row_digest
 from pledgeline.operators.groups import Groups, by_group_size
 from pledgeline.plans.facts import SUPPLY_SIGNS, with_line_facts
-from pledgeline.plans.purchase_delay import DELAY_INPUTS, Lookups, with_purchase_delay
+from pledgeline.plans.purchase_delay import DELAY_INPUTS, Lookups, by_order_size, with_purchase_delay
 from pledgeline.plans.run import DEFAULT_RUN, Run
 from pledgeline.sources.schemas import STAGING_COLUMNS
 from pledgeline.sources.tables import read_table
@@ -102,14 +102,13 @@ def with_damage_flags(lines: DataFrame, groups: Groups, damage: Mapping[str, Seq
 
 def collateral_supply(spark: SparkSession, source_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Every article and container of each order, flagged if a sibling's late supply held it up."""
-    lookups = Lookups.read(spark, source_dir, run)
 
-    def flag(lines: DataFrame, groups: Groups) -> DataFrame:
+    def flag(lines: DataFrame, groups: Groups, lookups: Lookups, run: Run) -> DataFrame:
         flagged = with_damage_flags(with_slow_purchases(lines, groups, lookups, run), groups, SUPPLY_DAMAGE)
         return flagged.select(*ORDER, "type_reservation", "num_art", "id_unique_contenant", SUPPLY_FLAG).distinct()
 
-    staging = read_table(spark, source_dir, "staging_lines")
-    return by_group_size(sibling_inputs(staging, run, "type_reservation"), ORDER_BY_NUMBER, flag)
+    lines = sibling_inputs(read_table(spark, source_dir, "staging_lines"), run, "type_reservation")
+    return by_order_size(lines, Lookups.read(spark, source_dir, run), run, flag)
 
 
 def collateral_it(spark: SparkSession, source_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
@@ -131,9 +130,8 @@ def culprit_supplier_impact(spark: SparkSession, source_dir: str, run: Run = DEF
     The pairs are counted without being formed. A culprit holds up all waiting rows of its release
     but those of its own line, so a supplier with culprits on two lines holds up all of them.
     """
-    lookups = Lookups.read(spark, source_dir, run)
 
-    def per_release(lines: DataFrame, groups: Groups) -> DataFrame:
+    def per_release(lines: DataFrame, groups: Groups, lookups: Lookups, run: Run) -> DataFrame:
         involved = (
             with_slow_purchases(lines, groups, lookups, run)
             .selectExpr(*RELEASE, LINE_NUMBER, "num_foucom", ROW_DIGEST, "held_up", f"{LATE_SUPPLY.culprit} AS culprit")
@@ -151,7 +149,7 @@ def culprit_supplier_impact(spark: SparkSession, source_dir: str, run: Run = DEF
 
     lines = sibling_inputs(read_table(spark, source_dir, "staging_lines"), run, row_digest(STAGING_COLUMNS))
     return (
-        by_group_size(lines, ORDER_BY_NUMBER, per_release)
+        by_order_size(lines, Lookups.read(spark, source_dir, run), run, per_release)
         .groupBy("num_foucom")
         .agg(
             F.sum("culprit_rows").alias("culprit_rows"),

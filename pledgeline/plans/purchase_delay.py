@@ -1,19 +1,22 @@
 """How long a line waited for its first reservation, and whether that was too long for its supplier."""
 
+from collections.abc import Callable
 from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pledgeline.columns import LINE_NUMBER, PACKED_ARTICLE
+from pledgeline.columns import LINE_NUMBER, ORDER_BY_NUMBER, PACKED_ARTICLE
 from pledgeline.functions.calendar import BusinessCalendar
-from pledgeline.operators.groups import Groups, by_group_size
+from pledgeline.operators.groups import Groups, by_group_size, split_by_group_size
+from pledgeline.operators.merge import KeySet
 from pledgeline.plans.business_days import read_calendar
 from pledgeline.plans.cadence import ROUTE, delivery_days, join_cadence_to_late_lines
 from pledgeline.plans.reservations import Snapshots, first_reservation_times
 from pledgeline.plans.run import DEFAULT_RUN, Run
 from pledgeline.session import concurrently
-from pledgeline.sources.scratch import cut_lineage
+from pledgeline.sources.scratch import stash
 from pledgeline.sources.tables import read_table
 
 # The order system does not know the order date, so a reused order number matches across dates.
@@ -37,10 +40,11 @@ class Lookups:
     reservations: DataFrame
     cadence: DataFrame
     calendar: BusinessCalendar
+    is_computed: bool = False
 
     @classmethod
-    def read(cls, spark: SparkSession, source_dir: str, run: Run, only_for: DataFrame | None = None) -> "Lookups":
-        """The lookups for all orders, or only for those of the staging rows in `only_for`."""
+    def read(cls, spark: SparkSession, source_dir: str, run: Run, only_for: KeySet | None = None) -> "Lookups":
+        """The lookups for all orders, or only for those in `only_for`."""
         snapshots = Snapshots.read(spark, source_dir)
         if only_for is not None:
             snapshots = snapshots.for_orders(only_for)
@@ -60,7 +64,16 @@ class Lookups:
 
     def computed(self) -> "Lookups":
         """The lookups with the reservations worked out once, for several runs or batches to share."""
-        return replace(self, reservations=cut_lineage(self.reservations))
+        return self if self.is_computed else replace(self, reservations=stash(self.reservations), is_computed=True)
+
+
+def by_order_size(
+    lines: DataFrame, lookups: Lookups, run: Run, step: Callable[[DataFrame, Groups, Lookups, Run], DataFrame]
+) -> DataFrame:
+    """Apply a step of the job to ordinary and to hot orders, which share one computation of the lookups."""
+    parts = split_by_group_size(lines, ORDER_BY_NUMBER)
+    shared = lookups.computed() if len(parts) > 1 else lookups
+    return reduce(DataFrame.unionByName, (step(rows, groups, shared, run) for rows, groups in parts))
 
 
 def with_purchase_delay(lines: DataFrame, groups: Groups, lookups: Lookups, run: Run) -> DataFrame:

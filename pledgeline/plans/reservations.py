@@ -1,15 +1,21 @@
-"""When each order line first got stock, from the order system's three snapshot tables."""
+"""When each order line first got stock, from the order system's three snapshot tables.
+
+An unknown reservation time counts as the earliest, and ties all stay. Each line's reservations are
+reduced to its earliest before any join, so a line that was reserved and snapshotted many times never
+multiplies the two.
+"""
 
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pledgeline.columns import LINE_NUMBER
+from pledgeline.columns import LINE_NUMBER, all_present
 from pledgeline.functions.order_codes import CODE, CODE_NUMBER, CODE_STORE, CODE_UNIT, EXCLUDED_CODES
 from pledgeline.functions.text import integer_from_text, nearest_integer_from_text, quoted
-from pledgeline.operators.groups import Groups, by_group_size, join_evenly
+from pledgeline.operators.groups import Groups, by_group_size
 from pledgeline.operators.merge import KeySet
+from pledgeline.operators.sequences import earliest_rows
 from pledgeline.plans.run import DEFAULT_RUN, Run
 from pledgeline.sources.tables import read_table
 
@@ -17,7 +23,7 @@ OMS_LINE = ("order_id", "line_id")
 KIT_COMPONENT = "contains(tc_po_line_id, ':')"
 
 # A line as it was entered. The same entry can reappear under new ids, which then compete for first.
-ENTRY = (CODE, "tc_po_line_id", "created_dttm")
+ENTRY = ("created_dttm", CODE, "tc_po_line_id")
 
 # What staging and the order system both know of a line within one store.
 STORE_LINE = ("num_cmd", LINE_NUMBER, "num_art")
@@ -33,13 +39,14 @@ class Snapshots:
 
     @classmethod
     def read(cls, spark: SparkSession, source_dir: str) -> "Snapshots":
+        """The three tables of a source folder."""
         tables = ("oms_allocations", "oms_order_lines", "oms_orders")
         return cls(*(read_table(spark, source_dir, table) for table in tables))
 
-    def for_orders(self, staging: DataFrame) -> "Snapshots":
-        """Only what concerns the order numbers in `staging`, so that a small refresh shuffles little."""
+    def for_orders(self, orders: KeySet) -> "Snapshots":
+        """Only what concerns the given orders' numbers, so that a small refresh shuffles little."""
         numbered = self.orders.withColumn("num_cmd", integer_from_text(CODE_NUMBER))
-        ids = KeySet(KeySet(staging, ["num_cmd"]).matching(numbered), ["purchase_orders_id"])
+        ids = KeySet(orders.matching_on(numbered, ["num_cmd"]), ["purchase_orders_id"])
         allocations = self.allocations.withColumn("purchase_orders_id", integer_from_text("a_orderid"))
         return Snapshots(
             ids.matching(allocations).drop("purchase_orders_id"), ids.matching(self.lines), ids.matching(self.orders)
@@ -53,50 +60,10 @@ def with_typed_ids(allocations: DataFrame) -> DataFrame:
     )
 
 
-def granted_reservations(allocations: DataFrame, run: Run) -> DataFrame:
-    """The recent allocations that reserved something for an identifiable line."""
-    granted = with_typed_ids(allocations.where(f"{run.in_history} AND a_invobjectid IS NOT NULL"))
-    return granted.select(*OMS_LINE, "a_createddate", "a_invobjectid").dropna(subset=OMS_LINE)
-
-
-def earliest_entries(snapshots: Snapshots, run: Run) -> DataFrame:
-    """For each entry in scope, the lines that were reserved first, with that time.
-
-    Reservations are reduced to one time per line before any join, so a line that was reserved and
-    snapshotted many times never multiplies the two.
-    """
-    first_time = F.expr("if(count(a_createddate) = count(*), min(a_createddate), NULL) AS a_createddate")
-    first_times = granted_reservations(snapshots.allocations, run).groupBy(*OMS_LINE).agg(first_time)
-    codes = _codes_in_scope(snapshots.orders, run)
-    whole_lines = snapshots.lines.where(f"{run.in_history} AND NOT {KIT_COMPONENT}").selectExpr(
-        "purchase_orders_id AS order_id",
-        "purchase_orders_line_item_id AS line_id",
-        "tc_po_line_id",
-        "created_dttm",
-        "sku",
-    )
-
-    def match(rows: DataFrame, groups: Groups) -> DataFrame:
-        return groups.join(groups.join(rows, first_times, OMS_LINE), codes, ["order_id"])
-
-    return keep_earliest(by_group_size(whole_lines, ["order_id"], match))
-
-
-def keep_earliest(candidates: DataFrame) -> DataFrame:
-    """Keep each entry's earliest rows. An unknown time counts as earliest, and ties all stay.
-
-    Spark discards the later rows of each task before the shuffle.
-    """
-    rank = f"rank() OVER (PARTITION BY created_dttm, {CODE}, tc_po_line_id ORDER BY a_createddate NULLS FIRST)"
-    return candidates.withColumn("_rank", F.expr(rank)).where("_rank = 1").drop("_rank")
-
-
 def earliest_reservations(snapshots: Snapshots, run: Run) -> DataFrame:
     """Each entry's earliest reservations with the objects they reserved, in the sources' own text."""
-    reservations = granted_reservations(snapshots.allocations, run)
-    firsts = earliest_entries(snapshots, run).distinct()
-    reserved = join_evenly(reservations, firsts, (*OMS_LINE, "a_createddate"), nulls_match=True)
-    return reserved.select(*ENTRY, "sku", "a_createddate", "a_invobjectid")
+    per_line = earliest_rows(_granted(snapshots.allocations, run), OMS_LINE, "a_createddate")
+    return _first_of_each_entry(per_line, snapshots, run).select(*ENTRY, "sku", "a_createddate", "a_invobjectid")
 
 
 def describe_reservations(earliest: DataFrame) -> DataFrame:
@@ -105,8 +72,10 @@ def describe_reservations(earliest: DataFrame) -> DataFrame:
 
 
 def first_reservation_times(snapshots: Snapshots, run: Run) -> DataFrame:
-    """`first_reservation` without the reserved object, which saves a join. Rows may repeat."""
-    return _typed(earliest_entries(snapshots, run))
+    """`first_reservation` without the reserved object, for which a plain aggregate is enough. Rows may repeat."""
+    first_time = F.expr("if(count(a_createddate) = count(*), min(a_createddate), NULL) AS a_createddate")
+    per_line = _granted(snapshots.allocations, run).groupBy(*OMS_LINE).agg(first_time)
+    return _typed(_first_of_each_entry(per_line, snapshots, run))
 
 
 def store_lines(spark: SparkSession, source_dir: str, run: Run) -> DataFrame:
@@ -132,6 +101,32 @@ def first_reservation(spark: SparkSession, source_dir: str, run: Run = DEFAULT_R
     return describe_reservations(earliest_reservations(Snapshots.read(spark, source_dir), run))
 
 
+def _granted(allocations: DataFrame, run: Run) -> DataFrame:
+    """The recent allocations that reserved something for an identifiable line."""
+    granted = with_typed_ids(allocations.where(f"{run.in_history} AND a_invobjectid IS NOT NULL"))
+    return granted.select(*OMS_LINE, "a_createddate", "a_invobjectid").where(all_present(OMS_LINE))
+
+
+def _first_of_each_entry(per_line: DataFrame, snapshots: Snapshots, run: Run) -> DataFrame:
+    """Tie the lines' earliest reservations to their entries in scope, and keep each entry's earliest."""
+    codes = _codes_in_scope(snapshots.orders, run)
+    whole_lines = snapshots.lines.where(f"{run.in_history} AND NOT {KIT_COMPONENT}").selectExpr(
+        "purchase_orders_id AS order_id",
+        "purchase_orders_line_item_id AS line_id",
+        "tc_po_line_id",
+        "created_dttm",
+        "sku",
+    )
+
+    def match(rows: DataFrame, groups: Groups) -> DataFrame:
+        return groups.join(groups.join(groups.thin_copies(rows), per_line, OMS_LINE), codes, ["order_id"])
+
+    # Spark discards each task's later rows before it shuffles for this rank.
+    rank = f"rank() OVER (PARTITION BY {', '.join(ENTRY)} ORDER BY a_createddate NULLS FIRST)"
+    ranked = by_group_size(whole_lines, ["order_id"], match).withColumn("_rank", F.expr(rank))
+    return ranked.where("_rank = 1").drop("_rank")
+
+
 def _codes_in_scope(orders: DataFrame, run: Run) -> DataFrame:
     conditions = [
         run.in_history,

@@ -6,13 +6,14 @@ evidence is gathered and the winning rule is picked without another shuffle.
 """
 
 from collections.abc import Collection
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pledgeline.columns import ORDER_BY_NUMBER, PACKED_ARTICLE, ROW_LABEL, all_present
+from pledgeline.columns import PACKED_ARTICLE, ROW_LABEL, all_present
 from pledgeline.operators.distinct import row_digest
-from pledgeline.operators.groups import Groups, by_group_size
+from pledgeline.operators.groups import Groups
 from pledgeline.plans.collateral import (
     IT_DAMAGE,
     IT_FLAG,
@@ -24,7 +25,7 @@ from pledgeline.plans.collateral import (
     with_slow_purchases,
 )
 from pledgeline.plans.facts import distinct_lines, with_line_facts
-from pledgeline.plans.purchase_delay import DELAY_COLUMNS, Lookups
+from pledgeline.plans.purchase_delay import DELAY_COLUMNS, Lookups, by_order_size
 from pledgeline.plans.rules import SALES_AND_IT_RULES, SUPPLY_RULES, TRANSPORT_RULES, WAREHOUSE_RULES
 from pledgeline.plans.run import DEFAULT_RUN, Run
 from pledgeline.sources.schemas import STAGING_COLUMNS
@@ -37,7 +38,14 @@ NOT_KNOWN_PUNCTUAL = "top_retard_expedito IS DISTINCT FROM 0"
 
 
 def responsibility_inputs(staging: DataFrame, run: Run, *keep: str | Column) -> DataFrame:
-    """Staging rows cut down to what `assign_responsibility` needs, plus `keep`."""
+    """Staging rows cut down to what `assign_responsibility` needs, plus `keep`.
+
+    Siblings share their order date, so orders older than every line in the window cannot bear on it.
+    That bound reaches the scan, and the work follows the length of the window, not of the history.
+    """
+    if run.window_start is not None:
+        (oldest,) = staging.where(run.in_window).selectExpr("min(date_cre_cmd)").first()
+        staging = staging.where(f"date_cre_cmd >= DATE'{oldest or date.max}' OR date_cre_cmd IS NULL")
     return sibling_inputs(staging, run, "date_liv_initiale", run.rules.own_matches().alias(OWN_MATCHES), *keep)
 
 
@@ -61,11 +69,7 @@ def classify_lines(staging: DataFrame, lookups: Lookups, run: Run, *keep: str |
     Staging rows that differ only in columns that are neither needed nor kept come out as one row.
     That suits questions about lines and orders; use `classified_rows` to count rows.
     """
-    return by_group_size(
-        responsibility_inputs(staging, run, *keep),
-        ORDER_BY_NUMBER,
-        lambda lines, groups: assign_responsibility(lines, groups, lookups, run),
-    )
+    return by_order_size(responsibility_inputs(staging, run, *keep), lookups, run, assign_responsibility)
 
 
 def classified_lines(spark: SparkSession, source_dir: str, run: Run, *keep: str | Column) -> DataFrame:
@@ -108,7 +112,9 @@ def transport_rules(spark: SparkSession, source_dir: str, run: Run = DEFAULT_RUN
 
 def _own_faults(staging: DataFrame, run: Run, numbers: Collection[int]) -> DataFrame:
     rules = run.rules.self_evident(numbers)
-    matched = with_line_facts(staging, run).withColumn("rule_no", rules.first_match()).where("rule_no IS NOT NULL")
+    # Exploding the single value stops Spark from copying all conditions into the filter and testing them twice.
+    tested = with_line_facts(staging, run).withColumn("rule_no", F.explode(F.array(rules.first_match())))
+    matched = tested.where("rule_no IS NOT NULL")
     return distinct_lines(matched, *ROW_LABEL, "rule_no").withColumn("responsabilite", rules.label_of("rule_no"))
 
 

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pledgeline.columns import ORDER, ORDER_BY_NUMBER
+from pledgeline.columns import ORDER
 from pledgeline.functions.order_codes import published_order_id
 from pledgeline.functions.text import quoted
-from pledgeline.operators.groups import Groups, by_group_size
-from pledgeline.plans.purchase_delay import Lookups
+from pledgeline.operators.groups import Groups
+from pledgeline.plans.purchase_delay import Lookups, by_order_size
 from pledgeline.plans.responsibility import EVIDENCE, assign_responsibility, classified_lines, responsibility_inputs
 from pledgeline.plans.rules import CUSTOMER_CHOICE
 from pledgeline.plans.run import DEFAULT_RUN, Run
@@ -57,14 +57,9 @@ def published_rows(staging: DataFrame, lookups: Lookups, run: Run, own_flags: bo
     The staging row crosses the shuffles packed in one struct, which Spark copies as a block of bytes
     instead of field by field.
     """
-
-    def judge(lines: DataFrame, groups: Groups) -> DataFrame:
-        judged = groups.with_totals(assign_responsibility(lines, groups, lookups, run), ORDER, **ORDER_SIGNS)
-        return judged.selectExpr("_staging", *EVIDENCE, "responsabilite", f"{PROMISE_BROKEN} AS _broken")
-
     packed = F.expr(f"struct({', '.join(staging.columns)}) AS _staging")
     lines = responsibility_inputs(staging, run, *VERDICT_INPUTS, packed)
-    unpacked = by_group_size(lines, ORDER_BY_NUMBER, judge).selectExpr(
+    unpacked = by_order_size(lines, lookups, run, _with_order_verdict).selectExpr(
         "_staging.*", "_staging.nb_ligne_commande AS nb_ligne_dans_cmd", *EVIDENCE, "responsabilite", "_broken"
     )
     measures = {name: F.expr(measure) for name, measure in lateness_measures(own_flags).items()}
@@ -82,3 +77,8 @@ def late_orders(spark: SparkSession, source_dir: str, run: Run = DEFAULT_RUN) ->
     """Orders that missed their promise, with no line cancelled and none delayed by the customer."""
     verdicts = order_verdicts(classified_lines(spark, source_dir, run, *VERDICT_INPUTS))
     return verdicts.where("promise_broken").select(*ORDER, published_order_id().alias("id_unique_commande"))
+
+
+def _with_order_verdict(lines: DataFrame, groups: Groups, lookups: Lookups, run: Run) -> DataFrame:
+    signed = groups.with_totals(assign_responsibility(lines, groups, lookups, run), ORDER, **ORDER_SIGNS)
+    return signed.selectExpr("_staging", *EVIDENCE, "responsabilite", f"{PROMISE_BROKEN} AS _broken")

@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from pledgeline.columns import ORDER, all_present
 from pledgeline.functions.order_codes import published_order_id
-from pledgeline.loads.publishing import published_table
+from pledgeline.loads.publishing import ensure_published
 from pledgeline.operators.groups import join_on
+from pledgeline.operators.merge import KeySet
 from pledgeline.operators.ranking import top_per_group
 from pledgeline.plans.responsibility import classified_lines
 from pledgeline.plans.run import DEFAULT_RUN, Run
-from pledgeline.plans.verdicts import LATE_MEASURE, LATE_ORDER_ID, promise_lines
-from pledgeline.sources.scratch import cut_lineage
+from pledgeline.plans.verdicts import LATE_MEASURE, LATE_ORDER_ID
+from pledgeline.sources.scratch import stash
 
 
 def audited_rows(published: DataFrame, order_ids: Collection[str] | None = None) -> DataFrame:
@@ -40,21 +41,30 @@ def audit_late_counts(
     spark: SparkSession, source_dir: str, target: str | None = None, run: Run = DEFAULT_RUN
 ) -> DataFrame:
     """Late orders and containers in the stored published table, which is published first if there is none."""
-    table = published_table(spark, target)
-    if not table.exists:
-        table.write(promise_lines(spark, source_dir, run))
-    return late_counts(audited_rows(table.read()))
+    return late_counts(audited_rows(ensure_published(spark, source_dir, target, run).read()))
 
 
-def audit_sample(spark: SparkSession, source_dir: str, run: Run = DEFAULT_RUN, per_cause: int = 20) -> DataFrame:
-    """A repeatable sample of orders for each cause: those whose ids have the smallest SHA-256 digests."""
-    population = cut_lineage(
-        classified_lines(spark, source_dir, run)
-        .where(all_present(ORDER))
-        .select("responsabilite", published_order_id().alias("id_unique_commande"))
-        .distinct()
-    )
+def draw_orders(verdicts: DataFrame, per_cause: int) -> DataFrame:
+    """For each cause among the rows, the orders whose ids have the smallest SHA-256 digests.
+
+    An auditor can repeat the draw with any tool, and neither row order nor an order's size affects it.
+    """
+    orders = verdicts.where(all_present(ORDER)).withColumn("id_unique_commande", published_order_id())
+    population = stash(orders.select("responsabilite", "id_unique_commande").distinct())
     drawn = top_per_group(population, ["responsabilite"], "sha2(id_unique_commande, 256)", per_cause, "draw_no")
     sizes = population.groupBy("responsabilite").agg(F.count("*").alias("population"))
     sample = join_on(drawn, sizes, ["responsabilite"], nulls_match=True)
     return sample.select("responsabilite", "draw_no", "id_unique_commande", "population")
+
+
+def audit_sample(spark: SparkSession, source_dir: str, run: Run = DEFAULT_RUN, per_cause: int = 20) -> DataFrame:
+    """A repeatable sample of orders for each cause, to be checked by hand."""
+    return draw_orders(classified_lines(spark, source_dir, run), per_cause)
+
+
+def audit_sample_lines(
+    spark: SparkSession, source_dir: str, target: str | None = None, run: Run = DEFAULT_RUN, per_cause: int = 20
+) -> DataFrame:
+    """All stored published rows of the sampled orders, with the order and container that each counts as late."""
+    published = ensure_published(spark, source_dir, target, run).read()
+    return audited_rows(KeySet(draw_orders(published, per_cause), ["id_unique_commande"]).matching(published))

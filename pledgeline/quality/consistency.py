@@ -1,17 +1,24 @@
 """Places where the sources disagree with each other or with their own definitions."""
 
-from pyspark.sql import DataFrame, SparkSession
+from itertools import pairwise
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pledgeline.columns import LINE_NUMBER, ORDER, PACKED_ARTICLE, ROW_LABEL, all_present
+from pledgeline.functions.text import integer_from_text
 from pledgeline.functions.times import time_of_day
 from pledgeline.operators.distinct import ROW_DIGEST
+from pledgeline.operators.groups import join_on
+from pledgeline.operators.rule_list import first_that_holds
+from pledgeline.plans.cadence import ROUTE, delivery_days
 from pledgeline.plans.collateral import IT_FLAG, SUPPLY_FLAG
-from pledgeline.plans.facts import distinct_lines
+from pledgeline.plans.facts import BOUGHT_TO_ORDER, NOT_CANCELLED, distinct_lines
 from pledgeline.plans.purchase_delay import DELAY_COLUMNS
 from pledgeline.plans.reservations import STORE_LINE, reserved_store_lines, store_lines
 from pledgeline.plans.responsibility import classified_rows
 from pledgeline.plans.run import DEFAULT_RUN, Run
+from pledgeline.plans.verdicts import LATENESS_INPUTS
 from pledgeline.sources.tables import read_table
 
 # A release from this time of day onward is allowed one business day less until the promise.
@@ -22,13 +29,7 @@ def staging_oms_reconciliation(spark: SparkSession, source_dir: str, run: Run =
     """The store's lines that staging and the order system do not each know exactly once."""
     staged = store_lines(spark, source_dir, run).select(*STORE_LINE, "date_cre_cmd")
     sightings = staged.unionByName(reserved_store_lines(spark, source_dir, run), allowMissingColumns=True)
-    finding = """
-        CASE WHEN n_reservation_times = 0 THEN 'no_reservation'
-             WHEN n_order_dates = 0 THEN 'no_staging_line'
-             WHEN n_order_dates > 1 THEN 'number_reused'
-             WHEN n_reservation_times > 1 THEN 'several_reservations' END
-    """
-    return (
+    counts = (
         sightings.where(all_present(STORE_LINE))
         .distinct()
         .groupBy(*STORE_LINE)
@@ -36,9 +37,14 @@ def staging_oms_reconciliation(spark: SparkSession, source_dir: str, run: Run =
             F.expr("count(date_cre_cmd) AS n_order_dates"),
             F.expr("count_if(date_cre_cmd IS NULL) AS n_reservation_times"),
         )
-        .withColumn("finding", F.expr(finding))
-        .where("finding IS NOT NULL")
     )
+    finding = first_that_holds(
+        no_reservation="n_reservation_times = 0",
+        no_staging_line="n_order_dates = 0",
+        number_reused="n_order_dates > 1",
+        several_reservations="n_reservation_times > 1",
+    )
+    return _findings(counts, finding)
 
 
 def late_release_flag_check(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -55,15 +61,51 @@ def late_release_flag_check(spark: SparkSession, source_dir: str) -> DataFrame:
     return distinct_lines(disputed, *ROW_LABEL, "release_time", "cause_retard_generation_do", "expected_flag")
 
 
+def lateness_flag_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct lines whose lateness flags contradict each other.
+
+    Order verdicts rest on `top_retard_expedito` and line measures on `retard_non_annule` and its
+    depths, so these lines are where the two kinds of figures part ways.
+    """
+    reached = [f"coalesce({flag}, 0) > 0" for flag in LATENESS_INPUTS]
+    counted = reached[0]
+    finding = first_that_holds(
+        cancelled_but_counted=f"{counted} AND top_annulation = 1",
+        counted_but_not_late=f"{counted} AND top_retard_expedito IS DISTINCT FROM 1",
+        late_but_not_counted=f"NOT {counted} AND top_retard_expedito = 1 AND {NOT_CANCELLED}",
+        depth_skipped=" OR ".join(f"({deeper} AND NOT {depth})" for depth, deeper in pairwise(reached)),
+        counted_repeatedly="retard_non_annule > 1",
+    )
+    disputed = _findings(read_table(spark, source_dir, "staging_lines"), finding)
+    return distinct_lines(disputed, *ROW_LABEL, "top_annulation", "top_retard_expedito", "retard_non_annule", "finding")
+
+
+def cadence_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stores and suppliers with late purchases whose cadence is missing, empty or contradictory.
+
+    The purchase-delay test then falls back on a default, never fires, or gives a line two verdicts.
+    """
+    late = read_table(spark, source_dir, "staging_lines").where(f"{BOUGHT_TO_ORDER} AND retard_non_annule = 1")
+    routes = (
+        distinct_lines(late, integer_from_text("num_ett").alias("magasin"), F.expr("num_foucom AS code_fournisseur"))
+        .where(all_present(ROUTE))
+        .groupBy(*ROUTE)
+        .agg(F.count("*").alias("late_rows"))
+    )
+    cadences = (
+        delivery_days(read_table(spark, source_dir, "supplier_cadence"))
+        .groupBy(*ROUTE)
+        .agg(F.min("nb_cadence_semaine").alias("fewest_days"), F.max("nb_cadence_semaine").alias("most_days"))
+    )
+    finding = first_that_holds(
+        no_cadence="most_days IS NULL", conflicting="fewest_days < most_days", no_delivery_day="most_days = 0"
+    )
+    return _findings(join_on(routes, cadences, ROUTE, "left"), finding)
+
+
 def order_line_count_check(spark: SparkSession, source_dir: str) -> DataFrame:
     """Orders whose lines in staging do not match their declared number, so that their verdict may be incomplete."""
-    finding = """
-        CASE WHEN declared_min IS NULL THEN 'undeclared'
-             WHEN declared_min < declared_max THEN 'conflicting'
-             WHEN found_lines < declared_min THEN 'lines_missing'
-             WHEN found_lines > declared_max THEN 'lines_extra' END
-    """
-    return (
+    orders = (
         read_table(spark, source_dir, "staging_lines")
         .where(all_present(ORDER))
         .groupBy(*ORDER)
@@ -72,9 +114,14 @@ def order_line_count_check(spark: SparkSession, source_dir: str) -> DataFrame:
             F.min("nb_ligne_commande").alias("declared_min"),
             F.max("nb_ligne_commande").alias("declared_max"),
         )
-        .withColumn("finding", F.expr(finding))
-        .where("finding IS NOT NULL")
     )
+    finding = first_that_holds(
+        undeclared="declared_min IS NULL",
+        conflicting="declared_min < declared_max",
+        lines_missing="found_lines < declared_min",
+        lines_extra="found_lines > declared_max",
+    )
+    return _findings(orders, finding)
 
 
 def verdict_fanout(spark: SparkSession, source_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
@@ -97,3 +144,7 @@ def verdict_fanout(spark: SparkSession, source_dir: str, run: Run = DEFAULT_RUN)
         )
         .where("published_rows > staging_rows")
     )
+
+
+def _findings(rows: DataFrame, finding: Column) -> DataFrame:
+    return rows.withColumn("finding", finding).where("finding IS NOT NULL")

@@ -1,10 +1,11 @@
 """Why an order-system row is, or is not, used when first reservations are looked up."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pledgeline.functions.order_codes import CODE_IS_WHOLE, CODE_NUMBER, CODE_STORE, CODE_UNIT, EXCLUDED_CODES
 from pledgeline.functions.text import integer_from_text, nearest_integer_from_text, quoted
+from pledgeline.operators.rule_list import first_that_holds
 from pledgeline.plans.reservations import KIT_COMPONENT
 from pledgeline.plans.run import DEFAULT_RUN, Run
 from pledgeline.sources.tables import read_table
@@ -21,13 +22,14 @@ def order_code_scope(spark: SparkSession, source_dir: str, run: Run = DEFAULT_RU
         "num_mag": integer_from_text(part(CODE_STORE)),
         "num_cc": integer_from_text(part(CODE_NUMBER)),
     }
-    scope = _scope(
+    scope = first_that_holds(
         old=f"NOT {run.in_history}",
         no_code="code_bu IS NULL",
         other_unit=f"num_bu IS DISTINCT FROM {quoted(run.business_unit)}",
         **EXCLUDED_CODES,
         other_store="false" if run.store is None else f"{CODE_STORE} <> {quoted(run.store)}",
         bad_number="num_cc IS NULL",
+        in_scope="true",
     )
     return read_table(spark, source_dir, "oms_orders").distinct().withColumns(parts).withColumn("scope", scope)
 
@@ -35,17 +37,12 @@ def order_code_scope(spark: SparkSession, source_dir: str, run: Run = DEFAULT_RU
 def order_line_scope(spark: SparkSession, source_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Each distinct order-line snapshot with its typed number and article, and what keeps it from matching staging."""
     parts = {"num_lig_cc": nearest_integer_from_text("tc_po_line_id"), "num_art": integer_from_text("sku")}
-    scope = _scope(
+    scope = first_that_holds(
         old=f"NOT {run.in_history}",
         no_number="tc_po_line_id IS NULL",
         kit_component=KIT_COMPONENT,
         bad_number="num_lig_cc IS NULL",
         bad_article="num_art IS NULL",
+        in_scope="true",
     )
     return read_table(spark, source_dir, "oms_order_lines").distinct().withColumns(parts).withColumn("scope", scope)
-
-
-def _scope(**reasons: str) -> Column:
-    """The name of the first SQL condition that holds, else `in_scope`."""
-    cases = " ".join(f"WHEN {condition} THEN '{reason}'" for reason, condition in reasons.items())
-    return F.expr(f"CASE {cases} ELSE 'in_scope' END")

@@ -11,7 +11,7 @@ from pledgeline.functions.times import is_time_text
 from pledgeline.plans.reservations import KIT_COMPONENT
 from pledgeline.session import concurrently
 from pledgeline.sources.scratch import new_folder
-from pledgeline.sources.tables import check_schemas, read_table
+from pledgeline.sources.tables import read_checked
 
 
 class MalformedValuesError(ValueError):
@@ -24,10 +24,11 @@ def well_formed() -> dict[str, dict[str, Column]]:
     def integers(*columns: str) -> dict[str, Column]:
         return {column: integer_from_text(column).isNotNull() for column in columns}
 
+    line_number = is_decimal_text("tc_po_line_id") | F.expr(KIT_COMPONENT)
     return {
         "staging_lines": integers("num_ett") | {time: is_time_text(time) for time in ("heure_cre_cmd", "heure_cutoff")},
         "oms_allocations": integers("a_orderid", "a_orderlineid"),
-        "oms_order_lines": integers("sku") | {"tc_po_line_id": is_decimal_text("tc_po_line_id") | F.expr(KIT_COMPONENT)},
+        "oms_order_lines": integers("sku") | {"tc_po_line_id": line_number},
         "oms_orders": {CODE: F.expr(CODE_IS_WHOLE)},
     }
 
@@ -44,13 +45,10 @@ def source_validation(
         SchemaError: if a column is missing or has another type.
         MalformedValuesError: in `strict` mode, before anything is written, if any value is malformed.
     """
-    checks = well_formed()
-    check_schemas(spark, source_dir, checks)
     target = target or new_folder(spark, "validation")
-
     summaries, writes = [], []
-    for table, conditions in checks.items():
-        rows = read_table(spark, source_dir, table)
+    for table, conditions in well_formed().items():
+        rows = read_checked(spark, source_dir, table)
         malformed = {column: F.isnotnull(column) & ~condition for column, condition in conditions.items()}
         summaries.append(_summary(rows, table, malformed))
         for outcome, part in _split(rows, malformed).items():

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pledgeline.columns import LINE, all_present
 from pledgeline.loads.staging import with_updates
-from pledgeline.operators.rule_list import Rule, RuleList
+from pledgeline.operators.rule_list import Rule, RuleList, first_that_holds
 from pledgeline.plans.purchase_delay import Lookups
 from pledgeline.plans.responsibility import EVIDENCE, OWN_MATCHES, classified_rows, classify_lines
 from pledgeline.plans.rules import FORMER_GRACE_MINUTES, standard_rules
@@ -95,12 +95,12 @@ def verdict_changes(
     )
     before = classify_lines(staging, lookups, earlier_run).selectExpr(*LINE, "rule_no AS old_rule_no")
     after = classify_lines(updated, lookups, run).selectExpr(*LINE, "rule_no AS new_rule_no")
-    kind = "CASE WHEN old_rule_no IS NULL THEN 'added' WHEN new_rule_no IS NULL THEN 'removed' ELSE 'changed' END"
+    kind = first_that_holds(added="old_rule_no IS NULL", removed="new_rule_no IS NULL", changed="true")
     return (
         before.unionByName(after, allowMissingColumns=True)
         .where(all_present(LINE))
         .groupBy(*LINE)
         .agg(F.min("old_rule_no").alias("old_rule_no"), F.min("new_rule_no").alias("new_rule_no"))
         .where("old_rule_no IS DISTINCT FROM new_rule_no")
-        .withColumn("change_kind", F.expr(kind))
+        .withColumn("change_kind", kind)
     )

@@ -44,8 +44,9 @@ def fifo_overtaken_shipments(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def overdue_backlog_daily(spark: SparkSession, source_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Per warehouse and business day, the lines past their promise and undelivered, and their days overdue."""
-    promised = read_table(spark, source_dir, "staging_lines").where(NOT_CANCELLED)
-    ever_overdue = promised.where("datetime_livraison IS NULL OR datediff(date(datetime_livraison), date_liv_initiale) > 1")
+    ever_overdue = read_table(spark, source_dir, "staging_lines").where(
+        f"{NOT_CANCELLED} AND (datetime_livraison IS NULL OR datediff(date(datetime_livraison), date_liv_initiale) > 1)"
+    )
     backlog = daily_open_totals(
         distinct_lines(ever_overdue, "code_entrepot", "date_liv_initiale", "datetime_livraison"),
         ["code_entrepot"],

@@ -21,6 +21,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from pledgeline.sources.folder import Folder
+
 # The folder name that Spark gives to a null partition value.
 UNDATED = "__HIVE_DEFAULT_PARTITION__"
 
@@ -54,7 +56,7 @@ class DatedTable:
 
     def __init__(self, spark: SparkSession, path: str, period: Period):
         self.spark, self.path, self.period = spark, path.rstrip("/"), period
-        self._files = _Files(spark, self.path)
+        self._files = Folder(spark, self.path)
         self._state: dict[str, Any] = {"version": 0, "schema": None, "writes": {}, "notes": {}}
         versions = [name for name in self._files.names_in("versions") if name.endswith(".json")]
         if versions:
@@ -137,37 +139,3 @@ class DatedTable:
     def _periods_written(self, write: str) -> list[str]:
         prefix = f"{self.period.name}="
         return [name.removeprefix(prefix) for name in self._files.names_in(f"data/{write}") if name.startswith(prefix)]
-
-
-class _Files:
-    """Small files under one folder, on any file system that Spark can reach."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self._root = root
-        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._system = self._hadoop_path(root).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
-
-    def names_in(self, folder: str) -> list[str]:
-        if not self._system.exists(self._path(folder)):
-            return []
-        return sorted(status.getPath().getName() for status in self._system.listStatus(self._path(folder)))
-
-    def read(self, name: str) -> str:
-        stream = self._system.open(self._path(name))
-        try:
-            return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
-
-    def publish(self, name: str, text: str) -> bool:
-        """Make a file appear complete or not at all; False if it is already there."""
-        draft = self._path(f"{name}.{uuid.uuid4().hex}.draft")
-        stream = self._system.create(draft, False)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
-        return not self._system.exists(self._path(name)) and self._system.rename(draft, self._path(name))
-
-    def _path(self, name: str) -> Any:
-        return self._hadoop_path(f"{self._root}/{name}")

@@ -3,10 +3,9 @@
 A table may be a single file or a folder of files.
 """
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame, SparkSession
 
+from pledgeline.sources.folder import Folder
 from pledgeline.sources.schemas import SCHEMAS, ddl
 
 
@@ -28,18 +27,29 @@ def read_feed(spark: SparkSession, source_dir: str, table: str, files_per_batch:
     return reader.parquet(f"{source_dir}/{{{table}.parquet}}")
 
 
-def check_schemas(spark: SparkSession, source_dir: str, tables: Iterable[str]) -> None:
-    """Fail, naming every offending column, unless the tables are stored as declared.
+def read_checked(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
+    """A source table as it is stored, further columns included, once its declared columns are confirmed.
 
-    Reading with a declared schema would otherwise turn a missing column into silent nulls.
+    `read_table` would turn a missing column into silent nulls; this fails and names it.
     """
-    problems = []
-    for table in tables:
-        stored = {name.lower(): kind for name, kind in spark.read.parquet(f"{source_dir}/{table}.parquet").dtypes}
-        for column, declared in SCHEMAS[table].items():
-            if column not in stored:
-                problems.append(f"{table}.{column} is missing")
-            elif stored[column] != declared:
-                problems.append(f"{table}.{column} is {stored[column]}, not {declared}")
+    rows = spark.read.parquet(f"{source_dir}/{table}.parquet")
+    stored = {name.lower(): kind for name, kind in rows.dtypes}
+    problems = [
+        f"{table}.{column} is " + (f"{stored[column]}, not {declared}" if column in stored else "missing")
+        for column, declared in SCHEMAS[table].items()
+        if stored.get(column) != declared
+    ]
     if problems:
         raise SchemaError("; ".join(problems))
+    return rows
+
+
+def check_schemas(spark: SparkSession, source_dir: str) -> list[str]:
+    """Check each source table that the folder holds, and return their names."""
+    held = Folder(spark, source_dir).names_in()
+    tables = [table for table in SCHEMAS if f"{table}.parquet" in held]
+    if not tables:
+        raise SchemaError(f"{source_dir} holds none of the source tables")
+    for table in tables:
+        read_checked(spark, source_dir, table)
+    return tables

@@ -1,19 +1,18 @@
 """Jobs on the feed of stock reservations."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pledgeline.columns import all_present
 from pledgeline.functions.times import minute_boundaries, start_of_hour
 from pledgeline.operators.groups import with_group_totals
 from pledgeline.operators.merge import KeySet, merge_keys
+from pledgeline.operators.sequences import earliest_rows
 from pledgeline.plans.reservations import (
     ENTRY,
     OMS_LINE,
     Snapshots,
     describe_reservations,
     earliest_reservations,
-    keep_earliest,
     with_typed_ids,
 )
 from pledgeline.plans.run import DEFAULT_RUN, Run
@@ -70,7 +69,7 @@ def stream_first_reservation(
         ids = KeySet(with_typed_ids(batch).selectExpr("order_id AS purchase_orders_id"), ["purchase_orders_id"])
         concerned = Snapshots(batch, ids.matching(at_rest.lines), ids.matching(at_rest.orders))
         candidates = stash(earliest_reservations(concerned, run).distinct())
-        merge_keys(table, candidates, ENTRY, lambda rows: keep_earliest(rows).distinct())
+        merge_keys(table, candidates, ENTRY, lambda rows: earliest_rows(rows, ENTRY, "a_createddate"))
 
     feed = pace.read(spark, source_dir, "oms_allocations")
     pace.run(spark, target, first_reservations=feed.writeStream.foreachBatch(merge))

@@ -1,6 +1,7 @@
 """Jobs on the feeds of staging rows and of later extracts."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -91,7 +92,8 @@ def stream_promise_publish(
             received.write(batch, last_batch=batch_id)
         touched = KeySet(batch, ORDER)
         whole_orders = touched.matching(received.read(touched.periods_in(received)))
-        replace_keys(published, touched, published_rows(whole_orders, lookups, run))
+        their_lookups = replace(lookups, reservations=touched.matching_on(lookups.reservations, ["num_cmd"]))
+        replace_keys(published, touched, published_rows(whole_orders, their_lookups, run))
 
     feed = pace.read(spark, source_dir, "staging_lines")
     pace.run(spark, target, published=feed.writeStream.foreachBatch(republish))

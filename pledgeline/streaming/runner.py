@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from pledgeline.sources.tables import read_feed
 
+STATE_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -34,7 +35,7 @@ class Pace:
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         running = []
         try:
-            with _state_on_disk(spark):
+            with _state_defaults(spark):
                 for name, writer in writers.items():
                     checkpointed = writer.option("checkpointLocation", f"{target}/checkpoints/{name}")
                     running.append(checkpointed.trigger(**trigger).start())
@@ -49,13 +50,21 @@ CATCH_UP = Pace()
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Keep the state of streams started here off the heap, unless the session has chosen a store."""
-    if spark.conf.get(STATE_STORE_SETTING, None):
-        yield
-        return
-    spark.conf.set(STATE_STORE_SETTING, DISK_STATE_STORE)
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Settings for the state of streams started here, where the session has made no choice of its own.
+
+    State goes to disk, since it is never expired. Each state partition is a store that every batch
+    opens and commits, so a local session gets one per core instead of Spark's 200.
+    """
+    context = spark.sparkContext
+    defaults = {STATE_STORE_SETTING: DISK_STATE_STORE}
+    if context.master.startswith("local"):
+        defaults[STATE_PARTITIONS_SETTING] = str(context.defaultParallelism)
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, defaults[name])
     try:
         yield
     finally:
-        spark.conf.unset(STATE_STORE_SETTING)
+        for name in unset:
+            spark.conf.unset(name)

@@ -91,8 +91,9 @@ def test_backfill_keeps_finished_months_and_redoes_the_one_it_stopped_in(spark,
 
     attempt().advance(3)
     finished_files = set(published_table(spark, str(tmp_path)).read().inputFiles())
+    failing = staging.selectExpr("* EXCEPT (commentaire)", "string(raise_error('stopped')) AS commentaire")
     with pytest.raises(PySparkException, match="stopped"):
-        attempt(staging.selectExpr("* EXCEPT (commentaire)", "string(raise_error('stopped')) AS commentaire")).advance(2)
+        attempt(failing).advance(2)
     assert len(attempt().finished_months) == 3
 
     attempt().complete(months_per_step=100)

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from pledgeline.operators import groups as groups_module
 from pledgeline.operators.components import connected_components
 from pledgeline.operators.distinct import select_distinct_rows
-from pledgeline.operators.groups import HotGroups, by_group_size, join_evenly, join_on, with_group_totals
+from pledgeline.operators.groups import HotGroups, by_group_size, join_evenly, join_lookup, join_on, with_group_totals
 from pledgeline.operators.intervals import daily_open_totals
 from pledgeline.operators.ranking import histogram_quantile, rank_by_count, with_running_weight
 from pledgeline.operators.rule_list import Rule, RuleList
 from pledgeline.operators.sequences import later_minimum, value_changes
-from tests.support import assert_same_rows, session_settings
+from tests.support import assert_same_rows, plan_of, session_settings
 
 
 @pytest.fixture
@@ -32,10 +32,18 @@ class TestHotGroups:
     @pytest.mark.parametrize("nulls_match", [False, True])
     @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
     def test_join_equals_a_plain_join(self, spark, skewed, how, nulls_match):
-        other = spark.sql("SELECT * FROM VALUES (0L, 'a'), (0L, 'b'), (5L, 'c'), (NULL, 'd'), (-1L, 'e') AS t(key, tag)")
+        other = spark.createDataFrame([(0, "a"), (0, "b"), (5, "c"), (None, "d"), (-1, "e")], "key bigint, tag string")
         arguments = (skewed, other, ["key"], how, nulls_match)
         assert_same_rows(join_evenly(*arguments), join_on(*arguments))
 
+    @pytest.mark.parametrize(("most_rows", "broadcast"), [(3, True), (2, False)])
+    def test_a_lookup_is_broadcast_only_while_it_is_small(self, spark, skewed, monkeypatch, most_rows, broadcast):
+        monkeypatch.setattr(groups_module, "MAX_LOOKUP_ROWS", most_rows)
+        arguments = (skewed, spark.range(3).selectExpr("id AS key", "-id AS tag"), ["key"], "left")
+        joined = join_lookup(*arguments)
+        assert ("SortMergeJoin" not in plan_of(joined)) == broadcast
+        assert_same_rows(joined, join_on(*arguments))
+
     def test_no_task_gets_a_whole_hot_group(self, spark, skewed):
         with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
             totals = with_group_totals(skewed, ["key"], size="count(*)")
@@ -62,8 +70,8 @@ class TestRuleList:
 
     def test_the_first_true_rule_wins_in_one_step_or_two(self, spark):
         rows = spark.createDataFrame([(11, True), (1, True), (1, None), (None, True)], "n int, seen boolean")
-        judged = rows.withColumn("own", self.RULES.own_matches()).withColumn("won", self.RULES.winner("own"))
-        result = judged.select("won", self.RULES.first_match(), self.RULES.true_rules("own"), self.RULES.label_of("won"))
+        rows = rows.withColumn("own", self.RULES.own_matches()).withColumn("won", self.RULES.winner("own"))
+        result = rows.select("won", self.RULES.first_match(), self.RULES.true_rules("own"), self.RULES.label_of("won"))
         assert result.collect() == [
             (5, 5, [5, 2, 9], "it's big"),
             (2, 2, [2, 9], "seen"),

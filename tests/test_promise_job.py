@@ -26,6 +26,7 @@ PUNCTUAL_PURCHASE = {
     "date_reception_entrepot": datetime(2021, 6, 10, 17),
 }
 LATE_PURCHASE = PUNCTUAL_PURCHASE | {"date_reception_entrepot": datetime(2021, 6, 11)}
+ALLOCATED_NEXT_HOUR = {"datetime_creation_allocation": datetime(2021, 6, 7, 10)}
 WAITING = {"cause_retard_generation_do": 1}
 
 
@@ -71,7 +72,7 @@ def cases(tmp_path_factory):
         *(line(2, 1, **WAITING), line(2, 1, **LATE_PURCHASE, num_art=2)),
         *(line(3, 1, **WAITING), line(3, 2, **LATE_PURCHASE, code_entrepot="E02")),
         *(line(4, 1, **WAITING), line(4, 2, **LATE_PURCHASE, date_liv_initiale=date(2020, 11, 29))),
-        *(line(5, 1, **WAITING), line(5, 2, **PUNCTUAL_PURCHASE, datetime_creation_allocation=datetime(2021, 6, 7, 10))),
+        *(line(5, 1, **WAITING), line(5, 2, **PUNCTUAL_PURCHASE, **ALLOCATED_NEXT_HOUR)),
         *(line(6, 1, **WAITING, id_unique_contenant=None), line(6, 2, **LATE_PURCHASE)),
         *(line(7, **LATE_PURCHASE, num_foucom=1), line(7, **LATE_PURCHASE, num_foucom=1)),
         *(line(8, 1), line(8, 2, top_cause_tpt_client=1)),
@@ -123,7 +124,8 @@ def test_collateral_damage(verdicts, order, rules):
 
 
 def test_two_first_reservations_give_two_verdicts_and_the_nightly_one_counts_a_day_less(verdicts):
-    assert [(row.delai_oa_cc, row.cause_dispo_retard_oa, row.rule_no) for row in verdicts[7]] == [(5, 0, 12), (6, 1, 10)]
+    found = [(row.delai_oa_cc, row.cause_dispo_retard_oa, row.rule_no) for row in verdicts[7]]
+    assert found == [(5, 0, 12), (6, 1, 10)]
 
 
 def test_an_unreserved_line_has_waited_until_the_clock(spark, cases):

@@ -62,6 +62,9 @@ class TestPlans:
         filters = re.findall(r"PushedFilters: .*", plan("first_reservation"))
         assert filters and all("GreaterThanOrEqual(partition_date,2020-01-01" in pushed for pushed in filters)
 
+    def test_orders_older_than_the_window_are_filtered_in_the_scan(self, plan):
+        assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(date_cre_cmd,2020-", plan("promise_lines"))
+
     def test_order_level_questions_do_not_read_the_notes(self, plan):
         assert "commentaire" not in plan("late_orders")
 

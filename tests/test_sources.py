@@ -101,7 +101,8 @@ class TestValidation:
         for name in {row.table_name for row in summary}:
             accepted = spark.read.parquet(f"{tmp_path}/first/accepted/{name}.parquet")
             quarantined = spark.read.parquet(f"{tmp_path}/first/quarantine/{name}.parquet")
-            assert_same_rows(accepted.union(quarantined.drop("failing_columns")), read_table(spark, awkward_sources, name))
+            together = accepted.union(quarantined.drop("failing_columns"))
+            assert_same_rows(together, read_table(spark, awkward_sources, name))
             assert_same_rows(
                 quarantined.selectExpr("explode(failing_columns) AS name").groupBy("name").count(),
                 [(row.column_name, row.n_malformed) for row in summary if row.table_name == name],
