@@ -14,7 +14,7 @@ from pledgeline.columns import ORDER, ROW_LABEL
 from pledgeline.loads.staging import current_updates, quarantine_updates, usable_updates
 from pledgeline.operators.merge import KeySet, replace_keys
 from pledgeline.plans.purchase_delay import Lookups
-from pledgeline.plans.run import DEFAULT_RUN, FOLLOW_UP_RUN, Run
+from pledgeline.plans.run import DEFAULT_RUN, FOLLOW_UP_RUN, Run, months_before
 from pledgeline.plans.verdicts import LATE_MEASURE, LATE_ORDER_ID, promise_lines, published_rows
 from pledgeline.session import concurrently
 from pledgeline.sources.dated_table import DatedTable, Period
@@ -23,9 +23,6 @@ from pledgeline.sources.tables import read_table
 
 PROMISE_MONTH = Period("promise_month", "date_liv_initiale")
 
-# The run that fills a new table before its first window refresh: two years up to the close of February.
-INITIAL_RUN = Run.rolling(datetime(2022, 2, 28, 12), months=24)
-
 MAIN_COLUMNS = (*ROW_LABEL, "date_liv_initiale", "delai_oa_cc", "responsabilite", LATE_MEASURE, LATE_ORDER_ID)
 
 
@@ -120,39 +117,35 @@ def promise_publish(
 
 
 def promise_window_refresh(
-    spark: SparkSession,
-    source_dir: str,
-    target: str | None = None,
-    run: Run = DEFAULT_RUN,
-    earlier_run: Run = INITIAL_RUN,
+    spark: SparkSession, source_dir: str, target: str | None = None, run: Run = DEFAULT_RUN, initial_months: int = 24
 ) -> DataFrame:
     """Replace the rolling window of the published table; older rows keep their verdicts.
 
-    A table that does not exist yet is first filled by `earlier_run`.
+    A table that does not exist yet is first filled as it stood a month earlier, `initial_months` deep.
     """
-    table = ensure_published(spark, source_dir, target, earlier_run)
+    month_ago = months_before(run.clock.date(), 1)
+    initial_run = replace(
+        run, clock=datetime.combine(month_ago, run.clock.time()), window_start=months_before(month_ago, initial_months)
+    )
+    table = ensure_published(spark, source_dir, target, initial_run)
     refresh_window(table, promise_lines(spark, source_dir, run), run.window_start)
     return table.read().select(*MAIN_COLUMNS)
 
 
 def promise_incremental_refresh(
-    spark: SparkSession,
-    source_dir: str,
-    target: str | None = None,
-    run: Run = FOLLOW_UP_RUN,
-    earlier_run: Run = DEFAULT_RUN,
+    spark: SparkSession, source_dir: str, target: str | None = None, run: Run = FOLLOW_UP_RUN, extract_days: int = 7
 ) -> DataFrame:
     """Republish only the orders that later extracts touched, and mark their rows as `refreshed`.
 
-    A table that does not exist yet is first filled by `earlier_run`. Update rows with an incomplete
-    order go to `<target>/quarantine`.
+    A table that does not exist yet is first filled as it stood `extract_days` earlier, before the
+    extracts. Update rows with an incomplete order go to `<target>/quarantine`.
     """
     target = target or new_folder(spark, "promise")
     updates = read_table(spark, source_dir, "staging_updates")
     touched = KeySet(usable_updates(updates), ORDER)
     table, lookups, _ = concurrently(
         spark,
-        lambda: ensure_published(spark, source_dir, target, earlier_run),
+        lambda: ensure_published(spark, source_dir, target, run.days_earlier(extract_days)),
         lambda: Lookups.read(spark, source_dir, run, only_for=touched).computed(),
         lambda: quarantine_updates(updates, f"{target}/quarantine"),
     )

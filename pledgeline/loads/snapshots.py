@@ -53,14 +53,16 @@ def oms_partitioned_landing(
 ) -> DataFrame:
     """Land the three snapshot tables, reload their latest days, and count what the job would read.
 
-    Gives the rows and distinct rows per table and day from the run's history start onward.
+    Only a table that does not exist yet is loaded in full. Gives the rows and distinct rows per table
+    and day from the run's history start onward.
     """
     target = target or new_folder(spark, "oms-landing")
 
     def land(name: str) -> DataFrame:
         table = DatedTable(spark, f"{target}/{name}", SNAPSHOT_MONTH)
         snapshots = read_table(spark, source_dir, name)
-        land_days(table, snapshots)
+        if not table.exists:
+            land_days(table, snapshots)
         land_days(table, snapshots.where(f"partition_date >= TIMESTAMP_NTZ'{reload_from}'"))
         copies = table.read_since(run.history_start).groupBy(*snapshots.columns).agg(F.expr("count(*) AS copies"))
         return copies.groupBy(F.lit(name).alias("table_name"), F.expr("date(partition_date) AS partition_day")).agg(
@@ -71,13 +73,17 @@ def oms_partitioned_landing(
 
 
 def oms_order_merge(
-    spark: SparkSession, source_dir: str, target: str | None = None, history_before: date = date(2022, 1, 1)
+    spark: SparkSession, source_dir: str, target: str | None = None, merge_from: date = date(2022, 1, 1)
 ) -> DataFrame:
-    """Load the older header snapshots, merge in the newer ones, and return the current orders."""
+    """Merge the header snapshots from `merge_from` onward into the stored table of current orders.
+
+    A table that does not exist yet is first filled from the older snapshots.
+    """
     table = DatedTable(spark, target or new_folder(spark, "current-orders"), FIRST_SEEN_MONTH)
     snapshots = read_table(spark, source_dir, "oms_orders")
-    older = f"partition_date < TIMESTAMP_NTZ'{history_before}'"
-    merge_order_snapshots(table, snapshots.where(older))
+    older = f"partition_date < TIMESTAMP_NTZ'{merge_from}'"
+    if not table.exists:
+        merge_order_snapshots(table, snapshots.where(older))
     merge_order_snapshots(table, snapshots.where(f"NOT {older}"))
     return table.read()
 

@@ -58,11 +58,11 @@ def replace_keys(table: DatedTable, touched: KeySet, rows: DataFrame) -> None:
 
 def upsert(table: DatedTable, rows: DataFrame, keys: Sequence[str]) -> None:
     """Put `rows` in the place of the stored rows with the same keys. `rows` is computed only once."""
-    if not table.periods:
+    rows = stash(rows, table.spark)
+    if table.periods:
+        replace_keys(table, KeySet(rows, keys), rows)
+    else:
         table.write(rows)
-        return
-    rows = stash(rows)
-    replace_keys(table, KeySet(rows, keys), rows)
 
 
 def merge_keys(

@@ -1,8 +1,8 @@
 """Parameters of one run of the promise job."""
 
 from calendar import monthrange
-from dataclasses import dataclass, field
-from datetime import date, datetime
+from dataclasses import dataclass, field, replace
+from datetime import date, datetime, timedelta
 
 from pledgeline.operators.rule_list import RuleList
 from pledgeline.plans.rules import standard_rules
@@ -42,6 +42,10 @@ class Run:
         """A run that publishes the promises from `months` before its clock onward."""
         return cls(clock, months_before(clock.date(), months))
 
+    def days_earlier(self, days: int) -> "Run":
+        """The same run, window included, with its clock set back."""
+        return replace(self, clock=self.clock - timedelta(days))
+
     @property
     def now(self) -> str:
         """The clock as a SQL literal."""

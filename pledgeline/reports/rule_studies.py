@@ -81,11 +81,11 @@ def rule_shadowing(spark: SparkSession, source_dir: str, run: Run = DEFAULT_RUN)
 
 
 def verdict_changes(
-    spark: SparkSession, source_dir: str, run: Run = FOLLOW_UP_RUN, earlier_run: Run = DEFAULT_RUN
+    spark: SparkSession, source_dir: str, run: Run = FOLLOW_UP_RUN, extract_days: int = 7
 ) -> DataFrame:
     """Lines whose verdict appeared, vanished or changed between a run before and one after the extracts.
 
-    Both runs look up the reservations in the scope of the later one.
+    The earlier run has the same window, and its clock is `extract_days` behind.
     """
     staging = read_table(spark, source_dir, "staging_lines")
     lookups, updated = concurrently(
@@ -93,11 +93,12 @@ def verdict_changes(
         lambda: Lookups.read(spark, source_dir, run).computed(),
         lambda: with_updates(staging, read_table(spark, source_dir, "staging_updates")),
     )
-    before = classify_lines(staging, lookups, earlier_run).selectExpr(*LINE, "rule_no AS old_rule_no")
-    after = classify_lines(updated, lookups, run).selectExpr(*LINE, "rule_no AS new_rule_no")
+    before = classify_lines(staging, lookups, run.days_earlier(extract_days))
+    after = classify_lines(updated, lookups, run)
     kind = first_that_holds(added="old_rule_no IS NULL", removed="new_rule_no IS NULL", changed="true")
     return (
-        before.unionByName(after, allowMissingColumns=True)
+        before.selectExpr(*LINE, "rule_no AS old_rule_no")
+        .unionByName(after.selectExpr(*LINE, "rule_no AS new_rule_no"), allowMissingColumns=True)
         .where(all_present(LINE))
         .groupBy(*LINE)
         .agg(F.min("old_rule_no").alias("old_rule_no"), F.min("new_rule_no").alias("new_rule_no"))

@@ -13,7 +13,7 @@ Nothing is ever deleted; `unused_folders` tells a retention job what may go.
 import json
 import uuid
 from collections.abc import Collection
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from datetime import date
 from typing import Any, Literal
 
@@ -57,10 +57,12 @@ class DatedTable:
     def __init__(self, spark: SparkSession, path: str, period: Period):
         self.spark, self.path, self.period = spark, path.rstrip("/"), period
         self._files = Folder(spark, self.path)
-        self._state: dict[str, Any] = {"version": 0, "schema": None, "writes": {}, "notes": {}}
+        self._state: dict[str, Any] = {"version": 0, "period": asdict(period), "writes": {}, "notes": {}}
         versions = [name for name in self._files.names_in("versions") if name.endswith(".json")]
         if versions:
             self._state = json.loads(self._files.read(f"versions/{max(versions)}"))
+        if self._state["period"] != asdict(period):
+            raise ValueError(f"{self.path} is partitioned by {Period(**self._state['period'])}, not {period}")
 
     @property
     def exists(self) -> bool:
@@ -108,7 +110,8 @@ class DatedTable:
         writes = {period: held for period, held in self._state["writes"].items() if period not in replacing}
         for period in self._periods_written(write):
             writes[period] = [*writes.get(period, ()), write]
-        state = {"version": version, "schema": rows.schema.jsonValue(), "writes": writes, "notes": self.notes | notes}
+        changes = {"version": version, "schema": rows.schema.jsonValue(), "writes": writes, "notes": self.notes | notes}
+        state = self._state | changes
         if not self._files.publish(f"versions/{version:08d}.json", json.dumps(state)):
             raise ConcurrentWriteError(f"version {version} of {self.path} was written by another job")
         self._state = state

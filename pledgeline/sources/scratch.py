@@ -5,6 +5,7 @@ They go to the shared folder that the cluster names in `spark.checkpoint.dir`.
 
 import tempfile
 import uuid
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,7 +20,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="pledgeline-")
-    if not context.getCheckpointDir():
+    if urlparse(folder).path.rstrip("/") not in (context.getCheckpointDir() or ""):
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
@@ -35,9 +36,13 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stash(rows: DataFrame) -> DataFrame:
-    """Like `cut_lineage`, but as a Parquet table, so that Spark knows its true size when it plans joins."""
-    spark = rows.sparkSession
+def stash(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Like `cut_lineage`, but as a Parquet table, so that Spark knows its true size when it plans joins.
+
+    The result belongs to the given session. That takes a stream's batch out of the stream's own
+    session, in which adaptive execution may be off.
+    """
+    spark = spark or rows.sparkSession
     folder = new_folder(spark, "stash")
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)

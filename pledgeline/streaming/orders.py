@@ -81,6 +81,7 @@ def stream_promise_publish(
 
     A new row can change the verdict of its earlier siblings. So every batch is first added to
     `<target>/received`, and the orders it touches are then republished from all their rows so far.
+    The clock and the other sources stay as they were at the start; restart the job to move them on.
     """
     target = target or new_folder(spark, "promise")
     received = DatedTable(spark, f"{target}/received", ORDER_MONTH)

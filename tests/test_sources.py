@@ -1,3 +1,4 @@
+import re
 from datetime import date
 from types import SimpleNamespace
 
@@ -6,11 +7,12 @@ import pytest
 from pyspark.errors import PySparkException
 
 from pledgeline.operators.merge import append_unseen, upsert
+from pledgeline.plans.run import DEFAULT_RUN
 from pledgeline.quality.validation import MalformedValuesError, source_validation
 from pledgeline.sources.dated_table import UNDATED, ConcurrentWriteError, DatedTable, Period
 from pledgeline.sources.scratch import SHARED_FOLDER_SETTING, shared_folder, stash
 from pledgeline.sources.tables import SchemaError, read_table
-from tests.support import arrow_table, assert_same_rows, write_sources
+from tests.support import arrow_table, assert_same_rows, plan_of, write_sources
 
 MONTH = Period("month", "day")
 JANUARY, FEBRUARY, LATE_FEBRUARY = date(2022, 1, 31), date(2022, 2, 1), date(2022, 2, 20)
@@ -63,6 +65,10 @@ class TestDatedTable:
         with pytest.raises(ValueError, match="holds struct<id:int,day:date>"):
             table.write(dated(spark, (4, JANUARY)).withColumnRenamed("id", "other"))
 
+    def test_another_partitioning_is_refused(self, spark, table):
+        with pytest.raises(ValueError, match="is partitioned by"):
+            DatedTable(spark, table.path, Period("month", "day", unit="day"))
+
     def test_a_bounded_read_opens_no_older_partition(self, table):
         recent = table.read_since(date(2022, 2, 10))
         assert all("month=2022-02-01" in file for file in recent.inputFiles())
@@ -85,6 +91,14 @@ class TestDatedTable:
         assert_same_rows(table.read(), [*STORED, (4, JANUARY), (4, JANUARY)])
 
 
+def test_a_source_stored_in_day_folders_is_pruned_to_the_history(spark, awkward_sources, tmp_path):
+    orders = read_table(spark, awkward_sources, "oms_orders")
+    orders.write.partitionBy("partition_date").parquet(f"{tmp_path}/oms_orders.parquet")
+    recent = read_table(spark, str(tmp_path), "oms_orders").where(DEFAULT_RUN.in_history)
+    assert re.search(r"PartitionFilters: .*>= 2020-01-01", plan_of(recent, "formatted"))
+    assert_same_rows(recent, orders.where(DEFAULT_RUN.in_history))
+
+
 class TestSharedFolder:
     def test_intermediate_results_go_where_the_session_says(self, spark):
         assert all(spark.conf.get(SHARED_FOLDER_SETTING) in file for file in stash(spark.range(3)).inputFiles())
