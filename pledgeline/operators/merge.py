@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pledgeline.operators.groups import join_evenly
+from pledgeline.operators.groups import join_evenly, join_on
 from pledgeline.sources.dated_table import DatedTable
 from pledgeline.sources.scratch import stash
 
@@ -36,6 +36,11 @@ class KeySet:
         """The rows whose key is not in the set."""
         return join_evenly(rows, self._values, self.keys, "left_anti", nulls_match=True)
 
+    def missing_from(self, rows: DataFrame) -> DataFrame:
+        """The keys of the set that none of the rows has."""
+        found = self.matching(rows.select(*self.keys))
+        return join_on(self._values, found, self.keys, "left_anti", nulls_match=True)
+
     def mark(self, rows: DataFrame, name: str) -> DataFrame:
         """The rows with a boolean column `name` that tells whether their key is in the set."""
         marked = join_evenly(rows, self._values.withColumn(name, F.lit(True)), self.keys, "left", nulls_match=True)
@@ -82,6 +87,15 @@ def merge_keys(
     table.write(touched.others(stored).unionByName(combined), replacing=periods)
 
 
+def insert_missing(table: DatedTable, rows: DataFrame) -> None:
+    """Append each distinct row that the table does not hold yet. Only the rows' own partitions are searched."""
+    if not table.periods:
+        table.write(rows.distinct())
+        return
+    arrived = KeySet(rows, rows.columns)
+    table.write(arrived.missing_from(table.read(arrived.periods_in(table))))
+
+
 def append_unseen(table: DatedTable, rows: DataFrame) -> None:
     """Append `rows`, repeats included, except for those that an earlier attempt already stored."""
     table.write(rows.exceptAll(table.read(table.periods_of(rows))) if table.periods else rows)

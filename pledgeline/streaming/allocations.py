@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pledgeline.columns import all_present
 from pledgeline.functions.times import minute_boundaries, start_of_hour
 from pledgeline.operators.groups import with_group_totals
-from pledgeline.operators.merge import KeySet, merge_keys
+from pledgeline.operators.merge import KeySet, insert_missing, merge_keys
 from pledgeline.operators.sequences import earliest_rows
 from pledgeline.plans.reservations import (
     ENTRY,
@@ -20,6 +20,7 @@ from pledgeline.sources.dated_table import DatedTable, Period
 from pledgeline.sources.scratch import new_folder, stash
 from pledgeline.streaming.runner import CATCH_UP, Pace
 
+RESERVATION_MONTH = Period("reservation_month", "a_createddate")
 ENTRY_MONTH = Period("entry_month", "created_dttm")
 WATCHED_MONTH = Period("watched_month", "hour")
 
@@ -32,12 +33,14 @@ def stream_allocation_landing(
     """Land each distinct reservation once, with typed ids, in `<target>/allocations`.
 
     Rows with an unusable id go to `<target>/quarantine` with the reason. A repeat must be recognised
-    however late it comes, so the de-duplication state is never expired.
+    however late it comes, so each batch is checked against the stored months of its own rows. Stream
+    state would have to hold every reservation for ever, and would send all copies of one to one task.
     """
     target = target or new_folder(spark, "allocation-landing")
+    table = DatedTable(spark, f"{target}/allocations", RESERVATION_MONTH)
     feed = pace.read(spark, source_dir, "oms_allocations")
     typed = with_typed_ids(feed)
-    clean = typed.where(all_present(OMS_LINE)).select(*OMS_LINE, "a_createddate", "a_invobjectid").dropDuplicates()
+    clean = typed.where(all_present(OMS_LINE)).select(*OMS_LINE, "a_createddate", "a_invobjectid")
     faults = [
         f"CASE WHEN {text} IS NULL THEN '{text} is null' WHEN {number} IS NULL THEN '{text} is malformed' END"
         for text, number in zip(("a_orderid", "a_orderlineid"), OMS_LINE)
@@ -48,10 +51,10 @@ def stream_allocation_landing(
     pace.run(
         spark,
         target,
-        allocations=clean.writeStream.format("parquet").option("path", f"{target}/allocations"),
+        allocations=clean.writeStream.foreachBatch(lambda batch, _: insert_missing(table, batch)),
         quarantine=unusable.writeStream.format("parquet").option("path", f"{target}/quarantine"),
     )
-    return spark.read.schema(clean.schema).parquet(f"{target}/allocations")
+    return table.read()
 
 
 def stream_first_reservation(

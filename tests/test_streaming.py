@@ -17,6 +17,7 @@ from tests.support import assert_as_stated, assert_same_rows, duck
 DELIVERIES = 3
 
 FEEDS = {
+    "stream_allocation_landing": ["oms_allocations"],
     "stream_first_reservation": ["oms_allocations"],
     "stream_unreserved_in_hour": ["oms_order_lines", "oms_allocations"],
     "stream_cutoff_misses": ["staging_lines"],
