@@ -55,8 +55,8 @@ class OrdinaryGroups:
         """Shuffle once, so that later totals, windows and aggregates within a group need no shuffle."""
         return rows.repartition(*self.group_keys)
 
-    def thin_copies(self, rows: DataFrame) -> DataFrame:
-        """For work to which repeated rows make no difference: leave no more copies of a row than fit a task."""
+    def thin_copies(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """For work to which repeated rows make no difference: drop them if they could make `keys` hot."""
         return rows
 
     def with_totals(self, rows: DataFrame, keys: Sequence[str], **aggregates: str) -> DataFrame:
@@ -73,23 +73,29 @@ class OrdinaryGroups:
         return join_on(rows, other, keys, how, nulls_match)
 
 
-@dataclass(frozen=True)
 class HotGroups:
     """The operations of `OrdinaryGroups` for groups of any size.
 
-    Rows are salted with the number of the slice they sit in, and whatever is joined to them is copied
-    only to the slices where its key occurs. No join key then has more than `slice_rows` rows.
+    A hot group often falls apart into small ones under finer keys, and those are treated as ordinary.
+    Where the keys are still hot, rows are salted with the number of the slice they sit in, and whatever
+    is joined to them is copied only to the slices where its key occurs. No join key then has more than
+    `limit` rows.
     """
 
-    slice_rows: int
+    def __init__(self, rows: DataFrame, group_keys: Sequence[str], limit: int):
+        self._rows, self._limit = rows, limit
+        self._hot_under = {frozenset(group_keys): True}
 
     def gather(self, rows: DataFrame) -> DataFrame:
         return rows
 
-    def thin_copies(self, rows: DataFrame) -> DataFrame:
-        return rows.distinct()
+    def thin_copies(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        return rows.distinct() if self._is_hot(keys) else rows
 
     def with_totals(self, rows: DataFrame, keys: Sequence[str], **aggregates: str) -> DataFrame:
+        if not self._is_hot(keys):
+            # The finest key goes first, since the coarse ones hardly differ and would slow the sort.
+            return OrdinaryGroups(tuple(reversed(keys))).with_totals(rows, keys, **aggregates)
         sliced = self._sliced(rows)
         totals = sliced.groupBy(*keys).agg(
             *(F.expr(aggregate).alias(name) for name, aggregate in aggregates.items()),
@@ -101,13 +107,23 @@ class HotGroups:
     def join(
         self, rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner", nulls_match: bool = False
     ) -> DataFrame:
+        if _will_be_broadcast(other) or not self._is_hot(keys):
+            return join_on(rows, other, keys, how, nulls_match)
         sliced = self._sliced(rows)
         per_slice = join_on(sliced.select(*keys, _SLICE).distinct(), other, keys, nulls_match=nulls_match)
         return join_on(sliced, per_slice, (*keys, _SLICE), how, nulls_match).drop(_SLICE)
 
+    def _is_hot(self, keys: Sequence[str]) -> bool:
+        """Count the rows under `keys`, unless that is known or some of these keys already split them enough."""
+        asked = frozenset(keys)
+        if asked not in self._hot_under:
+            split_enough = any(known <= asked and not hot for known, hot in self._hot_under.items())
+            self._hot_under[asked] = not split_enough and bool(_largest_keys(self._rows, keys, self._limit))
+        return self._hot_under[asked]
+
     def _sliced(self, rows: DataFrame) -> DataFrame:
         """Number runs of neighbouring rows. The checkpoint keeps the numbers fixed across task retries."""
-        return cut_lineage(rows.withColumn(_SLICE, F.expr(f"monotonically_increasing_id() div {self.slice_rows}")))
+        return cut_lineage(rows.withColumn(_SLICE, F.expr(f"monotonically_increasing_id() div {self._limit}")))
 
 
 Groups = OrdinaryGroups | HotGroups
@@ -125,10 +141,9 @@ def split_by_group_size(rows: DataFrame, keys: Sequence[str]) -> list[tuple[Data
     if not hot_keys:
         return [(rows, ordinary)]
     hot = F.broadcast(rows.sparkSession.createDataFrame(hot_keys, rows.select(*keys).schema))
-    return [
-        (join_on(rows, hot, keys, "left_anti", nulls_match=True), ordinary),
-        (join_on(_narrowed_to(rows, hot_keys), hot, keys, "left_semi", nulls_match=True), HotGroups(limit)),
-    ]
+    hot_rows = join_on(_narrowed_to(rows, hot_keys), hot, keys, "left_semi", nulls_match=True)
+    other_rows = join_on(rows, hot, keys, "left_anti", nulls_match=True)
+    return [(other_rows, ordinary), (hot_rows, HotGroups(hot_rows, keys, limit))]
 
 
 def by_group_size(

@@ -83,7 +83,7 @@ def with_purchase_delay(lines: DataFrame, groups: Groups, lookups: Lookups, run:
     allowance or if the supplier has no delivery day. Otherwise it is 1 for a weekly supplier, 2 for
     a more frequent one and 3 if no cadence is known. Repeated lines may or may not stay repeated.
     """
-    reserved = groups.join(groups.thin_copies(lines), lookups.reservations, RESERVED_LINE, "left")
+    reserved = groups.join(groups.thin_copies(lines, RESERVED_LINE), lookups.reservations, RESERVED_LINE, "left")
     waited = lookups.calendar.days_between("date_cre_cmd", f"coalesce(reserved_on, {run.today})")
     allowance = f"if(nb_cadence_semaine = 1, {WEEKLY_ALLOWANCE}, {USUAL_ALLOWANCE})"
     cadence_class = "nvl2(nb_cadence_semaine, least(nb_cadence_semaine, 2), 3)"

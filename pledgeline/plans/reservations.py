@@ -119,7 +119,7 @@ def _first_of_each_entry(per_line: DataFrame, snapshots: Snapshots, run: Run) ->
     )
 
     def match(rows: DataFrame, groups: Groups) -> DataFrame:
-        return groups.join(groups.join(groups.thin_copies(rows), per_line, OMS_LINE), codes, ["order_id"])
+        return groups.join(groups.join(groups.thin_copies(rows, OMS_LINE), per_line, OMS_LINE), codes, ["order_id"])
 
     # Spark discards each task's later rows before it shuffles for this rank.
     rank = f"rank() OVER (PARTITION BY {', '.join(ENTRY)} ORDER BY a_createddate NULLS FIRST)"

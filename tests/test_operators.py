@@ -50,6 +50,13 @@ class TestHotGroups:
             placed = totals.select("key", "size", F.spark_partition_id().alias("task")).collect()
         assert max(Counter(row.task for row in placed if row.key == 0).values()) < 1000 / 3
 
+    @pytest.mark.parametrize(("parts", "salted"), [(3, True), (101, False)])
+    def test_finer_keys_are_salted_only_while_they_are_still_hot(self, skewed, parts, salted):
+        rows, finer = skewed.withColumn("part", F.col("id") % parts), ["key", "part"]
+        totals = by_group_size(rows, ["key"], lambda some, groups: groups.with_totals(some, finer, total="sum(id)"))
+        assert ("_slice" in plan_of(totals)) == salted
+        assert_same_rows(totals, rows.selectExpr("*", "sum(id) OVER (PARTITION BY key, part)"))
+
     def test_large_groups_beyond_the_list_of_hot_keys_lose_no_rows(self, skewed, monkeypatch):
         monkeypatch.setattr(groups_module, "MAX_HOT_GROUPS", 1)
         marked = by_group_size(

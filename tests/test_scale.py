@@ -5,6 +5,7 @@ import re
 import pytest
 
 from pledgeline.jobs import JOBS, stated_jobs
+from pledgeline.operators.groups import HOT_GROUP_ROWS_SETTING
 from tests.support import assert_as_stated, plan_of, session_settings, write_sources
 
 JOBS_WITH_A_HOT_PATH = [
@@ -27,6 +28,14 @@ def test_splitting_hot_groups_changes_no_result(spark, awkward_sources, job):
     assert assert_as_stated(JOBS[job](spark, awkward_sources), awkward_sources, stated_jobs()[job]) > 0
 
 
+@pytest.mark.usefixtures("as_if_huge")
+def test_a_hot_order_whose_articles_and_releases_are_ordinary_gets_the_same_verdicts(spark, awkward_sources):
+    with session_settings(spark, {HOT_GROUP_ROWS_SETTING: "250"}):
+        published = JOBS["promise_lines"](spark, awkward_sources)
+        assert "_slice" in plan_of(published)
+        assert_as_stated(published, awkward_sources, "promise_lines")
+
+
 @pytest.fixture(scope="module")
 def empty_sources(tmp_path_factory):
     return write_sources(tmp_path_factory.mktemp("empty"))
