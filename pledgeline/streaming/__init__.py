@@ -3,4 +3,5 @@
 The feeds deliver rows weeks late and out of order, so no job sets a watermark. Each one merges in a
 way that ignores order and repeats, which also makes a batch that is replayed after a stop harmless.
 A job keeps its tables and its checkpoint under `target`, and resumes when run on that target again.
+Its table exists from the first batch on, so a job whose feed has no file yet fails to return it.
 """
