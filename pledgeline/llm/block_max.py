@@ -19,6 +19,23 @@ from pyspark.sql import functions as F
 from pledgeline.llm.steps import store
 from pledgeline.llm.vectors import as_matrix, ranked, search_tiles, self_search, usable_vectors
 
+# What `top_inner_products` returns, for checking it with DuckDB on small data.
+TOP_INNER_PRODUCTS_SQL = """
+WITH terms AS (
+    SELECT vec_id, generate_subscripts(embedding, 1) AS term, floor(256 * unnest(embedding)::DOUBLE)::BIGINT AS weight
+    FROM embeddings
+    WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
+)
+SELECT q.vec_id AS query_id,
+    row_number() OVER (PARTITION BY q.vec_id ORDER BY sum(q.weight * d.weight) DESC, d.vec_id)::INT AS rank,
+    d.vec_id, sum(q.weight * d.weight)::BIGINT AS score
+FROM terms q
+JOIN terms d USING (term)
+WHERE q.vec_id % 50 = 0 AND q.vec_id <> d.vec_id
+GROUP BY q.vec_id, d.vec_id
+QUALIFY rank <= 5
+"""
+
 
 class BlockIndex:
     """Documents in blocks: a forward index of their term weights, and each term's maximum and minimum."""

@@ -20,7 +20,8 @@ BLOCKS = HEADINGS | LISTS | _tags(
     "address article aside blockquote center dd details dialog div dl dt fieldset figcaption figure footer form "
     "header hgroup hr legend li listing main nav p pre search section summary table xmp"
 )
-_VOID = _tags("area base br col embed frame hr img input link meta param source track wbr")
+# A column group holds no text, so it is closed at once like the void elements.
+_VOID = _tags("area base br col colgroup embed frame hr img input link meta param source track wbr")
 _RAW_TEXT = _tags("iframe noembed noframes noscript script style textarea title xmp")
 _TABLE_FRAME = ROW_GROUPS | _tags("table tr")
 _TABLE_PARTS = ROW_GROUPS | CELLS | _tags("caption col colgroup tr")

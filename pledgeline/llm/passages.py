@@ -106,7 +106,7 @@ def find_repeats(docs: DataFrame, search: Search = Search()) -> DataFrame:
 
 def remove_repeats(docs: DataFrame, repeats: DataFrame) -> DataFrame:
     """All rows and columns, with the passages that `find_repeats` gave cut out of `text`."""
-    spans = repeats.groupBy(F.xxhash64("doc_id", "text_hash")).agg(F.expr("sort_array(collect_list(struct(start, end)))"))
+    spans = repeats.groupBy(F.xxhash64("doc_id", "text_hash")).agg(F.expr("sort_array(collect_list(struct(int(start) AS start, int(end) AS end)))"))
     found, own = look_up(docs, F.xxhash64(F.col("doc_id").cast("long"), F.xxhash64("text")), spans)
     cut = replace_spans(F.col("text"), F.col(own), lambda span: F.lit(""))
     return found.withColumn("text", F.when(F.isnull(own), F.col("text")).otherwise(cut)).drop(own)
@@ -139,8 +139,8 @@ def _signature_runs(tokens: Ragged, number: int, search: Search) -> np.ndarray:
 def _shared_runs(texts: DataFrame, search: Search) -> DataFrame:
     """`signature`, `doc_id`, `first` and `last` of the runs whose signature occurs more than once.
 
-    A task sees for itself that a frequent signature is shared. It sends one run to the signature's own
-    partition as a witness, and salts the others.
+    A task sees for itself that a frequent signature is shared. It salts those runs, and sends just one witness
+    to the signature's own partition, where the runs that it could not judge are counted.
     """
 
     def all_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -149,22 +149,20 @@ def _shared_runs(texts: DataFrame, search: Search) -> DataFrame:
             tokens = shingles(Words(batch["text"]).hashes(), search.shingle_words)
             runs = np.hstack([_signature_runs(tokens, number, search) for number in range(search.signatures)])
             signatures, owners, firsts, lasts = runs[:, np.argsort(runs[0])]
-            again = ~run_starts(signatures)
+            leading = run_starts(signatures)
             witnessed = np.searchsorted(frequent, signatures) < np.searchsorted(frequent, signatures, "right")
-            frequent = signatures[again | witnessed]
-            yield pa.record_batch(
-                {
-                    "signature": signatures,
-                    "doc_id": batch["doc_id"].take(owners),
-                    # One number keeps the largest shuffle narrow. It is negative for a salted run.
-                    "run": (firsts << 32 | lasts) ^ -(again | witnessed).astype(np.int64),
-                }
-            )
+            salted = witnessed | ~(leading & np.roll(leading, -1))
+            frequent, witnesses = signatures[salted & leading], signatures[salted & leading & ~witnessed]
+            # One number per run keeps the largest shuffle narrow. It is negative for a salted run.
+            packed = (firsts << 32 | lasts) ^ -salted.astype(np.int64)
+            yield pa.record_batch({"signature": signatures, "doc_id": batch["doc_id"].take(owners), "run": packed})
+            nothing = pa.nulls(len(witnesses), pa.int64())
+            yield pa.record_batch({"signature": witnesses, "doc_id": nothing, "run": nothing})
 
     runs = texts.mapInArrow(all_runs, "signature long, doc_id long, run long")
     salted = runs.selectExpr("*", "if(run < 0, monotonically_increasing_id(), -1) AS salt")
     counted = salted.selectExpr("*", "count(*) OVER (PARTITION BY signature, salt) AS holders")
-    shared = counted.where("run < 0 OR holders > 1").withColumn("run", F.expr("if(run < 0, ~run, run)"))
+    shared = counted.where("run < 0 OR (run >= 0 AND holders > 1)").withColumn("run", F.expr("if(run < 0, ~run, run)"))
     return store(shared.selectExpr("signature", "doc_id", "shiftright(run, 32) AS first", f"run & {_LOW} AS last"))
 
 
