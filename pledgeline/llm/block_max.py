@@ -50,7 +50,7 @@ class BlockIndex:
 
     def search(self, query: np.ndarray, k: int, skipped_row: int = -1) -> tuple[np.ndarray, np.ndarray]:
         """The `k` best rows and their scores, ties to the earlier row."""
-        bounds = self._maxima @ np.maximum(query, 0) + self._minima @ np.minimum(query, 0)
+        bounds = _saturated(self._maxima @ np.maximum(query, 0) + self._minima @ np.minimum(query, 0))
         waiting = np.argsort(-bounds)
         rows, scores = np.empty(0, np.intp), np.empty(0, query.dtype)
         stride = 1
@@ -58,7 +58,7 @@ class BlockIndex:
             blocks, waiting = waiting[:stride], waiting[stride:]
             self.blocks_scored += len(blocks)
             new_rows = (blocks[:, None] * self._block_rows + np.arange(self._block_rows)).ravel()
-            new_scores = self._forward[blocks].reshape(len(new_rows), -1) @ query
+            new_scores = _saturated(self._forward[blocks].reshape(len(new_rows), -1) @ query)
             contends = (new_rows < self._count) & (new_rows != skipped_row)
             if len(rows) == k:
                 contends &= new_scores >= scores[-1]
@@ -107,11 +107,13 @@ def top_k(
             {
                 "query_id": np.repeat(query_ids, list(map(len, found))),
                 "vec_id": ids[np.concatenate(found)],
-                "score": np.concatenate(scores).clip(-(2**63), 2**63 - 1).astype(np.int64),
+                "score": np.concatenate(scores).astype(np.int64),
             }
         )
 
-    probes = queries.selectExpr(f"explode(sequence(0, {parts - 1})) AS part", "vec_id AS query_id", "embedding AS query")
+    probes = queries.selectExpr(
+        f"explode(sequence(0, {parts - 1})) AS part", "vec_id AS query_id", "embedding AS query"
+    )
     return ranked(search_tiles(documents, probes, parts, max(1, ceil(asked / query_rows)), search_range), k)
 
 
@@ -134,3 +136,7 @@ def _exactly_typed(weights: np.ndarray, terms: np.ndarray) -> tuple[np.ndarray,
     largest = np.abs(weights.astype(float)).max() * np.abs(terms.astype(float)).sum(axis=1).max()
     kind = np.float32 if largest < 2**23 else np.float64 if largest < 2**52 else object
     return weights.astype(kind), terms.astype(kind)
+
+
+def _saturated(scores: np.ndarray) -> np.ndarray:
+    return scores.clip(-(2**63), 2**63 - 1) if scores.dtype == object else scores

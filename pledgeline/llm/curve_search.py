@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pledgeline.llm.steps import store
+from pledgeline.llm.steps import hash_sample, store
 from pledgeline.llm.vectors import as_matrix, ranked, search_tiles, self_search, usable_vectors
 
 # A task compares at most this many rows with about this many queries at once.
@@ -91,7 +91,9 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, curve
     points = rows.withColumn("is_row", F.lit(True)).union(distinct.withColumn("is_row", F.lit(False)))
     count, width = points.agg(F.count_if("is_row"), F.max(F.size("embedding"))).first()
     if not count:
-        return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double, window long")
+        return vectors.sparkSession.createDataFrame(
+            [], "query_id long, rank int, vec_id long, score double, window long"
+        )
 
     places = _places(points, count, width, curves)
     row_places = places.where("is_row").select("vec_id", "curve", "place")
@@ -150,12 +152,14 @@ def _nearest(rows: pa.Table | pa.RecordBatch, queries: pa.Table, width: int, k:
     )
     ids = rows["vec_id"].to_numpy()[row]
     best = np.lexsort((ids, -scores, query))[np.arange(len(query)) - np.searchsorted(query, query) < k]
-    return pa.table({"query_id": queries["query_id"].to_numpy()[query[best]], "vec_id": ids[best], "score": scores[best]})
+    return pa.table(
+        {"query_id": queries["query_id"].to_numpy()[query[best]], "vec_id": ids[best], "score": scores[best]}
+    )
 
 
 def _places(points: DataFrame, count: int, width: int, curves: Curves) -> DataFrame:
     """For each row and query on each `curve`, its `place`: the number of rows before it."""
-    sample = points.where("is_row").orderBy(F.xxhash64("vec_id")).limit(curves.sample_rows).toArrow()
+    sample = hash_sample(points.where("is_row"), "vec_id", curves.sample_rows).toArrow()
     units = np.divide(*_scaled(sample["embedding"], width))
     centre, spread = units.mean(axis=0), float(np.sqrt(units.var(axis=0).mean())) or 1.0
 
@@ -178,10 +182,16 @@ def _places(points: DataFrame, count: int, width: int, curves: Curves) -> DataFr
 
 
 def _measured_window(
-    rows: DataFrame, queries: DataFrame, row_places: DataFrame, query_places: DataFrame, width: int, k: int, curves: Curves
+    rows: DataFrame,
+    queries: DataFrame,
+    row_places: DataFrame,
+    query_places: DataFrame,
+    width: int,
+    k: int,
+    curves: Curves,
 ) -> int:
     """The distance on their nearest curve within which the sample's queries have enough of their true neighbours."""
-    sample = queries.orderBy(F.xxhash64("query_id")).limit(curves.sample_queries).toArrow()
+    sample = hash_sample(queries, "query_id", curves.sample_queries).toArrow()
     if not len(sample):
         return 0
 

@@ -179,7 +179,9 @@ def _checked_digest(declared: str | None, data: bytes) -> tuple[str, bool]:
         return declared, False
     actual = hashlib.new(algorithm, data).digest()
     in_base_32 = base64.b32encode(actual).decode().rstrip("=")
-    return declared or f"sha1:{in_base_32}", not declared or value.upper().rstrip("=") in (in_base_32, actual.hex().upper())
+    if not declared:
+        return f"sha1:{in_base_32}", True
+    return declared, value.upper().rstrip("=") in (in_base_32, actual.hex().upper())
 
 
 def _content(http: dict[str, str], payload: bytes) -> dict:
@@ -218,7 +220,8 @@ def _body(http: dict[str, str], payload: bytes) -> bytes:
     if encoding not in ("gzip", "x-gzip", "deflate"):
         raise ValueError(f"unknown content encoding {encoding}")
     bare = encoding == "deflate" and not payload.startswith(b"\x78")
-    body = zlib.decompressobj(-zlib.MAX_WBITS if bare else 32 + zlib.MAX_WBITS).decompress(payload, MAX_UNPACKED_BYTES + 1)
+    unpacker = zlib.decompressobj(-zlib.MAX_WBITS if bare else 32 + zlib.MAX_WBITS)
+    body = unpacker.decompress(payload, MAX_UNPACKED_BYTES + 1)
     if len(body) > MAX_UNPACKED_BYTES:
         raise ValueError(f"more than {MAX_UNPACKED_BYTES} bytes when unpacked")
     return body

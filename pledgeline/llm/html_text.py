@@ -28,7 +28,9 @@ MAX_COLUMN_WIDTH = 80
 # A block's line breaks before it, the indent and marker of its first line, and its lines, each a list of cells.
 BLOCK_LIST = pa.list_(pa.struct({"gap": pa.int32(), "lead": pa.string(), "lines": pa.list_(pa.list_(pa.string()))}))
 
-_NEVER_SHOWN = frozenset("audio canvas datalist defs desc iframe noembed noframes noscript rp script style template title video".split())
+_NEVER_SHOWN = frozenset(
+    "audio canvas datalist defs desc iframe noembed noframes noscript rp script style template title video".split()
+)
 _PREFORMATTED = frozenset(("listing", "pre", "textarea", "xmp"))
 _GAPS = dict.fromkeys((*BLOCKS, *CELLS, "caption", "option", "textarea", "tr"), 1) | dict.fromkeys(
     (*HEADINGS, *LISTS, "blockquote", "dl", "figure", "hr", "p", "pre", "table"), 2
@@ -149,7 +151,9 @@ class _Flow:
                 while taken_until.get(len(cells), 0) > number:
                     cells.append([])
                 inner = _Flow(self._rules).contents(cell, cell_shown).end_block().blocks
-                text = [(" " * len(lead) if at else lead) + line[0] for _, lead, own in inner for at, line in enumerate(own)]
+                text = [
+                    (" " * len(lead) if at else lead) + line[0] for _, lead, own in inner for at, line in enumerate(own)
+                ]
                 for spanned in range(min(max(_number(cell, "colspan", 1), 1), _MAX_COLUMN_SPAN)):
                     taken_until[len(cells)] = number + _number(cell, "rowspan", 1)
                     cells.append([] if spanned else text)
@@ -171,7 +175,9 @@ def render(blocks: Column) -> Column:
         return F.length(cell) + F.regexp_count(cell, F.lit(_WIDE)) - F.regexp_count(cell, F.lit(r"\p{Mn}"))
 
     def widened(widths: Column, cells: Column) -> Column:
-        return F.zip_with(widths, cells, lambda most, cell: F.least(F.greatest(most, width(cell)), F.lit(MAX_COLUMN_WIDTH)))
+        return F.zip_with(
+            widths, cells, lambda most, cell: F.least(F.greatest(most, width(cell)), F.lit(MAX_COLUMN_WIDTH))
+        )
 
     def padded(cells: Column, widths: Column) -> Column:
         fitted = F.transform(cells, lambda cell, at: F.concat(cell, F.repeat(F.lit(" "), widths[at] - width(cell))))
@@ -183,7 +189,8 @@ def render(blocks: Column) -> Column:
         aligned = let(widths, lambda known: F.transform(lines, lambda cells: padded(cells, known)))
         texts = F.when(F.exists(lines, lambda cells: F.size(cells) > 1), aligned).otherwise(F.flatten(lines))
         line_break = F.rpad(F.lit("\n"), F.length(block["lead"]) + 1, " ")
-        return F.concat(F.repeat(F.lit("\n"), block["gap"]), block["lead"], F.call_function("array_join", texts, line_break))
+        joined = F.call_function("array_join", texts, line_break)
+        return F.concat(F.repeat(F.lit("\n"), block["gap"]), block["lead"], joined)
 
     return F.array_join(F.transform(blocks, block_text), "")
 

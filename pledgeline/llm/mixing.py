@@ -159,7 +159,9 @@ def fit_rates(
 
 def mixing_rates(docs: DataFrame, classifier: DomainClassifier, mixture: Mixture, seed: int = 0) -> DataFrame:
     """For every row: `doc_id`, `tokens`, `posterior` by domain, `rate`, and the `copies` that `mix_domains` draws."""
-    profiles = store(texts_of(docs).select("doc_id", _draw(seed).alias("draw"), classifier.profile("text").alias("profile")))
+    profiles = store(
+        texts_of(docs).select("doc_id", _draw(seed).alias("draw"), classifier.profile("text").alias("profile"))
+    )
     rates = fit_rates(profiles, classifier.domains, mixture)
     return profiles.withColumn("rate", rates.of(F.col("profile"))).select(
         "doc_id",

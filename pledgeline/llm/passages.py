@@ -21,7 +21,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pledgeline.llm.spans import replace_spans
@@ -37,7 +37,8 @@ _LOW = (1 << 32) - 1
 _MAX_SIGNATURES = 16
 
 _EXCERPT = "doc_id long, first long, last long, text_hash long, offset long, text string"
-_PASSAGE = "doc_id text_hash first_word end_word start end source_doc_id source_start source_end".split()
+_ORIGIN = ("source_doc_id", "source_start", "source_end")
+_PASSAGE = ("doc_id", "text_hash", "first_word", "end_word", "start", "end", *_ORIGIN)
 
 
 @dataclass(frozen=True)
@@ -70,7 +71,8 @@ def compact_windows(hashes: Ragged, width: int) -> np.ndarray:
     All trees grow together, a level at a time. Equal hashes are ordered at random, which keeps the tree of a
     repetitive text shallow.
     """
-    keys = np.append(hashes.values >> 32 << 32 | np.arange(len(hashes.values), dtype=np.uint64) * _SCATTER & _LOW, np.uint64(0))
+    positions = np.arange(len(hashes.values), dtype=np.uint64) * _SCATTER & _LOW
+    keys = np.append(hashes.values >> 32 << 32 | positions, np.uint64(0))
     edges, nodes = np.stack([hashes.bounds[:-1], hashes.bounds[1:]], axis=1), [np.empty((0, 3), np.int64)]
     while len(edges := edges[edges[:, 1] - edges[:, 0] >= width]):
         smallest = np.minimum.reduceat(keys[: edges[-1, 1] + 1], edges.ravel())[::2]
@@ -93,20 +95,20 @@ def find_repeats(docs: DataFrame, search: Search = Search()) -> DataFrame:
     verified = _verified(texts, _candidates(matches, search), search)
     contested = runs.join(broadcast_if_small(_open_signatures(matches, verified, search)), "signature", "semi")
 
-    order = "start, end DESC, similarity DESC, source_doc_id, source_start"
-    reach = f"max(end) OVER (PARTITION BY doc_id, text_hash ORDER BY {order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    in_order = Window.partitionBy("doc_id", "text_hash").orderBy("start", F.desc("end"), F.desc("similarity"), *_ORIGIN)
+    reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
         verified.unionByName(_verbatim(texts, store(contested), search))
-        .selectExpr("*", f"{reach} AS reach")
+        .withColumn("reach", reach)
         .where("reach IS NULL OR end > reach")
-        .withColumn("words", F.expr("end_word - first_word"))
-        .select("doc_id", "start", "end", "words", "source_doc_id", "source_start", "source_end", "similarity", "text_hash")
+        .selectExpr("doc_id", "start", "end", "end_word - first_word AS words", *_ORIGIN, "similarity", "text_hash")
     )
 
 
 def remove_repeats(docs: DataFrame, repeats: DataFrame) -> DataFrame:
     """All rows and columns, with the passages that `find_repeats` gave cut out of `text`."""
-    spans = repeats.groupBy(F.xxhash64("doc_id", "text_hash")).agg(F.expr("sort_array(collect_list(struct(int(start) AS start, int(end) AS end)))"))
+    listed = F.expr("sort_array(collect_list(struct(int(start) AS start, int(end) AS end)))")
+    spans = repeats.groupBy(F.xxhash64("doc_id", "text_hash")).agg(listed)
     found, own = look_up(docs, F.xxhash64(F.col("doc_id").cast("long"), F.xxhash64("text")), spans)
     cut = replace_spans(F.col("text"), F.col(own), lambda span: F.lit(""))
     return found.withColumn("text", F.when(F.isnull(own), F.col("text")).otherwise(cut)).drop(own)
@@ -168,7 +170,9 @@ def _shared_runs(texts: DataFrame, search: Search) -> DataFrame:
 
 def _earliest_matches(runs: DataFrame) -> DataFrame:
     """Each run with the first run of its signature, if that is in an earlier document."""
-    earliest = runs.groupBy("signature").agg(F.expr("min(struct(doc_id, first, last)) AS run"), F.expr("max(doc_id) AS latest"))
+    earliest = runs.groupBy("signature").agg(
+        F.expr("min(struct(doc_id, first, last)) AS run"), F.expr("max(doc_id) AS latest")
+    )
     sources = store(earliest.where("run.doc_id < latest").select("signature", "run.*"))
     matched = runs.join(sources.toDF("signature", "source_doc_id", "source_first", "source_last"), "signature")
     return store(matched.where("doc_id > source_doc_id").distinct())
@@ -211,7 +215,8 @@ def _excerpts(texts: DataFrame, requests: DataFrame, search: Search) -> DataFram
     # The distinct requests of a document are bounded by its length, however many others quote it.
     by_document = requests.groupBy("doc_id").agg(F.expr("collect_set(struct(first, last)) AS requests"))
     wanted = texts.join(broadcast_if_small(requests.select("doc_id").distinct()), "doc_id", "semi").distinct()
-    return store(wanted.join(by_document, "doc_id").withColumn("text_hash", F.xxhash64("text")).mapInArrow(cut, _EXCERPT))
+    asked = wanted.join(by_document, "doc_id").withColumn("text_hash", F.xxhash64("text"))
+    return store(asked.mapInArrow(cut, _EXCERPT))
 
 
 def _similar_spans(own: np.ndarray, source: np.ndarray, search: Search) -> Iterator[tuple[int, int, int, int, float]]:
@@ -265,17 +270,24 @@ def _verified(texts: DataFrame, candidates: DataFrame, search: Search) -> DataFr
     keys = ["doc_id", "first", "last"]
     source_keys = [f"source_{key}" for key in keys]
     excerpts = _excerpts(texts, candidates.select(keys).union(candidates.select(source_keys)), search)
-    pairs = candidates.join(excerpts, keys).join(excerpts.toDF(*(f"source_{name}" for name in excerpts.columns)), source_keys)
+    sources = excerpts.toDF(*(f"source_{name}" for name in excerpts.columns))
+    pairs = candidates.join(excerpts, keys).join(sources, source_keys)
     return store(pairs.mapInArrow(verify, ", ".join(f"{name} long" for name in _PASSAGE) + ", similarity double"))
 
 
 def _open_signatures(matches: DataFrame, verified: DataFrame, search: Search) -> DataFrame:
     """The first signature of each passage that no verified one contains, although all its signatures occur earlier."""
     first_signature = f"if(pmod(signature, {_MAX_SIGNATURES}) = 0, signature, NULL)"
-    matched = matches.selectExpr("doc_id", f"stack(2, first, 1, {first_signature}, last + 1, -1, NULL) AS (at, step, opened)")
-    contained = verified.selectExpr("doc_id", f"stack(2, first_word, -1, NULL, end_word - {search.min_words - 1}, 1, NULL)")
+    matched = matches.selectExpr(
+        "doc_id", f"stack(2, first, 1, {first_signature}, last + 1, -1, NULL) AS (at, step, opened)"
+    )
+    contained = verified.selectExpr(
+        "doc_id", f"stack(2, first_word, -1, NULL, end_word - {search.min_words - 1}, 1, NULL)"
+    )
     sweep = "OVER (PARTITION BY doc_id ORDER BY at)"
-    swept = matched.union(contained).selectExpr(f"sum(step) {sweep} AS depth", f"last(opened, true) {sweep} AS signature")
+    swept = matched.union(contained).selectExpr(
+        f"sum(step) {sweep} AS depth", f"last(opened, true) {sweep} AS signature"
+    )
     return store(swept.where(F.col("depth") >= search.signatures).select("signature").distinct())
 
 

@@ -60,7 +60,7 @@ class Policy:
 def find_personal_data(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """For every row, `doc_id` and its `spans` (`kind`, `start`, `end`), by start and then in the order of `KINDS`."""
     keyed = texts_of(docs).select("doc_id", _text_key().alias("text_key"))
-    found, spans = look_up(keyed, F.col("text_key"), _spans_by_text(docs, policy))
+    found, spans = look_up(keyed, F.col("text_key"), _spans_by_text(docs, _entity_spans(), policy))
     named = F.transform(
         F.coalesce(spans, _no_spans()),
         lambda span: F.struct(_kind(span).alias("kind"), span["start"].alias("start"), span["end"].alias("end")),
@@ -75,9 +75,11 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
         mask = F.concat(F.lit("["), F.upper(_kind(span)), F.lit("]"))
         return F.when(_kind(span) == "generalised", span["value"]).otherwise(mask)
 
-    found, spans = look_up(docs, _text_key(), _spans_by_text(docs, policy))
-    rewritten = F.when(F.isnull(spans), F.col("text")).otherwise(replace_spans(F.col("text"), F.col(spans), stand_in))
-    return found.withColumn("text", rewritten).drop(spans)
+    # Texts without personal data, which are most, pass by the join and its shuffle.
+    entities = _entity_spans()
+    found, spans = look_up(docs.where(F.size(entities) > 0), _text_key(), _spans_by_text(docs, entities, policy))
+    rewritten = found.withColumn("text", replace_spans(F.col("text"), F.col(spans), stand_in)).drop(spans)
+    return docs.where(F.size(entities) == 0).union(rewritten)
 
 
 def personal_data_spans(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -133,17 +135,23 @@ def _entity(kind: str, value: Column) -> Column:
     if kind == "ip":
         return F.when(F.forall(F.split(value, r"\."), lambda part: part.try_cast("int") <= 255), value)
     if kind == "card":
-        return let(_digits(value), lambda digits: F.when(F.length(digits).between(12, 19) & _passes_luhn(digits), digits))
+        return let(
+            _digits(value), lambda digits: F.when(F.length(digits).between(12, 19) & _passes_luhn(digits), digits)
+        )
     return let(_digits(value), lambda digits: F.when(F.length(digits).between(9, 15), digits))
 
 
-def _entity_spans(text: Column) -> Column:
+def _entity_spans() -> Column:
+    """The valid matches in `text`, each with the entity that it names as its value. Never null."""
+    text = F.col("text")
+
     def of_kind(kind: str) -> Column:
         number = F.lit(KINDS.index(kind))
         found = matches(text, PATTERNS[kind])
         return F.transform(found, lambda at: _span(at["start"], number, at["end"], _entity(kind, at["value"])))
 
-    return F.sort_array(F.filter(F.concat(*map(of_kind, PATTERNS)), lambda span: span["value"].isNotNull()))
+    valid = F.filter(F.concat(*map(of_kind, PATTERNS)), lambda span: span["value"].isNotNull())
+    return F.when(text.rlike("[0-9@]"), F.sort_array(valid)).otherwise(_no_spans())
 
 
 def _notions(text: Column, policy: Policy) -> Column:
@@ -152,28 +160,28 @@ def _notions(text: Column, policy: Policy) -> Column:
     return let(terms, lambda own: F.array_union(own, F.transform(own, lambda term: policy.generalise(term))))
 
 
-def _spans_by_text(docs: DataFrame, policy: Policy) -> DataFrame:
+def _spans_by_text(docs: DataFrame, entities: Column, policy: Policy) -> DataFrame:
     """`text_key` and all `spans` of each distinct text that holds an entity."""
     texts = docs.select("text")
+    # Exploding the single value stops Spark from copying the search into the filter and doing it twice.
     exposed = store(
-        texts.where(F.col("text").rlike("[0-9@]"))
-        .select("text", F.explode(F.array(_entity_spans(F.col("text")))).alias("spans"))
+        texts.select("text", F.explode(F.array(entities)).alias("spans"))
         .where("size(spans) > 0")
         .groupBy("text", "spans")
         .agg(F.expr("count(*) AS copies"))
         .withColumn("text_key", _text_key())
     )
     mentions = _mentions(exposed, policy)
-    # Entities are blanked out, so that no part of one is taken for a term.
-    blanked = replace_spans(F.col("text"), F.col("spans"), lambda span: F.repeat(F.lit(" "), span["end"] - span["start"]))
-    emails = exposed.withColumn("spans", F.filter("spans", lambda span: _kind(span) == "email"))
-    prose = store(emails.join(mentions, "text_key", "semi").select("text_key", "copies", blanked.alias("text")))
 
-    revealing = store(
-        mentions.join(_revealing_notions(texts, prose, mentions, policy), "subject").select("text_key", "notion").distinct()
-    )
-    spans = store(exposed.select("text_key", F.explode("spans").alias("span")).union(_term_spans(prose, revealing, policy)))
-    return broadcast_if_small(store(spans.groupBy("text_key").agg(F.expr("sort_array(collect_list(span)) AS spans"))), spans)
+    # Addresses are blanked out, so that no part of one is taken for a term.
+    emails = F.filter("spans", lambda span: _kind(span) == "email")
+    blanked = replace_spans(F.col("text"), emails, lambda span: F.repeat(F.lit(" "), span["end"] - span["start"]))
+    prose = store(exposed.join(mentions, "text_key", "semi").select("text_key", "copies", blanked.alias("text")))
+
+    by_subject = _revealing_notions(texts, prose, mentions, policy)
+    revealing = store(mentions.join(by_subject, "subject").select("text_key", "notion").distinct())
+    spans = exposed.select("text_key", F.explode("spans").alias("span")).union(_term_spans(prose, revealing, policy))
+    return store(spans.groupBy("text_key").agg(F.expr("sort_array(collect_list(span)) AS spans")))
 
 
 def _mentions(exposed: DataFrame, policy: Policy) -> DataFrame:
@@ -204,7 +212,8 @@ def _revealing_notions(texts: DataFrame, prose: DataFrame, mentions: DataFrame,
     )
     wanted = broadcast_if_small(store(together.select("notion").distinct()))
     everywhere = texts.select(F.explode_outer(_notions(F.col("text"), policy)).alias("notion"))
-    frequencies = store(everywhere.join(wanted, "notion", "semi").groupBy("notion").agg(F.expr("count(*) AS notion_docs")))
+    holders = everywhere.join(wanted, "notion", "semi").groupBy("notion")
+    frequencies = store(holders.agg(F.expr("count(*) AS notion_docs")))
 
     information = -F.log(F.col("subject_docs") / max(texts.count(), 1))
     mutual_information = F.log(F.col("joint_docs") / F.col("notion_docs")) + information

@@ -33,9 +33,9 @@ def store(rows: DataFrame) -> DataFrame:
         return stash(rows)
 
 
-def broadcast_if_small(rows: DataFrame, measured_by: DataFrame | None = None) -> DataFrame:
-    """Mark narrow rows for broadcast if a count allows it. For rows with lists, pass their items as `measured_by`."""
-    return F.broadcast(rows) if (rows if measured_by is None else measured_by).count() <= MAX_BROADCAST_ROWS else rows
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Mark narrow rows for broadcast if their count allows it."""
+    return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_ROWS else rows
 
 
 def unused_name(rows: DataFrame, name: str) -> str:
@@ -49,20 +49,22 @@ def look_up(rows: DataFrame, key: Column, table: DataFrame) -> tuple[DataFrame,
     return rows.join(table.toDF(key_name, value_name), key == F.col(key_name), "left").drop(key_name), value_name
 
 
+def hash_sample(rows: DataFrame, key: str, max_rows: int) -> DataFrame:
+    """The `max_rows` rows whose unique key has the smallest hash. Only about twice as many ever meet in one task."""
+    share = (2 * max_rows + 100) / max(rows.count(), 1)
+    return rows.where(F.xxhash64(key) / 2.0**64 + 0.5 <= share).orderBy(F.xxhash64(key)).limit(max_rows)
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
     """`doc_id`, `label` and `text` of at most `max_rows` labelled documents, chosen by a hash of the id.
 
     Null ids and labels count for nothing. A repeated id gives its greatest label and its greatest text.
     """
-    known = labels.select(F.col("doc_id").cast("long"), "label").dropna()
-    chosen = (
-        known.groupBy("doc_id")
-        .agg(F.max("label").alias("label"))
-        .join(texts_of(docs).select("doc_id").distinct(), "doc_id")
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(max_rows)
-    )
-    return texts_of(docs).join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "label").agg(F.max("text").alias("text"))
+    known = labels.select(F.col("doc_id").cast("long"), "label").dropna().groupBy("doc_id")
+    texts = texts_of(docs)
+    present = known.agg(F.max("label").alias("label")).join(texts.select("doc_id").distinct(), "doc_id")
+    chosen = F.broadcast(hash_sample(store(present), "doc_id", max_rows))
+    return texts.join(chosen, "doc_id").groupBy("doc_id", "label").agg(F.max("text").alias("text"))
 
 
 @contextmanager

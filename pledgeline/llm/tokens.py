@@ -54,7 +54,8 @@ class _KnownWords(dict):
         if not plain:
             ids = _packed(self._tokenizer, text)
         elif text in (letters := plain[1].lower(), plain[2]):
-            ids = array("I", [token.id for token in self._model.tokenize(text.translate(self._model_alphabet))]).tobytes()
+            found = self._model.tokenize(text.translate(self._model_alphabet))
+            ids = array("I", [token.id for token in found]).tobytes()
         else:
             ids = self[letters.encode()] + self[plain[2].encode()]
         if len(self) >= MAX_KNOWN_WORDS:

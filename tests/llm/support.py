@@ -11,7 +11,8 @@ CLASHING = "size label score spans rate copy profile set_id row_key text_key ite
 
 def words(random: Random, count: int, vocabulary: int = 10**6) -> list[str]:
     """Nonsense words of letters only."""
-    return [f"w{random.randrange(vocabulary)}".translate(str.maketrans("0123456789", "abcdeéghij")) for _ in range(count)]
+    letters = str.maketrans("0123456789", "abcdeéghij")
+    return [f"w{random.randrange(vocabulary)}".translate(letters) for _ in range(count)]
 
 
 def prose(random: Random, count: int, vocabulary: int = 10**6) -> str:
@@ -20,8 +21,8 @@ def prose(random: Random, count: int, vocabulary: int = 10**6) -> str:
 
 def table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
     """The rows in a few partitions, followed by a column for each of the `CLASHING` names."""
-    frame = spark.createDataFrame(list(rows), schema).coalesce(3).selectExpr("*", *(f"'x' AS {name}" for name in CLASHING))
-    return frame.cache()
+    frame = spark.createDataFrame(list(rows), schema).coalesce(3)
+    return frame.selectExpr("*", *(f"'x' AS {name}" for name in CLASHING)).cache()
 
 
 def documents(spark: SparkSession, rows: Iterable[tuple[int | None, str | None]]) -> DataFrame:

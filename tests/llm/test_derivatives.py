@@ -41,7 +41,9 @@ def parsed(derived):
 
 RECORDS = [
     record("page", PAGE.encode(), HTML, "Set-Cookie: a", "Set-Cookie: b"),
-    record("packed", chunked(gzip.compress(PAGE.encode())), HTML, "Transfer-Encoding: chunked", "Content-Encoding: gzip"),
+    record(
+        "packed", chunked(gzip.compress(PAGE.encode())), HTML, "Transfer-Encoding: chunked", "Content-Encoding: gzip"
+    ),
     record("latin", b"<meta charset=ISO-8859-1>" + PAGE.encode("latin-1"), HTML),
     record("unknown-charset", PAGE.encode(), f"{HTML}; charset=base64"),
     record("plain", b"a  b\r\n\r\nWARC/1.0\r\n\xff", "Content-Type: text/plain"),
@@ -70,7 +72,9 @@ def test_damage_is_reported_and_other_record_types_are_passed_over(derived):
     metadata = [row for row in derived if row.warc_type == "metadata"]
     problems = [(row.refers_to, row.problem.partition(":")[0]) for row in metadata if row.problem]
     assert len(metadata) == 14
-    assert_same_rows(problems, [("<corrupt>", "unreadable body"), ("<cut>", "wrong length"), *[(None, "not a WARC record")] * 3])
+    assert_same_rows(
+        problems, [("<corrupt>", "unreadable body"), ("<cut>", "wrong length"), *[(None, "not a WARC record")] * 3]
+    )
     matching = {row.refers_to: json.loads(parsed(row.record)[1])["Envelope"].get("Digests-Match") for row in metadata}
     assert matching["<page>"] and not matching["<cut>"]
 

@@ -14,7 +14,9 @@ CASES = {
     None: None,
     "": "",
     "<title>t</title><script>if (a<b) '</p>'</script><!-- <p>c --><noscript>n</noscript><template><p>t</template>": "",
-    "<h1>Title</h1><p>One\n  <b>bo</b>ld<br>two<p>Next<div>a</div><div>b</div>": "Title\n\nOne bold\ntwo\n\nNext\n\na\nb",
+    "<h1>Title</h1><p>One\n  <b>bo</b>ld<br>two<p>Next<div>a</div><div>b</div>": (
+        "Title\n\nOne bold\ntwo\n\nNext\n\na\nb"
+    ),
     "a < b &amp; c&nbsp;d &#x263A;<a title='x>y' href=z>link": "a < b & c\xa0d ☺link",
     "<ol start=9><li>nine<li><p>ten<br>more<ul><li>inner<li></ul><li value=20>last</ol>end": (
         "9. nine\n10. ten\n    more\n\n    * inner\n20. last\n\nend"
@@ -24,7 +26,9 @@ CASES = {
     "<table><caption>Stock</caption><tr><th>Item<th>N<tr><td>long name<br>中文<td>12<tr hidden><td>no</table>": (
         "Stock\nItem       N\nlong name  12\n中文"
     ),
-    "<table>stray<td rowspan=2>a<td colspan=2>bb<td>c<tr><td>d<td>eee<td>f</table>": "stray\n\na  bb       c\n   d   eee  f",
+    "<table>stray<td rowspan=2>a<td colspan=2>bb<td>c<tr><td>d<td>eee<td>f</table>": (
+        "stray\n\na  bb       c\n   d   eee  f"
+    ),
     "<table><td>menu<td><table><td>x<td>y<tr><td>xxx<td>z</table></table>": "menu\n\nx    y\nxxx  z",
     "<p hidden>a<p style='DISPLAY: none'>b<p style='visibility:hidden'>c<i style='visibility:visible'>d</i>": "d",
     "<style>.ad,#x{display:none} @media print{p{display:none}}</style><p class='a ad'>a<p id=x>b<p>c": "c",
@@ -35,7 +39,9 @@ CASES = {
 
 
 def rendered(spark, pages):
-    texts = extract_text(table(spark, [(n, html, "stale") for n, html in enumerate(pages)], "n int, html string, text string"))
+    texts = extract_text(
+        table(spark, [(n, html, "stale") for n, html in enumerate(pages)], "n int, html string, text string")
+    )
     assert texts.columns == ["n", "text", *CLASHING]
     return [row.text for row in sorted(texts.collect())]
 
@@ -54,7 +60,10 @@ def test_no_visible_word_is_lost_or_doubled_in_random_tag_soup(spark):
     random = Random(13)
     tags = "p div b a ul ol li dl dd table tr td th tbody caption colgroup h1 h2 br pre select option span".split()
     pages = [
-        "".join(random.choice([f"<{tag}>", f"<{tag}>", f"</{tag}>", f" w{n} "]) for n, tag in enumerate(random.choices(tags, k=size)))
+        "".join(
+            random.choice([f"<{tag}>", f"<{tag}>", f"</{tag}>", f" w{n} "])
+            for n, tag in enumerate(random.choices(tags, k=size))
+        )
         for size in [60] * 1000 + [5000] * 5
     ]
     for html, text in zip(pages, rendered(spark, pages)):
@@ -62,7 +71,9 @@ def test_no_visible_word_is_lost_or_doubled_in_random_tag_soup(spark):
 
 
 def test_very_deep_and_very_long_pages_come_out_whole(spark):
-    pages = ["<div>x" * 5000, "<p>x" * 50_000, "<table><td>x" * 2000, "<table>" + "<tr><td>x<td>y" * 5000, "<" * 10**5 + " x"]
+    pages = [
+        "<div>x" * 5000, "<p>x" * 50_000, "<table><td>x" * 2000, "<table>" + "<tr><td>x<td>y" * 5000, "<" * 10**5 + " x"
+    ]
     assert [text.count("x") for text in rendered(spark, pages)] == [5000, 50_000, 2000, 5000, 1]
     assert rendered(spark, ["&#" + "9" * 5000 + ";"] * 2) == ["�"] * 2 and rendered(spark, []) == []
 

@@ -39,7 +39,9 @@ def brute_force_classes(rows):
             classes.update(dict.fromkeys(united, united))
 
     def smallest(own):
-        return min((key for (key, _), other in zip(rows, sets) if other in classes[own] and key is not None), default=None)
+        return min(
+            (key for (key, _), other in zip(rows, sets) if other in classes[own] and key is not None), default=None
+        )
 
     return [(key, len(own), smallest(own) if own else key) for (key, _), own in zip(rows, sets)]
 
@@ -91,7 +93,9 @@ def test_the_boundary_is_where_subsets_stop_being_cheaper():
 @pytest.mark.usefixtures("nothing_is_small")
 def test_one_row_of_each_class_stays_and_a_crowd_is_not_compared_in_pairs(spark, monkeypatch):
     verified, compared = jaccard_join._verified, []
-    monkeypatch.setattr(jaccard_join, "_verified", lambda pairs, *rest: compared.append(pairs) or verified(pairs, *rest))
+    monkeypatch.setattr(
+        jaccard_join, "_verified", lambda pairs, *rest: compared.append(pairs) or verified(pairs, *rest)
+    )
     random = Random(2)
     base = words(random, 300)
     crowd = [(10 + n, edited(random, base, 1)) for n in range(400)]

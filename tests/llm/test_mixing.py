@@ -14,12 +14,13 @@ from pledgeline.llm.mixing import (
     mix_domains,
     mixing_rates,
 )
+from pledgeline.llm.steps import read
 from tests.llm.support import documents, prose, table
 
 
 def fitted(spark, tokens, posterior, mixture):
     rows = [((int(count), own.tolist()),) for count, own in zip(tokens, posterior)]
-    profiles = table(spark, rows, "profile struct<tokens: long, posterior: array<double>>")
+    profiles = spark.createDataFrame(rows, "profile struct<tokens: long, posterior: array<double>>").coalesce(2).cache()
     rates = fit_rates(profiles, ("a", "b", "c"), mixture)
     return np.array([row[0] for row in profiles.select(rates.of(F.col("profile"))).collect()])
 
@@ -27,9 +28,9 @@ def fitted(spark, tokens, posterior, mixture):
 def test_soft_memberships_meet_their_targets_with_some_rates_at_zero(spark):
     random = np.random.default_rng(7)
     tokens, posterior = random.integers(1, 900, 2000), random.dirichlet([1.2, 0.4, 0.3], 2000)
-    rates = fitted(spark, tokens, posterior, Mixture({"a": 3, "b": 4, "c": 3, "unknown": 5}, budget=0.5, max_rate=2))
+    rates = fitted(spark, tokens, posterior, Mixture({"a": 1, "b": 2, "c": 2, "unknown": 5}, budget=0.25, max_rate=2))
     assert rates.min() == 0 and rates.max() == 2
-    assert (rates * tokens) @ posterior / tokens.sum() == pytest.approx([0.15, 0.2, 0.15], abs=1e-3)
+    assert (rates * tokens) @ posterior / tokens.sum() == pytest.approx([0.05, 0.1, 0.1], abs=1e-3)
 
 
 def test_an_unreachable_target_gets_all_there_is(spark):
@@ -41,7 +42,9 @@ def test_the_sample_has_the_drawn_copies_and_the_target_shares(spark):
     random = Random(8)
     rows = [(n, prose(random, 30) if n % 5 else " ".join(map(str, random.sample(range(999), 30)))) for n in range(2000)]
     docs = documents(spark, [*rows, rows[0], (None, rows[1][1]), (-1, None), (-2, " "), (-3, "x"), (-4, "y" * 10**6)])
-    labels = table(spark, [(n, "prose" if n % 5 else "numbers") for n in range(200)] + [(-1, None)], "doc_id long, domain string")
+    labels = table(
+        spark, [(n, "prose" if n % 5 else "numbers") for n in range(200)] + [(-1, None)], "doc_id long, domain string"
+    )
     arguments = docs, fit_domains(docs, labels), Mixture({"prose": 1, "numbers": 1})
 
     plan = mixing_rates(*arguments).collect()
@@ -54,13 +57,17 @@ def test_the_sample_has_the_drawn_copies_and_the_target_shares(spark):
 
 
 def test_sample_documents_are_classified_and_mixed(spark, sample_data):
-    folder = sample_data / "sf0.01"
-    unlabelled = spark.read.parquet(f"{folder}/documents.parquet").join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id", "anti")
-    plan = domain_mixture(spark, str(folder)).join(unlabelled.select("doc_id", "lang"), "doc_id", "left").collect()
+    folder = str(sample_data / "sf0.01")
+    unlabelled = read(spark, folder, "documents").join(read(spark, folder, "labels"), "doc_id", "anti")
+    plan = domain_mixture(spark, folder).join(unlabelled.select("doc_id", "lang"), "doc_id", "left").collect()
     total = sum(row.tokens for row in plan)
-    shares = {domain: sum(row.rate * row.tokens * row.posterior[domain] for row in plan) / total for domain in TARGET_WEIGHTS}
+    shares = {
+        domain: sum(row.rate * row.tokens * row.posterior[domain] for row in plan) / total for domain in TARGET_WEIGHTS
+    }
     assert shares == pytest.approx(TARGET_WEIGHTS, abs=2e-3)
-    assert np.mean([max(("de", "en", "es", "fr"), key=row.posterior.get) == row.lang for row in plan if row.lang]) > 0.93
+    assert np.mean(
+        [max(("de", "en", "es", "fr"), key=row.posterior.get) == row.lang for row in plan if row.lang]
+    ) > 0.93
 
 
 @pytest.mark.parametrize("rows", [[], [(1, "some words")]])

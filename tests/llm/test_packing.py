@@ -26,7 +26,9 @@ def plain_pieces(rows, length):
     for doc_id, text in rows:
         ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 0], "<u4")
         for start in range(0, len(ids), length):
-            yield doc_id, start // length, start, len(ids[start : start + length]), ids[start : start + length].tobytes()
+            yield doc_id, start // length, start, len(ids[start : start + length]), ids[
+                start : start + length
+            ].tobytes()
 
 
 def count_gapless_sequences(packed, capacity):
@@ -42,7 +44,11 @@ def count_gapless_sequences(packed, capacity):
 def test_the_encoder_gives_the_tokenizers_own_ids(monkeypatch, name):
     monkeypatch.setattr(tokens, "MAX_KNOWN_WORDS", 100)
     random, tokenizer, encode = Random(9), Tokenizer.from_str(definition(name)), encoder(definition(name))
-    bits = [*map(chr, range(0x180)), *[" ", "the", "É", "'s", "."] * 40, *["́", "Σ", " ", "中", "<|endoftext|>"] * 5]
+    bits = [
+        *map(chr, range(0x180)),
+        *[" ", "the", "É", "'s", "."] * 40,
+        *["\u0301", "Σ", "\u2003", "中", "<|endoftext|>"] * 5,
+    ]
     for text in ["a" * 500, *("".join(random.choices(bits, k=random.randrange(12))) for _ in range(5000))]:
         assert list(np.frombuffer(encode(text.encode()), "<u4")) == tokenizer.encode(text, add_special_tokens=False).ids
 
@@ -60,7 +66,9 @@ def test_sample_documents_fill_their_sequences(spark, sample_data):
 
 
 def test_sequences_hold_exactly_the_ids_of_odd_documents(spark):
-    rows = [(1, None), (2, ""), (None, "no id"), (3, "a " * 15), (3, "a " * 15), (4, "a " * 16), (5, prose(Random(1), 5000))]
+    rows = [
+        (1, None), (2, ""), (None, "no id"), (3, "a " * 15), (3, "a " * 15), (4, "a " * 16), (5, prose(Random(1), 5000))
+    ]
     packed = pack(token_pieces(documents(spark, rows), 16), 16).cache()
     joined = {row.sequence_id: row.ids for row in sequences(packed).collect()}
     read_back = [(*row[:4], joined[row.sequence_id][4 * row.offset :][: 4 * row.length]) for row in packed.collect()]

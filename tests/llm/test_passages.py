@@ -56,7 +56,13 @@ def test_planted_passages_are_cut_and_everything_else_stays(spark):
     around = {doc_id: (f"\U0001f600 {prose(random, 30)}\n", f" {prose(random, 30)}") for doc_id in range(100, 160)}
     unchanged = [
         *((0, None), (1, ""), (2, "short"), (3, "short"), (None, passage), (5, long), (6, " ".join(original))),
-        *((7, passage), (7, passage), (8, "same " * 500), (9, (prose(random, 60) + " ") * 2), (100, prose(random, 200))),
+        *(
+            (7, passage),
+            (7, passage),
+            (8, "same " * 500),
+            (9, (prose(random, 60) + " ") * 2),
+            (100, prose(random, 200)),
+        ),
         *((doc_id, f"{prose(random, 30)} {too_short} {prose(random, 30)}") for doc_id in range(10, 30)),
     ]
     changed = [(doc_id, before + passage.replace("w", "W") + after) for doc_id, (before, after) in around.items()]

@@ -41,14 +41,18 @@ def brute_force(doc_id, text):
 
 def test_entities_equal_plain_regular_expressions(spark, tmp_path):
     random = Random(5)
-    bits = ["a@b.c", "_d@e.f", "@", ".", "-", " ", " ", "+", "(", "1", "0000255", "10.0.0.1", "1.2.3.256", "é", "\U0001f600"]
+    bits = [
+        "a@b.c", "_d@e.f", "@", ".", "-", " ", " ", "+", "(", "1", "0000255", "10.0.0.1", "1.2.3.256", "é", "\U0001f600"
+    ]
     bits += ["4111 1111 1111 1111", "4111-1111-1111-1112", "000000000000", "+33 (1) 23.45.67.89", "\n", "x"]
     rows = list(enumerate([None, "", *("".join(random.choices(bits, k=random.randrange(12))) for _ in range(1500))]))
     rows += [rows[5], (None, "a@b.c")]
     documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
     found = personal_data_spans(spark, str(tmp_path))
     assert not re.search("Python|Arrow", plan_of(found))
-    entities = [(*row[:-1], ",".join(re.findall(r"(?:email|ip|card|phone):\d+:\d+", row.spans))) for row in found.collect()]
+    entities = [
+        (*row[:-1], ",".join(re.findall(r"(?:email|ip|card|phone):\d+:\d+", row.spans))) for row in found.collect()
+    ]
     assert_same_rows(entities, [brute_force(*row) for row in rows])
 
 
@@ -62,7 +66,7 @@ def test_very_long_runs_and_very_many_entities_are_handled_whole(spark):
 def corpus(spark):
     """Sixty-four documents. The address is in two, so it carries five bits."""
     rows = [
-        "﻿Quillfeather of Marlowe Street, Oxbury: jo@example.org",
+        "\ufeffQuillfeather of Marlowe Street, Oxbury: jo@example.org",
         "Write to JO@example.org (\U0001f600 quillfeather, Marlowe, Oxbury, unique)",
         "Card 4111 1111 1111 1111 or +4111 1111 1117, typo",
         *(f"Oxbury {'news ' * n}" for n in range(4)),
@@ -78,7 +82,7 @@ def test_revealing_terms_are_generalised_where_that_hides_them_and_else_removed(
     cleaned = sanitise(corpus)
     assert cleaned.dtypes == corpus.dtypes
     expected = [
-        "﻿[REMOVED] of mar* Street, Oxbury: [EMAIL]",
+        "\ufeff[REMOVED] of mar* Street, Oxbury: [EMAIL]",
         "Write to [EMAIL] (\U0001f600 [REMOVED], mar*, Oxbury, unique)",
         "Card [CARD] or [PHONE], typo",
     ]
@@ -90,7 +94,9 @@ def test_the_threshold_and_the_generalisation_are_the_callers(corpus):
     # The town is in six documents, so it discloses 5 - log2(3) of the five bits: 0.683.
     policy = Policy(max_disclosure=0.68, generalise=lambda term: F.when(term.isin("oxbury", "market"), "<place>"))
     spans = find_personal_data(corpus, policy).where("doc_id = 0").first().spans
-    assert list(map(tuple, spans)) == [("removed", 1, 13), ("removed", 17, 24), ("generalised", 33, 39), ("email", 41, 55)]
+    assert list(map(tuple, spans)) == [
+        ("removed", 1, 13), ("removed", 17, 24), ("generalised", 33, 39), ("email", 41, 55)
+    ]
 
 
 def test_an_empty_table_stays_empty(spark):

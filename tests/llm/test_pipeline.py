@@ -12,7 +12,9 @@ from tests.llm.test_pii import brute_force
 
 def test_every_stage_acts_on_what_the_one_before_kept(spark, sample_data, tmp_path, monkeypatch):
     sample = pq.read_table(sample_data / "sf0.01" / "documents.parquet")
-    planted = [{"doc_id": 5000}, {"text": "No id, but jo@example.org"}, {"doc_id": 5001, "text": ""}, *sample[:2].to_pylist()]
+    planted = [
+        {"doc_id": 5000}, {"text": "No id, but jo@example.org"}, {"doc_id": 5001, "text": ""}, *sample[:2].to_pylist()
+    ]
     docs = pa.concat_tables([sample, pa.Table.from_pylist(planted, sample.schema)])
     pq.write_table(docs.append_column("score", docs["lang"]), tmp_path / "documents.parquet")
     (tmp_path / "labels.parquet").symlink_to(sample_data / "sf0.01" / "labels.parquet")

@@ -16,7 +16,9 @@ UNUSABLE = [(None, [1.0, 1.0]), (900, None), (901, [1.0, None]), (902, [nan, 1.0
 
 def brute_force(vectors, query_ids, score, k=5):
     for query_id in query_ids:
-        others = sorted((-score(vectors[query_id], own), vec_id) for vec_id, own in vectors.items() if vec_id != query_id)
+        others = sorted(
+            (-score(vectors[query_id], own), vec_id) for vec_id, own in vectors.items() if vec_id != query_id
+        )
         yield from ((query_id, rank, vec_id, -negated) for rank, (negated, vec_id) in enumerate(others[:k], 1))
 
 
@@ -30,7 +32,9 @@ def cosine(one, other):
 
 def recall(found, vectors, query_ids):
     assert len(found) == 5 * len(query_ids)
-    assert [row.score for row in found] == pytest.approx([cosine(vectors[row[0]], vectors[row[2]]) for row in found], rel=1e-13)
+    assert [row.score for row in found] == pytest.approx(
+        [cosine(vectors[row[0]], vectors[row[2]]) for row in found], rel=1e-13
+    )
     truth = {(row[0], row[2]) for row in brute_force(vectors, query_ids, cosine)}
     return len(truth & {(row.query_id, row.vec_id) for row in found}) / len(truth)
 
@@ -39,7 +43,9 @@ class TestExactSearch:
     def test_sample_embeddings_equal_plain_sql(self, spark, sample_data):
         database = duckdb.connect()
         database.execute(f"CREATE VIEW embeddings AS FROM '{sample_data}/sf0.1/embeddings.parquet'")
-        assert_same_rows(top_inner_products(spark, f"{sample_data}/sf0.1"), database.sql(TOP_INNER_PRODUCTS_SQL).fetchall())
+        assert_same_rows(
+            top_inner_products(spark, f"{sample_data}/sf0.1"), database.sql(TOP_INNER_PRODUCTS_SQL).fetchall()
+        )
 
     @pytest.mark.parametrize("magnitude", [1, 10**4, 3 * 10**9])
     def test_many_ranges_with_ties_uneven_lengths_and_large_weights_equal_brute_force(self, spark, magnitude):
@@ -77,7 +83,9 @@ class TestApproximateSearch:
 
     def test_clustered_vectors_need_narrow_windows_also_for_queries_outside_the_sample(self, spark):
         random = np.random.default_rng(12)
-        points = 3 + random.standard_normal((60, 24))[random.integers(0, 60, 3000)] + 0.1 * random.standard_normal((3000, 24))
+        points = 3 + random.standard_normal((60, 24))[
+            random.integers(0, 60, 3000)
+        ] + 0.1 * random.standard_normal((3000, 24))
         points[::3] = points[0]
         rows = embeddings(spark, enumerate(points.tolist()))
         found = nearest_neighbours(rows, rows.where("vec_id % 20 = 0"), curves=Curves(sample_queries=30)).collect()
@@ -89,4 +97,6 @@ class TestApproximateSearch:
         rows = embeddings(spark, [*UNUSABLE, (904, [0.0, -0.0]), (905, []), *usable])
         expected = [(1, 1, 2, 0.6), (1, 2, 3, 0.6), (2, 1, 3, 1.0), (2, 2, 1, 0.6), (3, 1, 2, 1.0), (3, 2, 1, 0.6)]
         assert_same_rows(nearest_neighbours(rows, rows).drop("window"), expected)
-        assert nearest_neighbours(rows.limit(0), rows).collect() == nearest_neighbours(rows, rows.limit(0)).collect() == []
+        assert nearest_neighbours(rows.limit(0), rows).collect() == nearest_neighbours(
+            rows, rows.limit(0)
+        ).collect() == []
