@@ -16,15 +16,14 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from pledgeline.sources.scratch import cut_lineage
+from pledgeline.sources.scratch import stash
 
 # Groups with more rows than this session setting are hot.
 HOT_GROUP_ROWS_SETTING = "spark.pledgeline.hotGroupRows"
 DEFAULT_HOT_GROUP_ROWS = 100_000
 
-# Bounds the broadcast list of hot keys. A large group that does not make the list is handled as an
-# ordinary one, and then holds less than a ten-thousandth of the table.
-MAX_HOT_GROUPS = 10_000
+# Up to this many hot keys are collected, so that a scan can skip what holds none. More stay in a table.
+MAX_LISTED_KEYS = 10_000
 
 # The most rows of a narrow lookup table that are broadcast whatever the session's threshold.
 MAX_LOOKUP_ROWS = 500_000
@@ -107,7 +106,7 @@ class HotGroups:
     def join(
         self, rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner", nulls_match: bool = False
     ) -> DataFrame:
-        if _will_be_broadcast(other) or not self._is_hot(keys):
+        if not self._is_hot(keys):
             return join_on(rows, other, keys, how, nulls_match)
         sliced = self._sliced(rows)
         per_slice = join_on(sliced.select(*keys, _SLICE).distinct(), other, keys, nulls_match=nulls_match)
@@ -118,39 +117,62 @@ class HotGroups:
         asked = frozenset(keys)
         if asked not in self._hot_under:
             split_enough = any(known <= asked and not hot for known, hot in self._hot_under.items())
-            self._hot_under[asked] = not split_enough and bool(_largest_keys(self._rows, keys, self._limit))
+            self._hot_under[asked] = not split_enough and not _hot_keys(self._rows, keys, self._limit).isEmpty()
         return self._hot_under[asked]
 
     def _sliced(self, rows: DataFrame) -> DataFrame:
-        """Number runs of neighbouring rows. The checkpoint keeps the numbers fixed across task retries."""
-        return cut_lineage(rows.withColumn(_SLICE, F.expr(f"monotonically_increasing_id() div {self._limit}")))
+        """Number runs of neighbouring rows. The stash keeps the numbers fixed across task retries."""
+        return stash(rows.withColumn(_SLICE, F.expr(f"monotonically_increasing_id() div {self._limit}")))
 
 
 Groups = OrdinaryGroups | HotGroups
 
 
-def split_by_group_size(rows: DataFrame, keys: Sequence[str]) -> list[tuple[DataFrame, Groups]]:
-    """The rows of ordinary groups and, if there are any, those of hot groups, each with their operations.
+class GroupSizes:
+    """Which groups of a table are hot. They are counted at once, by a job that reads only the keys.
 
-    The groups are counted at once, by a job that reads only the keys. That job is skipped if the
-    whole input is small enough for one task.
+    The answer also serves for rows derived from that table, which would cost more to count.
     """
-    limit = int(rows.sparkSession.conf.get(HOT_GROUP_ROWS_SETTING, str(DEFAULT_HOT_GROUP_ROWS)))
-    ordinary = OrdinaryGroups(tuple(keys))
-    hot_keys = [] if _fits_one_task(rows) else _largest_keys(rows, keys, limit)
-    if not hot_keys:
-        return [(rows, ordinary)]
-    hot = F.broadcast(rows.sparkSession.createDataFrame(hot_keys, rows.select(*keys).schema))
-    hot_rows = join_on(_narrowed_to(rows, hot_keys), hot, keys, "left_semi", nulls_match=True)
-    other_rows = join_on(rows, hot, keys, "left_anti", nulls_match=True)
-    return [(other_rows, ordinary), (hot_rows, HotGroups(hot_rows, keys, limit))]
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+        self._keys = tuple(keys)
+        self._limit = int(rows.sparkSession.conf.get(HOT_GROUP_ROWS_SETTING, str(DEFAULT_HOT_GROUP_ROWS)))
+        self._hot = _hot_keys(rows, keys, self._limit)
+        self._listed = self._hot.orderBy(*keys).take(MAX_LISTED_KEYS + 1)
+
+    def split(self, rows: DataFrame) -> list[tuple[DataFrame, Groups]]:
+        """The rows of ordinary groups and, if there are any, those of hot groups, each with their operations."""
+        ordinary = OrdinaryGroups(self._keys)
+        if not self._listed:
+            return [(rows, ordinary)]
+        if len(self._listed) <= MAX_LISTED_KEYS:
+            hot = rows.sparkSession.createDataFrame(self._listed, self._hot.schema)
+            maybe_hot = _narrowed_to(rows, self._listed)
+        else:
+            hot, maybe_hot = stash(self._hot), rows
+            if hot.count() > MAX_LOOKUP_ROWS:
+                # Too many keys to broadcast. The operations for hot groups are right for all others too.
+                return [(rows, HotGroups(rows, self._keys, self._limit))]
+        hot_rows = join_on(maybe_hot, F.broadcast(hot), self._keys, "left_semi", nulls_match=True)
+        other_rows = join_on(rows, F.broadcast(hot), self._keys, "left_anti", nulls_match=True)
+        return [(other_rows, ordinary), (hot_rows, HotGroups(hot_rows, self._keys, self._limit))]
+
+    def apply(self, rows: DataFrame, transform: Callable[[DataFrame, Groups], DataFrame]) -> DataFrame:
+        """Apply `transform` to the ordinary and to the hot groups of `rows`, and unite the results."""
+        return reduce(DataFrame.unionByName, starmap(transform, self.split(rows)))
+
+    def join(
+        self, rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner", nulls_match: bool = False
+    ) -> DataFrame:
+        """Join `other`, which has few rows per key, with hot keys salted. `keys` must include the counted ones."""
+        return self.apply(rows, lambda part, groups: groups.join(part, other, keys, how, nulls_match))
 
 
 def by_group_size(
     rows: DataFrame, keys: Sequence[str], transform: Callable[[DataFrame, Groups], DataFrame]
 ) -> DataFrame:
-    """Apply `transform` to the ordinary and to the hot groups of `rows`, and unite the results."""
-    return reduce(DataFrame.unionByName, starmap(transform, split_by_group_size(rows, keys)))
+    """Count the groups of `rows`, and apply `transform` to the ordinary and to the hot ones."""
+    return GroupSizes(rows, keys).apply(rows, transform)
 
 
 def with_group_totals(rows: DataFrame, keys: Sequence[str], **aggregates: str) -> DataFrame:
@@ -161,36 +183,29 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], **aggregates: str) -
 def join_evenly(
     rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner", nulls_match: bool = False
 ) -> DataFrame:
-    """Join `other`, which has few rows per key: by broadcast if it is small, else with hot keys salted."""
-    if _will_be_broadcast(other):
-        return join_on(rows, other, keys, how, nulls_match)
-    return by_group_size(rows, keys, lambda part, groups: groups.join(part, other, keys, how, nulls_match))
+    """Join `other`, which has few rows per key, with the hot keys of `rows` salted."""
+    return GroupSizes(rows, keys).join(rows, other, keys, how, nulls_match)
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join a narrow table that should be small: by broadcast once that is confirmed, else with hot keys salted."""
-    if _will_be_broadcast(lookup) or lookup.count() <= MAX_LOOKUP_ROWS:
-        return join_on(rows, F.broadcast(lookup), keys, how)
-    return join_evenly(rows, lookup, keys, how)
-
-
-def _fits_one_task(rows: DataFrame) -> bool:
-    """Whether all that `rows` is computed from is no larger than what Spark would broadcast."""
-    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(leaves.apply(index).stats().sizeInBytes() for index in range(leaves.size())) <= _broadcast_bytes(rows)
-
-
-def _will_be_broadcast(rows: DataFrame) -> bool:
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= _broadcast_bytes(rows)
-
+def join_lookup(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    nulls_match: bool = False,
+    most_rows: int | None = None,
+) -> DataFrame:
+    """Join a narrow table that should be small: by broadcast once that is confirmed, else with hot keys salted.
 
-def _broadcast_bytes(rows: DataFrame) -> int:
-    return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    The table is counted, unless `most_rows` gives a count that it is known not to exceed.
+    """
+    if (lookup.count() if most_rows is None else most_rows) <= MAX_LOOKUP_ROWS:
+        return join_on(rows, F.broadcast(lookup), keys, how, nulls_match)
+    return join_evenly(rows, lookup, keys, how, nulls_match)
 
 
-def _largest_keys(rows: DataFrame, keys: Sequence[str], limit: int) -> list[Row]:
-    sizes = rows.groupBy(*keys).agg(F.expr("count(*) AS _size"))
-    return sizes.where(f"_size > {limit}").orderBy(F.desc("_size")).drop("_size").take(MAX_HOT_GROUPS)
+def _hot_keys(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame:
+    return rows.groupBy(*keys).agg(F.expr("count(*) AS _size")).where(f"_size > {limit}").drop("_size")
 
 
 def _narrowed_to(rows: DataFrame, hot_keys: list[Row]) -> DataFrame:

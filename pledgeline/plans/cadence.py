@@ -42,9 +42,9 @@ def delivery_days(cadence: DataFrame) -> DataFrame:
     )
 
 
-def join_cadence_to_late_lines(lines: DataFrame, cadence: DataFrame) -> DataFrame:
+def join_cadence_to_late_lines(lines: DataFrame, cadence: DataFrame, cadence_rows: int | None = None) -> DataFrame:
     """Pair late lines with each cadence of their store and supplier; other lines stay, with nulls."""
-    return _join_route(lines, cadence, "if(retard_non_annule = 1, num_foucom, NULL)")
+    return _join_route(lines, cadence, "if(retard_non_annule = 1, num_foucom, NULL)", cadence_rows)
 
 
 def late_line_cadence(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -72,9 +72,9 @@ def next_supplier_slot(spark: SparkSession, source_dir: str) -> DataFrame:
     return lines.select(*ROW_LABEL, "num_foucom", _first_slot(read_calendar(spark, source_dir)).alias("next_slot"))
 
 
-def _join_route(lines: DataFrame, cadence: DataFrame, supplier: str) -> DataFrame:
+def _join_route(lines: DataFrame, cadence: DataFrame, supplier: str, cadence_rows: int | None = None) -> DataFrame:
     routed = lines.withColumns(dict(zip(ROUTE, (integer_from_text("num_ett"), F.expr(supplier)))))
-    return join_lookup(routed, cadence, ROUTE, "left").drop(*ROUTE)
+    return join_lookup(routed, cadence, ROUTE, "left", most_rows=cadence_rows).drop(*ROUTE)
 
 
 def _first_slot(calendar: BusinessCalendar) -> Column:

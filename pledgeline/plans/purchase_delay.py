@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pledgeline.columns import LINE_NUMBER, ORDER_BY_NUMBER, PACKED_ARTICLE
 from pledgeline.functions.calendar import BusinessCalendar
-from pledgeline.operators.groups import Groups, by_group_size, split_by_group_size
+from pledgeline.operators.groups import Groups, GroupSizes, by_group_size
 from pledgeline.operators.merge import KeySet
 from pledgeline.plans.business_days import read_calendar
 from pledgeline.plans.cadence import ROUTE, delivery_days, join_cadence_to_late_lines
@@ -39,6 +39,7 @@ class Lookups:
 
     reservations: DataFrame
     cadence: DataFrame
+    cadence_rows: int
     calendar: BusinessCalendar
     is_computed: bool = False
 
@@ -48,8 +49,12 @@ class Lookups:
         snapshots = Snapshots.read(spark, source_dir)
         if only_for is not None:
             snapshots = snapshots.for_orders(only_for)
-        times, calendar = concurrently(
-            spark, lambda: first_reservation_times(snapshots, run), lambda: read_calendar(spark, source_dir)
+        cadence = delivery_days(read_table(spark, source_dir, "supplier_cadence")).select(*ROUTE, "nb_cadence_semaine")
+        times, calendar, cadence_rows = concurrently(
+            spark,
+            lambda: first_reservation_times(snapshots, run),
+            lambda: read_calendar(spark, source_dir),
+            cadence.count,
         )
         reservations = times.selectExpr(
             "num_cc AS num_cmd",
@@ -59,8 +64,7 @@ class Lookups:
             "date(date_rattachement_oa) AS reserved_on",
             f"hour(date_rattachement_oa) = {NIGHTLY_RUN_HOUR} AS reserved_overnight",
         )
-        cadence = delivery_days(read_table(spark, source_dir, "supplier_cadence")).select(*ROUTE, "nb_cadence_semaine")
-        return cls(reservations.distinct(), cadence.distinct(), calendar)
+        return cls(reservations.distinct(), cadence.distinct(), cadence_rows, calendar)
 
     def computed(self) -> "Lookups":
         """The lookups with the reservations worked out once, for several runs or batches to share."""
@@ -71,7 +75,7 @@ def by_order_size(
     lines: DataFrame, lookups: Lookups, run: Run, step: Callable[[DataFrame, Groups, Lookups, Run], DataFrame]
 ) -> DataFrame:
     """Apply a step of the job to ordinary and to hot orders, which share one computation of the lookups."""
-    parts = split_by_group_size(lines, ORDER_BY_NUMBER)
+    parts = GroupSizes(lines, ORDER_BY_NUMBER).split(lines)
     shared = lookups.computed() if len(parts) > 1 else lookups
     return reduce(DataFrame.unionByName, (step(rows, groups, shared, run) for rows, groups in parts))
 
@@ -88,7 +92,7 @@ def with_purchase_delay(lines: DataFrame, groups: Groups, lookups: Lookups, run:
     allowance = f"if(nb_cadence_semaine = 1, {WEEKLY_ALLOWANCE}, {USUAL_ALLOWANCE})"
     cadence_class = "nvl2(nb_cadence_semaine, least(nb_cadence_semaine, 2), 3)"
     return (
-        join_cadence_to_late_lines(reserved, lookups.cadence)
+        join_cadence_to_late_lines(reserved, lookups.cadence, lookups.cadence_rows)
         .withColumn("delai_oa_cc", waited - F.expr("if(reserved_overnight, 1, 0)"))
         .withColumn("cause_dispo_retard_oa", F.expr(f"if(delai_oa_cc > {allowance}, {cadence_class}, 0)"))
         .drop("reserved_on", "reserved_overnight", "nb_cadence_semaine")

@@ -1,8 +1,8 @@
 """When each order line first got stock, from the order system's three snapshot tables.
 
-An unknown reservation time counts as the earliest, and ties all stay. Each line's reservations are
-reduced to its earliest before any join, so a line that was reserved and snapshotted many times never
-multiplies the two.
+An unknown reservation time counts as the earliest, and ties all stay. The winning times are settled first,
+on one row per distinct line. Only then are the tied reservations joined to the winners, so a line that was
+snapshotted many times and reserved in many parts never multiplies the two.
 """
 
 from dataclasses import dataclass
@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from pledgeline.columns import LINE_NUMBER, all_present
 from pledgeline.functions.order_codes import CODE, CODE_NUMBER, CODE_STORE, CODE_UNIT, EXCLUDED_CODES
 from pledgeline.functions.text import integer_from_text, nearest_integer_from_text, quoted
-from pledgeline.operators.groups import Groups, by_group_size
+from pledgeline.operators.groups import Groups, GroupSizes
 from pledgeline.operators.merge import KeySet
-from pledgeline.operators.sequences import earliest_rows
 from pledgeline.plans.run import DEFAULT_RUN, Run
+from pledgeline.session import concurrently
 from pledgeline.sources.tables import read_table
 
 OMS_LINE = ("order_id", "line_id")
@@ -61,9 +61,13 @@ def with_typed_ids(allocations: DataFrame) -> DataFrame:
 
 
 def earliest_reservations(snapshots: Snapshots, run: Run) -> DataFrame:
-    """Each entry's earliest reservations with the objects they reserved, in the sources' own text."""
-    per_line = earliest_rows(_granted(snapshots.allocations, run), OMS_LINE, "a_createddate")
-    return _first_of_each_entry(per_line, snapshots, run).select(*ENTRY, "sku", "a_createddate", "a_invobjectid")
+    """Each entry's earliest reservations with the objects they reserved, in the sources' own text. Rows may repeat."""
+    granted, moment = _granted(snapshots.allocations, run), (*OMS_LINE, "a_createddate")
+    winners, ties = concurrently(
+        granted.sparkSession, lambda: _first_of_each_entry(snapshots, run), lambda: GroupSizes(granted, moment)
+    )
+    tied = ties.join(granted, winners, moment, nulls_match=True)
+    return tied.select(*ENTRY, "sku", "a_createddate", "a_invobjectid")
 
 
 def describe_reservations(earliest: DataFrame) -> DataFrame:
@@ -73,9 +77,7 @@ def describe_reservations(earliest: DataFrame) -> DataFrame:
 
 def first_reservation_times(snapshots: Snapshots, run: Run) -> DataFrame:
     """`first_reservation` without the reserved object, for which a plain aggregate is enough. Rows may repeat."""
-    first_time = F.expr("if(count(a_createddate) = count(*), min(a_createddate), NULL) AS a_createddate")
-    per_line = _granted(snapshots.allocations, run).groupBy(*OMS_LINE).agg(first_time)
-    return _typed(_first_of_each_entry(per_line, snapshots, run))
+    return _typed(_first_of_each_entry(snapshots, run))
 
 
 def store_lines(spark: SparkSession, source_dir: str, run: Run) -> DataFrame:
@@ -107,8 +109,10 @@ def _granted(allocations: DataFrame, run: Run) -> DataFrame:
     return granted.select(*OMS_LINE, "a_createddate", "a_invobjectid").where(all_present(OMS_LINE))
 
 
-def _first_of_each_entry(per_line: DataFrame, snapshots: Snapshots, run: Run) -> DataFrame:
-    """Tie the lines' earliest reservations to their entries in scope, and keep each entry's earliest."""
+def _first_of_each_entry(snapshots: Snapshots, run: Run) -> DataFrame:
+    """The distinct lines in scope that were reserved first among those of their entry, and that time."""
+    first_time = F.expr("if(count(a_createddate) = count(*), min(a_createddate), NULL) AS a_createddate")
+    per_line = _granted(snapshots.allocations, run).groupBy(*OMS_LINE).agg(first_time)
     codes = _codes_in_scope(snapshots.orders, run)
     whole_lines = snapshots.lines.where(f"{run.in_history} AND NOT {KIT_COMPONENT}").selectExpr(
         "purchase_orders_id AS order_id",
@@ -119,12 +123,19 @@ def _first_of_each_entry(per_line: DataFrame, snapshots: Snapshots, run: Run) ->
     )
 
     def match(rows: DataFrame, groups: Groups) -> DataFrame:
-        return groups.join(groups.join(groups.thin_copies(rows, OMS_LINE), per_line, OMS_LINE), codes, ["order_id"])
+        return groups.join(groups.join(groups.gather(rows).distinct(), codes, ["order_id"]), per_line, OMS_LINE)
+
+    def keep_first(rows: DataFrame, groups: Groups) -> DataFrame:
+        # Inside a struct, null is the least value; a plain minimum would skip it.
+        timed = groups.with_totals(rows, ENTRY, _first="min(struct(a_createddate))")
+        return timed.where("a_createddate <=> _first.a_createddate").drop("_first")
 
-    # Spark discards each task's later rows before it shuffles for this rank.
-    rank = f"rank() OVER (PARTITION BY {', '.join(ENTRY)} ORDER BY a_createddate NULLS FIRST)"
-    ranked = by_group_size(whole_lines, ["order_id"], match).withColumn("_rank", F.expr(rank))
-    return ranked.where("_rank = 1").drop("_rank")
+    orders, entries = concurrently(
+        whole_lines.sparkSession,
+        lambda: GroupSizes(whole_lines, ["order_id"]),
+        lambda: GroupSizes(whole_lines, ["created_dttm", "tc_po_line_id"]),
+    )
+    return entries.apply(orders.apply(whole_lines, match), keep_first)
 
 
 def _codes_in_scope(orders: DataFrame, run: Run) -> DataFrame:

@@ -55,9 +55,9 @@ def published_rows(staging: DataFrame, lookups: Lookups, run: Run, own_flags: bo
     """The rows of the published table: all staging columns, then evidence, verdict and measures.
 
     The staging row crosses the shuffles packed in one struct, which Spark copies as a block of bytes
-    instead of field by field.
+    instead of field by field. A row outside the window only acts as a sibling, and travels without it.
     """
-    packed = F.expr(f"struct({', '.join(staging.columns)}) AS _staging")
+    packed = F.expr(f"if({run.in_window}, struct({', '.join(staging.columns)}), NULL) AS _staging")
     lines = responsibility_inputs(staging, run, *VERDICT_INPUTS, packed)
     unpacked = by_order_size(lines, lookups, run, _with_order_verdict).selectExpr(
         "_staging.*", "_staging.nb_ligne_commande AS nb_ligne_dans_cmd", *EVIDENCE, "responsabilite", "_broken"

@@ -54,7 +54,8 @@ def awkward_sources(tmp_path_factory) -> str:
 
 
 @pytest.fixture
-def as_if_huge(spark) -> Iterator[None]:
-    """Make Spark plan as for huge tables: nothing is small enough to broadcast, and 20 rows fill a task."""
+def as_if_huge(spark, monkeypatch) -> Iterator[None]:
+    """Make Spark plan as for huge tables: 20 rows fill a task, and more than that are never broadcast."""
+    monkeypatch.setattr("pledgeline.operators.groups.MAX_LOOKUP_ROWS", 20)
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", HOT_GROUP_ROWS_SETTING: "20"}):
         yield

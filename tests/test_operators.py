@@ -57,12 +57,18 @@ class TestHotGroups:
         assert ("_slice" in plan_of(totals)) == salted
         assert_same_rows(totals, rows.selectExpr("*", "sum(id) OVER (PARTITION BY key, part)"))
 
-    def test_large_groups_beyond_the_list_of_hot_keys_lose_no_rows(self, skewed, monkeypatch):
-        monkeypatch.setattr(groups_module, "MAX_HOT_GROUPS", 1)
+    @pytest.mark.parametrize(("most_broadcast", "hot"), [(2, "key = 0 OR key IS NULL"), (1, "true")])
+    def test_more_hot_groups_than_can_be_listed_are_all_split(self, skewed, monkeypatch, most_broadcast, hot):
+        monkeypatch.setattr(groups_module, "MAX_LISTED_KEYS", 1)
+        monkeypatch.setattr(groups_module, "MAX_LOOKUP_ROWS", most_broadcast)
         marked = by_group_size(
             skewed, ["key"], lambda rows, groups: rows.withColumn("hot", F.lit(isinstance(groups, HotGroups)))
         )
-        assert_same_rows(marked, skewed.withColumn("hot", F.expr("key <=> 0")))
+        assert_same_rows(marked, skewed.withColumn("hot", F.expr(hot)))
+
+    def test_groups_are_split_however_small_the_input_is(self, spark, skewed):
+        with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1g"}):
+            assert "_slice" in plan_of(with_group_totals(skewed, ["key"], size="count(*)"))
 
 
 def test_distinct_rows_are_told_apart_by_columns_that_are_not_selected(spark):

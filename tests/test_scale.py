@@ -1,11 +1,16 @@
 """What has to hold on huge and on empty tables: the hot-key path's results, and the shape of the plans."""
 
 import re
+from collections import Counter
+from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from pledgeline.jobs import JOBS, stated_jobs
 from pledgeline.operators.groups import HOT_GROUP_ROWS_SETTING
+from pledgeline.plans.reservations import Snapshots, earliest_reservations
+from pledgeline.plans.run import DEFAULT_RUN
 from tests.support import assert_as_stated, plan_of, session_settings, write_sources
 
 JOBS_WITH_A_HOT_PATH = [
@@ -36,6 +41,27 @@ def test_a_hot_order_whose_articles_and_releases_are_ordinary_gets_the_same_verd
         assert_as_stated(published, awkward_sources, "promise_lines")
 
 
+@pytest.mark.parametrize(("hot_rows", "most_in_a_task"), [("100000", 5000), ("100", 1500)])
+def test_snapshots_and_tied_reservations_of_one_line_are_not_multiplied(spark, tmp_path, hot_rows, most_in_a_task):
+    order = {"purchase_orders_id": 1, "partition_date": datetime(2021, 1, 1)}
+    reservation = {"a_orderid": "1", "a_orderlineid": "1", "partition_date": datetime(2021, 1, 1)}
+    folder = write_sources(
+        tmp_path,
+        oms_orders=[order | {"tc_purchase_orders_id": "001-380-1", "num_bu": "001"}],
+        oms_order_lines=[order | {"purchase_orders_line_item_id": 1, "tc_po_line_id": "1"}] * 200,
+        oms_allocations=[reservation | {"a_invobjectid": f"ST{n}"} for n in range(5000)],
+    )
+    settings = {
+        HOT_GROUP_ROWS_SETTING: hot_rows,
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with session_settings(spark, settings):
+        joined = earliest_reservations(Snapshots.read(spark, folder), DEFAULT_RUN)
+        by_task = Counter(joined.select(F.spark_partition_id()).collect())
+    assert by_task.total() == 5000 and max(by_task.values()) <= most_in_a_task
+
+
 @pytest.fixture(scope="module")
 def empty_sources(tmp_path_factory):
     return write_sources(tmp_path_factory.mktemp("empty"))
@@ -43,6 +69,8 @@ def empty_sources(tmp_path_factory):
 
 @pytest.mark.parametrize("job", JOBS)
 def test_empty_tables_fail_no_job(spark, empty_sources, job):
+    if job == "promise_catalog_insert":
+        JOBS["promise_lines"](spark, empty_sources).write.saveAsTable("promise_lines")
     result = JOBS[job](spark, empty_sources)
     if job in stated_jobs():
         assert_as_stated(result, empty_sources, stated_jobs()[job])
