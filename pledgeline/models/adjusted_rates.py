@@ -1,58 +1,57 @@
 """Late rates of warehouses, carriers and suppliers, each freed from those of the partners it works with.
 
-This is a ridge regression with one effect per member, solved exactly from counts. Suppliers are many,
-but no row has two of them, so each one's effect follows directly from the effects of the *hubs*, the
-few warehouses and carriers. Substituting that leaves a small linear system in the hubs alone. Only
-vectors with one entry per hub are ever collected; suppliers stay distributed throughout.
+This is a ridge regression with one effect per member, solved from counts. No row has two suppliers, so
+each one's effect follows directly from the effects of the *hubs*, the warehouses and carriers.
+Substituting that leaves a linear system in the hubs alone. With a few hubs it is solved in one pass.
+With many, as when the carrier is free text, conjugate gradients solve it with every vector a table.
 """
 
-from collections.abc import Callable
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pledgeline.columns import all_present
-from pledgeline.operators.groups import join_on
+from pledgeline.operators.groups import GroupSizes, join_lookup
 from pledgeline.plans.facts import distinct_lines
 from pledgeline.sources.scratch import stash
 from pledgeline.sources.tables import read_table
 
-HUB = ("factor", "member_id")
+HUB = ["factor", "member_id"]
 _HUBS_OF_CELL = "stack(2, 'warehouse', warehouse, 'carrier', carrier) AS (factor, member_id)"
 
-# More warehouses and carriers than this means that the columns hold something else.
-MAX_HUBS = 100_000
+# Up to this many hubs, the system's matrix is small enough to be collected.
+MAX_DENSE_HUBS = 100
 
-# Each pass over the counts tries this many search directions. Up to that many hubs, one pass is exact.
-DIRECTIONS_PER_PASS = 64
+# Conjugate gradients stop when no effect would move by more than this.
+TOLERANCE = 1e-13
 
 
 def adjusted_late_rates(spark: SparkSession, source_dir: str, shrinkage: float = 20.0) -> DataFrame:
     """Raw and adjusted late rate of every warehouse, carrier and supplier.
 
-    `shrinkage` pulls each effect towards zero with the weight of that many rows.
+    `shrinkage`, which must be positive, pulls each effect towards zero with the weight of that many rows.
     """
+    if shrinkage <= 0:
+        raise ValueError("without shrinkage the effects are not unique")
     cells = stash(_late_counts(read_table(spark, source_dir, "staging_lines")))
     sums = (F.sum("n_rows").alias("n_rows"), F.sum("late").alias("late"))
-    hub_totals = cells.selectExpr(_HUBS_OF_CELL, "n_rows", "late").groupBy(*HUB).agg(*sums)
-    hubs = sorted(hub_totals.take(MAX_HUBS + 1))
-    if len(hubs) > MAX_HUBS:
-        raise ValueError(f"staging names more than {MAX_HUBS} warehouses and carriers")
-    mean = sum(hub.late for hub in hubs) / max(sum(hub.n_rows for hub in hubs), 1)
-
-    system = _HubSystem(cells, hubs, mean, shrinkage)
-    effects = system.hub_table(effect=_solve(system.apply, np.array([hub.n_rows + shrinkage for hub in hubs])))
-    left_to_supplier = f"sum(late - n_rows * ({mean}D + warehouse_effect + carrier_effect))"
+    hubs = stash(cells.selectExpr(_HUBS_OF_CELL, "n_rows", "late").groupBy(HUB).agg(*sums))
+    n_hubs, mean = hubs.selectExpr("count(*)", "coalesce(sum(late) / sum(n_rows), 0)").first()
+
+    system = _HubSystem(cells, hubs, n_hubs, mean, shrinkage)
+    effects = system.solved_directly() if n_hubs <= MAX_DENSE_HUBS else system.solved_iteratively()
+    # Each cell comes twice, once with the effect of each of its hubs.
     suppliers = (
-        _join_hubs(cells, effects)
+        system.at_cells(effects)
         .groupBy(F.lit("supplier").alias("factor"), F.expr("string(supplier) AS member_id"))
-        .agg(*sums, F.expr(f"{left_to_supplier} / (sum(n_rows) + {shrinkage}D) AS effect"))
+        .agg(*sums, F.expr("sum(n_rows * effect) AS explained"))
+        .withColumns({"n_rows": F.expr("n_rows div 2"), "late": F.expr("late div 2")})
+        .withColumn("effect", F.expr(f"(late - n_rows * {mean}D - explained) / (n_rows + {shrinkage}D)"))
     )
     return (
-        join_on(hub_totals, effects, HUB)
-        .unionByName(suppliers)
+        hubs.join(effects, HUB)
+        .unionByName(suppliers.drop("explained"))
         .selectExpr(*HUB, "n_rows", "late / n_rows AS raw_rate", f"{mean}D + effect AS adjusted_rate")
     )
 
@@ -68,82 +67,75 @@ def _late_counts(staging: DataFrame) -> DataFrame:
     )
 
 
-def _join_hubs(cells: DataFrame, hub_table: DataFrame) -> DataFrame:
-    """Add the values that a hub table holds for each cell's warehouse and carrier, prefixed accordingly."""
-    for factor in ("warehouse", "carrier"):
-        values = (f"{name} AS {factor}_{name}" for name in hub_table.columns if name not in HUB)
-        members = hub_table.where(f"factor = '{factor}'").selectExpr(f"member_id AS {factor}", *values)
-        cells = join_on(cells, F.broadcast(members), [factor])
-    return cells
+class _HubSystem:
+    """The normal equations in the hub effects that are left once the suppliers are eliminated.
 
+    A table of vectors has a hub, the number of a `vector`, and that vector's `value` for the hub.
+    """
 
-class _HubSystem:
-    """The normal equations in the hub effects that are left once the suppliers are eliminated."""
-
-    def __init__(self, cells: DataFrame, hubs: list[Row], mean: float, shrinkage: float):
-        self._cells, self._hubs, self._mean, self._shrinkage = cells, hubs, mean, shrinkage
-
-    def hub_table(self, **values: np.ndarray) -> DataFrame:
-        """One row per hub with its entry of each vector."""
-        names = {key: pa.array([hub[key] for hub in self._hubs], pa.string()) for key in HUB}
-        return self._cells.sparkSession.createDataFrame(pa.table(names | values))
-
-    def apply(self, direction: np.ndarray, step: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The system's matrix times each search direction, and its right-hand side, in one Spark job.
-
-        Hub `i` moves by `step[i]` in direction number `direction[i]`. The observed lateness goes along
-        as direction -1. Of each direction's load on a cell, the supplier absorbs its shrunken mean.
-        """
-        loads = _join_hubs(self._cells, self.hub_table(direction=direction, step=step)).selectExpr(
-            "warehouse",
-            "carrier",
-            "supplier",
-            f"""stack(3, warehouse_direction, n_rows * warehouse_step, carrier_direction, n_rows * carrier_step,
-                      -1L, late - n_rows * {self._mean}D) AS (direction, load)""",
-        )
-        exposures = (
-            self._cells.selectExpr(_HUBS_OF_CELL, "supplier", "n_rows")
-            .groupBy(*HUB, "supplier")
-            .agg(F.sum("n_rows").alias("n_rows"))
-            .withColumn("supplier_rows", F.expr("sum(n_rows) OVER (PARTITION BY supplier) / 2"))
+    def __init__(self, cells: DataFrame, hubs: DataFrame, n_hubs: int, mean: float, shrinkage: float):
+        self._cells, self._hubs, self._n_hubs, self._shrinkage = cells, hubs, n_hubs, shrinkage
+        exposures = cells.selectExpr(_HUBS_OF_CELL, "supplier", "n_rows").groupBy(*HUB, "supplier")
+        self._suppliers = GroupSizes(cells, ["supplier"])
+        self._exposures = self._suppliers.apply(
+            exposures.agg(F.sum("n_rows").alias("n_rows")),
+            lambda rows, groups: groups.with_totals(rows, ["supplier"], twice_supplier_rows="sum(n_rows)"),
         )
-        supplier_loads = loads.groupBy("supplier", "direction").agg(F.sum("load").alias("load"))
-        absorbed = join_on(exposures, supplier_loads, ["supplier"]).selectExpr(
-            *HUB, "direction", f"-load * n_rows / (supplier_rows + {self._shrinkage}D) AS load"
+        self._observed = self._left_to_hubs(cells.selectExpr("*", "-1L AS vector", f"late - n_rows * {mean}D AS value"))
+
+    def at_cells(self, by_hub: DataFrame) -> DataFrame:
+        """Each cell with the row of its warehouse, and again with that of its carrier."""
+        return join_lookup(self._cells.selectExpr("*", _HUBS_OF_CELL), by_hub, HUB, most_rows=self._n_hubs)
+
+    def solved_directly(self) -> DataFrame:
+        """Multiply all unit vectors at once, which gives the matrix, and solve that."""
+        spark, hubs = self._cells.sparkSession, self._hubs.select(HUB).toArrow()
+        units = spark.createDataFrame(hubs.append_column("vector", pa.array(range(len(hubs)), pa.int64())))
+        terms = self._times(units.withColumn("value", F.lit(1.0))).unionByName(self._observed)
+        place = {tuple(hub.values()): index for index, hub in enumerate(hubs.to_pylist())}
+        columns = np.zeros((len(hubs), len(hubs) + 1))
+        for factor, member_id, vector, value in terms.groupBy(*HUB, "vector").sum("value").collect():
+            columns[place[factor, member_id], vector] = value
+        effects = np.linalg.solve(columns[:, :-1], columns[:, -1])
+        return spark.createDataFrame(hubs.append_column("effect", pa.array(effects)))
+
+    def solved_iteratively(self) -> DataFrame:
+        """Conjugate gradients, scaled by each hub's row count. A step collects five numbers."""
+        residuals = self._observed.groupBy(HUB).agg(F.sum("value").alias("residual"))
+        state = self._hubs.join(residuals, HUB).selectExpr(
+            *HUB, f"n_rows + {self._shrinkage}D AS scale", "0D AS effect", "residual", "residual / scale AS value"
         )
-        left = loads.selectExpr(_HUBS_OF_CELL, "direction", "load").unionByName(absorbed)
-
-        place = {(hub.factor, hub.member_id): index for index, hub in enumerate(self._hubs)}
-        columns = np.zeros((len(step), direction.max() + 2))
-        columns[np.arange(len(step)), direction] = self._shrinkage * step
-        for factor, member_id, column, load in left.groupBy(*HUB, "direction").sum("load").collect():
-            columns[place[factor, member_id], column] += load
-        return columns[:, :-1], columns[:, -1]
-
-
-def _solve(
-    apply: Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]], diagonal: np.ndarray
-) -> np.ndarray:
-    """Solve a positive definite system by widening a search space until nothing is left over.
-
-    Each pass splits the scaled residual into several directions and takes the best solution within
-    all directions so far.
-    """
-    size = len(diagonal)
-    if not size:
-        return np.zeros(0)
-    shuffler = np.random.default_rng(0)
-    basis = products = np.empty((size, 0))
-    step = np.ones(size)
-    for _ in range(size):
-        direction = shuffler.permutation(size) % DIRECTIONS_PER_PASS
-        step = step / np.maximum(np.sqrt(np.bincount(direction, step**2 * diagonal)), 1e-300)[direction]
-        new_products, wanted = apply(direction, step)
-        basis = np.hstack([basis, np.eye(direction.max() + 1)[direction] * step[:, None]])
-        products = np.hstack([products, new_products])
-        weights = np.linalg.lstsq(basis.T @ products, basis.T @ wanted)[0]
-        residual = wanted - products @ weights
-        step = residual / diagonal
-        if np.abs(step).max() < 1e-13:
-            break
-    return basis @ weights
+        while True:
+            products = self._times(state.selectExpr(*HUB, "0L AS vector", "value")).groupBy(HUB)
+            state = stash(state.join(products.agg(F.sum("value").alias("product")), HUB))
+            largest, size, curvature, mixed, bent = state.selectExpr(
+                "max(abs(residual) / scale)",
+                "sum(residual * residual / scale)",
+                "sum(value * product)",
+                "sum(residual * product / scale)",
+                "sum(product * product / scale)",
+            ).first()
+            if largest < TOLERANCE:
+                return state.select(*HUB, "effect")
+            step = size / curvature
+            carried = (size - 2 * step * mixed + step**2 * bent) / size
+            residual = F.col("residual") - step * F.col("product")
+            state = state.select(
+                *HUB,
+                "scale",
+                (F.col("effect") + step * F.col("value")).alias("effect"),
+                residual.alias("residual"),
+                (residual / F.col("scale") + carried * F.col("value")).alias("value"),
+            )
+
+    def _times(self, vectors: DataFrame) -> DataFrame:
+        """The system's matrix times each vector, as terms that are yet to be summed by hub and vector."""
+        loads = self.at_cells(vectors).withColumn("value", F.expr("n_rows * value"))
+        return self._left_to_hubs(loads).unionByName(vectors.withColumn("value", self._shrinkage * F.col("value")))
+
+    def _left_to_hubs(self, loads: DataFrame) -> DataFrame:
+        """Of a `value` on each cell, what falls on its hubs once every supplier has absorbed its shrunken mean."""
+        by_supplier = loads.groupBy("supplier", "vector").agg(F.sum("value").alias("value"))
+        exposed = self._suppliers.join(self._exposures, by_supplier, ["supplier"])
+        absorbed = f"-value * n_rows / (twice_supplier_rows / 2 + {self._shrinkage}D) AS value"
+        return loads.selectExpr(_HUBS_OF_CELL, "vector", "value").union(exposed.selectExpr(*HUB, "vector", absorbed))

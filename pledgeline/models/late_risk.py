@@ -1,6 +1,7 @@
 """The risk, at order time, that a line will miss its promise."""
 
 from datetime import date
+from math import inf
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -33,10 +34,15 @@ LEAST_RISK = 1e-6
 RISK_WITHOUT_HISTORY = 0.5
 
 
-def train_late_risk(history: DataFrame, model_dir: str) -> None:
-    """Fit a logistic regression on lines whose outcome is known, and store it in a new folder."""
+def train_late_risk(history: DataFrame, model_dir: str, max_order_weight: float = inf) -> None:
+    """Fit a logistic regression on lines whose outcome is known, and store it in a new folder.
+
+    By default every line counts once. The lines of an order share their fate, so a few huge orders can
+    dominate the fit; with `max_order_weight`, no order counts for more than that many lines.
+    """
+    weight = F.least(F.lit(1.0), max_order_weight / F.col("order_lines"))
     estimator = LogisticRegression(weightCol="weight", regParam=1e-3, standardization=False, maxIter=30, tol=1e-4)
-    training = _with_slack(history).withColumn("label", F.expr("double(was_late)"))
+    training = _with_slack(history).withColumns({"label": F.expr("double(was_late)"), "weight": weight})
     fit_on_categories(training, CATEGORIES, estimator).save(model_dir)
 
 
@@ -48,7 +54,11 @@ def score_late_risk(lines: DataFrame, model_dir: str) -> DataFrame:
 
 
 def late_risk_model(
-    spark: SparkSession, source_dir: str, target: str | None = None, split_on: date = date(2021, 12, 1)
+    spark: SparkSession,
+    source_dir: str,
+    target: str | None = None,
+    split_on: date = date(2021, 12, 1),
+    max_order_weight: float = inf,
 ) -> DataFrame:
     """Learn from the lines promised before `split_on`, and score those created and promised since."""
     target = target or new_folder(spark, "late-risk-model")
@@ -57,7 +67,7 @@ def late_risk_model(
     recent = lines.where(f"promised_on >= DATE'{split_on}' AND date_cre_cmd >= DATE'{split_on}'")
     if history.isEmpty():
         return recent.select(*LINE, F.lit(RISK_WITHOUT_HISTORY).alias("late_risk"), "was_late")
-    train_late_risk(history, target)
+    train_late_risk(history, target, max_order_weight)
     return score_late_risk(recent, target).select(*LINE, "late_risk", "was_late")
 
 

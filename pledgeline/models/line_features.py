@@ -30,15 +30,12 @@ OUTCOMES = {
     "delivered_on": "date(datetime_livraison)",
 }
 
-# The lines of an order share their fate, so in training no order outweighs this many lines.
-MAX_ORDER_WEIGHT = 10
-
 # Hashing needs no pass to list the categories, and copes with ones that training never saw.
 HASHED_FEATURES = 2**14
 
 
 def order_lines(staging: DataFrame) -> DataFrame:
-    """One row per complete line with its inputs, its order's make-up, its outcomes and a training `weight`."""
+    """One row per complete line with its inputs, its order's make-up and its outcomes."""
     values = KNOWN_AT_ORDER_TIME | OUTCOMES
 
     def describe(rows: DataFrame, groups: Groups) -> DataFrame:
@@ -49,8 +46,7 @@ def order_lines(staging: DataFrame) -> DataFrame:
     rows = with_deadlines(staging.where(all_present(LINE))).selectExpr(
         *LINE, *(f"{value} AS {name}" for name, value in values.items())
     )
-    weight = F.expr(f"least(1, {MAX_ORDER_WEIGHT} / order_lines)")
-    return stash(by_group_size(rows, ORDER_BY_NUMBER, describe).withColumn("weight", weight))
+    return stash(by_group_size(rows, ORDER_BY_NUMBER, describe))
 
 
 def with_categories(lines: DataFrame, categories: Mapping[str, str]) -> DataFrame:
@@ -59,7 +55,7 @@ def with_categories(lines: DataFrame, categories: Mapping[str, str]) -> DataFram
 
 
 def fit_on_categories(training: DataFrame, categories: Mapping[str, str], estimator: Estimator) -> PipelineModel:
-    """Fit a linear estimator of `label`, with one effect for each value of each category.
+    """Fit a linear estimator of `label` on lines with a `weight`, with one effect for each value of each category.
 
     Lines that look alike are merged into one of their summed weight, which gives the same fit. The
     optimizer's passes then run over the combinations that occur, not over all lines.

@@ -1,7 +1,8 @@
 """A delivery promise, in days, that nine lines in ten would keep.
 
 A linear model predicts the expected days. Lines with the same rounded prediction form a class, and
-the promise for a class is the exact 90th percentile of the days that its training lines took.
+the promise for a class is the exact 90th percentile of the days that its training lines took, drawn
+towards the margin of all classes where those lines are few. Every line counts once.
 """
 
 from datetime import date
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from pledgeline.columns import LINE
 from pledgeline.models.line_features import fit_on_categories, order_lines, with_categories
-from pledgeline.operators.groups import join_on
+from pledgeline.operators.groups import join_lookup
 from pledgeline.operators.ranking import histogram_quantile, with_running_weight
 from pledgeline.sources.scratch import new_folder
 from pledgeline.sources.tables import read_table
@@ -22,17 +23,15 @@ CATEGORIES = {
     "by_warehouse": "warehouse",
     "by_supplier": "supplier",
     "by_stock": "stock, least(warehouse_purchases, 4), least(order_purchases, 2)",
+    "by_order_size": "int(log2(order_lines))",
     "by_contract": "contract_days",
     "by_order_time": "weekday(date_cre_cmd), order_hour div 6",
 }
 
 KEPT_PERCENT = 90
 
-# Predictions are held to this many days, which also bounds the broadcast table of classes.
-LONGEST_CLASS = 365
-
-# A class with less training weight than this takes the margin of all lines together.
-MIN_CLASS_WEIGHT = 50
+# The margin of all lines together enters that of each class with the weight of this many lines.
+PRIOR_LINES = 50
 ALL_CLASSES = -1
 
 DAYS_WITHOUT_HISTORY = 0
@@ -41,31 +40,33 @@ DAYS_WITHOUT_HISTORY = 0
 def train_promise_days(history: DataFrame, model_dir: str) -> None:
     """Fit the regression and each class's safety margin on delivered lines, and store both in a new folder."""
     estimator = LinearRegression(weightCol="weight", regParam=1e-3, standardization=False, maxIter=30, tol=1e-4)
-    regression = fit_on_categories(history.withColumn("label", F.col("actual_days")), CATEGORIES, estimator)
+    regression = fit_on_categories(
+        history.selectExpr("*", "actual_days AS label", "1 AS weight"), CATEGORIES, estimator
+    )
     regression.save(f"{model_dir}/regression")
     overruns = (
         _with_class(history, regression)
         .withColumn("overrun", F.expr("actual_days - expected_days"))
         .withColumn("expected_days", F.expr(f"explode(array(expected_days, {ALL_CLASSES}))"))
         .groupBy("expected_days", "overrun")
-        .agg(F.sum("weight").alias("weight"))
+        .agg(F.expr("count(*) AS n_lines"))
     )
     margins = (
-        with_running_weight(overruns, ["expected_days"], "overrun", "weight")
+        with_running_weight(overruns, ["expected_days"], "overrun", "n_lines")
         .groupBy("expected_days")
-        .agg(histogram_quantile("overrun", KEPT_PERCENT).alias("margin"), F.sum("weight").alias("weight"))
-        .where(f"weight >= {MIN_CLASS_WEIGHT} OR expected_days = {ALL_CLASSES}")
+        .agg(histogram_quantile("overrun", KEPT_PERCENT).alias("margin"), F.sum("n_lines").alias("n_lines"))
     )
-    margins.select("expected_days", "margin").write.parquet(f"{model_dir}/margins")
+    margins.write.parquet(f"{model_dir}/margins")
 
 
 def suggest_promise_days(lines: DataFrame, model_dir: str) -> DataFrame:
     """Add `suggested_days` to the lines, from the stored model."""
     margins = lines.sparkSession.read.parquet(f"{model_dir}/margins")
-    usual_margin = margins.where(f"expected_days = {ALL_CLASSES}").first().margin
+    usual = margins.where(f"expected_days = {ALL_CLASSES}").first().margin
+    blended = f"int(rint((margin * n_lines + {usual * PRIOR_LINES}) / (n_lines + {PRIOR_LINES})))"
     classed = _with_class(lines, PipelineModel.load(f"{model_dir}/regression"))
-    return join_on(classed, F.broadcast(margins), ["expected_days"], "left").selectExpr(
-        *lines.columns, f"greatest(expected_days + coalesce(margin, {usual_margin}), 0) AS suggested_days"
+    return join_lookup(classed, margins, ["expected_days"], "left").selectExpr(
+        *lines.columns, f"greatest(expected_days + coalesce({blended}, {usual}), 0) AS suggested_days"
     )
 
 
@@ -86,4 +87,4 @@ def promise_days_model(
 
 def _with_class(lines: DataFrame, regression: PipelineModel) -> DataFrame:
     predicted = regression.transform(with_categories(lines, CATEGORIES))
-    return predicted.withColumn("expected_days", F.expr(f"int(least(greatest(rint(prediction), 0), {LONGEST_CLASS}))"))
+    return predicted.withColumn("expected_days", F.expr("int(greatest(rint(prediction), 0))"))

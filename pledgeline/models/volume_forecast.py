@@ -1,8 +1,8 @@
 """The orders that each warehouse will ship per business day.
 
 Orders come in every day but leave only on business days, so a day's load depends on its weekday and
-on how many closed days precede it. That pattern is learned from a year of all warehouses together.
-Each warehouse then gets its own recent share of the load.
+on how many closed days precede it. That pattern is learned from the whole history of all warehouses
+together, in which recent days count more. Each warehouse then gets its own recent share of the load.
 """
 
 from collections.abc import Mapping
@@ -18,9 +18,8 @@ from pledgeline.plans.business_days import read_calendar
 from pledgeline.sources.scratch import stash
 from pledgeline.sources.tables import read_table
 
-PATTERN_HISTORY = timedelta(weeks=52)
-
-# A day this much older counts half as much towards a warehouse's share.
+# A day this much older counts half as much towards the pattern, and towards a warehouse's share.
+PATTERN_HALF_LIFE_DAYS = 182
 HALF_LIFE_DAYS = 21
 
 
@@ -34,12 +33,15 @@ def daily_volumes(staging: DataFrame) -> DataFrame:
 
 
 def usual_loads(open_days: list[date], totals: Mapping[date, int], first_day: date) -> dict[date, float]:
-    """The load of each open day, fitted by least squares on the total volumes before `first_day`."""
+    """The load of each open day, fitted by weighted least squares on the total volumes before `first_day`."""
     closed_before = [0, *((day - previous).days - 1 for previous, day in zip(open_days, open_days[1:]))]
     traits = np.array([[1, closed, *np.eye(5)[day.weekday()]] for day, closed in zip(open_days, closed_before)])
     first_shipment = min(totals, default=first_day)
     known = [index for index, day in enumerate(open_days) if first_shipment <= day < first_day]
-    effects = np.linalg.lstsq(traits[known], np.array([totals.get(open_days[index], 0) for index in known]))[0]
+    ages = np.array([(first_day - open_days[index]).days for index in known])
+    scales = np.sqrt(0.5 ** (ages / PATTERN_HALF_LIFE_DAYS))
+    volumes = np.array([totals.get(open_days[index], 0) for index in known])
+    effects = np.linalg.lstsq(traits[known] * scales[:, None], volumes * scales)[0]
     return dict(zip(open_days, np.maximum(traits @ effects, 0).tolist()))
 
 
@@ -49,15 +51,15 @@ def warehouse_volume_forecast(
     """Forecast and actual orders per warehouse and business day, learned only from the days before `first_day`."""
     volumes = stash(daily_volumes(read_table(spark, source_dir, "staging_lines")))
     past = volumes.where(f"ship_day < DATE'{first_day}'")
-    since = first_day - PATTERN_HISTORY
-    totals = dict(past.where(f"ship_day >= DATE'{since}'").groupBy("ship_day").sum("actual_orders").collect())
+    totals = dict(past.groupBy("ship_day").sum("actual_orders").collect())
+    # The calendar starts early enough to tell how many closed days precede the first shipment.
+    since = min(totals, default=first_day) - timedelta(weeks=4)
     loads = usual_loads(read_calendar(spark, source_dir).open_days(since, last_day), totals, first_day)
 
-    first_shipment = min(totals, default=first_day)
     recent_load = sum(
         load * 0.5 ** ((first_day - day).days / HALF_LIFE_DAYS)
         for day, load in loads.items()
-        if first_shipment <= day < first_day
+        if day < first_day
     )
     recent_orders = f"sum(actual_orders * pow(0.5, datediff(DATE'{first_day}', ship_day) / {HALF_LIFE_DAYS}))"
     coming = ", ".join(f"DATE'{day}', {load}D" for day, load in loads.items() if day >= first_day)

@@ -1,6 +1,6 @@
 """Models against held-out outcomes or a direct solution."""
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import numpy as np
 import pandas as pd
@@ -15,6 +15,7 @@ from pledgeline.models.volume_forecast import warehouse_volume_forecast
 from pledgeline.stated_sql import stated_sql
 from tests.awkward_rows import BOUGHT
 from tests.support import assert_same_rows, duck, write_sources
+from tests.test_promise_job import line
 
 LINES = """
     SELECT num_ett, num_cmd, date_cre_cmd, customer_order_line_number,
@@ -77,6 +78,23 @@ def test_suggested_promises_are_kept_nine_times_in_ten(spark, large):
     assert pinball_loss(due.actual_days, due.suggested_days) <= 0.8 * pinball_loss(due.actual_days, usual)
 
 
+def test_the_lines_of_slow_large_orders_count_in_full_however_slow_they_are(spark, tmp_path):
+    def order(number, day, size, days):
+        delivered = datetime(day.year, day.month, day.day) + timedelta(days + number % 10)
+        return [line(number, n, date_cre_cmd=day, datetime_livraison=delivered) for n in range(size)]
+
+    orders = [
+        order(number, day, *((100, 500) if number < 10 else (1, 5)))
+        for day in (date(2020, 1, 6), date(2021, 12, 6))
+        for number in range(2000)
+    ]
+    scored = promise_days_model(spark, write_sources(tmp_path, staging_lines=[row for rows in orders for row in rows]))
+    kept = scored.selectExpr(
+        "num_cmd < 10 AS large", "int(actual_days <= suggested_days) AS kept"
+    ).groupBy("large").avg()
+    assert [0.85 <= share <= 0.95 for _, share in kept.collect()] == [True, True]
+
+
 @pytest.mark.parametrize(
     ("model", "score", "valid"),
     [
@@ -154,6 +172,12 @@ def test_forecast_beats_last_months_mean(spark, large):
     assert error <= 0.9 * (forecast.code_entrepot.map(february) - forecast.actual_orders).abs().sum()
 
 
+def test_forecast_learns_from_shipments_of_any_age(spark, tmp_path):
+    shipped = [line(day, datetime_expedition=datetime(2021, 1, day)) for day in range(4, 9)]
+    forecast = warehouse_volume_forecast(spark, write_sources(tmp_path, staging_lines=shipped)).collect()
+    assert forecast and all(row.forecast_orders > 0 for row in forecast)
+
+
 def test_forecast_is_blind_to_the_days_it_forecasts(spark, sources, tmp_path):
     database = duck(sources)
     blinded = write_sources(
@@ -165,9 +189,10 @@ def test_forecast_is_blind_to_the_days_it_forecasts(spark, sources, tmp_path):
     assert_same_rows(*forecasts)
 
 
-@pytest.mark.parametrize("directions_per_pass", [64, 8])
-def test_adjusted_rates_equal_a_dense_ridge_regression(spark, sources, monkeypatch, directions_per_pass):
-    monkeypatch.setattr(adjusted_rates, "DIRECTIONS_PER_PASS", directions_per_pass)
+@pytest.mark.parametrize(("tables", "dense_hubs"), [("sources", 100), ("awkward_sources", 2)])
+def test_adjusted_rates_equal_a_dense_ridge_regression(spark, request, monkeypatch, tables, dense_hubs):
+    monkeypatch.setattr(adjusted_rates, "MAX_DENSE_HUBS", dense_hubs)
+    sources = request.getfixturevalue(tables)
     rows = duck(sources).sql(
         """SELECT code_entrepot AS warehouse, nom_transporteur_agg AS carrier, num_foucom::VARCHAR AS supplier,
                ((retard_non_annule > 0) IS TRUE)::DOUBLE AS late
