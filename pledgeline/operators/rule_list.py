@@ -1,6 +1,6 @@
 """Classification by an ordered list of rules, of which the first true one wins."""
 
-from collections.abc import Collection, Iterator
+from collections.abc import Callable, Collection, Iterator
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column
@@ -56,9 +56,13 @@ class RuleList:
 
     def require(self, numbers: Collection[int], condition: str) -> "RuleList":
         """The list in which the given rules also need `condition`."""
+        return self.reword(numbers, lambda own: f"({own}) AND ({condition})")
+
+    def reword(self, numbers: Collection[int], edit: Callable[[str], str]) -> "RuleList":
+        """The list in which the condition of each of the given rules is replaced by `edit` of it."""
         rules = list(self.rules)
         for place in map(self._place, numbers):
-            rules[place] = replace(rules[place], condition=f"({rules[place].condition}) AND ({condition})")
+            rules[place] = replace(rules[place], condition=edit(rules[place].condition))
         return RuleList(tuple(rules))
 
     def first_match(self) -> Column:

@@ -4,6 +4,8 @@ Conditions name staging columns and the facts of `plans.facts`. The labels are t
 published values, spelling included, and a label's first word is the responsible party.
 """
 
+import re
+
 from pledgeline.operators.rule_list import Rule, RuleList
 
 CUSTOMER_CHOICE = "TPT 6 - Choix Client"
@@ -37,6 +39,12 @@ def missed_cutoff(grace_minutes: int = 0) -> str:
     return f"datetime_expedition > cutoff_at + INTERVAL {grace_minutes:d} MINUTES"
 
 
+def with_cutoff_grace(rules: RuleList, grace_minutes: int) -> RuleList:
+    """The same rules, edited or not, with this much grace wherever they use `missed_cutoff`."""
+    any_grace = re.compile(re.escape(missed_cutoff(0)).replace("0", "-?[0-9]+"))
+    return rules.reword(rules.numbers, lambda condition: any_grace.sub(missed_cutoff(grace_minutes), condition))
+
+
 def _sales_and_it() -> list[Rule]:
     wrong_promise = "cause_it_date_oms = 1"
     wrong_promise_in_store = f"{wrong_promise} AND canal_origine = 'MAG'"

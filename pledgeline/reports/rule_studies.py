@@ -8,7 +8,7 @@ from pledgeline.loads.staging import with_updates
 from pledgeline.operators.rule_list import Rule, RuleList, first_that_holds
 from pledgeline.plans.purchase_delay import Lookups
 from pledgeline.plans.responsibility import EVIDENCE, OWN_MATCHES, classified_rows, classify_lines
-from pledgeline.plans.rules import FORMER_GRACE_MINUTES, standard_rules
+from pledgeline.plans.rules import FORMER_GRACE_MINUTES, with_cutoff_grace
 from pledgeline.plans.run import DEFAULT_RUN, FOLLOW_UP_RUN, Run
 from pledgeline.session import concurrently
 from pledgeline.sources.tables import read_table
@@ -37,7 +37,7 @@ def cutoff_grace_comparison(
     spark: SparkSession, source_dir: str, run: Run = DEFAULT_RUN, grace_minutes: int = FORMER_GRACE_MINUTES
 ) -> DataFrame:
     """How rows would move between rules if shipments got some minutes of grace after the cutoff."""
-    moves = rule_moves(spark, source_dir, run, standard_rules(grace_minutes))
+    moves = rule_moves(spark, source_dir, run, with_cutoff_grace(run.rules, grace_minutes))
     return moves.withColumnRenamed("other_rule_no", "grace_rule_no")
 
 

@@ -6,13 +6,14 @@ from datetime import date, datetime
 
 import pytest
 
+from pledgeline.operators.rule_list import Rule
 from pledgeline.plans.purchase_delay import Lookups, oa_delay_cause
 from pledgeline.plans.responsibility import line_responsibility, warehouse_rules
 from pledgeline.plans.rules import standard_rules
 from pledgeline.plans.run import DEFAULT_RUN
 from pledgeline.plans.verdicts import LATE_MEASURE, LATE_ORDER_ID, promise_lines, published_rows
 from pledgeline.quality.audit import audited_rows, late_counts
-from pledgeline.reports.rule_studies import rule_shadowing
+from pledgeline.reports.rule_studies import cutoff_grace_comparison, rule_shadowing
 from pledgeline.sources.tables import read_table
 from tests.awkward_rows import BOUGHT, ON_HAND
 from tests.support import write_sources
@@ -159,3 +160,11 @@ def test_grace_after_the_cutoff(spark, cases, grace, rules):
 
 def test_the_shared_test_rows_let_every_reachable_rule_win(spark, sources):
     assert [row.rule_no for row in rule_shadowing(spark, sources).where("n_won = 0").collect()] == [23]
+
+
+def test_grace_is_applied_to_the_runs_own_rules(spark, tmp_path):
+    cutoff = {"date_cutoff": MONDAY, "heure_cutoff": "12:00:00", "datetime_expedition": datetime(2021, 6, 7, 12, 45)}
+    folder = write_sources(tmp_path, staging_lines=[line(1, canal_origine="TEL"), line(2, **cutoff)])
+    edited = DEFAULT_RUN.rules.insert_after(3, Rule(40, "VENTE - Téléphone", "canal_origine = 'TEL'"))
+    moves = cutoff_grace_comparison(spark, folder, replace(DEFAULT_RUN, rules=edited))
+    assert sorted(moves.collect()) == [(22, 35, 1), (40, 40, 1)]
