@@ -10,6 +10,9 @@ LINE = (*ORDER, LINE_NUMBER)
 # The order key with its most selective column first, which is the cheapest one to sort on.
 ORDER_BY_NUMBER = ("num_cmd", "num_ett", "date_cre_cmd")
 
+# The order key as stored tables are sorted by it: changes mostly concern recent orders, and so few files.
+ORDER_BY_DATE = ("date_cre_cmd", "num_cmd", "num_ett")
+
 # One article of an order in one container: the grain at which evidence is shared between rows.
 PACKED_ARTICLE = (*ORDER, "num_art", "id_unique_contenant")
 

@@ -5,13 +5,12 @@ All of these jobs keep the table in `<target>/published`, so they can be used on
 
 from dataclasses import replace
 from datetime import date, datetime
-from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pledgeline.columns import ORDER, ROW_LABEL
-from pledgeline.loads.staging import current_updates, quarantine_updates, usable_updates
+from pledgeline.columns import ORDER, ORDER_BY_DATE, ROW_LABEL
+from pledgeline.loads.staging import ORDER_MONTH, not_superseded, quarantine_updates, usable_updates
 from pledgeline.operators.merge import KeySet, replace_keys
 from pledgeline.plans.purchase_delay import Lookups
 from pledgeline.plans.run import DEFAULT_RUN, FOLLOW_UP_RUN, Run, months_before
@@ -21,7 +20,7 @@ from pledgeline.sources.dated_table import DatedTable, Period
 from pledgeline.sources.scratch import new_folder
 from pledgeline.sources.tables import read_table
 
-PROMISE_MONTH = Period("promise_month", "date_liv_initiale")
+PROMISE_MONTH = Period("promise_month", "date_liv_initiale", clustered_by=ORDER_BY_DATE)
 
 MAIN_COLUMNS = (*ROW_LABEL, "date_liv_initiale", "delai_oa_cc", "responsabilite", LATE_MEASURE, LATE_ORDER_ID)
 
@@ -39,11 +38,6 @@ def ensure_published(spark: SparkSession, source_dir: str, target: str | None, r
     return table
 
 
-def insert_into_catalog(rows: DataFrame, table_name: str) -> None:
-    """Append published rows to an existing catalog table, matching its columns by position."""
-    rows.write.insertInto(table_name)
-
-
 def refresh_window(table: DatedTable, rows: DataFrame, window_start: date | None) -> None:
     """Put `rows` in the place of all stored rows promised from `window_start`, or of the whole table."""
     if window_start is None or not table.exists:
@@ -56,13 +50,20 @@ def refresh_window(table: DatedTable, rows: DataFrame, window_start: date | None
 class Backfill:
     """A rebuild of the whole published history that goes on where an earlier attempt stopped.
 
-    A month's rows and the note that it is finished are committed together. Finished months count for
-    the run's clock only, so a backfill with another clock starts afresh.
+    A month's rows and the note that it is finished are committed together. An unfinished backfill whose run
+    differs from this one at most by its clock is resumed, with the clock that it began with. Any other change,
+    such as to the rules, starts afresh, and so does `afresh`.
     """
 
-    def __init__(self, table: DatedTable, staging: DataFrame, lookups: Lookups, run: Run):
+    def __init__(self, table: DatedTable, staging: DataFrame, lookups: Lookups, run: Run, afresh: bool = False):
         self._table, self._staging, self._lookups = table, staging, lookups
         self._run = replace(run, window_start=None)
+        self.finished_months: list[str] = []
+        earlier = table.notes.get("backfill")
+        if earlier and not afresh:
+            clock = datetime.fromisoformat(earlier["clock"]) if earlier["unfinished"] else run.clock
+            if (resumed := replace(self._run, clock=clock)).digest == earlier["run"]:
+                self._run, self.finished_months = resumed, earlier["months"]
         spans = (
             staging.where(self._run.in_window)
             .groupBy(table.period.column)
@@ -70,11 +71,6 @@ class Backfill:
         )
         self._order_dates = {table.period.of(month): span for month, *span in spans.collect()}
 
-    @property
-    def finished_months(self) -> list[str]:
-        notes = self._table.notes
-        return notes["backfilled_months"] if notes.get("backfill_clock") == str(self._run.clock) else []
-
     @property
     def pending_months(self) -> list[str]:
         """Oldest first. Stored months that staging no longer has are pending too, and end up empty."""
@@ -89,18 +85,24 @@ class Backfill:
         # Siblings share their order date, so this range holds every row that bears on the step.
         dates = [day for month in step for day in self._order_dates.get(month, ()) if day] or [None]
         siblings = F.col("date_cre_cmd").between(min(dates), max(dates)) | F.isnull("date_cre_cmd")
+        finished = sorted({*self.finished_months, *step})
         self._table.write(
             published_rows(self._staging.where(siblings), self._lookups, self._run).where(in_step),
             replacing=step,
-            backfill_clock=str(self._run.clock),
-            backfilled_months=sorted({*self.finished_months, *step}),
+            backfill={
+                "run": self._run.digest,
+                "clock": str(self._run.clock),
+                "months": finished,
+                "unfinished": step != self.pending_months,
+            },
         )
+        self.finished_months = finished
 
     def complete(self, months_per_step: int) -> None:
         """Rebuild all pending months. A stop loses the work of one step at most."""
         if months_per_step < 1:
             raise ValueError("a step must cover at least one month")
-        while self.pending_months:
+        while self.pending_months or not self._table.exists:
             self.advance(months_per_step)
 
 
@@ -117,39 +119,34 @@ def promise_publish(
 
 
 def promise_window_refresh(
-    spark: SparkSession, source_dir: str, target: str | None = None, run: Run = DEFAULT_RUN, initial_months: int = 24
+    spark: SparkSession, source_dir: str, target: str | None = None, run: Run = DEFAULT_RUN
 ) -> DataFrame:
-    """Replace the rolling window of the published table; older rows keep their verdicts.
-
-    A table that does not exist yet is first filled as it stood a month earlier, `initial_months` deep.
-    """
-    month_ago = months_before(run.clock.date(), 1)
-    initial_run = replace(
-        run, clock=datetime.combine(month_ago, run.clock.time()), window_start=months_before(month_ago, initial_months)
-    )
-    table = ensure_published(spark, source_dir, target, initial_run)
+    """Replace the rolling window of the published table; older rows keep their verdicts."""
+    table = published_table(spark, target)
     refresh_window(table, promise_lines(spark, source_dir, run), run.window_start)
     return table.read().select(*MAIN_COLUMNS)
 
 
 def promise_incremental_refresh(
-    spark: SparkSession, source_dir: str, target: str | None = None, run: Run = FOLLOW_UP_RUN, extract_days: int = 7
+    spark: SparkSession, source_dir: str, target: str | None = None, run: Run = FOLLOW_UP_RUN
 ) -> DataFrame:
     """Republish only the orders that later extracts touched, and mark their rows as `refreshed`.
 
-    A table that does not exist yet is first filled as it stood `extract_days` earlier, before the
-    extracts. Update rows with an incomplete order go to `<target>/quarantine`.
+    `<target>/extract_times` remembers each order's latest extract, so an older one changes nothing, in
+    whichever run it comes. Update rows with an incomplete order go to `<target>/quarantine`. If there is no
+    published table yet, all orders are published first.
     """
     target = target or new_folder(spark, "promise")
     updates = read_table(spark, source_dir, "staging_updates")
     touched = KeySet(usable_updates(updates), ORDER)
-    table, lookups, _ = concurrently(
+    table, lookups, current, _ = concurrently(
         spark,
-        lambda: ensure_published(spark, source_dir, target, run.days_earlier(extract_days)),
+        lambda: ensure_published(spark, source_dir, target, run),
         lambda: Lookups.read(spark, source_dir, run, only_for=touched).computed(),
+        lambda: not_superseded(DatedTable(spark, f"{target}/extract_times", ORDER_MONTH), updates),
         lambda: quarantine_updates(updates, f"{target}/quarantine"),
     )
-    replace_keys(table, touched, published_rows(current_updates(updates), lookups, run))
+    replace_keys(table, KeySet(current, ORDER), published_rows(current.drop("extract_ts"), lookups, run))
     return touched.mark(table.read().select(*MAIN_COLUMNS), "refreshed")
 
 
@@ -158,23 +155,16 @@ def promise_backfill(
     source_dir: str,
     target: str | None = None,
     run: Run = DEFAULT_RUN,
-    months_per_step: int | None = None,
+    months_per_step: int = 12,
+    afresh: bool = False,
 ) -> DataFrame:
-    """Rebuild the whole published history and count each promise month's rows and late orders.
+    """Rebuild the whole published history, or resume doing so, and count each month's rows and late orders.
 
-    The first step, by default half of the months, is an attempt of its own. The rest is resumed from
-    nothing but what the table records, so every rebuild also proves that it can be restarted.
+    A backfill that was finished for the same run is not done again unless `afresh` is set.
     """
-    target = target or new_folder(spark, "promise")
-    staging = read_table(spark, source_dir, "staging_lines")
-    lookups = Lookups.read(spark, source_dir, run).computed()
-
-    first_attempt = Backfill(published_table(spark, target), staging, lookups, run)
-    months_per_step = months_per_step or max(ceil(len(first_attempt.pending_months) / 2), 1)
-    first_attempt.advance(months_per_step)
-
     table = published_table(spark, target)
-    Backfill(table, staging, lookups, run).complete(months_per_step)
+    staging, lookups = read_table(spark, source_dir, "staging_lines"), Lookups.read(spark, source_dir, run).computed()
+    Backfill(table, staging, lookups, run, afresh).complete(months_per_step)
     return (
         table.read()
         .groupBy(PROMISE_MONTH.column)

@@ -6,7 +6,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pledgeline.operators.merge import merge_keys
+from pledgeline.operators.merge import merge_keys, on_days
 from pledgeline.plans.run import DEFAULT_RUN, Run
 from pledgeline.session import concurrently
 from pledgeline.sources.dated_table import DatedTable, Period
@@ -18,18 +18,29 @@ SNAPSHOT_TABLES = ("oms_allocations", "oms_order_lines", "oms_orders")
 SNAPSHOT_MONTH = Period("partition_month", "partition_date")
 
 # Orders mostly change soon after they first appear, so a day's snapshots touch few of these months.
-FIRST_SEEN_MONTH = Period("first_seen_month", "first_seen")
+FIRST_SEEN_MONTH = Period("first_seen_month", "first_seen", clustered_by=("purchase_orders_id",))
 
 
-def land_days(table: DatedTable, rows: DataFrame) -> None:
-    """Store `rows` unchanged. Each day among them replaces what was stored for it; other days stay."""
+def land_days(table: DatedTable, rows: DataFrame, reload_from: date = date.min) -> None:
+    """Store `rows` unchanged. Each day among them replaces what was stored for it; other days stay.
+
+    Days before `reload_from` that the table already has are taken to be final and are not written again.
+    """
     if not table.periods:
         table.write(rows)
         return
-    day = F.expr(f"date({table.period.source})")
-    days = [loaded for (loaded,) in rows.select(day).distinct().collect()]
-    periods = {table.period.of(loaded) for loaded in days}
-    table.write(table.read(periods).where(~day.isin(days)).unionByName(rows), replacing=periods)
+    day = f"date({table.period.source})"
+
+    def days_of(some: DataFrame) -> set[date | None]:
+        return {one for (one,) in some.selectExpr(day).distinct().collect()}
+
+    days = days_of(rows)
+    if older := {table.period.of(one) for one in days if one and one < reload_from}:
+        days -= days_of(table.read(older).where(f"{day} < DATE'{reload_from}'"))
+    landed = on_days(day, days)
+    files = table.files_with(lambda stored: stored.where(landed), set(map(table.period.of, days)))
+    spared = table.read_files(files).where(f"{landed} IS NOT TRUE")
+    table.write(spared.unionByName(rows.where(landed)), replacing_files=files)
 
 
 def merge_order_snapshots(table: DatedTable, snapshots: DataFrame) -> None:
@@ -49,21 +60,19 @@ def oms_partitioned_landing(
     source_dir: str,
     target: str | None = None,
     run: Run = DEFAULT_RUN,
-    reload_from: date = date(2022, 3, 1),
+    reload_from: date = date.min,
 ) -> DataFrame:
-    """Land the three snapshot tables, reload their latest days, and count what the job would read.
+    """Land the three snapshot tables, and count the rows and distinct rows per day that the promise job would read.
 
-    Only a table that does not exist yet is loaded in full. Gives the rows and distinct rows per table
-    and day from the run's history start onward.
+    Each day in the sources replaces the stored one. If the sources keep their whole history, `reload_from`
+    spares the stored days before it; an older day that the table lacks is still landed.
     """
     target = target or new_folder(spark, "oms-landing")
 
     def land(name: str) -> DataFrame:
         table = DatedTable(spark, f"{target}/{name}", SNAPSHOT_MONTH)
         snapshots = read_table(spark, source_dir, name)
-        if not table.exists:
-            land_days(table, snapshots)
-        land_days(table, snapshots.where(f"partition_date >= TIMESTAMP_NTZ'{reload_from}'"))
+        land_days(table, snapshots, reload_from)
         copies = table.read_since(run.history_start).groupBy(*snapshots.columns).agg(F.expr("count(*) AS copies"))
         return copies.groupBy(F.lit(name).alias("table_name"), F.expr("date(partition_date) AS partition_day")).agg(
             F.expr("sum(copies) AS n_rows"), F.expr("count(*) AS n_distinct")
@@ -72,19 +81,10 @@ def oms_partitioned_landing(
     return reduce(DataFrame.unionByName, concurrently(spark, *(partial(land, name) for name in SNAPSHOT_TABLES)))
 
 
-def oms_order_merge(
-    spark: SparkSession, source_dir: str, target: str | None = None, merge_from: date = date(2022, 1, 1)
-) -> DataFrame:
-    """Merge the header snapshots from `merge_from` onward into the stored table of current orders.
-
-    A table that does not exist yet is first filled from the older snapshots.
-    """
+def oms_order_merge(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Merge all given header snapshots, of whatever dates, into the stored table of current orders."""
     table = DatedTable(spark, target or new_folder(spark, "current-orders"), FIRST_SEEN_MONTH)
-    snapshots = read_table(spark, source_dir, "oms_orders")
-    older = f"partition_date < TIMESTAMP_NTZ'{merge_from}'"
-    if not table.exists:
-        merge_order_snapshots(table, snapshots.where(older))
-    merge_order_snapshots(table, snapshots.where(f"NOT {older}"))
+    merge_order_snapshots(table, read_table(spark, source_dir, "oms_orders"))
     return table.read()
 
 

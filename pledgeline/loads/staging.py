@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pledgeline.columns import ORDER, ORDER_BY_NUMBER, ROW_LABEL, all_present
+from pledgeline.columns import ORDER, ORDER_BY_DATE, ORDER_BY_NUMBER, ROW_LABEL, all_present
 from pledgeline.operators.groups import with_group_totals
 from pledgeline.operators.merge import KeySet, append_unseen, merge_keys
 from pledgeline.session import concurrently
@@ -12,7 +12,7 @@ from pledgeline.sources.scratch import new_folder
 from pledgeline.sources.tables import read_table
 
 # The order date is part of the order key, so an order never moves between these partitions.
-ORDER_MONTH = Period("order_month", "date_cre_cmd")
+ORDER_MONTH = Period("order_month", "date_cre_cmd", clustered_by=ORDER_BY_DATE)
 EXTRACT_MONTH = Period("extract_month", "extract_ts")
 
 
@@ -37,6 +37,17 @@ def current_updates(updates: DataFrame) -> DataFrame:
     return newest_versions(usable_updates(updates)).drop("extract_ts")
 
 
+def not_superseded(seen: DatedTable, updates: DataFrame) -> DataFrame:
+    """Record each order's latest extract time in `seen`, and return the update rows that have it.
+
+    An extract that is older than one seen in any earlier run is thus left out. One of the same time is
+    returned again, so that a run which stopped after this step can be repeated.
+    """
+    times = usable_updates(updates).select(*ORDER, "extract_ts")
+    merge_keys(seen, times, ORDER, lambda rows: rows.groupBy(*ORDER).agg(F.max("extract_ts").alias("extract_ts")))
+    return KeySet(KeySet(times, ORDER).stored_in(seen), times.columns).matching(updates)
+
+
 def with_updates(staging: DataFrame, updates: DataFrame) -> DataFrame:
     """The staging rows after the updates, without storing them or removing repeats."""
     return KeySet(usable_updates(updates), ORDER).others(staging).unionByName(current_updates(updates))

@@ -1,14 +1,16 @@
-"""Merging changes into a stored table by key, rewriting only the partitions that hold those keys.
+"""Merging changes into a stored table by key, rewriting only the files that hold those keys.
 
 Null is a key value like any other here.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
+from datetime import date
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pledgeline.operators.groups import join_evenly, join_on
+from pledgeline.operators.groups import join_lookup, join_on
 from pledgeline.sources.dated_table import DatedTable
 from pledgeline.sources.scratch import stash
 
@@ -16,8 +18,8 @@ from pledgeline.sources.scratch import stash
 class KeySet:
     """The distinct keys of a set of changes.
 
-    They are written out once so that Spark knows their size. A small set is then broadcast, and
-    filtering a large table by it needs no shuffle.
+    They are written out and counted once. A small set is then broadcast, and filtering a large table
+    by it needs no shuffle.
     """
 
     def __init__(self, changes: DataFrame, keys: Sequence[str]):
@@ -26,39 +28,67 @@ class KeySet:
 
     def matching(self, rows: DataFrame) -> DataFrame:
         """The rows whose key is in the set."""
-        return join_evenly(rows, self._values, self.keys, "left_semi", nulls_match=True)
+        return self._join(rows, self._values, self.keys, "left_semi")
 
     def matching_on(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The rows that agree with some key of the set in the given part of its columns."""
-        return join_evenly(rows, self._values.select(*keys).distinct(), keys, "left_semi", nulls_match=True)
+        return self._join(rows, self._values.select(*keys).distinct(), keys, "left_semi")
 
     def others(self, rows: DataFrame) -> DataFrame:
         """The rows whose key is not in the set."""
-        return join_evenly(rows, self._values, self.keys, "left_anti", nulls_match=True)
+        return self._join(rows, self._values, self.keys, "left_anti")
 
-    def missing_from(self, rows: DataFrame) -> DataFrame:
-        """The keys of the set that none of the rows has."""
-        found = self.matching(rows.select(*self.keys))
+    def missing_from(self, table: DatedTable) -> DataFrame:
+        """The keys of the set that none of the table's rows has."""
+        found = self.stored_in(table).select(*self.keys)
         return join_on(self._values, found, self.keys, "left_anti", nulls_match=True)
 
     def mark(self, rows: DataFrame, name: str) -> DataFrame:
         """The rows with a boolean column `name` that tells whether their key is in the set."""
-        marked = join_evenly(rows, self._values.withColumn(name, F.lit(True)), self.keys, "left", nulls_match=True)
-        return marked.fillna(False, [name])
+        return self._join(rows, self._values.withColumn(name, F.lit(True)), self.keys, "left").fillna(False, [name])
 
-    def periods_in(self, table: DatedTable) -> set[str]:
-        """The table's partitions that can hold these keys. It is scanned only if a key does not tell."""
+    def stored_in(self, table: DatedTable) -> DataFrame:
+        """The table's rows whose key is in the set."""
+        periods, condition = self._where_in(table)
+        return self.matching(table.read(periods).where(condition))
+
+    def files_in(self, table: DatedTable) -> set[str]:
+        """The table's files that hold a key of the set."""
         if not table.periods:
             return set()
-        if table.period.source in self.keys:
-            return table.periods_of(self._values) & table.periods
-        return table.periods_of(self.matching(table.read().select(*self.keys, table.period.source)))
+        periods, condition = self._where_in(table)
+        return table.files_with(lambda rows: self.matching(rows.where(condition)), periods)
+
+    @cached_property
+    def _size(self) -> int:
+        return self._values.count()
+
+    def _join(self, rows: DataFrame, values: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+        return join_lookup(rows, values, keys, how, nulls_match=True, most_rows=self._size)
+
+    def _where_in(self, table: DatedTable) -> tuple[set[str] | None, str]:
+        """As far as the keys tell: the partitions to search, and a condition by which Parquet can skip files there."""
+        periods = table.periods_of(self._values) if table.period.source in self.keys else None
+        leading = table.period.file_order[0]
+        kind = dict(self._values.dtypes).get(leading)
+        if kind == "date":
+            return periods, on_days(leading, [day for (day,) in self._values.select(leading).distinct().collect()])
+        if kind == "bigint":
+            least, greatest = self._values.agg(F.min(leading), F.max(leading)).first()
+            return periods, f"{leading} BETWEEN {least or 0} AND {greatest or 0} OR {leading} IS NULL"
+        return periods, "true"
+
+
+def on_days(day: str, days: Collection[date | None]) -> str:
+    """SQL condition that a date is one of `days`, which may include null."""
+    listed = ", ".join(f"DATE'{one}'" for one in days if one) or "NULL"
+    return f"({day} IN ({listed})" + (f" OR {day} IS NULL)" if None in days else ")")
 
 
 def replace_keys(table: DatedTable, touched: KeySet, rows: DataFrame) -> None:
     """Put `rows` in the place of all stored rows of the touched keys. A key may end with no rows."""
-    periods = touched.periods_in(table)
-    table.write(touched.others(table.read(periods)).unionByName(rows) if periods else rows, replacing=periods)
+    files = touched.files_in(table)
+    table.write(touched.others(table.read_files(files)).unionByName(rows) if files else rows, replacing_files=files)
 
 
 def upsert(table: DatedTable, rows: DataFrame, keys: Sequence[str]) -> None:
@@ -81,19 +111,15 @@ def merge_keys(
         table.write(combine(changes))
         return
     touched = KeySet(changes, keys)
-    periods = touched.periods_in(table)
-    stored = table.read(periods)
+    files = touched.files_in(table)
+    stored = table.read_files(files)
     combined = combine(touched.matching(stored).unionByName(changes))
-    table.write(touched.others(stored).unionByName(combined), replacing=periods)
+    table.write(touched.others(stored).unionByName(combined), replacing_files=files)
 
 
 def insert_missing(table: DatedTable, rows: DataFrame) -> None:
     """Append each distinct row that the table does not hold yet. Only the rows' own partitions are searched."""
-    if not table.periods:
-        table.write(rows.distinct())
-        return
-    arrived = KeySet(rows, rows.columns)
-    table.write(arrived.missing_from(table.read(arrived.periods_in(table))))
+    table.write(KeySet(rows, rows.columns).missing_from(table) if table.periods else rows.distinct())
 
 
 def append_unseen(table: DatedTable, rows: DataFrame) -> None:

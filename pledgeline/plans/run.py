@@ -1,8 +1,9 @@
 """Parameters of one run of the promise job."""
 
 from calendar import monthrange
-from dataclasses import dataclass, field, replace
+from dataclasses import astuple, dataclass, field, replace
 from datetime import date, datetime, timedelta
+from hashlib import sha256
 
 from pledgeline.operators.rule_list import RuleList
 from pledgeline.plans.rules import standard_rules
@@ -46,6 +47,11 @@ class Run:
         """The same run, window included, with its clock set back."""
         return replace(self, clock=self.clock - timedelta(days))
 
+    @property
+    def digest(self) -> str:
+        """A short text that differs between runs if any parameter or rule does."""
+        return sha256(repr(astuple(self)).encode()).hexdigest()
+
     @property
     def now(self) -> str:
         """The clock as a SQL literal."""

@@ -1,19 +1,19 @@
-"""A date-partitioned Parquet table whose partitions are replaced all at once or not at all.
+"""A date-partitioned Parquet table whose files are replaced all at once or not at all.
 
 Overwriting Parquet in place removes the old files before the new ones are in, so a stopped job
 loses rows. Here each write goes to a folder of its own and takes effect only when a small version
-file, which lists the current folders of every partition, is renamed into place:
+file, which lists the table's current files, is renamed into place:
 
     <path>/data/write=<id>/<period>=<first day>/part-*.parquet
     <path>/versions/00000002.json
 
-Nothing is ever deleted; `unused_folders` tells a retention job what may go.
+Nothing is ever deleted; `unused_files` tells a retention job what may go.
 """
 
 import json
 import uuid
-from collections.abc import Collection
-from dataclasses import asdict, dataclass
+from collections.abc import Callable, Collection
+from dataclasses import dataclass
 from datetime import date
 from typing import Any, Literal
 
@@ -26,20 +26,35 @@ from pledgeline.sources.folder import Folder
 # The folder name that Spark gives to a null partition value.
 UNDATED = "__HIVE_DEFAULT_PARTITION__"
 
+# The most rows in one file, and so the most that a change to one row rewrites.
+FILE_ROWS_SETTING = "spark.pledgeline.fileRows"
+DEFAULT_FILE_ROWS = 2_000_000
+
 
 @dataclass(frozen=True)
 class Period:
-    """Partitioning, under the column `name`, by the day or month of the column `source`."""
+    """Partitioning, under the column `name`, by the day or month of the column `source`.
+
+    Within a partition, each file holds a range of the columns `clustered_by`, by default of `source`.
+    """
 
     name: str
     source: str
     unit: Literal["day", "month"] = "month"
+    clustered_by: tuple[str, ...] = ()
+
+    def __str__(self) -> str:
+        return f"{self.name}, the {self.unit} of {self.source}"
 
     @property
     def column(self) -> Column:
         day = f"date({self.source})"
         return F.expr(day if self.unit == "day" else f"trunc({day}, 'month')").alias(self.name)
 
+    @property
+    def file_order(self) -> tuple[str, ...]:
+        return self.clustered_by or (self.source,)
+
     def of(self, day: date | None) -> str:
         """The partition that holds `day`."""
         if day is None:
@@ -56,13 +71,14 @@ class DatedTable:
 
     def __init__(self, spark: SparkSession, path: str, period: Period):
         self.spark, self.path, self.period = spark, path.rstrip("/"), period
-        self._files = Folder(spark, self.path)
-        self._state: dict[str, Any] = {"version": 0, "period": asdict(period), "writes": {}, "notes": {}}
-        versions = [name for name in self._files.names_in("versions") if name.endswith(".json")]
+        self._folder = Folder(spark, self.path)
+        self._view_setting = f"spark.pledgeline.viewOf.{self.path}"
+        self._state: dict[str, Any] = {"version": 0, "period": str(period), "files": [], "notes": {}}
+        versions = [name for name in self._folder.names_in("versions") if name.endswith(".json")]
         if versions:
-            self._state = json.loads(self._files.read(f"versions/{max(versions)}"))
-        if self._state["period"] != asdict(period):
-            raise ValueError(f"{self.path} is partitioned by {Period(**self._state['period'])}, not {period}")
+            self._state = json.loads(self._folder.read(f"versions/{max(versions)}"))
+        if self._state["period"] != str(period):
+            raise ValueError(f"{self.path} is partitioned by {self._state['period']}, not by {period}")
 
     @property
     def exists(self) -> bool:
@@ -71,7 +87,7 @@ class DatedTable:
     @property
     def periods(self) -> set[str]:
         """The partitions that hold rows."""
-        return set(self._state["writes"])
+        return set(map(_period_of_file, self._state["files"]))
 
     @property
     def notes(self) -> dict[str, Any]:
@@ -86,59 +102,74 @@ class DatedTable:
         """The stored partitions that can hold rows dated `day` or later."""
         return {period for period in self.periods - {UNDATED} if period >= self.period.of(day)}
 
+    def files(self, periods: Collection[str] | None = None) -> set[str]:
+        """The current files of all partitions or of the given ones, relative to `<path>/data`."""
+        return {file for file in self._state["files"] if periods is None or _period_of_file(file) in periods}
+
+    def files_with(self, wanted: Callable[[DataFrame], DataFrame], periods: Collection[str] | None = None) -> set[str]:
+        """Those of `files` from which the filter `wanted` keeps a row. Only the columns that it needs are read."""
+        if not (files := self.files(periods)):
+            return set()
+        located = self.read_files(files).selectExpr("*", "substring_index(_metadata.file_path, '/', -3) AS _file")
+        return {file for (file,) in wanted(located).select("_file").distinct().collect()}
+
     def read(self, periods: Collection[str] | None = None) -> DataFrame:
         """The rows of all partitions or of the given ones, with the columns they were written with."""
-        return self._scan(self.periods if periods is None else periods).drop(self.period.name)
+        return self.read_files(self.files(periods))
 
     def read_since(self, day: date) -> DataFrame:
         """The rows dated `day` or later. Older partitions are not even listed."""
-        recent = f"{self.period.name} >= DATE'{self.period.of(day)}' AND date({self.period.source}) >= DATE'{day}'"
-        return self._scan(self.periods_since(day)).where(recent).drop(self.period.name)
+        return self.read(self.periods_since(day)).where(f"date({self.period.source}) >= DATE'{day}'")
+
+    def read_files(self, files: Collection[str]) -> DataFrame:
+        """The rows of some of the table's `files`."""
+        return self.spark.read.schema(self._schema()).parquet(*(f"{self.path}/data/{file}" for file in sorted(files)))
 
-    def write(self, rows: DataFrame, replacing: Collection[str] = (), **notes: Any) -> None:
-        """Add `rows`, retire what the partitions in `replacing` held before, and record `notes`.
+    def offer_as(self, view: str) -> None:
+        """Let the session's SQL read the table by a name. The view follows every write made in this session."""
+        self.read().createOrReplaceTempView(view)
+        self.spark.conf.set(self._view_setting, view)
 
-        The rebalance lets Spark merge small partitions' files and split a large partition over many tasks.
+    def write(
+        self, rows: DataFrame, replacing: Collection[str] = (), replacing_files: Collection[str] = (), **notes: Any
+    ) -> None:
+        """Add `rows`, retire the partitions in `replacing` and the files in `replacing_files`, and record `notes`.
+
+        Tasks get ranges of equally many rows, so a hot month is written by many of them. The rows of one hot
+        key stay spread over as many tasks as they arrive from.
         """
         if self.exists and rows.schema.simpleString() != self._schema().simpleString():
             raise ValueError(f"{self.path} holds {self._schema().simpleString()}, not {rows.schema.simpleString()}")
         version = self._state["version"] + 1
         write = f"write={version}-{uuid.uuid4().hex}"
-        dated = rows.select("*", self.period.column).hint("rebalance", self.period.name)
-        dated.write.partitionBy(self.period.name).parquet(f"{self.path}/data/{write}")
-
-        writes = {period: held for period, held in self._state["writes"].items() if period not in replacing}
-        for period in self._periods_written(write):
-            writes[period] = [*writes.get(period, ()), write]
-        changes = {"version": version, "schema": rows.schema.jsonValue(), "writes": writes, "notes": self.notes | notes}
+        order = (self.period.name, *self.period.file_order)
+        ranges = rows.select("*", self.period.column).repartitionByRange(*order, F.spark_partition_id())
+        writer = ranges.sortWithinPartitions(*order).write.partitionBy(self.period.name)
+        file_rows = self.spark.conf.get(FILE_ROWS_SETTING, str(DEFAULT_FILE_ROWS))
+        writer.option("maxRecordsPerFile", file_rows).parquet(f"{self.path}/data/{write}")
+
+        files = sorted(self.files() - self.files(replacing) - set(replacing_files) | self._files_written(write))
+        changes = {"version": version, "schema": rows.schema.jsonValue(), "files": files, "notes": self.notes | notes}
         state = self._state | changes
-        if not self._files.publish(f"versions/{version:08d}.json", json.dumps(state)):
+        if not self._folder.publish(f"versions/{version:08d}.json", json.dumps(state)):
             raise ConcurrentWriteError(f"version {version} of {self.path} was written by another job")
         self._state = state
+        if view := self.spark.conf.get(self._view_setting, None):
+            self.offer_as(view)
 
-    def unused_folders(self) -> list[str]:
-        """Folders of replaced partitions and of stopped writes. Remove them only while no job uses the table."""
-        return [
-            self._folder(write, period)
-            for write in self._files.names_in("data")
-            for period in self._periods_written(write)
-            if write not in self._state["writes"].get(period, ())
-        ]
+    def unused_files(self) -> list[str]:
+        """Replaced files and those of stopped writes. Remove them only while no job uses the table."""
+        return [f"{self.path}/data/{file}" for file in sorted(self._files_written("*") - self.files())]
 
     def _schema(self) -> StructType:
         if not self.exists:
             raise FileNotFoundError(f"nothing has been written to {self.path}")
         return StructType.fromJson(self._state["schema"])
 
-    def _scan(self, periods: Collection[str]) -> DataFrame:
-        writes = self._state["writes"]
-        folders = [self._folder(write, period) for period in sorted(periods) for write in writes.get(period, ())]
-        reader = self.spark.read.schema(self._schema().add("write", "string").add(self.period.name, "date"))
-        return reader.option("basePath", f"{self.path}/data").parquet(*folders).drop("write")
+    def _files_written(self, write: str) -> set[str]:
+        paths = self._folder.matching(f"data/{write}/{self.period.name}=*/part-*")
+        return {"/".join(path.split("/")[-3:]) for path in paths}
 
-    def _folder(self, write: str, period: str) -> str:
-        return f"{self.path}/data/{write}/{self.period.name}={period}"
 
-    def _periods_written(self, write: str) -> list[str]:
-        prefix = f"{self.period.name}="
-        return [name.removeprefix(prefix) for name in self._files.names_in(f"data/{write}") if name.startswith(prefix)]
+def _period_of_file(file: str) -> str:
+    return file.split("/")[1].partition("=")[2]

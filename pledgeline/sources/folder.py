@@ -20,6 +20,14 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._system.listStatus(self._path(folder)))
 
+    def matching(self, pattern: str) -> list[str]:
+        """The full paths that match a pattern with wildcards."""
+        return [status.getPath().toString() for status in self._system.globStatus(self._path(pattern)) or ()]
+
+    def remove(self, name: str) -> None:
+        """Delete a subfolder. This is only for one that the caller has just made."""
+        self._system.delete(self._path(name), True)
+
     def read(self, name: str) -> str:
         """The text of a file."""
         stream = self._system.open(self._path(name))

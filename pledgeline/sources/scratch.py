@@ -5,12 +5,20 @@ They go to the shared folder that the cluster names in `spark.checkpoint.dir`.
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pledgeline.sources.folder import Folder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# The subfolder that takes the stashes of the current `short_lived_stashes` block.
+_block_folder: ContextVar[str] = ContextVar("block_folder", default="")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may leave it unnamed."""
@@ -43,6 +51,21 @@ def stash(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     session, in which adaptive execution may be off.
     """
     spark = spark or rows.sparkSession
-    folder = new_folder(spark, "stash")
+    folder = new_folder(spark, f"{_block_folder.get()}stash")
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def short_lived_stashes(spark: SparkSession) -> Iterator[None]:
+    """Keep the stashes made within the block in a new folder, and remove that folder at the end.
+
+    For work such as a stream's batch, whose results are all stored by the time the block ends.
+    """
+    name = f"batch-{uuid.uuid4().hex}"
+    before = _block_folder.set(f"{name}/")
+    try:
+        yield
+    finally:
+        _block_folder.reset(before)
+        Folder(spark, shared_folder(spark)).remove(name)

@@ -1,25 +1,41 @@
-"""Batch and stream readers for a folder that holds each source table as `<table>.parquet`.
+"""Batch and stream readers of the source tables.
 
-A table may be a single file or a folder of files.
+Wherever a batch job takes its sources, they can be given in three ways:
+
+- a folder that holds each table as `<table>.parquet`, a single file or a folder of files;
+- `catalog:<database>`, for a database of the session's catalog that holds each table under its own name;
+- a mapping from each table's name to any name in the catalog.
+
+Streams follow the files of a folder.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pledgeline.sources.folder import Folder
 from pledgeline.sources.schemas import SCHEMAS, ddl
 
+Sources = str | Mapping[str, str]
+
+_IN_CATALOG = "catalog:"
+
 
 class SchemaError(ValueError):
     """A source table lacks a declared column or stores it with another type."""
 
 
-def read_table(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
-    """A source table with its declared schema, which spares Spark a look at the file footers."""
-    return spark.read.schema(ddl(table)).parquet(f"{source_dir}/{table}.parquet")
+def read_table(spark: SparkSession, sources: Sources, table: str) -> DataFrame:
+    """A source table with its declared columns. For files, that spares Spark a look at their footers."""
+    if _catalog_names(sources) is not None:
+        return read_checked(spark, sources, table).selectExpr(*SCHEMAS[table])
+    return spark.read.schema(ddl(table)).parquet(f"{sources}/{table}.parquet")
 
 
 def read_feed(spark: SparkSession, source_dir: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """A source table as a stream of its files, with its declared schema."""
+    if _catalog_names(source_dir) is not None:
+        raise SchemaError("a stream needs a folder of files, not named tables")
     reader = spark.readStream.schema(ddl(table))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -27,12 +43,13 @@ def read_feed(spark: SparkSession, source_dir: str, table: str, files_per_batch:
     return reader.parquet(f"{source_dir}/{{{table}.parquet}}")
 
 
-def read_checked(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
+def read_checked(spark: SparkSession, sources: Sources, table: str) -> DataFrame:
     """A source table as it is stored, further columns included, once its declared columns are confirmed.
 
     `read_table` would turn a missing column into silent nulls; this fails and names it.
     """
-    rows = spark.read.parquet(f"{source_dir}/{table}.parquet")
+    names = _catalog_names(sources)
+    rows = spark.read.parquet(f"{sources}/{table}.parquet") if names is None else spark.table(names[table])
     stored = {name.lower(): kind for name, kind in rows.dtypes}
     problems = [
         f"{table}.{column} is " + (f"{stored[column]}, not {declared}" if column in stored else "missing")
@@ -44,12 +61,23 @@ def read_checked(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
     return rows
 
 
-def check_schemas(spark: SparkSession, source_dir: str) -> list[str]:
-    """Check each source table that the folder holds, and return their names."""
-    held = Folder(spark, source_dir).names_in()
-    tables = [table for table in SCHEMAS if f"{table}.parquet" in held]
+def check_schemas(spark: SparkSession, sources: Sources) -> list[str]:
+    """Check each source table that is there, and return their names."""
+    if (names := _catalog_names(sources)) is None:
+        held = Folder(spark, sources).names_in()
+        tables = [table for table in SCHEMAS if f"{table}.parquet" in held]
+    else:
+        tables = [table for table, name in names.items() if spark.catalog.tableExists(name)]
     if not tables:
-        raise SchemaError(f"{source_dir} holds none of the source tables")
+        raise SchemaError(f"{sources} holds none of the source tables")
     for table in tables:
-        read_checked(spark, source_dir, table)
+        read_checked(spark, sources, table)
     return tables
+
+
+def _catalog_names(sources: Sources) -> Mapping[str, str] | None:
+    if isinstance(sources, Mapping):
+        return sources
+    if str(sources).startswith(_IN_CATALOG):
+        return {table: f"{sources.removeprefix(_IN_CATALOG)}.{table}" for table in SCHEMAS}
+    return None

@@ -18,7 +18,7 @@ from pledgeline.plans.reservations import (
 from pledgeline.plans.run import DEFAULT_RUN, Run
 from pledgeline.sources.dated_table import DatedTable, Period
 from pledgeline.sources.scratch import new_folder, stash
-from pledgeline.streaming.runner import CATCH_UP, Pace
+from pledgeline.streaming.runner import CATCH_UP, Pace, each_batch
 
 RESERVATION_MONTH = Period("reservation_month", "a_createddate")
 ENTRY_MONTH = Period("entry_month", "created_dttm")
@@ -51,7 +51,7 @@ def stream_allocation_landing(
     pace.run(
         spark,
         target,
-        allocations=clean.writeStream.foreachBatch(lambda batch, _: insert_missing(table, batch)),
+        allocations=each_batch(clean, lambda batch, _: insert_missing(table, batch)),
         quarantine=unusable.writeStream.format("parquet").option("path", f"{target}/quarantine"),
     )
     return table.read()
@@ -75,7 +75,7 @@ def stream_first_reservation(
         merge_keys(table, candidates, ENTRY, lambda rows: earliest_rows(rows, ENTRY, "a_createddate"))
 
     feed = pace.read(spark, source_dir, "oms_allocations")
-    pace.run(spark, target, first_reservations=feed.writeStream.foreachBatch(merge))
+    pace.run(spark, target, first_reservations=each_batch(feed, merge))
     return describe_reservations(table.read())
 
 
@@ -113,7 +113,7 @@ def stream_unreserved_in_hour(
         merge_keys(table, batch, LINE_HOUR, _settle_line_hours)
 
     feeds = entries.unionByName(reservations, allowMissingColumns=True)
-    pace.run(spark, target, line_hours=feeds.writeStream.foreachBatch(merge))
+    pace.run(spark, target, line_hours=each_batch(feeds, merge))
     unserved = table.read().where("created_dttm IS NOT NULL")
     return unserved.select("purchase_orders_id", "purchase_orders_line_item_id", "created_dttm")
 

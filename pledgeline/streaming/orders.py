@@ -1,16 +1,15 @@
 """Jobs on the feeds of staging rows and of later extracts."""
 
-from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from pledgeline.columns import ORDER, ROW_LABEL
 from pledgeline.loads.publishing import published_table
 from pledgeline.loads.staging import ORDER_MONTH, usable_updates
-from pledgeline.operators.merge import KeySet, replace_keys, upsert
+from pledgeline.operators.merge import KeySet, merge_keys, replace_keys, upsert
+from pledgeline.operators.rule_list import first_that_holds
 from pledgeline.plans.facts import with_deadlines
 from pledgeline.plans.purchase_delay import Lookups
 from pledgeline.plans.responsibility import EVIDENCE
@@ -19,7 +18,7 @@ from pledgeline.plans.run import DEFAULT_RUN, Run
 from pledgeline.plans.verdicts import LATE_MEASURE, LATE_ORDER_ID, published_rows
 from pledgeline.sources.dated_table import DatedTable, Period
 from pledgeline.sources.scratch import new_folder
-from pledgeline.streaming.runner import CATCH_UP, Pace
+from pledgeline.streaming.runner import CATCH_UP, Pace, each_batch
 
 SHIP_MONTH = Period("ship_month", "ship_day")
 
@@ -45,7 +44,8 @@ def stream_cutoff_misses(
         F.expr(f"count_if({missed_cutoff()}) AS missed"),
         F.expr(f"count_if({missed_cutoff(FORMER_GRACE_MINUTES)}) AS missed_over_{FORMER_GRACE_MINUTES}"),
     )
-    pace.run(spark, target, cutoff_misses=_upserting(counts, table, ("code_entrepot", "ship_day")))
+    upserting = each_batch(counts, lambda changed, _: upsert(table, changed, ("code_entrepot", "ship_day")))
+    pace.run(spark, target, cutoff_misses=upserting.outputMode("update"))
     return table.read()
 
 
@@ -54,23 +54,19 @@ def stream_order_status(
 ) -> DataFrame:
     """Keep each order's status, and when it was first seen late, current from the feed of extracts.
 
-    The greatest pair of extract time and gravity is the status of the newest extract, so the state
-    is two values per order however many rows the order has.
+    A stored status competes with a batch's rows like one more row of its order. So the table is all that
+    is remembered, and the stream has no state.
     """
     target = target or new_folder(spark, "order-status")
     table = DatedTable(spark, f"{target}/order_status", ORDER_MONTH)
-    gravity = " ".join(f"WHEN {condition} THEN {-place}" for place, condition in enumerate(STATUSES.values()))
-    names = ", ".join(f"'{status}'" for status in STATUSES)
-    statuses = (
-        usable_updates(pace.read(spark, source_dir, "staging_updates"))
-        .groupBy(*ORDER)
-        .agg(
-            F.expr(f"max(struct(extract_ts, CASE {gravity} END AS gravity)) AS newest"),
-            F.expr("min(if(top_retard_expedito = 1, extract_ts, NULL)) AS first_late_ts"),
-        )
-        .selectExpr(*ORDER, "newest.extract_ts", f"array({names})[-newest.gravity] AS status", "first_late_ts")
+    sightings = usable_updates(pace.read(spark, source_dir, "staging_updates")).select(
+        *ORDER,
+        "extract_ts",
+        first_that_holds(**STATUSES).alias("status"),
+        F.expr(f"if({STATUSES['late']}, extract_ts, NULL) AS first_late_ts"),
     )
-    pace.run(spark, target, order_status=_upserting(statuses, table, ORDER))
+    merging = each_batch(sightings, lambda batch, _: merge_keys(table, batch, ORDER, _current_statuses))
+    pace.run(spark, target, order_status=merging)
     return table.read()
 
 
@@ -92,17 +88,22 @@ def stream_promise_publish(
         if received.notes.get("last_batch") != batch_id:
             received.write(batch, last_batch=batch_id)
         touched = KeySet(batch, ORDER)
-        whole_orders = touched.matching(received.read(touched.periods_in(received)))
+        whole_orders = touched.stored_in(received)
         their_lookups = replace(lookups, reservations=touched.matching_on(lookups.reservations, ["num_cmd"]))
         replace_keys(published, touched, published_rows(whole_orders, their_lookups, run))
 
     feed = pace.read(spark, source_dir, "staging_lines")
-    pace.run(spark, target, published=feed.writeStream.foreachBatch(republish))
+    pace.run(spark, target, published=each_batch(feed, republish))
     return published.read().select(
         *ROW_LABEL, "date_liv_initiale", *EVIDENCE, "responsabilite", LATE_MEASURE, LATE_ORDER_ID
     )
 
 
-def _upserting(aggregates: DataFrame, table: DatedTable, keys: Sequence[str]) -> DataStreamWriter:
-    """A writer that stores the groups whose aggregates a batch has changed."""
-    return aggregates.writeStream.outputMode("update").foreachBatch(lambda batch, _: upsert(table, batch, keys))
+def _current_statuses(sightings: DataFrame) -> DataFrame:
+    """Each order's gravest status in its newest extract, and when it was first seen late."""
+    gravity = -F.array_position(F.lit(list(STATUSES)), F.col("status"))
+    return (
+        sightings.groupBy(*ORDER)
+        .agg(F.max(F.struct("extract_ts", gravity, "status")).alias("newest"), F.min("first_late_ts").alias("first"))
+        .selectExpr(*ORDER, "newest.extract_ts", "newest.status", "first AS first_late_ts")
+    )

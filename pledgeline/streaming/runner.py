@@ -1,12 +1,13 @@
 """Starting streams and waiting for them."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from pledgeline.sources.scratch import short_lived_stashes
 from pledgeline.sources.tables import read_feed
 
 STATE_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
@@ -49,6 +50,16 @@ class Pace:
 CATCH_UP = Pace()
 
 
+def each_batch(feed: DataFrame, store: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+    """A writer that hands each batch and its number to `store`, and keeps none of that batch's stashes."""
+
+    def store_batch(batch: DataFrame, batch_id: int) -> None:
+        with short_lived_stashes(feed.sparkSession):
+            store(batch, batch_id)
+
+    return feed.writeStream.foreachBatch(store_batch)
+
+
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Settings for the state of streams started here, where the session has made no choice of its own.

@@ -9,23 +9,25 @@ from pyspark.errors import PySparkException
 from pledgeline.loads.publishing import (
     MAIN_COLUMNS,
     Backfill,
-    insert_into_catalog,
+    promise_backfill,
     promise_incremental_refresh,
     promise_publish,
     promise_window_refresh,
     published_table,
     refresh_window,
 )
-from pledgeline.loads.snapshots import FIRST_SEEN_MONTH, SNAPSHOT_MONTH, land_days, merge_order_snapshots
+from pledgeline.loads.snapshots import SNAPSHOT_MONTH, land_days, oms_order_merge, oms_partitioned_landing
 from pledgeline.loads.staging import EXTRACT_MONTH, ORDER_MONTH, load_staging, merge_extracts
 from pledgeline.plans.purchase_delay import Lookups
-from pledgeline.plans.run import DEFAULT_RUN
+from pledgeline.plans.rules import standard_rules
+from pledgeline.plans.run import DEFAULT_RUN, Run
 from pledgeline.plans.verdicts import promise_lines
 from pledgeline.reports.rule_studies import verdict_changes
 from pledgeline.sources.dated_table import DatedTable
 from pledgeline.sources.tables import read_table
 from pledgeline.stated_sql import stated_sql
-from tests.support import assert_as_stated, assert_same_rows, duck
+from tests.support import assert_as_stated, assert_same_rows, duck, write_sources
+from tests.test_promise_job import line
 
 ORDER = "num_ett, num_cmd, date_cre_cmd"
 MAIN = ", ".join(MAIN_COLUMNS)
@@ -41,20 +43,13 @@ def test_publishing_twice_appends_twice(spark, awkward_sources, tmp_path):
     assert_same_rows(promise_publish(spark, awkward_sources, str(tmp_path)), once * 2)
 
 
-def test_a_catalog_table_takes_the_columns_by_position(spark, awkward_sources, tmp_path):
-    rows = promise_lines(spark, awkward_sources)
-    columns = ", ".join(f"c{place} {kind}" for place, (_, kind) in enumerate(rows.dtypes))
-    spark.sql(f"CREATE TABLE renamed_promises ({columns}) USING parquet LOCATION '{tmp_path}'")
-    insert_into_catalog(rows, "renamed_promises")
-    assert_same_rows(spark.table("renamed_promises"), duck(awkward_sources).sql(stated_sql("promise_lines")).fetchall())
-
-
 def test_window_refresh_keeps_older_rows_and_survives_a_stop(spark, sources, tmp_path):
     expected = duck(sources).sql(
         f"""SELECT {MAIN} FROM ({stated_for("promise_lines", "2022-02-28", "2020-02-28")})
             WHERE date_liv_initiale < DATE '2020-11-30'
             UNION ALL SELECT {MAIN} FROM ({stated_sql("promise_lines")})"""
     ).fetchall()
+    promise_window_refresh(spark, sources, str(tmp_path), Run.rolling(datetime(2022, 2, 28, 12), months=24))
     assert_same_rows(promise_window_refresh(spark, sources, str(tmp_path)), expected)
 
     table = published_table(spark, str(tmp_path))
@@ -75,6 +70,7 @@ def test_incremental_refresh_replaces_exactly_the_touched_orders_however_often_i
             UNION ALL SELECT *, true FROM ({stated_for("promise_lines", "2022-04-07")})"""
     )
     rejected = database.sql("FROM staging_updates WHERE num_ett IS NULL OR num_cmd IS NULL OR date_cre_cmd IS NULL")
+    promise_publish(spark, sources, str(tmp_path))
     for _ in range(2):
         refreshed = promise_incremental_refresh(spark, sources, str(tmp_path))
         assert_same_rows(refreshed, expected.project(f"{MAIN}, refreshed").fetchall())
@@ -82,6 +78,33 @@ def test_incremental_refresh_replaces_exactly_the_touched_orders_however_often_i
     assert_same_rows(DatedTable(spark, f"{tmp_path}/quarantine", EXTRACT_MONTH).read(), rejected.fetchall())
 
 
+def test_an_older_extract_in_a_later_run_changes_nothing(spark, tmp_path):
+    for day, cancelled in ((5, 1), (2, 0)):
+        extract = [line(1, top_annulation=cancelled, extract_ts=datetime(2022, 4, day))]
+        folder = write_sources(tmp_path / str(day), staging_lines=[line(1)], staging_updates=extract)
+        refreshed = promise_incremental_refresh(spark, folder, f"{tmp_path}/target")
+        assert [row.responsabilite for row in refreshed.collect()] == ["Annulation Ligne"]
+
+
+def test_backfill_resumes_under_a_later_clock_but_starts_afresh_under_other_rules(spark, tmp_path):
+    just_late = {
+        "date_cutoff": date(2021, 6, 8), "heure_cutoff": "9:0:0", "datetime_expedition": datetime(2021, 6, 8, 9, 5)
+    }
+    lines = [line(month, date_liv_initiale=date(2021, month, 21), **just_late) for month in (6, 7)]
+    folder, target = write_sources(tmp_path / "sources", staging_lines=lines), f"{tmp_path}/target"
+    staging, lookups = read_table(spark, folder, "staging_lines"), Lookups.read(spark, folder, DEFAULT_RUN)
+    Backfill(published_table(spark, target), staging, lookups, DEFAULT_RUN).advance(1)
+    finished_files = published_table(spark, target).files()
+
+    def stored_after(run):
+        promise_backfill(spark, folder, target, run)
+        return published_table(spark, target).read().selectExpr("left(responsabilite, 3)", "delai_oa_cc")
+
+    assert_same_rows(stored_after(replace(DEFAULT_RUN, clock=datetime(2022, 5, 1))), [("ENT", 213)] * 2)
+    assert finished_files < published_table(spark, target).files()
+    assert_same_rows(stored_after(replace(DEFAULT_RUN, rules=standard_rules(45))), [("TPT", 213)] * 2)
+
+
 def test_backfill_keeps_finished_months_and_redoes_the_one_it_stopped_in(spark, awkward_sources, tmp_path):
     staging = read_table(spark, awkward_sources, "staging_lines")
     lookups = Lookups.read(spark, awkward_sources, DEFAULT_RUN).computed()
@@ -114,11 +137,19 @@ def test_extracts_may_come_late_split_and_twice(spark, awkward_sources, tmp_path
 
 
 def test_order_snapshots_may_come_in_any_order_and_twice(spark, awkward_sources, tmp_path):
-    table = DatedTable(spark, str(tmp_path), FIRST_SEEN_MONTH)
-    snapshots = read_table(spark, awkward_sources, "oms_orders")
-    for years in ("2022", "2019, 2021", "2020, 2022"):
-        merge_order_snapshots(table, snapshots.where(f"year(partition_date) IN ({years})"))
-    assert_as_stated(table.read(), awkward_sources, "oms_order_merge")
+    for number, years in enumerate(("2022", "2019, 2021", "2020, 2022")):
+        batch = duck(awkward_sources).sql(f"FROM oms_orders WHERE year(partition_date) IN ({years})").to_arrow_table()
+        merged = oms_order_merge(spark, write_sources(tmp_path / str(number), oms_orders=batch), f"{tmp_path}/target")
+    assert_as_stated(merged, awkward_sources, "oms_order_merge")
+
+
+def test_an_old_day_that_comes_late_is_landed_while_stored_old_days_are_spared(spark, tmp_path):
+    stored, late, recent = date(2022, 2, 19), date(2022, 2, 20), date(2022, 3, 2)
+    for number, days in enumerate(([stored, stored, recent, recent], [stored, late, recent])):
+        snapshots = [{"partition_date": datetime(day.year, day.month, day.day)} for day in days]
+        folder = write_sources(tmp_path / str(number), oms_orders=snapshots)
+        landed = oms_partitioned_landing(spark, folder, f"{tmp_path}/target", reload_from=date(2022, 3, 1))
+    assert_same_rows(landed.select("partition_day", "n_rows"), [(stored, 2), (late, 1), (recent, 1)])
 
 
 def test_a_reloaded_day_replaces_itself_and_spares_the_rest_of_its_month(spark, tmp_path):

@@ -9,10 +9,10 @@ from pyspark.errors import PySparkException
 from pledgeline.operators.merge import append_unseen, upsert
 from pledgeline.plans.run import DEFAULT_RUN
 from pledgeline.quality.validation import MalformedValuesError, source_validation
-from pledgeline.sources.dated_table import UNDATED, ConcurrentWriteError, DatedTable, Period
+from pledgeline.sources.dated_table import FILE_ROWS_SETTING, UNDATED, ConcurrentWriteError, DatedTable, Period
 from pledgeline.sources.scratch import SHARED_FOLDER_SETTING, shared_folder, stash
 from pledgeline.sources.tables import SchemaError, read_table
-from tests.support import arrow_table, assert_same_rows, plan_of, write_sources
+from tests.support import arrow_table, assert_same_rows, plan_of, session_settings, write_sources
 
 MONTH = Period("month", "day")
 JANUARY, FEBRUARY, LATE_FEBRUARY = date(2022, 1, 31), date(2022, 2, 1), date(2022, 2, 20)
@@ -46,7 +46,7 @@ class TestDatedTable:
         table.write(dated(spark, (4, JANUARY)), replacing=["2022-02-01"])
         assert_same_rows(reopened(table).read(), [(1, JANUARY), (4, JANUARY), (None, None)])
         assert_same_rows(before, STORED)
-        assert [folder.rpartition("/")[2] for folder in table.unused_folders()] == ["month=2022-02-01"]
+        assert [file.split("/")[-2] for file in table.unused_files()] == ["month=2022-02-01"]
 
     def test_a_failed_write_changes_nothing(self, spark, table):
         failing = dated(spark, (4, JANUARY)).selectExpr("if(id = 4, raise_error('stopped'), id) AS id", "day")
@@ -85,6 +85,27 @@ class TestDatedTable:
         assert february < set(table.read().inputFiles())
         assert_same_rows(table.read(), [(1, FEBRUARY), (2, FEBRUARY), (3, LATE_FEBRUARY), (None, JANUARY)])
 
+    @pytest.mark.parametrize("keys", [["id"], ["id", "day"]])
+    def test_an_upsert_leaves_the_other_files_of_a_month_alone(self, spark, tmp_path, keys):
+        table, rows = DatedTable(spark, str(tmp_path), MONTH), [(n, date(2022, 1, 1 + n % 20)) for n in range(100)]
+        with session_settings(spark, {FILE_ROWS_SETTING: "10"}):
+            table.write(dated(spark, *rows))
+            before = table.files()
+            upsert(table, dated(spark, rows[3], rows[43]), keys)
+        assert len(before) == 10 and len(before - table.files()) == 1
+        assert_same_rows(reopened(table).read(), rows)
+
+    def test_one_hot_day_is_written_by_several_tasks(self, spark, tmp_path):
+        table = DatedTable(spark, str(tmp_path), MONTH)
+        with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+            table.write(spark.range(0, 8000, 1, 8).selectExpr("1 AS id", f"DATE'{JANUARY}' AS day"))
+        assert max(table.read_files([file]).count() for file in table.files()) <= 2000
+
+    def test_its_name_in_sql_follows_later_writes(self, spark, table):
+        table.offer_as("dated")
+        reopened(table).write(dated(spark, (4, FEBRUARY)), replacing=["2022-02-01"])
+        assert_same_rows(spark.sql("SELECT * FROM dated"), [(1, JANUARY), (4, FEBRUARY), (None, None)])
+
     def test_unseen_rows_are_appended_once_with_their_repeats(self, spark, table):
         for _ in range(2):
             append_unseen(table, dated(spark, (1, JANUARY), (4, JANUARY), (4, JANUARY)))

@@ -1,5 +1,6 @@
 """Streams end with the batch result, whatever the batches and wherever they stop."""
 
+from pathlib import Path
 from random import Random
 
 import pyarrow.parquet as pq
@@ -8,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from pledgeline.jobs import JOBS, stated_jobs
 from pledgeline.sources.dated_table import DatedTable
+from pledgeline.sources.scratch import shared_folder
 from pledgeline.stated_sql import stated_sql
 from pledgeline.streaming.allocations import stream_allocation_landing
 from pledgeline.streaming.runner import STATE_STORE_SETTING, Pace
@@ -70,6 +72,18 @@ def test_a_batch_that_was_stored_but_not_checkpointed_is_replayed_harmlessly(spa
     assert not spark.streams.active and spark.conf.get(STATE_STORE_SETTING, None) is None
 
 
+def test_ten_batches_leave_neither_scratch_folders_nor_state(spark, tmp_path):
+    feed, extracts = tmp_path / "staging_updates.parquet", awkward_tables()["staging_updates"]
+    feed.mkdir()
+    for number in range(10):
+        pq.write_table(extracts.slice(number, 1), feed / f"{number}.parquet")
+    before = set(Path(shared_folder(spark)).iterdir())
+    JOBS["stream_order_status"](spark, str(tmp_path), f"{tmp_path}/target", Pace(files_per_batch=1))
+    checkpoint = tmp_path / "target" / "checkpoints" / "order_status"
+    assert (checkpoint / "commits" / "9").exists() and not (checkpoint / "state").exists()
+    assert set(Path(shared_folder(spark)).iterdir()) == before
+
+
 def test_landing_recognises_repeats_across_restarts_and_explains_its_quarantine(spark, tmp_path):
     feeds = Feeds(tmp_path / "sources", ["oms_allocations"])
     for delivery in range(DELIVERIES):
