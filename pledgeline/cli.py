@@ -2,13 +2,16 @@
 
 import argparse
 import inspect
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import replace
 from datetime import date, datetime, timezone
 from typing import Any, get_args
 
+from pyspark.sql import DataFrame
+
 from pledgeline.jobs import JOBS
-from pledgeline.plans.rules import standard_rules
+from pledgeline.loads.publishing import published_table
+from pledgeline.plans.rules import with_cutoff_grace
 from pledgeline.plans.run import WINDOW_MONTHS, Run, months_before
 from pledgeline.quality.validation import MalformedValuesError
 from pledgeline.session import build_session
@@ -16,11 +19,13 @@ from pledgeline.sources.tables import SchemaError, check_schemas
 from pledgeline.streaming.runner import Pace
 
 # How `--set` reads a value, by the type of the job's parameter.
-_READERS: dict[type, Callable[[str], Any]] = {
+_READERS: dict[Any, Callable[[str], Any]] = {
     bool: lambda text: bool(["false", "true"].index(text)),
     int: int,
     float: float,
     date: date.fromisoformat,
+    str: str,
+    Collection[str]: lambda text: text.split(","),
 }
 
 
@@ -53,7 +58,16 @@ def _run(options: argparse.Namespace) -> None:
     parameters = _job_parameters(job, options)
     spark = build_session()
     check_schemas(spark, options.source)
-    result = job(spark, options.source, **parameters)
+    _deliver(job(spark, options.source, **parameters), options)
+
+
+def _sql(options: argparse.Namespace) -> None:
+    spark = build_session()
+    published_table(spark, options.target).offer_as("published")
+    _deliver(spark.sql(options.query), options)
+
+
+def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -79,7 +93,7 @@ def _job_parameters(job: Callable[..., Any], options: argparse.Namespace) -> dic
     for setting in options.set:
         name, _, text = setting.partition("=")
         annotation = parameter(name, name).annotation
-        kinds = [kind for kind in get_args(annotation) or [annotation] if kind in _READERS]
+        kinds = [kind for kind in (annotation, *get_args(annotation)) if kind in _READERS]
         if not kinds:
             raise OptionError(f"{name} cannot be given with --set")
         try:
@@ -97,7 +111,7 @@ def _adjusted(run: Run, options: argparse.Namespace) -> Run:
     if options.store:
         run = replace(run, store=None if options.store == "all" else options.store)
     if options.grace_minutes:
-        run = replace(run, rules=standard_rules(options.grace_minutes))
+        run = replace(run, rules=with_cutoff_grace(run.rules, options.grace_minutes))
     return run
 
 
@@ -107,19 +121,27 @@ def _clock(text: str) -> datetime:
 
 
 def _parser() -> argparse.ArgumentParser:
+    source_help = "folder that holds each source table as <table>.parquet, or catalog:<database>"
+    output_help = "new folder for the result as Parquet; without it, the first rows are shown"
     parser = argparse.ArgumentParser(prog="pledgeline", description="Delivery-promise analytics on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="list the jobs").set_defaults(action=_list)
 
     check = commands.add_parser("check", help="check the columns and types of the source tables")
     check.set_defaults(action=_check)
-    check.add_argument("source", help="folder that holds each source table as <table>.parquet")
+    check.add_argument("source", help=source_help)
+
+    sql = commands.add_parser("sql", help="query the current rows of a published table")
+    sql.set_defaults(action=_sql)
+    sql.add_argument("target", help="the --target of the job that published it")
+    sql.add_argument("query", help="SQL in which the table is named `published`")
+    sql.add_argument("--output", help=output_help)
 
     run = commands.add_parser("run", help="run a job")
     run.set_defaults(action=_run)
     run.add_argument("job", choices=JOBS, metavar="job", help="a name from `pledgeline list`")
-    run.add_argument("source", help="folder that holds each source table as <table>.parquet")
-    run.add_argument("--output", help="new folder for the result as Parquet; without it, the first rows are shown")
+    run.add_argument("source", help=source_help)
+    run.add_argument("--output", help=output_help)
     run.add_argument("--target", help="folder in which the job keeps its tables, model or checkpoint")
     run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="another parameter of the job")
 

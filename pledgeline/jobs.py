@@ -4,7 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from pledgeline.loads import publishing, snapshots, staging
+from pledgeline.loads import catalog, exports, publishing, snapshots, staging
 from pledgeline.models import adjusted_rates, late_risk, promise_days, supplier_segments, volume_forecast
 from pledgeline.plans import (
     business_days,
@@ -16,8 +16,17 @@ from pledgeline.plans import (
     responsibility,
     verdicts,
 )
-from pledgeline.quality import audit, consistency, scope, validation
-from pledgeline.reports import estimates, lead_times, partners, promise_rates, purchases, rule_studies, warehouses
+from pledgeline.quality import audit, consistency, drift, scope, validation
+from pledgeline.reports import (
+    early_warning,
+    estimates,
+    lead_times,
+    partners,
+    promise_rates,
+    purchases,
+    rule_studies,
+    warehouses,
+)
 from pledgeline.stated_sql import stated_results
 from pledgeline.streaming import allocations, orders
 
@@ -50,6 +59,9 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         publishing.promise_window_refresh,
         publishing.promise_incremental_refresh,
         publishing.promise_backfill,
+        catalog.promise_catalog_insert,
+        exports.party_late_extracts,
+        early_warning.promise_early_warning,
         promise_rates.responsibility_by_month,
         promise_rates.weekly_promise_rate,
         promise_rates.lateness_depth_totals,
@@ -82,7 +94,9 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         consistency.cadence_gaps,
         consistency.order_line_count_check,
         consistency.verdict_fanout,
+        drift.staging_flag_drift,
         audit.audit_late_counts,
+        audit.audit_order_lookup,
         audit.audit_sample,
         audit.audit_sample_lines,
         allocations.stream_allocation_landing,

@@ -9,6 +9,7 @@ from pledgeline.sources.tables import read_table
 
 # A longer contractual delay is taken for a data error and gives no due date.
 MAX_CONTRACT_DAYS = 1000
+CONTRACT_DAYS = f"if(delai_contractuel_expedition <= {MAX_CONTRACT_DAYS}, delai_contractuel_expedition, NULL)"
 
 
 def read_calendar(spark: SparkSession, source_dir: str) -> BusinessCalendar:
@@ -36,8 +37,7 @@ def business_days(spark: SparkSession, source_dir: str) -> DataFrame:
 def contract_due_dates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each released line's due date under the carrier's contract, and whether delivery met it."""
     released = read_table(spark, source_dir, "staging_lines").where("datetime_generation_do IS NOT NULL")
-    allowed_days = f"if(delai_contractuel_expedition <= {MAX_CONTRACT_DAYS}, delai_contractuel_expedition, NULL)"
-    due_date = read_calendar(spark, source_dir).add_days("date(datetime_generation_do)", allowed_days)
+    due_date = read_calendar(spark, source_dir).add_days("date(datetime_generation_do)", CONTRACT_DAYS)
     shown = (*ROW_LABEL, "datetime_generation_do", "delai_contractuel_expedition")
     return (
         distinct_lines(released, *shown, "datetime_livraison")

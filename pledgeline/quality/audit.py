@@ -5,21 +5,38 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pledgeline.columns import ORDER, all_present
+from pledgeline.columns import ORDER, ROW_LABEL, all_present
 from pledgeline.functions.order_codes import published_order_id
+from pledgeline.functions.text import quoted
 from pledgeline.loads.publishing import ensure_published
 from pledgeline.operators.groups import join_on
 from pledgeline.operators.merge import KeySet
 from pledgeline.operators.ranking import top_per_group
-from pledgeline.plans.responsibility import classified_lines
+from pledgeline.plans.responsibility import EVIDENCE, classified_lines
 from pledgeline.plans.run import DEFAULT_RUN, Run
 from pledgeline.plans.verdicts import LATE_MEASURE, LATE_ORDER_ID
 from pledgeline.sources.scratch import stash
 
+# The orders that `audit_order_lookup` shows unless it is given others, each as store, number and order date.
+AUDITED_ORDERS = (
+    "380-90001-2021-06-15",
+    "380-90002-2021-10-02",
+    "380-90003-2022-02-09",
+    "380-429172-2021-12-27",
+    "380-651272-2022-01-02",
+    "380-999503-2021-12-26",
+)
 
-def audited_rows(published: DataFrame, order_ids: Collection[str] | None = None) -> DataFrame:
-    """Published rows, of all orders or of the given ones, with the order and container that each counts as late."""
-    rows = published if order_ids is None else published.where(F.col("id_unique_commande").isin(list(order_ids)))
+
+def audited_rows(published: DataFrame, order_ids: Collection[str | None] | None = None) -> DataFrame:
+    """Published rows, of all orders or of the given ones, with the order and container that each counts as late.
+
+    All published columns are kept. Ids compare as exact text, and the list is pushed into the scan.
+    """
+    rows = published
+    if order_ids is not None:
+        listed = ", ".join(quoted(order_id) for order_id in order_ids if order_id is not None)
+        rows = rows.where(f"id_unique_commande IN ({listed or 'NULL'})")
     return rows.selectExpr(
         "*",
         f"if({LATE_MEASURE} > 0, id_unique_commande, NULL) AS late_order",
@@ -44,6 +61,23 @@ def audit_late_counts(
     return late_counts(audited_rows(ensure_published(spark, source_dir, target, run).read()))
 
 
+def audit_order_lookup(
+    spark: SparkSession,
+    source_dir: str,
+    target: str | None = None,
+    run: Run = DEFAULT_RUN,
+    order_ids: Collection[str] = AUDITED_ORDERS,
+) -> DataFrame:
+    """The main columns of the chosen orders' stored rows. The table is published first if there is none."""
+    return audited_rows(ensure_published(spark, source_dir, target, run).read(), order_ids).selectExpr(
+        "id_unique_commande",
+        "late_order AS id_unique_commande_non_annule_non_choix_retard",
+        "late_container AS id_unique_ligne_non_annule_non_choix_retard",
+        *(*ROW_LABEL, "date_liv_initiale", "top_annulation", "top_retard_expedito", "retard_non_annule"),
+        *(*EVIDENCE, "responsabilite", LATE_MEASURE, LATE_ORDER_ID),
+    )
+
+
 def draw_orders(verdicts: DataFrame, per_cause: int) -> DataFrame:
     """For each cause among the rows, the orders whose ids have the smallest SHA-256 digests.
 

@@ -6,7 +6,8 @@ import pytest
 from pledgeline import cli
 from pledgeline.jobs import JOBS
 from pledgeline.plans.run import Run
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, write_sources
+from tests.test_promise_job import line
 
 
 @pytest.fixture(autouse=True)
@@ -36,6 +37,20 @@ def test_other_parameters_can_be_set(spark, awkward_sources, tmp_path):
     assert {row.place for row in spark.read.parquet(f"{tmp_path}/out").collect()} == {1, 2}
 
 
+def test_chosen_orders_can_be_audited_and_the_published_table_queried(spark, tmp_path, capsys):
+    lines = [line(1), line(2, retard_non_annule=0), line(3)]
+    folder, target = write_sources(tmp_path / "sources", staging_lines=lines), f"{tmp_path}/target"
+    ids = ["380-1-2021-06-07", "380-2-2021-06-07", "380-1-2021-06-07", *(f"o'{n}" for n in range(5000))]
+    options = ["--target", target, "--set", f"order_ids={','.join(ids)}", "--output", f"{tmp_path}/out"]
+    cli.main(["run", "audit_order_lookup", folder, *options])
+    audited = [row[:3] for row in spark.read.parquet(f"{tmp_path}/out").collect()]
+    assert_same_rows(audited, [(ids[0], ids[0], "U1-1"), (ids[1], None, None)])
+    assert JOBS["audit_order_lookup"](spark, folder, target, order_ids=[]).isEmpty()
+
+    cli.main(["sql", target, "SELECT max(id_unique_commande) FROM published"])
+    assert "380-3-2021-06-07" in capsys.readouterr().out
+
+
 @pytest.mark.parametrize(
     ("options", "complaint"),
     [
