@@ -25,6 +25,9 @@ from pledgeline.llm.steps import read
 # A longer cell is shown whole, but does not widen its column for all other rows.
 MAX_COLUMN_WIDTH = 80
 
+# A table with more columns is not aligned, since spans and padding could inflate a small page without bound.
+MAX_COLUMNS = 100
+
 # A block's line breaks before it, the indent and marker of its first line, and its lines, each a list of cells.
 BLOCK_LIST = pa.list_(pa.struct({"gap": pa.int32(), "lead": pa.string(), "lines": pa.list_(pa.list_(pa.string()))}))
 
@@ -35,7 +38,6 @@ _PREFORMATTED = frozenset(("listing", "pre", "textarea", "xmp"))
 _GAPS = dict.fromkeys((*BLOCKS, *CELLS, "caption", "option", "textarea", "tr"), 1) | dict.fromkeys(
     (*HEADINGS, *LISTS, "blockquote", "dl", "figure", "hr", "p", "pre", "table"), 2
 )
-_MAX_COLUMN_SPAN = 50
 
 _SPACES = re.compile(r"[ \t\n\r\f]+")
 _DECLARATION = re.compile(r"(?<![\w-])(display|visibility|white-space)\s*:\s*([a-z-]+)")
@@ -154,9 +156,11 @@ class _Flow:
                 text = [
                     (" " * len(lead) if at else lead) + line[0] for _, lead, own in inner for at, line in enumerate(own)
                 ]
-                for spanned in range(min(max(_number(cell, "colspan", 1), 1), _MAX_COLUMN_SPAN)):
+                for spanned in range(min(max(_number(cell, "colspan", 1), 1), MAX_COLUMNS)):
                     taken_until[len(cells)] = number + _number(cell, "rowspan", 1)
                     cells.append([] if spanned else text)
+                if len(cells) > MAX_COLUMNS:
+                    return []
             lines += map(list, zip_longest(*cells, fillvalue=""))
         for caption, caption_shown in self._parts(table, ("caption",), shown) if lines else ():
             self.contents(caption, caption_shown).end_block()

@@ -62,13 +62,17 @@ class DomainClassifier:
     coefficients: np.ndarray
     intercepts: np.ndarray
 
+    def classify(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The tokens of each text, and its posterior in the order of `domains`."""
+        tokens, features = _features(texts)
+        margins = features @ self.coefficients.T + self.intercepts
+        return tokens, np.exp(margins - np.logaddexp.reduce(margins, axis=1, keepdims=True))
+
     def profile(self, text: Column | str) -> Column:
-        """A struct of a text's `tokens` and its `posterior`, in the order of `domains`."""
+        """`classify` as a column: a struct of `tokens` and `posterior`."""
 
         def domain_profile(texts: pa.Array) -> pa.Array:
-            tokens, features = _features(texts)
-            margins = features @ self.coefficients.T + self.intercepts
-            posterior = np.exp(margins - np.logaddexp.reduce(margins, axis=1, keepdims=True))
+            tokens, posterior = self.classify(texts)
             return pa.StructArray.from_arrays([pa.array(tokens), as_lists(posterior)], ["tokens", "posterior"])
 
         return F.arrow_udf(domain_profile, _PROFILE)(text)
@@ -88,20 +92,23 @@ class Rates:
     expected: np.ndarray
     steps: tuple[tuple[float, np.ndarray], ...] = ()
 
+    def at(self, tokens: np.ndarray, posterior: np.ndarray) -> np.ndarray:
+        """The expected number of copies of each of these documents."""
+        # Dividing by a row sum of the Hessian gives each document a step that cannot overshoot.
+        scaled = posterior / np.maximum(posterior @ self.available, 1e-9)[:, None]
+        rate = before = np.full(len(posterior), min(self.mixture.budget, self.mixture.max_rate), float)
+        for momentum, residuals in self.steps:
+            moved = rate + momentum * (rate - before) - scaled @ residuals
+            before, rate = rate, np.clip(moved, 0, self.mixture.max_rate)
+        return rate * (tokens > 0)
+
     def of(self, profile: Column) -> Column:
-        """The expected number of copies of a document with this profile."""
+        """`at` for a column of profiles."""
 
-        def sampling_rate(posteriors: pa.Array) -> pa.Array:
-            posterior = as_matrix(posteriors, len(self.available))
-            # Dividing by a row sum of the Hessian gives each document a step that cannot overshoot.
-            scaled = posterior / np.maximum(posterior @ self.available, 1e-9)[:, None]
-            rate = before = np.full(len(posterior), min(self.mixture.budget, self.mixture.max_rate), float)
-            for momentum, residuals in self.steps:
-                moved = rate + momentum * (rate - before) - scaled @ residuals
-                before, rate = rate, np.clip(moved, 0, self.mixture.max_rate)
-            return pa.array(rate)
+        def sampling_rate(tokens: pa.Array, posteriors: pa.Array) -> pa.Array:
+            return pa.array(self.at(tokens.to_numpy(), as_matrix(posteriors, len(self.available))))
 
-        return F.arrow_udf(sampling_rate, "double")(profile["posterior"]) * F.sign(profile["tokens"])
+        return F.arrow_udf(sampling_rate, "double")(profile["tokens"], profile["posterior"])
 
 
 def fit_domains(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000) -> DomainClassifier:
@@ -179,9 +186,13 @@ def mix_domains(docs: DataFrame, classifier: DomainClassifier, mixture: Mixture,
     Texts are classified a second time, which is cheaper than shuffling them to their rates.
     """
     profiles = store(docs.select(classifier.profile("text").alias("profile")))
-    rate = fit_rates(profiles, classifier.domains, mixture).of(classifier.profile("text"))
-    copy = unused_name(docs, "copy")
-    return docs.withColumn(copy, F.explode(F.array_repeat(F.lit(0), (rate + _draw(seed)).cast("int")))).drop(copy)
+    rates = fit_rates(profiles, classifier.domains, mixture)
+
+    def sampling_rate(texts: pa.Array) -> pa.Array:
+        return pa.array(rates.at(*classifier.classify(texts)))
+
+    copy, copies = unused_name(docs, "copy"), (F.arrow_udf(sampling_rate, "double")("text") + _draw(seed)).cast("int")
+    return docs.withColumn(copy, F.explode(F.array_repeat(F.lit(0), copies))).drop(copy)
 
 
 def language_and_quality(docs: DataFrame, labels: DataFrame) -> DomainClassifier:

@@ -74,7 +74,8 @@ def test_very_deep_and_very_long_pages_come_out_whole(spark):
     pages = [
         "<div>x" * 5000, "<p>x" * 50_000, "<table><td>x" * 2000, "<table>" + "<tr><td>x<td>y" * 5000, "<" * 10**5 + " x"
     ]
-    assert [text.count("x") for text in rendered(spark, pages)] == [5000, 50_000, 2000, 5000, 1]
+    pages.append("<table>" + "<td colspan=99 rowspan=9999>x" * 2000 + "<tr><td>x" * 5000)
+    assert [text.count("x") for text in rendered(spark, pages)] == [5000, 50_000, 2000, 5000, 1, 7000]
     assert rendered(spark, ["&#" + "9" * 5000 + ";"] * 2) == ["�"] * 2 and rendered(spark, []) == []
 
 
