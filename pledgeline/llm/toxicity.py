@@ -8,6 +8,7 @@ Features keep all 64 bits of their hashes. In a table of a few million buckets,
 hit the bucket of some insult by chance.
 """
 
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from math import ceil
@@ -177,6 +178,15 @@ def _sigmoid(margin: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -margin))
 
 
+def _packed(ascending: np.ndarray) -> bytes:
+    """Coordinates are stored and shuffled as their gaps, which are small and compress well."""
+    return zlib.compress(np.diff(ascending, prepend=0).astype("<i4").tobytes(), 1)
+
+
+def _unpacked(packed: bytes) -> np.ndarray:
+    return np.frombuffer(zlib.decompress(packed), "<i4").cumsum()
+
+
 def _admitted(toxic: DataFrame, features: Features, limit: int) -> np.ndarray:
     def distinct_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
@@ -195,7 +205,7 @@ def _as_places(sample: DataFrame, features: Features, known: np.ndarray) -> Data
         vocabulary = _Vocabulary(shared.value)
         for batch in small_batches(batches):
             places = vocabulary.places(features.hashes(batch["text"])).runs()
-            packed = [np.append(own, len(shared.value)).astype(np.int32).tobytes() for own in places]
+            packed = [_packed(np.append(own, len(shared.value))) for own in places]
             yield batch.select(["doc_id", "label"]).append_column("present", pa.array(packed, pa.binary()))
 
     return sample.mapInArrow(coordinates, "doc_id long, label int, present binary")
@@ -211,7 +221,7 @@ def _averaged_round(examples: DataFrame, state: np.ndarray, learner: Ftrl, shard
         for batch in batches:
             seen += len(batch)
             for present, label in zip(batch["present"].to_pylist(), batch["label"].to_pylist()):
-                learner.learn(z, n, np.frombuffer(present, np.int32).astype(np.intp), label)
+                learner.learn(z, n, _unpacked(present), label)
         yield pa.record_batch({"place": np.arange(len(z)), "z": z, "n": n, "seen": np.full(len(z), seen)})
 
     order = F.xxhash64("doc_id", F.lit(number))
