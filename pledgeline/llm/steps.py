@@ -11,7 +11,11 @@ from pledgeline.sources.scratch import stash
 # The most rows of a table of a few numbers or words that are broadcast. Larger tables are shuffled.
 MAX_BROADCAST_ROWS = 1_000_000
 
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Each batch is held several times over, by the JVM and by Python, and all of it outside the heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 
 def read(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
@@ -29,7 +33,7 @@ def store(rows: DataFrame) -> DataFrame:
 
     A join of stored steps is also one that adaptive execution may split wherever a key is hot.
     """
-    with _setting(rows.sparkSession, _RELEASE_SHUFFLES, "true"):
+    with _step_settings(rows.sparkSession):
         return stash(rows)
 
 
@@ -68,10 +72,13 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFr
 
 
 @contextmanager
-def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    before = spark.conf.get(name)
-    spark.conf.set(name, value)
+def _step_settings(spark: SparkSession) -> Iterator[None]:
+    """Apply those of `_STEP_SETTINGS` for which the session has made no choice of its own."""
+    unset = [name for name in _STEP_SETTINGS if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, _STEP_SETTINGS[name])
     try:
         yield
     finally:
-        spark.conf.set(name, before)
+        for name in unset:
+            spark.conf.unset(name)
