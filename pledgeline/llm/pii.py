@@ -47,13 +47,13 @@ def first_letters(term: Column) -> Column:
 class Policy:
     """When a term counts as revealing, and what may stand in for it.
 
-    A term must disclose at least `max_disclosure`, and occur with the entity in `min_texts` different texts:
-    in a single text, every misspelling would seem to identify its author. `generalise` maps a lower-case term
-    to a broader one, for example through a taxonomy, or to null if there is none.
+    A term must disclose at least `max_disclosure`, and occur `min_occurrences` times in the distinct texts that
+    hold the entity: seen once, every misspelling would seem to identify its author. `generalise` maps a
+    lower-case term to a broader one, for example through a taxonomy, or to null if there is none.
     """
 
     max_disclosure: float = 0.8
-    min_texts: int = 2
+    min_occurrences: int = 2
     generalise: Callable[[Column], Column] = first_letters
 
 
@@ -154,10 +154,14 @@ def _entity_spans() -> Column:
     return F.when(text.rlike("[0-9@]"), F.sort_array(valid)).otherwise(_no_spans())
 
 
-def _notions(text: Column, policy: Policy) -> Column:
-    """The distinct terms of a text together with their generalisations."""
-    terms = F.transform(F.array_distinct(F.regexp_extract_all(text, F.lit(_TERM), 0)), lambda term: F.lower(term))
-    return let(terms, lambda own: F.array_union(own, F.transform(own, lambda term: policy.generalise(term))))
+def _terms() -> Column:
+    return F.regexp_extract_all("text", F.lit(_TERM), 0)
+
+
+def _notions(terms: Column, policy: Policy) -> Column:
+    """The terms in lower case, followed by their generalisations."""
+    lowered = F.transform(terms, lambda term: F.lower(term))
+    return let(lowered, lambda own: F.concat(own, F.transform(own, lambda term: policy.generalise(term))))
 
 
 def _spans_by_text(docs: DataFrame, entities: Column, policy: Policy) -> DataFrame:
@@ -171,12 +175,12 @@ def _spans_by_text(docs: DataFrame, entities: Column, policy: Policy) -> DataFra
         .agg(F.expr("count(*) AS copies"))
         .withColumn("text_key", _text_key())
     )
-    mentions = _mentions(exposed, policy)
+    mentions = _mentions(exposed)
 
     # Addresses are blanked out, so that no part of one is taken for a term.
     emails = F.filter("spans", lambda span: _kind(span) == "email")
     blanked = replace_spans(F.col("text"), emails, lambda span: F.repeat(F.lit(" "), span["end"] - span["start"]))
-    prose = store(exposed.join(mentions, "text_key", "semi").select("text_key", "copies", blanked.alias("text")))
+    prose = exposed.select("text_key", "copies", blanked.alias("text"))
 
     by_subject = _revealing_notions(texts, prose, mentions, policy)
     revealing = store(mentions.join(by_subject, "subject").select("text_key", "notion").distinct())
@@ -184,7 +188,7 @@ def _spans_by_text(docs: DataFrame, entities: Column, policy: Policy) -> DataFra
     return store(spans.groupBy("text_key").agg(F.expr("sort_array(collect_list(span)) AS spans")))
 
 
-def _mentions(exposed: DataFrame, policy: Policy) -> DataFrame:
+def _mentions(exposed: DataFrame) -> DataFrame:
     """`text_key`, `subject` and the subject's number of documents.
 
     Entities that occur in exactly the same texts are disclosed by the same terms, so they form one subject.
@@ -192,26 +196,29 @@ def _mentions(exposed: DataFrame, policy: Policy) -> DataFrame:
     """
     named = store(exposed.selectExpr("text_key", "copies", "inline(spans)").drop("start", "end").distinct())
     entities = named.groupBy("kind", "value").agg(
-        F.expr("bit_xor(xxhash64(text_key)) AS subject"),
-        F.expr("sum(copies) AS subject_docs"),
-        F.expr("count(*) AS texts"),
+        F.expr("bit_xor(xxhash64(text_key)) AS subject"), F.expr("sum(copies) AS subject_docs")
     )
-    recurring = store(entities.where(F.col("texts") >= policy.min_texts))
-    return store(named.join(recurring, ["kind", "value"]).select("text_key", "subject", "subject_docs").distinct())
+    mentions = named.join(store(entities), ["kind", "value"])
+    return store(mentions.select("text_key", "subject", "subject_docs").distinct())
 
 
 def _revealing_notions(texts: DataFrame, prose: DataFrame, mentions: DataFrame, policy: Policy) -> DataFrame:
     """Each `subject` with each term or generalisation (`notion`) that discloses too much of it."""
+
+    def with_firsts(ordered: Column) -> Column:
+        return F.transform(ordered, lambda notion, at: F.struct(notion, ~notion.eqNullSafe(F.get(ordered, at - 1))))
+
+    occurrences = let(F.sort_array(_notions(_terms(), policy)), with_firsts)
     together = store(
-        prose.select("text_key", "copies", _notions(F.col("text"), policy).alias("notions"))
-        .join(mentions, "text_key")
-        .withColumn("notion", F.explode("notions"))
+        prose.join(mentions, "text_key")
+        .select("subject", "subject_docs", "copies", F.inline_outer(occurrences).alias("notion", "first"))
         .groupBy("subject", "subject_docs", "notion")
-        .agg(F.expr("sum(copies) AS joint_docs"), F.expr("count(*) AS texts"))
-        .where(F.col("texts") >= policy.min_texts)
+        .agg(F.expr("sum(if(first, copies, 0)) AS joint_docs"), F.expr("count(*) AS occurrences"))
+        .where(F.col("occurrences") >= policy.min_occurrences)
     )
     wanted = broadcast_if_small(store(together.select("notion").distinct()))
-    everywhere = texts.select(F.explode_outer(_notions(F.col("text"), policy)).alias("notion"))
+    held = F.array_distinct(_notions(F.array_distinct(_terms()), policy))
+    everywhere = texts.select(F.explode_outer(held).alias("notion"))
     holders = everywhere.join(wanted, "notion", "semi").groupBy("notion")
     frequencies = store(holders.agg(F.expr("count(*) AS notion_docs")))
 
@@ -230,7 +237,8 @@ def _term_spans(prose: DataFrame, revealing: DataFrame, policy: Policy) -> DataF
         .join(too_narrow, ["text_key", "broader"], "left")
         .select("text_key", "notion", safe.alias("broader"))
     )
-    terms = prose.select("text_key", F.inline(matches(F.col("text"), _TERM))).withColumn("notion", F.lower("value"))
+    located = prose.join(revealing, "text_key", "semi").select("text_key", F.inline(matches(F.col("text"), _TERM)))
+    terms = located.withColumn("notion", F.lower("value"))
     kind = F.when(F.isnull("broader"), KINDS.index("removed")).otherwise(KINDS.index("generalised"))
     span = _span(F.col("start"), kind, F.col("end"), F.col("broader"))
     return terms.join(stand_ins, ["text_key", "notion"]).select("text_key", span.alias("span"))

@@ -166,7 +166,10 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, toxic_from: float = TOXIC_
 
 
 def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The score and verdict of every document, by a model that saw no label of the held-out quarter."""
+    """The score and verdict of every document, by a model that saw no label of the held-out quarter.
+
+    A row without an id is scored like any other; its `held_out` is null.
+    """
     docs = texts_of(read(spark, source_dir, "documents"))
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
     model = fit_toxicity(docs, read(spark, source_dir, "labels").where(~held_out))

@@ -58,7 +58,7 @@ def test_entities_equal_plain_regular_expressions(spark, tmp_path):
 
 def test_very_long_runs_and_very_many_entities_are_handled_whole(spark):
     texts = ["1" * 200_000, "a" * 200_000 + "@", "a@b" + ".c" * 100_000, "1 " * 100_000, "é 10.0.0.1 " * 20_000]
-    expected = [*texts[:2], "[EMAIL]", texts[3], "é [IP] " * 20_000]
+    expected = [*texts[:2], "[EMAIL]", texts[3], "[REMOVED] [IP] " * 20_000]
     assert_same_rows(sanitise(documents(spark, enumerate(texts))).select("doc_id", "text"), enumerate(expected))
 
 
@@ -68,7 +68,7 @@ def corpus(spark):
     rows = [
         "\ufeffQuillfeather of Marlowe Street, Oxbury: jo@example.org",
         "Write to JO@example.org (\U0001f600 quillfeather, Marlowe, Oxbury, unique)",
-        "Card 4111 1111 1111 1111 or +4111 1111 1117, typo",
+        "Card 4111 1111 1111 1111 or +4111 1111 1117, typo. Zebulon, Zebulon",
         *(f"Oxbury {'news ' * n}" for n in range(4)),
         *(f"The market is to the left of the street {'again ' * n}" for n in range(55)),
         None,
@@ -84,7 +84,7 @@ def test_revealing_terms_are_generalised_where_that_hides_them_and_else_removed(
     expected = [
         "\ufeff[REMOVED] of mar* Street, Oxbury: [EMAIL]",
         "Write to [EMAIL] (\U0001f600 [REMOVED], mar*, Oxbury, unique)",
-        "Card [CARD] or [PHONE], typo",
+        "Card [CARD] or [PHONE], typo. [REMOVED], [REMOVED]",
     ]
     others = corpus.where("doc_id > 2").select("doc_id", "text").collect()
     assert_same_rows(cleaned.select("doc_id", "text"), [*enumerate(expected), *others])
