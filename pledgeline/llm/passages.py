@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pledgeline.llm.spans import replace_spans
-from pledgeline.llm.steps import broadcast_if_small, look_up, read, store, texts_of
+from pledgeline.llm.steps import ORDER_SENSITIVE, broadcast_if_small, look_up, read, store, texts_of
 from pledgeline.llm.words import Ragged, Words, combine, distinct, run_starts, shingles, small_batches, text_slices
 
 # Multiplying by these scatters 32-bit positions and gathers them again.
@@ -165,7 +165,8 @@ def _shared_runs(texts: DataFrame, search: Search) -> DataFrame:
     salted = runs.selectExpr("*", "if(run < 0, monotonically_increasing_id(), -1) AS salt")
     counted = salted.selectExpr("*", "count(*) OVER (PARTITION BY signature, salt) AS holders")
     shared = counted.where("run < 0 OR (run >= 0 AND holders > 1)").withColumn("run", F.expr("if(run < 0, ~run, run)"))
-    return store(shared.selectExpr("signature", "doc_id", "shiftright(run, 32) AS first", f"run & {_LOW} AS last"))
+    unpacked = shared.selectExpr("signature", "doc_id", "shiftright(run, 32) AS first", f"run & {_LOW} AS last")
+    return store(unpacked, ORDER_SENSITIVE)
 
 
 def _earliest_matches(runs: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """What the operators share: reading their tables, storing steps, and joining only what is known to be small."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,6 +17,12 @@ _STEP_SETTINGS = {
     "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
 }
 
+# For a step whose shuffle depends on the order of its input: Spark then notices a retry that deals rows differently.
+ORDER_SENSITIVE = {
+    "spark.sql.shuffle.orderIndependentChecksum.enabled": "true",
+    "spark.sql.shuffle.orderIndependentChecksum.enableFullRetryOnMismatch": "true",
+}
+
 
 def read(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
     """A table of a folder that holds each as `<table>.parquet`."""
@@ -28,12 +34,12 @@ def texts_of(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
 
 
-def store(rows: DataFrame) -> DataFrame:
+def store(rows: DataFrame, settings: Mapping[str, str] | None = None) -> DataFrame:
     """Write a step to the shared folder, where it outlives any executor, and free its shuffle files.
 
     A join of stored steps is also one that adaptive execution may split wherever a key is hot.
     """
-    with _step_settings(rows.sparkSession):
+    with _defaults(rows.sparkSession, {**_STEP_SETTINGS, **(settings or {})}):
         return stash(rows)
 
 
@@ -72,11 +78,11 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFr
 
 
 @contextmanager
-def _step_settings(spark: SparkSession) -> Iterator[None]:
-    """Apply those of `_STEP_SETTINGS` for which the session has made no choice of its own."""
-    unset = [name for name in _STEP_SETTINGS if spark.conf.get(name, None) is None]
+def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply those settings for which the session has made no choice of its own."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
     for name in unset:
-        spark.conf.set(name, _STEP_SETTINGS[name])
+        spark.conf.set(name, settings[name])
     try:
         yield
     finally:

@@ -101,3 +101,17 @@ def test_an_empty_table_has_no_repeats(spark):
 def test_impossible_searches_are_refused():
     with pytest.raises(ValueError, match="min_shared"):
         Search(signatures=2, min_shared=3)
+
+
+def test_near_repeats_just_over_the_threshold_are_nearly_all_found(spark):
+    random, rows = Random(14), []
+    for pair in range(200):
+        passage = words(random, 100)
+        reworded = [*passage[:33], "one", *passage[34:66], "other", *passage[67:]]
+        rows += [
+            (2 * pair + n, " ".join(words(random, 40) + own + words(random, 40)))
+            for n, own in enumerate((passage, reworded))
+        ]
+    repeats = find_repeats(documents(spark, rows)).collect()
+    assert_sound_and_complete(rows, repeats)
+    assert len({repeat.doc_id for repeat in repeats}) >= 190
