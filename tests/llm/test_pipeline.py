@@ -5,9 +5,11 @@ import pyarrow.parquet as pq
 
 import corpus_pipeline
 from pledgeline.llm.steps import read
+from pledgeline.llm.toxicity import TOXIC_FROM, fit_toxicity
 from tests.llm.test_jaccard_join import brute_force_classes
 from tests.llm.test_packing import count_gapless_sequences
 from tests.llm.test_pii import brute_force
+from tests.support import assert_same_rows
 
 
 def test_every_stage_acts_on_what_the_one_before_kept(spark, sample_data, tmp_path, monkeypatch):
@@ -28,9 +30,13 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, sample_data, tmp_pa
     assert all(rows.dtypes == inputs[0].dtypes for rows in inputs)
     _, clean, distinct, private, mixed = (rows.collect() for rows in inputs)
 
-    kept = {row.doc_id for row in clean}
-    labels = read(spark, str(tmp_path), "labels").collect()
-    assert sum((label.doc_id in kept) == bool(label.toxic) for label in labels) <= 0.01 * len(labels)
+    labels = read(spark, str(tmp_path), "labels")
+    scored = inputs[0].select("doc_id", fit_toxicity(inputs[0], labels).score(spark, "text")).collect()
+    rejected = {doc_id for doc_id, score in scored if score >= TOXIC_FROM}
+    assert_same_rows([row[:1] for row in clean], [row[:1] for row in scored if row.doc_id not in rejected])
+    rejected_labels = [label.toxic for label in labels.collect() if label.doc_id in rejected]
+    assert sum(rejected_labels) >= 0.9 * max(len(rejected_labels), labels.where("toxic = 1").count())
+
     firsts = {first for _, _, first in brute_force_classes([row[:2] for row in clean])}
     assert sorted((row.doc_id for row in distinct), key=str) == sorted(firsts, key=str) and len(distinct) < len(clean)
 
