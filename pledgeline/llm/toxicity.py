@@ -31,6 +31,9 @@ from pledgeline.llm.words import (
 
 TOXIC_FROM = 0.3
 
+# A text's features take many times its own size, so fewer texts than usual are worked on at once.
+_SLICE_BYTES = 1 << 18
+
 
 @dataclass(frozen=True)
 class Features:
@@ -119,7 +122,7 @@ class ToxicityModel:
             vocabulary = _Vocabulary(hashes)
             for texts in columns:
                 margins = np.full(len(texts), bias)
-                for part in text_slices(texts):
+                for part in text_slices(texts, _SLICE_BYTES):
                     present = vocabulary.places(features.hashes(texts[part]))
                     margins[part] += np.bincount(present.owners, weights[present.values], len(present.sizes))
                 yield pa.array(_sigmoid(margins))
@@ -192,7 +195,7 @@ def _unpacked(packed: bytes) -> np.ndarray:
 
 def _admitted(toxic: DataFrame, features: Features, limit: int) -> np.ndarray:
     def distinct_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
+        for batch in small_batches(batches, _SLICE_BYTES):
             yield pa.record_batch({"hash": np.concatenate(list(map(distinct, features.hashes(batch["text"]).runs())))})
 
     counts = toxic.select("text").mapInArrow(distinct_features, "hash long").groupBy("hash").count()
@@ -206,7 +209,7 @@ def _as_places(sample: DataFrame, features: Features, known: np.ndarray) -> Data
 
     def coordinates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = _Vocabulary(shared.value)
-        for batch in small_batches(batches):
+        for batch in small_batches(batches, _SLICE_BYTES):
             places = vocabulary.places(features.hashes(batch["text"])).runs()
             packed = [_packed(np.append(own, len(shared.value))) for own in places]
             yield batch.select(["doc_id", "label"]).append_column("present", pa.array(packed, pa.binary()))
