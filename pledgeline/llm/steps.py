@@ -11,11 +11,8 @@ from pledgeline.sources.scratch import stash
 # The most rows of a table of a few numbers or words that are broadcast. Larger tables are shuffled.
 MAX_BROADCAST_ROWS = 1_000_000
 
-_STEP_SETTINGS = {
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    # Each batch is held several times over, by the JVM and by Python, and all of it outside the heap.
-    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
-}
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_STEP_SETTINGS = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 # For a step whose shuffle depends on the order of its input: Spark then notices a retry that deals rows differently.
 ORDER_SENSITIVE = {
@@ -34,11 +31,22 @@ def texts_of(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Hand Python 4 MB at a time, unless the session has made a choice of its own.
+
+    Each batch is held several times over, all of it outside the heap. The setting stays, because the last
+    step of an operator runs only when the caller uses its result.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, "4m")
+
+
 def store(rows: DataFrame, settings: Mapping[str, str] | None = None) -> DataFrame:
     """Write a step to the shared folder, where it outlives any executor, and free its shuffle files.
 
     A join of stored steps is also one that adaptive execution may split wherever a key is hot.
     """
+    use_small_batches(rows.sparkSession)
     with _defaults(rows.sparkSession, {**_STEP_SETTINGS, **(settings or {})}):
         return stash(rows)
 

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pledgeline.llm.steps import labelled_sample, read, store, texts_of
+from pledgeline.llm.steps import labelled_sample, read, store, texts_of, use_small_batches
 from pledgeline.llm.words import (
     BETWEEN_SPACES_AND_PUNCTUATION,
     Ragged,
@@ -114,6 +114,7 @@ class ToxicityModel:
 
     def score(self, spark: SparkSession, text: Column | str) -> Column:
         """The probability that a whole text is toxic. A null or empty text gets that of the bias alone."""
+        use_small_batches(spark)
         shared = spark.sparkContext.broadcast((self.hashes, self.weights))
         features, bias = self.features, self.bias
 
