@@ -6,7 +6,7 @@ and spaces the blocks, and joins them. Nothing is dropped as boilerplate.
 Paragraphs, headings, lists and tables are set off by a blank line, and other blocks start a new line. List
 items get a marker and a hanging indent. White space collapses outside `pre`. Not visible are scripts, styles,
 titles and fallback content, closed `details` and `dialog`, and whatever the `hidden` attribute, an inline style
-or a style rule for a single tag, class or id hides. A table that holds another table, or has a single column,
+or a rule for its tag, classes and id hides. A table that holds another table, or has a single column,
 only arranges the page, and its cells flow as blocks.
 """
 
@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from pledgeline.llm.html_style import Styles
 from pledgeline.llm.html_tree import BLOCKS, CELLS, HEADINGS, LISTS, ROW_GROUPS, Element, Page
 from pledgeline.llm.spans import let
 from pledgeline.llm.steps import read
@@ -40,16 +41,15 @@ _GAPS = dict.fromkeys((*BLOCKS, *CELLS, "caption", "option", "textarea", "tr"),
 )
 
 _SPACES = re.compile(r"[ \t\n\r\f]+")
-_DECLARATION = re.compile(r"(?<![\w-])(display|visibility|white-space)\s*:\s*([a-z-]+)")
 _WIDE = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsHangul}\x{FF01}-\x{FF60}]"
 
 
 class _Flow:
     """Collects the blocks of a page, or of one table cell."""
 
-    def __init__(self, rules: dict[str, dict[str, str]]):
+    def __init__(self, styles: Styles):
         self.blocks: list[tuple[int, str, list[list[str]]]] = []
-        self._rules = rules
+        self._styles = styles
         self._lines: list[list[str]] = [[]]
         self._gap, self._lead, self._keep_spaces = 0, "", False
         self._numbers: list[int | None] = []
@@ -85,13 +85,7 @@ class _Flow:
         tag, attributes = element.tag, element.attributes
         if tag in _NEVER_SHOWN or "hidden" in attributes or (tag == "dialog" and "open" not in attributes):
             return None
-        style = {}
-        if self._rules:
-            classes = (f".{name}" for name in attributes.get("class", "").split())
-            for selector in (tag, *classes, f"#{attributes.get('id', '')}"):
-                style.update(self._rules.get(selector, ()))
-        if "style" in attributes:
-            style.update(_DECLARATION.findall(attributes["style"].lower()))
+        style = self._styles.of(element)
         return None if style.get("display") == "none" else style
 
     def _element(self, element: Element, shown: bool, keep_spaces: bool) -> None:
@@ -152,7 +146,7 @@ class _Flow:
             for cell, cell_shown in row:
                 while taken_until.get(len(cells), 0) > number:
                     cells.append([])
-                inner = _Flow(self._rules).contents(cell, cell_shown).end_block().blocks
+                inner = _Flow(self._styles).contents(cell, cell_shown).end_block().blocks
                 text = [
                     (" " * len(lead) if at else lead) + line[0] for _, lead, own in inner for at, line in enumerate(own)
                 ]
@@ -169,7 +163,7 @@ class _Flow:
 
 def page_blocks(page: Page) -> list[tuple[int, str, list[list[str]]]]:
     """The visible blocks of a page, as a value of `BLOCK_LIST`."""
-    return _Flow(_style_rules(page)).contents(page.root).end_block().blocks
+    return _Flow(Styles(page)).contents(page.root).end_block().blocks
 
 
 def render(blocks: Column) -> Column:
@@ -235,18 +229,3 @@ def _number(element: Element, attribute: str, default: int) -> int:
 
 def _holds_table(element: Element) -> bool:
     return any(child.tag == "table" or _holds_table(child) for child in element.children if not isinstance(child, str))
-
-
-def _style_rules(page: Page) -> dict[str, dict[str, str]]:
-    """The declarations that matter here, by selector, from the top-level rules of style sheets for the screen."""
-    rules: dict[str, dict[str, str]] = {}
-    for element in page.elements:
-        if element.tag == "style" and element.attributes.get("media", "all") in ("all", "screen"):
-            sheet = re.sub(r"(?s)/\*.*?(?:\*/|\Z)", "", "".join(element.children))
-            parts, depth = re.split("([{}])", sheet) if _DECLARATION.search(sheet.lower()) else [], 0
-            for at in range(1, len(parts), 2):
-                if depth == 0 and parts[at : at + 3 : 2] == ["{", "}"]:
-                    for selector in parts[at - 1].rpartition(";")[2].split(","):
-                        rules.setdefault(selector.strip(), {}).update(_DECLARATION.findall(parts[at + 1].lower()))
-                depth = depth + 1 if parts[at] == "{" else max(depth - 1, 0)
-    return rules

@@ -32,6 +32,13 @@ CASES = {
     "<table><td>menu<td><table><td>x<td>y<tr><td>xxx<td>z</table></table>": "menu\n\nx    y\nxxx  z",
     "<p hidden>a<p style='DISPLAY: none'>b<p style='visibility:hidden'>c<i style='visibility:visible'>d</i>": "d",
     "<style>.ad,#x{display:none} @media print{p{display:none}}</style><p class='a ad'>a<p id=x>b<p>c": "c",
+    "<style>P.a.b{display:none}</style><p class='b a'>no<p class=b>one<div class='a b'>two": "one\n\ntwo",
+    "<style>.on{display:block} .off{display:none}</style><p class='off on'>no<p class=on>yes": "yes",
+    "<style>#x{display:block} p.a{display:block} .a{display:none}</style><p class=a>1<div class=a id=x>2": "1\n\n2",
+    "<style>.a{display:none!important} .b{display:none}</style><p class=a style=display:block>no"
+    "<p class=b style=display:block>yes<p style='display:none ! important; display:block'>no": "yes",
+    "<style media='print, Screen'>*{visibility:hidden} b{visibility:visible}</style><p>no<b>yes": "yes",
+    "<style media=print>p{display:none}</style><style>nav p, p:hover, p[x], {display:none}</style><p>yes": "yes",
     "<details><summary>shown</summary>no</details><details open>yes</details><dialog>no</dialog>": "shown\nyes",
     "<b><p>one</b>two</p>three</p>four<span style='display:block'>five</span>": "onetwo\n\nthree\n\nfour\nfive",
     "<svg><title/><path/></svg><span hidden><div>no</div></span>shown<input type=hidden value=no><a href='": "shown",
