@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pledgeline.llm.spans import let
 
 RECORD_END = "\r\n\r\n"
+GZIP_BY_RECORD = "gzip-by-record"
 
 _CONTENT_LENGTH = re.compile(rb"^content-length:[ \t]*([0-9]{1,10})\s*$", re.IGNORECASE | re.MULTILINE)
 _BATCH_BYTES = 1 << 23
@@ -85,9 +86,25 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_records(records: DataFrame, path: str, compression: str = "gzip") -> None:
-    """Write the non-null values of `record` to a new folder, as one archive per task, each compressed as a whole.
+    """Write the non-null values of `record` to a new folder, as one archive per task.
 
+    A codec of Spark's compresses each archive as a whole. `GZIP_BY_RECORD` makes each record a gzip member of
+    its own, so that an index can point into the archive; Spark names these files `.txt` all the same.
     Spark's text writer copies the bytes unchanged, and its commit protocol makes retried tasks harmless.
     """
-    lines = records.select(F.col("record").cast("string")).dropna()
-    lines.write.text(path, compression=compression, lineSep=RECORD_END)
+
+    def gzip_members(values: pa.Array) -> pa.Array:
+        return pa.array([_gzip_member(record.as_py())[:-1] for record in values], pa.binary())
+
+    lines, line_end = records.select("record").dropna(), RECORD_END
+    if compression == GZIP_BY_RECORD:
+        # The writer must end each row with something, so it supplies the member's final zero byte.
+        lines = lines.select(F.arrow_udf(gzip_members, "binary")("record").alias("record"))
+        compression, line_end = "none", "\0"
+    lines.select(F.col("record").cast("string")).write.text(path, compression=compression, lineSep=line_end)
+
+
+def _gzip_member(record: bytes) -> bytes:
+    """A compressed record that ends in a zero byte: the top byte of its length, or else that of an empty member."""
+    member = gzip.compress(record + RECORD_END.encode(), 6, mtime=0)
+    return member if member[-1] == 0 else member + gzip.compress(b"", mtime=0)

@@ -2,13 +2,14 @@
 
 import gzip
 import json
+import zlib
 from base64 import b32encode
 from hashlib import sha1
 
 import pytest
 
 from pledgeline.llm.derivatives import derive
-from pledgeline.llm.warc import read_records, split_records, write_records
+from pledgeline.llm.warc import GZIP_BY_RECORD, read_records, split_records, write_records
 from tests.llm.support import table
 from tests.support import assert_same_rows
 
@@ -105,12 +106,26 @@ def test_metadata_keeps_the_sources_headers_and_digests(derived):
     }
 
 
-@pytest.mark.parametrize("compression", ["gzip", "none"])
+@pytest.mark.parametrize("compression", ["gzip", GZIP_BY_RECORD, "none"])
 def test_records_come_back_from_their_files_byte_for_byte(spark, tmp_path, compression):
     write_records(table(spark, [(one,) for one in (*RECORDS, None)], "record binary"), f"{tmp_path}/out", compression)
     assert sorted(row.record for row in read_records(spark, f"{tmp_path}/out").collect()) == sorted(RECORDS)
 
 
+def test_each_record_gzipped_on_its_own_can_be_unpacked_from_its_offset(spark, tmp_path):
+    records = [record("huge", bytes(1 << 24)), *RECORDS]
+    write_records(table(spark, [(one,) for one in records], "record binary"), f"{tmp_path}/out", GZIP_BY_RECORD)
+    members = []
+    for file in (tmp_path / "out").glob("part-*"):
+        rest = file.read_bytes()
+        while rest:
+            unpacker = zlib.decompressobj(16 + zlib.MAX_WBITS)
+            members.append(unpacker.decompress(rest))
+            assert unpacker.eof
+            rest = unpacker.unused_data
+    assert sorted(filter(None, members)) == sorted(one + b"\r\n\r\n" for one in records)
+
+
 def test_a_file_gzipped_by_record_is_read_up_to_its_damage():
     content = b"".join(gzip.compress(one + b"\r\n\r\n") for one in RECORDS[:2])
     assert list(split_records(content)) == [(0, RECORDS[0]), (len(RECORDS[0]) + 4, RECORDS[1])]
