@@ -100,12 +100,27 @@ def similar_pairs(
 
     The links of a group of near copies grow with its square; `near_duplicate_classes` avoids that.
     `boundary` overrides the largest light prefix, which changes the cost but never the result.
+    Rows with the same set link with each other. Rows without words do not, so their `set_id` is null.
     """
     members = _members(texts_of(docs), similarity)
     sets = _weighted_sets(texts_of(docs), members, similarity)
     entries = _prefix_entries(sets, similarity).selectExpr("*", "set_id AS label", "set_id = anchor AS inside")
     links = _verified(_heavy_light_candidates(entries, similarity, boundary), sets, similarity)
-    return links, members.select("doc_id", "set_id")
+    return links, members.selectExpr("doc_id", "if(size > 0, set_id, NULL) AS set_id")
+
+
+def link_counts(links: DataFrame, members: DataFrame) -> DataFrame:
+    """From the two results of `similar_pairs`, each row's `doc_id` and `n_links`: the other rows it links with.
+
+    Copies are counted, never paired. A repeated row links with its repeats, and a row without words has 0.
+    """
+    worded = members.where("set_id IS NOT NULL")
+    copies = store(worded.groupBy("set_id").agg(F.expr("count(*) AS copies")))
+    partners = links.selectExpr("stack(2, one, other, other, one) AS (set_id, partner)")
+    linked = partners.join(copies.toDF("partner", "copies"), "partner").select("set_id", "copies").union(copies)
+    counts = store(linked.groupBy("set_id").agg(F.expr("sum(copies) - 1 AS n_links")))
+    wordless = members.where("set_id IS NULL").selectExpr("doc_id", "0L AS n_links")
+    return worded.join(broadcast_if_small(counts), "set_id").select("doc_id", "n_links").union(wordless)
 
 
 def jaccard_components(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pledgeline.llm.jaccard_join import (
     cheapest_boundary,
     drop_near_duplicates,
     jaccard_components,
+    link_counts,
     near_duplicate_classes,
     similar_pairs,
 )
@@ -85,6 +86,22 @@ def test_pairs_equal_brute_force_wherever_the_boundary_lies(spark, threshold, bo
     assert_same_rows(links, expected)
 
 
+def test_link_counts_equal_brute_force_and_texts_without_words_share_no_set(spark):
+    random = Random(3)
+    base = words(random, 80)
+    texts = [edited(random, base, random.randrange(3)) for _ in range(40)] + [None, "", " ", "alone", "a b", "A  b"]
+    rows = [*enumerate(texts), (0, texts[0]), (None, texts[1])]
+    sets = [shingle_set(text) for _, text in rows]
+    expected = [
+        (key, sum(5 * len(own & other) >= 4 * len(own | other) for other in sets) - 1 if own else 0)
+        for (key, _), own in zip(rows, sets)
+    ]
+    links, members = similar_pairs(documents(spark, rows))
+    assert_same_rows(link_counts(links, members), expected)
+    assert_same_rows(members.where("set_id IS NULL"), [(40, None), (41, None), (42, None)])
+    assert link_counts(links.limit(0), members.limit(0)).collect() == []
+
+
 def test_the_boundary_is_where_subsets_stop_being_cheaper():
     assert cheapest_boundary([(50, 1225, 100), (2, 1, 40), (3, 30, 20), (4, 6, 90)]) == 4
     assert cheapest_boundary([(9, 36, 18)]) == cheapest_boundary([]) == 0
