@@ -13,6 +13,7 @@ than brute force.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from math import ceil
 
 import numpy as np
@@ -33,6 +34,7 @@ class Curves:
     """`count` curves through `dimensions` random directions each, fitted to at most `sample_rows` vectors.
 
     The window is measured on at most `sample_queries` queries, so as to hold `recall` of their neighbours.
+    Each curve shuffles all vectors. `at_once` curves are searched at a time, which bounds the disk that takes.
     """
 
     count: int = 12
@@ -41,6 +43,7 @@ class Curves:
     sample_rows: int = 4096
     sample_queries: int = 256
     seed: int = 0
+    at_once: int = 2
 
     def keys(self, vectors: np.ndarray, centre: np.ndarray, spread: float) -> np.ndarray:
         """The Hilbert key of each unit vector on each curve, one curve per row."""
@@ -108,13 +111,24 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, curve
         .selectExpr("query_id", f"curve * {pages} + page AS part")
     )
     busiest = probes.groupBy("part").count().agg(F.max("count")).first()[0] or 1
-    hits = search_tiles(
-        row_places.selectExpr("vec_id", f"curve * {pages} + place div {page_rows} AS part").join(rows, "vec_id"),
-        probes.join(distinct, "query_id"),
-        curves.count * pages,
-        ceil(busiest / _LANE_QUERIES),
-        lambda page, asking: _nearest(page, asking, width, k + 1),
+    row_parts = row_places.groupBy("vec_id").agg(
+        F.expr(f"sort_array(collect_list(curve * {pages} + place div {page_rows})) AS parts")
     )
+    index = store(rows.join(row_parts, "vec_id"))
+
+    def search_from(curve: int) -> DataFrame:
+        own_rows = index.withColumn("part", F.explode(F.slice("parts", curve + 1, curves.at_once)))
+        own_probes = probes.where(F.col("part").between(curve * pages, (curve + curves.at_once) * pages - 1))
+        finds = search_tiles(
+            own_rows,
+            own_probes.join(distinct, "query_id"),
+            curves.at_once * pages,
+            ceil(busiest / _LANE_QUERIES),
+            lambda page, asking: _nearest(page, asking, width, k + 1),
+        )
+        return store(finds)
+
+    hits = reduce(DataFrame.union, map(search_from, range(0, curves.count, curves.at_once)))
     found = store(ranked(hits.distinct(), k + 1).join(distinct, "query_id").drop("query_id"))
     answers = askers.join(found, "query").where("asker <> vec_id").withColumnRenamed("asker", "query_id")
     return ranked(answers, k).withColumn("window", F.lit(window).cast("long"))

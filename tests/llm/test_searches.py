@@ -92,6 +92,14 @@ class TestApproximateSearch:
         assert recall(found, dict(enumerate(points)), range(0, 3000, 20)) >= 0.9 and found[0].window < 30
         assert [row.vec_id for row in sorted(found) if row.query_id == 60] == [0, 3, 6, 9, 12]
 
+    def test_finds_do_not_depend_on_how_many_curves_are_searched_at_once(self, spark):
+        rows = embeddings(spark, enumerate(np.random.default_rng(14).standard_normal((1500, 24)).tolist()))
+        in_turns, together = (
+            nearest_neighbours(rows, rows.where("vec_id % 20 = 0"), curves=Curves(3, recall=0.5, at_once=at_once))
+            for at_once in (2, 3)
+        )
+        assert_same_rows(in_turns, together)
+
     def test_unusable_vectors_take_no_part_and_few_rows_give_few_results(self, spark):
         usable = [(1, [3.0, 4.0]), (1, [3.0, 4.0]), (2, [1e300]), (3, [2.0, 0.0])]
         rows = embeddings(spark, [*UNUSABLE, (904, [0.0, -0.0]), (905, []), *usable])
