@@ -19,6 +19,9 @@ from pyspark.sql import functions as F
 from pledgeline.llm.steps import store
 from pledgeline.llm.vectors import as_matrix, ranked, search_tiles, self_search, usable_vectors
 
+# Queries are not divided further than this for the sake of parallelism.
+_SMALL_QUERY_BLOCK = 512
+
 # What `top_inner_products` returns, for checking it with DuckDB on small data.
 TOP_INNER_PRODUCTS_SQL = """
 WITH terms AS (
@@ -83,14 +86,14 @@ def top_k(
     k: int = 5,
     block_rows: int = 8,
     range_rows: int = 16_384,
-    query_rows: int = 512,
+    query_rows: int = 16_384,
 ) -> DataFrame:
     """`query_id`, `rank`, `vec_id` and `score` of each query's `k` highest inner products, ties to the smaller id.
 
     Both tables have `vec_id` and an integer `embedding`. A query never finds its own id, and finds fewer than
     `k` only if there are no more. Rows with a null id, vector or component take no part. A repeated id counts
     once, with its greatest vector. Shorter vectors are padded with zeros, and scores saturate at 64 bits.
-    A task holds about `range_rows` documents and `query_rows` queries at once.
+    A task holds about `range_rows` documents and up to about `query_rows` queries at once.
     """
     (documents, rows, width), (queries, asked, query_width) = _distinct(documents), _distinct(queries)
     width = max(width, query_width, 1)
@@ -114,7 +117,15 @@ def top_k(
     probes = queries.selectExpr(
         f"explode(sequence(0, {parts - 1})) AS part", "vec_id AS query_id", "embedding AS query"
     )
-    return ranked(search_tiles(documents, probes, parts, max(1, ceil(asked / query_rows)), search_range), k)
+    tasks = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    lanes = query_blocks(asked, parts, tasks, query_rows)
+    return ranked(search_tiles(documents, probes, parts, lanes, search_range), k)
+
+
+def query_blocks(queries: int, ranges: int, tasks: int, query_rows: int) -> int:
+    """Each block of queries costs a shuffle of all documents, so take as few as fit in memory and keep `tasks` busy."""
+    to_keep_busy = min(ceil(tasks / ranges), ceil(queries / _SMALL_QUERY_BLOCK))
+    return max(1, ceil(queries / query_rows), to_keep_busy)
 
 
 def top_inner_products(spark: SparkSession, source_dir: str) -> DataFrame:

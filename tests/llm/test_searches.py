@@ -6,7 +6,14 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from pledgeline.llm.block_max import TOP_INNER_PRODUCTS_SQL, BlockIndex, quantised, top_inner_products, top_k
+from pledgeline.llm.block_max import (
+    TOP_INNER_PRODUCTS_SQL,
+    BlockIndex,
+    quantised,
+    query_blocks,
+    top_inner_products,
+    top_k,
+)
 from pledgeline.llm.curve_search import Curves, hilbert_keys, nearest_embeddings, nearest_neighbours
 from tests.llm.support import embeddings
 from tests.support import assert_same_rows
@@ -55,6 +62,12 @@ class TestExactSearch:
         found = top_k(rows, rows.where("vec_id % 3 = 0"), block_rows=4, range_rows=70, query_rows=40)
         assert_same_rows(found, brute_force(vectors, range(0, 300, 3), inner_product))
 
+    def test_queries_are_divided_only_to_fit_in_memory_or_to_fill_idle_tasks(self):
+        assert query_blocks(queries=2_000_000, ranges=6_000, tasks=4_000, query_rows=20_000) == 100
+        assert query_blocks(queries=20_000, ranges=2, tasks=16, query_rows=20_000) == 8
+        assert query_blocks(queries=1_000, ranges=2, tasks=4_000, query_rows=20_000) == 2
+        assert query_blocks(queries=0, ranges=1, tasks=8, query_rows=20_000) == 1
+
     def test_most_blocks_are_skipped_where_neighbouring_ids_are_alike(self):
         random = np.random.default_rng(11)
         weights = np.repeat(random.integers(-50, 50, (100, 16)), 40, axis=0) + random.integers(-3, 3, (4000, 16))
