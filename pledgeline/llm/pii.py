@@ -34,6 +34,9 @@ PATTERNS = {
 }
 KINDS = (*PATTERNS, "generalised", "removed")
 
+# A character that every match of a kind holds. Looking for it costs far less than trying the pattern.
+_TELLTALES = {"email": "@", "phone": "+"}
+
 _TERM = r"\p{L}[\p{L}\p{M}]*+"
 _SPANS = "array<struct<start: int, kind: int, end: int, value: string>>"
 
@@ -147,7 +150,8 @@ def _entity_spans() -> Column:
 
     def of_kind(kind: str) -> Column:
         number = F.lit(KINDS.index(kind))
-        found = matches(text, PATTERNS[kind])
+        searched = F.when(text.contains(_TELLTALES[kind]), text).otherwise("") if kind in _TELLTALES else text
+        found = matches(searched, PATTERNS[kind])
         return F.transform(found, lambda at: _span(at["start"], number, at["end"], _entity(kind, at["value"])))
 
     valid = F.filter(F.concat(*map(of_kind, PATTERNS)), lambda span: span["value"].isNotNull())

@@ -44,7 +44,8 @@ def matches(text: Column, pattern: str) -> Column:
     """`start`, `end` and `value` of the leftmost non-overlapping matches of a pattern that never matches nothing."""
 
     def locate(values: Column) -> Column:
-        gaps = F.slice(F.split(text, pattern), 1, F.size(values))
+        # A text without a match is not searched a second time.
+        gaps = F.slice(F.split(F.when(F.size(values) == 0, "").otherwise(text), pattern), 1, F.size(values))
         ends = running(F.zip_with(gaps, values, lambda gap, value: F.length(gap) + F.length(value)))
         return F.zip_with(
             values,
