@@ -2,68 +2,146 @@
 
 import re
 from collections.abc import Iterator
+from functools import cached_property
+from typing import NamedTuple
 
 from pledgeline.llm.html_tree import Element, Page
 
 _DECLARATION = re.compile(r"(?<![\w-])(display|visibility|white-space)\s*:\s*([a-z-]+)(\s*!\s*important)?")
-_COMPOUND_SELECTOR = re.compile(r"(\*|[\w-]*)((?:[.#][\w-]+)*)")
+_CONDITION = re.compile(r"""([.#][\w-]+)|\[([\w-]+)(?:(=)(?:"([^"]*)"|'([^']*)'|([\w-]+)))?\]""")
+_COMPOUND = re.compile(rf"(?P<tag>\*|[\w-]*)(?P<conditions>(?:{_CONDITION.pattern})*)(?P<combinator>\s*>\s*|\s+|\Z)")
 
-# A specificity counts style attributes, ids, classes and tags, in that order.
+# A specificity counts style attributes, ids, classes and attributes, and tags, in that order.
 _INLINE = (1, 0, 0, 0)
 
 
+class _Compound(NamedTuple):
+    """The marks that one element must have, and whether the next compound's element must be its child."""
+
+    marks: tuple[str, ...]
+    is_parent: bool
+
+
 class Styles:
-    """A page's rules whose selector looks at one element: a tag, classes and an id in any combination.
+    """A page's rules whose selectors use tags, classes, ids, attributes, and descendant and child combinators.
 
-    Selectors with combinators, attributes or pseudo-classes are ignored, and so are rules within at-rules.
+    Any other selector is ignored, and so are rules that depend on more than the medium being a screen.
     """
 
     def __init__(self, page: Page):
-        # Under the last part of each selector: the rank and value of its declarations.
+        self._page = page
+        self._lineages = {page.root: (_marks(page.root), {"*", "html"})}
+        # Under the last mark of each selector: the rank and value of its declarations.
         self._rules: dict[str, dict[tuple, tuple]] = {}
         for position, (selectors, declarations) in enumerate(_screen_rules(page)):
-            for selector in filter(None, map(str.strip, selectors.split(","))):
-                if compound := _COMPOUND_SELECTOR.fullmatch(selector):
-                    tag, rest = compound[1].lower() or "*", compound[2]
-                    parts = (tag, *re.findall(r"[.#][\w-]+", rest))
-                    specificity = (0, rest.count("#"), rest.count("."), int(tag != "*"))
-                    own = self._rules.setdefault(parts[-1], {})
-                    for name, value, important in declarations:
-                        own[parts, name, important] = (important, specificity, position), value
+            for selector in filter(None, map(_compounds, _listed(selectors))):
+                own = self._rules.setdefault(selector[-1].marks[-1], {})
+                for name, value, important in declarations:
+                    own[selector, name, important] = (important, _specificity(selector), position), value
 
     def of(self, element: Element) -> dict[str, str]:
         """The winning value of each property: `!important` ones first, then the most specific, then the latest."""
         attributes = element.attributes
         if not self._rules and "style" not in attributes:
             return {}
-        classes = (f".{name}" for name in attributes.get("class", "").split())
-        marks = {"*", element.tag, f"#{attributes.get('id', '')}", *classes}
+        marks = _marks(element)
         applying = [
             (rank, name, value)
             for mark in marks & self._rules.keys()
-            for (parts, name, _), (rank, value) in self._rules[mark].items()
-            if marks.issuperset(parts)
+            for (selector, name, _), (rank, value) in self._rules[mark].items()
+            if marks.issuperset(selector[-1].marks) and (len(selector) == 1 or self._is_within(element, selector[:-1]))
         ]
         for position, (name, value, important) in enumerate(_declarations(attributes.get("style", ""))):
             applying.append(((important, _INLINE, position), name, value))
         return {name: value for _, name, value in sorted(applying)}
 
+    @cached_property
+    def _parents(self) -> dict[Element, Element]:
+        elements = (self._page.root, *self._page.elements)
+        return {child: parent for parent in elements for child in parent.children if not isinstance(child, str)}
+
+    def _lineage(self, element: Element) -> tuple[set[str], ...]:
+        """The marks of an element and then of its ancestors, nearest first."""
+        unknown = []
+        while element not in self._lineages:
+            unknown.append(element)
+            element = self._parents[element]
+        lineage = self._lineages[element]
+        for inner in reversed(unknown):
+            lineage = self._lineages[inner] = (_marks(inner), *lineage)
+        return lineage
+
+    def _is_within(self, element: Element, outer: tuple[_Compound, ...]) -> bool:
+        """Whether ancestors fit the compounds. All ways to fit advance together, so nothing is tried twice."""
+        ancestors, reached = self._lineage(self._parents[element]), [-1]
+        for marks, is_parent in reversed(outer):
+            above = [at + 1 for at in reached] if is_parent else range(reached[0] + 1, len(ancestors))
+            if not (reached := [at for at in above if at < len(ancestors) and ancestors[at].issuperset(marks)]):
+                return False
+        return True
+
+
+def _marks(element: Element) -> set[str]:
+    """Every simple selector that the element satisfies."""
+    attributes = element.attributes
+    classes = (f".{name}" for name in attributes.get("class", "").split())
+    tests = (test for name, value in attributes.items() for test in (f"[{name}]", f"[{name}={value}]"))
+    return {"*", element.tag, f"#{attributes.get('id', '')}", *classes, *tests}
+
+
+def _listed(selectors: str) -> Iterator[str]:
+    """The selectors of a list. A comma within brackets, as in `:is(a, b)`, separates none."""
+    start = depth = 0
+    for sign in re.finditer(r"[\[\](),]|\Z", selectors):
+        depth += (sign[0] in ("(", "[")) - (sign[0] in (")", "]"))
+        if depth == 0 and sign[0] in (",", ""):
+            yield selectors[start : sign.start()].strip()
+            start = sign.end()
+
+
+def _compounds(selector: str) -> tuple[_Compound, ...]:
+    """The compounds of a selector from the outermost on, or none if any part of it is not understood."""
+    compounds, at = [], 0
+    while (compound := _COMPOUND.match(selector, at)) and (compound["tag"] or compound["conditions"]):
+        conditions = _CONDITION.findall(compound["conditions"])
+        marks = (plain or f"[{name.lower()}{''.join(value)}]" for plain, name, *value in conditions)
+        compounds.append(_Compound((compound["tag"].lower() or "*", *marks), ">" in compound["combinator"]))
+        if not compound["combinator"]:
+            return tuple(compounds)
+        at = compound.end()
+    return ()
+
+
+def _specificity(selector: tuple[_Compound, ...]) -> tuple[int, int, int, int]:
+    signs = [mark[0] for compound in selector for mark in compound.marks]
+    return 0, signs.count("#"), signs.count(".") + signs.count("["), len(selector) - signs.count("*")
+
 
 def _declarations(source: str) -> list[tuple[str, str, bool]]:
     return [(name, value, bool(important)) for name, value, important in _DECLARATION.findall(source.lower())]
 
 
 def _screen_rules(page: Page) -> Iterator[tuple[str, list[tuple[str, str, bool]]]]:
-    """The selectors and declarations of the top-level rules that matter here, from style sheets for the screen."""
+    """The selectors and declarations of the rules that matter here and hold on every screen."""
     for element in page.elements:
         if element.tag == "style" and _is_for_screen(element.attributes.get("media", "")):
             sheet = re.sub(r"(?s)/\*.*?(?:\*/|\Z)", "", "".join(element.children))
+            # Blocks for the screen do not add to the depth, so their rules count as top-level ones.
             parts, depth = re.split("([{}])", sheet) if _DECLARATION.search(sheet.lower()) else [], 0
             for at in range(1, len(parts), 2):
-                if depth == 0 and parts[at : at + 3 : 2] == ["{", "}"] and (declared := _declarations(parts[at + 1])):
-                    yield parts[at - 1].rpartition(";")[2], declared
-                depth = depth + 1 if parts[at] == "{" else max(depth - 1, 0)
+                prelude = parts[at - 1].rpartition(";")[2].strip()
+                if parts[at] == "}":
+                    depth = max(depth - 1, 0)
+                elif depth or not _opens_screen_block(prelude):
+                    if depth == 0 and parts[at + 2 : at + 3] == ["}"] and (declared := _declarations(parts[at + 1])):
+                        yield prelude, declared
+                    depth += 1
+
+
+def _opens_screen_block(prelude: str) -> bool:
+    return prelude.lower().startswith("@media") and _is_for_screen(prelude[len("@media") :])
 
 
 def _is_for_screen(media: str) -> bool:
-    return not media.strip() or any(medium.strip() in ("all", "screen") for medium in media.lower().split(","))
+    mediums = {medium.strip() for medium in media.lower().split(",")}
+    return not media.strip() or not mediums.isdisjoint(("all", "screen", "only screen"))

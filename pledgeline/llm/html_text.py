@@ -6,12 +6,13 @@ and spaces the blocks, and joins them. Nothing is dropped as boilerplate.
 Paragraphs, headings, lists and tables are set off by a blank line, and other blocks start a new line. List
 items get a marker and a hanging indent. White space collapses outside `pre`. Not visible are scripts, styles,
 titles and fallback content, closed `details` and `dialog`, and whatever the `hidden` attribute, an inline style
-or a rule for its tag, classes and id hides. A table that holds another table, or has a single column,
+or a rule of the page's style sheets hides. A table that holds another table, or has a single column,
 only arranges the page, and its cells flow as blocks.
 """
 
 import re
 from itertools import zip_longest
+from string import ascii_lowercase
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -43,6 +44,32 @@ _GAPS = dict.fromkeys((*BLOCKS, *CELLS, "caption", "option", "textarea", "tr"),
 _SPACES = re.compile(r"[ \t\n\r\f]+")
 _WIDE = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsHangul}\x{FF01}-\x{FF60}]"
 
+# The Roman numerals, with the subtractive pairs.
+_ROMAN = dict(m=1000, cm=900, d=500, cd=400, c=100, xc=90, l=50, xl=40, x=10, ix=9, v=5, iv=4, i=1)
+
+
+class _Numbering:
+    """The markers of an ordered list, by its `start`, `reversed` and `type` and by its items' `value`."""
+
+    def __init__(self, ordered_list: Element):
+        self._type = ordered_list.attributes.get("type", "1")
+        self._step = -1 if "reversed" in ordered_list.attributes else 1
+        items = sum(getattr(child, "tag", "") == "li" for child in ordered_list.children)
+        self._next = _number(ordered_list, "start", 1 if self._step > 0 else items)
+
+    def marker(self, item: Element) -> str:
+        number = _number(item, "value", self._next)
+        self._next, numeral = number + self._step, ""
+        if self._type in ("a", "A"):
+            while number > 0:
+                number, letter = divmod(number - 1, 26)
+                numeral = ascii_lowercase[letter] + numeral
+        elif self._type in ("i", "I") and 0 < number < 4000:
+            for letters, worth in _ROMAN.items():
+                times, number = divmod(number, worth)
+                numeral += letters * times
+        return f"{(numeral.upper() if self._type.isupper() else numeral) or number}. "
+
 
 class _Flow:
     """Collects the blocks of a page, or of one table cell."""
@@ -52,7 +79,7 @@ class _Flow:
         self._styles = styles
         self._lines: list[list[str]] = [[]]
         self._gap, self._lead, self._keep_spaces = 0, "", False
-        self._numbers: list[int | None] = []
+        self._lists: list[_Numbering | None] = []
 
     def contents(self, element: Element, shown: bool = True, keep_spaces: bool = False) -> "_Flow":
         children = element.children
@@ -100,7 +127,7 @@ class _Flow:
         if tag == "br":
             self._lines.append([])
         elif gap:
-            self._block(element, 1 if tag in LISTS and self._numbers else gap, shown, keep_spaces)
+            self._block(element, 1 if tag in LISTS and self._lists else gap, shown, keep_spaces)
         else:
             self.contents(element, shown, keep_spaces)
 
@@ -108,10 +135,9 @@ class _Flow:
         self.end_block(gap)
         tag, indent = element.tag, len(self._lead)
         if tag in LISTS:
-            self._numbers.append(_number(element, "start", 1) if tag == "ol" else None)
-        elif tag == "li" and self._numbers and self._numbers[-1] is not None:
-            number = _number(element, "value", self._numbers[-1])
-            self._lead, self._numbers[-1] = f"{self._lead}{number}. ", number + 1
+            self._lists.append(_Numbering(element) if tag == "ol" else None)
+        elif tag == "li" and self._lists and self._lists[-1]:
+            self._lead += self._lists[-1].marker(element)
         elif tag in ("li", "dd", "blockquote"):
             self._lead += "* " if tag == "li" else "  "
 
@@ -122,7 +148,7 @@ class _Flow:
         self._lead = self._lead[:indent]
         self.end_block(gap)
         if tag in LISTS:
-            self._numbers.pop()
+            self._lists.pop()
 
     def _parts(self, parent: Element, tags, shown: bool) -> list[tuple[Element, bool]]:
         """The displayed children with these tags, through any row group, and whether their text is shown."""

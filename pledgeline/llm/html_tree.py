@@ -101,13 +101,15 @@ class Page:
             self._open.append(element)
 
     def _make_room_in_table(self, tag: str) -> bool:
-        """End what is open within the part's parent, and imply a missing row. False outside any table."""
+        """End what is open within the part's parent, and imply a missing row or body. False outside any table."""
         parents = _TABLE_FRAME if tag in CELLS else _TABLE_FRAME - {"tr"} if tag == "tr" else ("table",)
         if not (depth := self._depth_of(parents, ("template",))):
             return False
         del self._open[depth + 1 :]
         if tag in CELLS and self._open[-1].tag != "tr":
             self._start("tr")
+        elif tag == "tr" and self._open[-1].tag == "table":
+            self._start("tbody")
         return True
 
     def _end(self, tag: str) -> None:

@@ -39,6 +39,17 @@ CASES = {
     "<p class=b style=display:block>yes<p style='display:none ! important; display:block'>no": "yes",
     "<style media='print, Screen'>*{visibility:hidden} b{visibility:visible}</style><p>no<b>yes": "yes",
     "<style media=print>p{display:none}</style><style>nav p, p:hover, p[x], {display:none}</style><p>yes": "yes",
+    "<style>b:not(:is(a), p, i), [x='a,p,b'], i + p, p >, i{display:none}</style><p>yes<i>no": "yes",
+    "<style>nav p{display:none} p{display:block}</style><nav>one<div><p>no</div></nav><p>two": "one\n\ntwo",
+    "<style>html > body > b, .a>i b{display:none}</style><b>no</b><p class=a><b>yes</b><i><i><b>no": "yes",
+    "<style>[Data-Off], [state='a b']{display:none}</style><p data-off>no<p state='a b'>no<p state=a>yes": "yes",
+    "<style>tbody>.a, table>tr{display:none}</style><table><tr class=a><td>n<td>o<tr><td>x<td>y": "x  y",
+    "<style>@media screen{i{display:none} @media print{p{display:none}} b{display:none}} u{display:none}"
+    "@media screen and (max-width:9px){p{display:none}}</style><p>yes<i>no</i><b>no</b><u>no": "yes",
+    "<ol reversed><li>c<li>b<li>a</ol><ol type=A start=26><li>z<li>aa<li value=0>none</ol>": (
+        "3. c\n2. b\n1. a\n\nZ. z\nAA. aa\n0. none"
+    ),
+    "<ol type=i start=1994><li>a<li value=4000>b</ol>": "mcmxciv. a\n4000. b",
     "<details><summary>shown</summary>no</details><details open>yes</details><dialog>no</dialog>": "shown\nyes",
     "<b><p>one</b>two</p>three</p>four<span style='display:block'>five</span>": "onetwo\n\nthree\n\nfour\nfive",
     "<svg><title/><path/></svg><span hidden><div>no</div></span>shown<input type=hidden value=no><a href='": "shown",
@@ -86,6 +97,11 @@ def test_very_deep_and_very_long_pages_come_out_whole(spark):
     assert rendered(spark, ["&#" + "9" * 5000 + ";"] * 2) == ["�"] * 2 and rendered(spark, []) == []
 
 
+def test_a_long_selector_on_a_deep_page_is_settled_without_backtracking(spark):
+    pages = [f"<style>{first} {'div ' * 30}{{display:none}}</style>" + "<div>x" * 500 for first in ("p", "body")]
+    assert [text.count("x") for text in rendered(spark, pages)] == [500, 29]
+
+
 def test_sample_pages_keep_all_words_of_their_bodies_in_order(spark, sample_data):
     texts = {row.page_id: row.text for row in page_texts(spark, f"{sample_data}/sf0.01").collect()}
     for page in pq.read_table(sample_data / "sf0.01" / "pages.parquet").to_pylist():
