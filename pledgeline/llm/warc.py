@@ -7,19 +7,25 @@ import gzip
 import io
 import re
 import zlib
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from itertools import groupby
+from operator import itemgetter
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from pledgeline.llm.spans import let
+from pledgeline.llm.steps import use_small_batches
 
 RECORD_END = "\r\n\r\n"
 GZIP_BY_RECORD = "gzip-by-record"
 
 _CONTENT_LENGTH = re.compile(rb"^content-length:[ \t]*([0-9]{1,10})\s*$", re.IGNORECASE | re.MULTILINE)
 _BATCH_BYTES = 1 << 23
+_LOCATED = pa.schema({"file": pa.string(), "offset": pa.int64(), "record": pa.binary()})
 
 
 def digest(data: Column) -> Column:
@@ -52,37 +58,50 @@ def split_records(content: bytes) -> Iterator[tuple[int, bytes | None]]:
     comes as it is. Where the compressed data is damaged, a last entry without bytes says so.
     """
     stream = gzip.open(io.BytesIO(content)) if content.startswith(b"\x1f\x8b") else io.BytesIO(content)
-    offset = 0
+    end = 0
     try:
-        while line := stream.readline():
-            if line.startswith(b"WARC/"):
-                header = bytearray(line)
-                while line.strip():
-                    header += (line := stream.readline())
-                length = _CONTENT_LENGTH.search(header)
-                yield offset, bytes(header) + stream.read(int(length[1]) if length else 0)
-            offset = stream.tell()
+        for offset, record in _records_in(stream):
+            yield offset, record
+            end = offset + len(record)
     except (EOFError, OSError, zlib.error):
-        yield offset, None
+        yield end, None
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """`file`, `offset` and `record` of all archives under a path. A task holds one file, of at most 2 GB, at a time."""
-    schema = pa.schema({"file": pa.string(), "offset": pa.int64(), "record": pa.binary()})
+    """`file`, `offset` and `record` of all archives under a path, as `split_records` finds them.
 
-    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows, held = [], 0
+    A task holds one whole file, of at most 2 GB, at a time. For large gzipped archives, use `stream_records`.
+    """
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, int, bytes | None]]:
         for batch in batches:
             for name, content in zip(batch["path"].to_pylist(), batch["content"]):
-                for offset, record in split_records(content.as_py()):
-                    rows.append({"file": name, "offset": offset, "record": record})
-                    if (held := held + len(record or b"")) >= _BATCH_BYTES:
-                        yield pa.RecordBatch.from_pylist(rows, schema)
-                        rows, held = [], 0
-        yield pa.RecordBatch.from_pylist(rows, schema)
+                yield from ((name, *located) for located in split_records(content.as_py()))
 
     files = spark.read.format("binaryFile").load(path).select("path", "content")
-    return files.mapInArrow(split, "file string, offset long, record binary")
+    return files.mapInArrow(lambda batches: _in_batches(split(batches)), from_arrow_schema(_LOCATED))
+
+
+def stream_records(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of `read_records` for `.gz` archives of any size, with a few megabytes or one record in memory.
+
+    Spark unpacks each file as it reads and cuts it at blank lines; the pieces are joined again by the records'
+    lengths. Damaged compression fails the job, and so does an uncompressed file that Spark deals to several tasks.
+    """
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, int, bytes]]:
+        rows = (row for batch in batches for row in zip(batch["file"].to_pylist(), batch["piece"].to_pylist()))
+        for name, own in groupby(rows, itemgetter(0)):
+            stream = io.BufferedReader(_JoinedPieces(map(itemgetter(1), own)))
+            yield from ((name, *located) for located in _records_in(stream))
+
+    use_small_batches(spark)
+    refusal = "raise_error(concat('not gzipped and too large for one task: ', _metadata.file_path))"
+    pieces = spark.read.text(path, lineSep=RECORD_END).selectExpr(
+        f"if(_metadata.file_block_length < _metadata.file_size, {refusal}, _metadata.file_path) AS file",
+        "binary(value) AS piece",
+    )
+    return pieces.mapInArrow(lambda batches: _in_batches(split(batches)), from_arrow_schema(_LOCATED))
 
 
 def write_records(records: DataFrame, path: str, compression: str = "gzip") -> None:
@@ -104,6 +123,46 @@ def write_records(records: DataFrame, path: str, compression: str = "gzip") -> N
     lines.select(F.col("record").cast("string")).write.text(path, compression=compression, lineSep=line_end)
 
 
+class _JoinedPieces(io.RawIOBase):
+    """The pieces of a file as a stream, with `RECORD_END` between them again."""
+
+    def __init__(self, pieces: Iterator[bytes]):
+        self._pieces, self._current, self._position = pieces, io.BytesIO(next(pieces)), 0
+
+    def readable(self) -> bool:
+        return True
+
+    def tell(self) -> int:
+        return self._position
+
+    def readinto(self, buffer: memoryview) -> int:
+        if not (count := self._current.readinto(buffer)) and (piece := next(self._pieces, None)) is not None:
+            self._current = io.BytesIO(RECORD_END.encode() + piece)
+            count = self._current.readinto(buffer)
+        self._position += count
+        return count
+
+
+def _records_in(stream: BinaryIO) -> Iterator[tuple[int, bytes]]:
+    while line := stream.readline():
+        if line.startswith(b"WARC/"):
+            offset, header = stream.tell() - len(line), bytearray(line)
+            while line.strip():
+                header += (line := stream.readline())
+            length = _CONTENT_LENGTH.search(header)
+            yield offset, bytes(header) + stream.read(int(length[1]) if length else 0)
+
+
+def _in_batches(records: Iterable[tuple[str, int, bytes | None]]) -> Iterator[pa.RecordBatch]:
+    rows, held = [], 0
+    for name, offset, record in records:
+        rows.append({"file": name, "offset": offset, "record": record})
+        if (held := held + len(record or b"")) >= _BATCH_BYTES:
+            yield pa.RecordBatch.from_pylist(rows, _LOCATED)
+            rows, held = [], 0
+    yield pa.RecordBatch.from_pylist(rows, _LOCATED)
+
+
 def _gzip_member(record: bytes) -> bytes:
     """A compressed record that ends in a zero byte: the top byte of its length, or else that of an empty member."""
     member = gzip.compress(record + RECORD_END.encode(), 6, mtime=0)

@@ -7,11 +7,12 @@ from base64 import b32encode
 from hashlib import sha1
 
 import pytest
+from pyspark.errors import PySparkException
 
 from pledgeline.llm.derivatives import derive
-from pledgeline.llm.warc import GZIP_BY_RECORD, read_records, split_records, write_records
+from pledgeline.llm.warc import GZIP_BY_RECORD, read_records, split_records, stream_records, write_records
 from tests.llm.support import table
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, session_settings
 
 PAGE = "<title> Café  page </title><meta name=author content=Jo><p>Café <a href='/a?x=1&amp;y'>one</a><img src=i.png>"
 HTML = "Content-Type: text/html"
@@ -132,5 +133,28 @@ def test_a_file_gzipped_by_record_is_read_up_to_its_damage():
     assert [one for _, one in split_records(content[:-99])] == [RECORDS[0], None]
 
 
+def test_streamed_archives_give_the_same_records_as_whole_files(spark, tmp_path):
+    bodies = [b"\r\n\r\n" + RECORDS[0], b"\r\n\r\r\n\r\n\r" * 30_000, b"x\r\n", b"x\r\n\r\n", b""]
+    for number, body in enumerate(bodies):
+        members = [one + b"\r\n\r\n" for one in (*RECORDS, record("last", body))]
+        (tmp_path / f"by-record-{number}.warc.gz").write_bytes(b"".join(map(gzip.compress, members)))
+    (tmp_path / "cut-short.warc.gz").write_bytes(gzip.compress(b"stray\n" + RECORDS[0][:-9]))
+    (tmp_path / "empty.warc.gz").write_bytes(gzip.compress(b""))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        streamed, whole = (
+            read(spark, str(tmp_path)).selectExpr("substring_index(file, '/', -1)", "offset", "md5(record)").collect()
+            for read in (stream_records, read_records)
+        )
+    assert len(streamed) == len(bodies) * (len(RECORDS) + 1) + 1 == stream_records(spark, str(tmp_path)).count()
+    assert_same_rows(streamed, whole)
+
+
+def test_streaming_refuses_an_archive_that_spark_would_cut_within_a_record(spark, tmp_path):
+    (tmp_path / "plain.warc").write_bytes((RECORDS[0] + b"\r\n\r\n") * 5)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        with pytest.raises(PySparkException, match="not gzipped"):
+            stream_records(spark, str(tmp_path)).collect()
+
+
 def test_an_empty_table_has_no_derivatives(spark):
     assert derive(table(spark, [], "record binary")).collect() == []
