@@ -5,11 +5,13 @@ The method is that of Mallia, Suel and Tonellotto, "Faster Learned Sparse Retrie
 term's extremes; summed over a query's terms, they bound every score in the block. A query scores blocks in
 descending order of bound, through their forward index, and stops at the first bound below its k-th score.
 
-Spark cuts the documents into id ranges, meets each range with each block of queries, and merges the results.
-Pruning pays on sparse vectors and where neighbouring ids are alike; on random vectors it saves nothing.
+Spark cuts the documents into id ranges and meets them with the blocks of queries in waves of growing size. A
+query takes its k-th score so far into the next wave, so a range prunes against all earlier waves and returns only
+what beats them. Pruning pays on sparse vectors and where neighbouring ids are alike, not on random vectors.
 """
 
-from math import ceil
+from collections.abc import Iterator
+from math import ceil, inf
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +24,9 @@ from pledgeline.llm.vectors import as_matrix, ranked, search_tiles, self_search,
 # Queries are not divided further than this for the sake of parallelism.
 _SMALL_QUERY_BLOCK = 512
 
+# Each wave multiplies the number of ranges searched by this.
+_WAVE_GROWTH = 8
+
 # What `top_inner_products` returns, for checking it with DuckDB on small data.
 TOP_INNER_PRODUCTS_SQL = """
 WITH terms AS (
@@ -51,10 +56,14 @@ class BlockIndex:
         self._maxima, self._minima = self._forward.max(axis=1), self._forward.min(axis=1)
         self.blocks_scored = 0
 
-    def search(self, query: np.ndarray, k: int, skipped_row: int = -1) -> tuple[np.ndarray, np.ndarray]:
-        """The `k` best rows and their scores, ties to the earlier row."""
+    def search(
+        self, query: np.ndarray, k: int, skipped_row: int = -1, to_beat: int | None = None
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The `k` best rows that score more than `to_beat`, and their scores, ties to the earlier row."""
+        floor = -inf if to_beat is None else to_beat
         bounds = _saturated(self._maxima @ np.maximum(query, 0) + self._minima @ np.minimum(query, 0))
-        waiting = np.argsort(-bounds)
+        hopeful = np.flatnonzero(bounds > floor)
+        waiting = hopeful[np.argsort(-bounds[hopeful])]
         rows, scores = np.empty(0, np.intp), np.empty(0, query.dtype)
         stride = 1
         while len(waiting):
@@ -62,7 +71,7 @@ class BlockIndex:
             self.blocks_scored += len(blocks)
             new_rows = (blocks[:, None] * self._block_rows + np.arange(self._block_rows)).ravel()
             new_scores = _saturated(self._forward[blocks].reshape(len(new_rows), -1) @ query)
-            contends = (new_rows < self._count) & (new_rows != skipped_row)
+            contends = (new_rows < self._count) & (new_rows != skipped_row) & (new_scores > floor)
             if len(rows) == k:
                 contends &= new_scores >= scores[-1]
             rows, scores = np.append(rows, new_rows[contends]), np.append(scores, new_scores[contends])
@@ -105,7 +114,8 @@ def top_k(
         ids, query_ids = own["vec_id"].to_numpy(), asking["query_id"].to_numpy()
         weights, terms = _exactly_typed(as_matrix(own["embedding"], width), as_matrix(asking["query"], width))
         index, row_of = BlockIndex(weights, block_rows), dict(zip(ids.tolist(), range(len(ids))))
-        found, scores = zip(*(index.search(query, k, row_of.get(name, -1)) for name, query in zip(query_ids, terms)))
+        searches = zip(query_ids, terms, asking["to_beat"].to_pylist())
+        found, scores = zip(*(index.search(query, k, row_of.get(name, -1), bar) for name, query, bar in searches))
         return pa.table(
             {
                 "query_id": np.repeat(query_ids, list(map(len, found))),
@@ -114,12 +124,29 @@ def top_k(
             }
         )
 
-    probes = queries.selectExpr(
-        f"explode(sequence(0, {parts - 1})) AS part", "vec_id AS query_id", "embedding AS query"
-    )
     tasks = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    lanes = query_blocks(asked, parts, tasks, query_rows)
-    return ranked(search_tiles(documents, probes, parts, lanes, search_range), k)
+    best = queries.limit(0).selectExpr("vec_id AS query_id", "0 AS rank", "vec_id", "0L AS score")
+    for wave in waves(parts):
+        # Later waves hold greater ids, so they lose every tie.
+        kth_scores = best.where(F.col("rank") == k).selectExpr("query_id", "score AS to_beat")
+        probes = queries.toDF("query_id", "query").join(kth_scores, "query_id", "left")
+        hits = search_tiles(
+            documents.where(F.col("part").between(wave[0], wave[-1])),
+            probes.selectExpr("*", f"explode(sequence({wave[0]}, {wave[-1]})) AS part"),
+            len(wave),
+            query_blocks(asked, len(wave), tasks, query_rows),
+            search_range,
+        )
+        best = store(ranked(hits.union(best.drop("rank")), k))
+    return best
+
+
+def waves(ranges: int) -> Iterator[range]:
+    """The numbers of all ranges, in ascending runs that grow geometrically."""
+    start, end = 0, 1
+    while start < ranges:
+        yield range(start, min(end, ranges))
+        start, end = end, end * _WAVE_GROWTH
 
 
 def query_blocks(queries: int, ranges: int, tasks: int, query_rows: int) -> int:

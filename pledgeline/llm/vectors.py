@@ -60,7 +60,7 @@ def search_tiles(
     tasks = min(4 * parts * lanes, int(spark.conf.get("spark.sql.shuffle.partitions")))
     rows = rows.selectExpr("bigint(part) AS part", f"explode(sequence(0L, {lanes - 1})) AS lane", "vec_id", "embedding")
     queries = queries.selectExpr(
-        "bigint(part) AS part", f"pmod(xxhash64(query_id), {lanes}) AS lane", "query_id", "query"
+        "bigint(part) AS part", f"pmod(xxhash64(query_id), {lanes}) AS lane", *queries.drop("part").columns
     )
     rows, queries = (side.repartition(tasks, "part", "lane").groupBy("part", "lane") for side in (rows, queries))
     return rows.cogroup(queries).applyInArrow(search_tile, f"query_id long, vec_id long, score {score_type}")

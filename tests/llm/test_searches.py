@@ -13,6 +13,7 @@ from pledgeline.llm.block_max import (
     query_blocks,
     top_inner_products,
     top_k,
+    waves,
 )
 from pledgeline.llm.curve_search import Curves, hilbert_keys, nearest_embeddings, nearest_neighbours
 from tests.llm.support import embeddings
@@ -68,6 +69,20 @@ class TestExactSearch:
         assert query_blocks(queries=1_000, ranges=2, tasks=4_000, query_rows=20_000) == 2
         assert query_blocks(queries=0, ranges=1, tasks=8, query_rows=20_000) == 1
 
+    def test_three_waves_with_a_third_of_the_vectors_equal_match_brute_force(self, spark):
+        points = np.random.default_rng(15).integers(-3, 4, (240, 4))
+        points[::3] = 3
+        vectors = dict(enumerate(points.tolist()))
+        rows = embeddings(spark, vectors.items(), "long")
+        assert list(waves(60)) == [range(1), range(1, 8), range(8, 60)]
+        found = top_k(rows, rows.where("vec_id % 7 = 0"), block_rows=2, range_rows=4)
+        assert_same_rows(found, brute_force(vectors, range(0, 240, 7), inner_product))
+
+    def test_only_blocks_that_can_beat_the_earlier_waves_are_scored(self):
+        index = BlockIndex(np.arange(800)[:, None], 8)
+        assert len(index.search(np.array([1]), 5, to_beat=799)[0]) == index.blocks_scored == 0
+        assert list(index.search(np.array([1]), 50, to_beat=797)[0]) == [799, 798] and index.blocks_scored == 1
+
     def test_most_blocks_are_skipped_where_neighbouring_ids_are_alike(self):
         random = np.random.default_rng(11)
         weights = np.repeat(random.integers(-50, 50, (100, 16)), 40, axis=0) + random.integers(-3, 3, (4000, 16))
