@@ -46,6 +46,7 @@ class Search:
     """Look for passages of `min_words` or more whose shingle sets have a Jaccard index of `threshold` or more.
 
     A passage has `signatures` signatures of `hashes` min-hashes each, and is verified if it shares `min_shared`.
+    Two passages of similarity `s` share none with probability `(1 - s ** hashes) ** signatures`: 1.7% at 0.8.
     """
 
     min_words: int = 50
@@ -53,7 +54,7 @@ class Search:
     shingle_words: int = 5
     signatures: int = 4
     hashes: int = 2
-    min_shared: int = 2
+    min_shared: int = 1
 
     def __post_init__(self):
         if not 1 <= self.min_shared <= self.signatures <= _MAX_SIGNATURES or self.min_words <= self.shingle_words:

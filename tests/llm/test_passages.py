@@ -115,3 +115,18 @@ def test_near_repeats_just_over_the_threshold_are_nearly_all_found(spark):
     repeats = find_repeats(documents(spark, rows)).collect()
     assert_sound_and_complete(rows, repeats)
     assert len({repeat.doc_id for repeat in repeats}) >= 190
+
+
+@pytest.mark.parametrize("surrounding", [0, 40])
+def test_the_shortest_near_repeats_at_the_threshold_are_nearly_all_found(spark, surrounding):
+    # Fifty words with an inner one changed have a similarity of 41/51, at which 1.6% share no signature.
+    random, rows = Random(15), []
+    for pair in range(1000):
+        passage, at = words(random, 50), random.randrange(5, 45)
+        rows += [
+            (2 * pair + n, " ".join(words(random, surrounding) + own + words(random, surrounding)))
+            for n, own in enumerate((passage, [*passage[:at], "other", *passage[at + 1 :]]))
+        ]
+    repeats = find_repeats(documents(spark, rows)).collect()
+    assert_sound_and_complete(rows, repeats)
+    assert len({repeat.doc_id for repeat in repeats}) >= 970
