@@ -6,10 +6,12 @@ tree of a text's token hashes is a *compact window*: all subsequences within it
 same min-hash. Only windows as wide as a passage matter, about one for every 24 words.
 
 1. An interval join of the windows of a few hash functions gives *runs* of passages that share a signature.
-2. A run whose signature occurs in an earlier document is matched with the earliest one, never with all.
+2. A run whose signature occurs in an earlier document is first matched with the earliest one.
 3. Where the runs of enough signatures overlap and point to the same source, both texts are compared.
 4. The earliest holder of a signature may be unrelated. Passages that this leaves open are settled by exact
-   fingerprints among the signature's holders, so a verbatim repeat is never missed. A near repeat can be.
+   fingerprints among the signature's holders, so a verbatim repeat is never missed.
+5. Passages that are still open go on to the signature's other earlier holders, until they are verified or no
+   holder is left. A near repeat that shares no signature with its source is missed.
 
 The earliest document is that with the smallest id; it keeps the passage. Words are separated by ASCII white
 space, and A-Z is lower-cased. Rows with a null id, and texts that are null or shorter than a passage, take no
@@ -17,12 +19,16 @@ part. Rows with the same id are one document and never each other's source.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import reduce
+from itertools import accumulate, groupby, islice
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from pledgeline.llm.spans import replace_spans
 from pledgeline.llm.steps import ORDER_SENSITIVE, broadcast_if_small, look_up, read, store, texts_of
@@ -36,7 +42,11 @@ _LOW = (1 << 32) - 1
 # A signature's low bits are its number among the signatures of a passage.
 _MAX_SIGNATURES = 16
 
-_EXCERPT = "doc_id long, first long, last long, text_hash long, offset long, text string"
+# About so many holders of one signature meet so many of its open runs at a time. More are dealt over several tiles.
+_TILE_RUNS = 1000
+_BATCH_ROWS = 10_000
+
+_RUN = ("signature", "doc_id", "first", "last")
 _ORIGIN = ("source_doc_id", "source_start", "source_end")
 _PASSAGE = ("doc_id", "text_hash", "first_word", "end_word", "start", "end", *_ORIGIN)
 
@@ -45,8 +55,9 @@ _PASSAGE = ("doc_id", "text_hash", "first_word", "end_word", "start", "end", *_O
 class Search:
     """Look for passages of `min_words` or more whose shingle sets have a Jaccard index of `threshold` or more.
 
-    A passage has `signatures` signatures of `hashes` min-hashes each, and is verified if it shares `min_shared`.
-    Two passages of similarity `s` share none with probability `(1 - s ** hashes) ** signatures`: 1.7% at 0.8.
+    A passage has `signatures` signatures of `hashes` min-hashes each. A stretch that shares `min_shared` with their
+    earliest holder is verified in one piece, and any other run by run. Two passages of similarity `s` share no
+    signature with probability `(1 - s ** hashes) ** signatures`: 1.7% at 0.8.
     """
 
     min_words: int = 50
@@ -95,11 +106,17 @@ def find_repeats(docs: DataFrame, search: Search = Search()) -> DataFrame:
     matches = _earliest_matches(runs)
     verified = _verified(texts, _candidates(matches, search), search)
     contested = runs.join(broadcast_if_small(_open_signatures(matches, verified, search)), "signature", "semi")
+    found = verified.unionByName(store(_verbatim(texts, store(contested.drop("signature")), search)))
+
+    pieces = _from_other_holders(texts, runs, _open_runs(texts, matches, found, search), search)
+    # Neighbouring pieces from one source become one passage where they are similar enough as a whole.
+    joined = _verified(texts, _candidates(pieces, replace(search, min_shared=1)), search)
 
     in_order = Window.partitionBy("doc_id", "text_hash").orderBy("start", F.desc("end"), F.desc("similarity"), *_ORIGIN)
     reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        verified.unionByName(_verbatim(texts, store(contested), search))
+        found.unionByName(joined)
+        .unionByName(pieces.select(found.columns))
         .withColumn("reach", reach)
         .where("reach IS NULL OR end > reach")
         .selectExpr("doc_id", "start", "end", "end_word - first_word AS words", *_ORIGIN, "similarity", "text_hash")
@@ -199,7 +216,12 @@ def _candidates(matches: DataFrame, search: Search) -> DataFrame:
 
 
 def _excerpts(texts: DataFrame, requests: DataFrame, search: Search) -> DataFrame:
-    """The `text`, and its `offset` in the document, of the passages that start from word `first` to word `last`."""
+    """The `text`, and its `offset` in the document, of the passages that start from word `first` to word `last`.
+
+    Further columns of the requests are passed on.
+    """
+    schema = requests.selectExpr("*", "0L AS text_hash", "0L AS offset", "'' AS text").schema.toNullable()
+    arrow_schema = to_arrow_schema(schema)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
@@ -212,13 +234,22 @@ def _excerpts(texts: DataFrame, requests: DataFrame, search: Search) -> DataFram
                         named = {"doc_id": row["doc_id"], **request, "text_hash": row["text_hash"]}
                         excerpts.append(named | {"offset": start, "text": row["text"][start:end]})
             if excerpts:
-                yield pa.RecordBatch.from_pylist(excerpts)
+                yield pa.RecordBatch.from_pylist(excerpts, arrow_schema)
 
     # The distinct requests of a document are bounded by its length, however many others quote it.
-    by_document = requests.groupBy("doc_id").agg(F.expr("collect_set(struct(first, last)) AS requests"))
+    listed = F.collect_set(F.struct(*requests.drop("doc_id").columns))
+    by_document = requests.groupBy("doc_id").agg(listed.alias("requests"))
     wanted = texts.join(broadcast_if_small(requests.select("doc_id").distinct()), "doc_id", "semi").distinct()
     asked = wanted.join(by_document, "doc_id").withColumn("text_hash", F.xxhash64("text"))
-    return store(asked.mapInArrow(cut, _EXCERPT))
+    return store(asked.mapInArrow(cut, schema))
+
+
+def _parsed(excerpts: pa.Array, offsets: pa.Array, search: Search) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The shingles of each excerpt, and the spans of its words in the document."""
+    for part in text_slices(excerpts):
+        words = Words(excerpts[part])
+        spans = (own + offset for own, offset in zip(words.spans().runs(), offsets[part].to_pylist()))
+        yield from zip(shingles(words.hashes(), search.shingle_words).runs(), spans)
 
 
 def _similar_spans(own: np.ndarray, source: np.ndarray, search: Search) -> Iterator[tuple[int, int, int, int, float]]:
@@ -250,17 +281,11 @@ def _verified(texts: DataFrame, candidates: DataFrame, search: Search) -> DataFr
     """The passages within the candidates whose similarity the texts bear out."""
     overhang = search.shingle_words - 1
 
-    def parsed(excerpts: pa.Array, offsets: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        for part in text_slices(excerpts):
-            words = Words(excerpts[part])
-            spans = (own + offset for own, offset in zip(words.spans().runs(), offsets[part].to_pylist()))
-            yield from zip(shingles(words.hashes(), search.shingle_words).runs(), spans)
-
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             passages = []
             pairs = zip(*(batch[name].to_pylist() for name in ("doc_id", "text_hash", "first", "source_doc_id")))
-            sides = parsed(batch["text"], batch["offset"]), parsed(batch["source_text"], batch["source_offset"])
+            sides = (_parsed(batch[f"{side}text"], batch[f"{side}offset"], search) for side in ("", "source_"))
             for (doc_id, text_hash, first, source_id), (own, spans), (source, source_spans) in zip(pairs, *sides):
                 for start, end, source_start, source_end, similarity in _similar_spans(own, source, search):
                     place = first + start, first + end + overhang, spans[start, 0], spans[end + overhang - 1, 1]
@@ -332,3 +357,147 @@ def _verbatim(texts: DataFrame, runs: DataFrame, search: Search) -> DataFrame:
         F.expr("min(source.start) AS source_start"),
         F.expr("max(source.end) AS source_end"),
     ).select(*_PASSAGE, F.lit(1.0).alias("similarity"))
+
+
+def _open_runs(texts: DataFrame, matches: DataFrame, found: DataFrame, search: Search) -> DataFrame:
+    """The matched runs that no found passage contains, each with the ranges of its starts that are `settled`."""
+    starts = f"struct(text_hash, first_word AS first, end_word - {search.min_words} AS last)"
+    # A run does not say which text of its id it is from, so those of a repeated id are judged on their excerpts.
+    repeated_ids = texts.groupBy("doc_id").agg(F.expr("count(*) > 1 AS repeated")).where("repeated")
+    passages = found.groupBy("doc_id").agg(F.expr(f"collect_set({starts}) AS passages"))
+    runs = matches.join(store(passages.join(repeated_ids, "doc_id", "left")), "doc_id", "left")
+    settled = F.expr("filter(coalesce(passages, array()), own -> own.first <= last AND own.last >= first)")
+    contained = "exists(settled, own -> own.first <= first AND own.last >= last)"
+    return store(runs.withColumn("settled", settled).where(f"repeated OR NOT {contained}").select(*_RUN, "settled"))
+
+
+def _tiles(texts: DataFrame, runs: DataFrame, open_runs: DataFrame, search: Search) -> DataFrame:
+    """The excerpts of the open runs and of their signatures' holders, sorted by signature, `tile` and document.
+
+    Both sides are salted, and a tile is a pair of salts, so each open run meets each holder in exactly one tile.
+    A row is a source there if it `holds`, and looks for one if its `settled` is not null.
+    """
+    salts = f"ceil(count(*) / {_TILE_RUNS})"
+    asked = store(open_runs.groupBy("signature").agg(F.expr("max(doc_id) AS latest"), F.expr(f"{salts} AS open_salts")))
+    holders = store(runs.join(broadcast_if_small(asked), "signature").where("doc_id <= latest").drop("latest"))
+    sizes = store(holders.groupBy("signature").agg(F.expr(f"{salts} AS held_salts")))
+    requests = holders.join(broadcast_if_small(sizes), "signature").join(open_runs, list(_RUN), "left")
+    salted = _excerpts(texts, store(requests), search).selectExpr(
+        "*", *(f"pmod(xxhash64(doc_id, first), {side}_salts) AS {side}_salt" for side in ("open", "held"))
+    )
+    as_holder = "transform(sequence(0, open_salts - 1), salt -> salt * held_salts + held_salt)"
+    as_open = "sequence(open_salt * held_salts, (open_salt + 1) * held_salts - 1)"
+    tile = f"explode(if(settled IS NULL, {as_holder}, array_union({as_holder}, {as_open}))) AS tile"
+    roles = "tile % held_salts = held_salt AS holds", "if(tile DIV held_salts = open_salt, settled, NULL) AS settled"
+    tiles = salted.selectExpr("*", tile).selectExpr(
+        "signature", "tile", "doc_id", "first", "text_hash", "offset", "text", *roles
+    )
+    return tiles.repartition("signature", "tile").sortWithinPartitions(tiles.columns[:5])
+
+
+class _Holders:
+    """The distinct excerpts of a tile so far, in document order. A set of them is held as the bits of a number."""
+
+    def __init__(self, search: Search):
+        self._search, self._excerpts, self._seen, self._by_shingle = search, [], set(), {}
+
+    def add(self, row: dict, tokens: np.ndarray, spans: np.ndarray) -> None:
+        if (key := tokens.tobytes()) not in self._seen:
+            self._seen.add(key)
+            bit, by_shingle = 1 << len(self._excerpts), self._by_shingle
+            self._excerpts.append((row, tokens, spans))
+            for shingle in tokens.tolist():
+                by_shingle[shingle] = by_shingle.get(shingle, 0) | bit
+
+    def repeats(self, row: dict, tokens: np.ndarray, spans: np.ndarray) -> Iterator[tuple]:
+        """The pieces that settle the open starts of an excerpt, from the earliest documents that have them."""
+        search, own, overhang = self._search, tokens.tolist(), self._search.shingle_words - 1
+        first, starts = row["first"], set(range(len(own) - search.width + 1))
+        for known in row["settled"]:
+            if known["text_hash"] == row["text_hash"]:
+                starts = {at for at in starts if not known["first"] <= first + at <= known["last"]}
+
+        # A span begins and ends on shared shingles, which rules out all holders of a shorter fragment at once.
+        holders = [self._by_shingle.get(shingle, 0) for shingle in own]
+        up_to = list(accumulate(holders[: len(own) - search.width + 1], or_))
+        from_on = list(accumulate(reversed(holders[search.width - 1 :]), or_))[::-1]
+        around = {at: both for at in starts if (both := up_to[at] & from_on[at])}
+        untried = reduce(or_, around.values(), 0)
+        # Counting for all holders together costs about as much as trying two of them.
+        if untried.bit_count() > 2:
+            unseen = dict(zip(own, holders))
+            lacking = _lacking_too_many([untried & ~unseen.pop(shingle, untried) for shingle in own], search)
+            around = {at: near for at, both in around.items() if (near := both & ~lacking[at])}
+            untried = reduce(or_, around.values(), 0)
+        while untried:
+            bit = untried & -untried
+            source, source_tokens, source_spans = self._excerpts[bit.bit_length() - 1]
+            if source["doc_id"] == row["doc_id"]:
+                return
+            untried ^= bit
+            possible = sorted(at for at, both in around.items() if both & bit)
+            for start, end, source_start, source_end, similarity in _covering(tokens, source_tokens, possible, search):
+                place = first + start, first + end + overhang, spans[start, 0], spans[end + overhang - 1, 1]
+                origin = source["doc_id"], source_spans[source_start, 0], source_spans[source_end + overhang - 1, 1]
+                source_run = source["first"], source["first"] + len(source_tokens) - search.width
+                run = first, first + len(own) - search.width
+                yield row["doc_id"], row["text_hash"], *place, *origin, *run, *source_run, similarity
+                around = {at: both for at, both in around.items() if not start <= at <= end - search.width}
+                untried &= reduce(or_, around.values(), 0)
+
+
+def _lacking_too_many(missing: list[int], search: Search) -> list[int]:
+    """For each shortest passage, the holders that cannot reach the threshold, given those `missing` each shingle.
+
+    Every holder has an allowance of missing shingles, held as one bit in each of `digits`. The last is its sign.
+    """
+    allowance = sum(shared / search.width >= search.threshold for shared in range(search.width))
+    digits, overdrawn = [-(allowance >> place & 1) for place in range(search.width.bit_length() + 1)], []
+    for borrow, carry in zip(missing, [0] * search.width + missing):
+        for place, digit in enumerate(digits):
+            digit ^= borrow
+            digits[place], borrow, carry = digit ^ carry, borrow & digit, carry & digit
+        overdrawn.append(digits[-1])
+    return overdrawn[search.width - 1 :]
+
+
+def _covering(
+    own: np.ndarray, source: np.ndarray, starts: list[int], search: Search
+) -> Iterator[tuple[int, int, int, int, float]]:
+    """Similar spans that contain the shortest passages at these starts, first from all of `own` and then one by one."""
+    ours, theirs = own.tolist(), set(source.tolist())
+    passages = ((at, set(ours[at : at + search.width])) for at in starts)
+    pending = {at for at, passage in passages if len(passage & theirs) / len(passage) >= search.threshold}
+    for low, high in [(0, len(own)), *((at, at + search.width) for at in sorted(pending))]:
+        if pending.isdisjoint(range(low, high - search.width + 1)):
+            continue
+        for start, end, *rest in _similar_spans(own[low:high], source, search):
+            if contained := pending.intersection(range(low + start, low + end - search.width + 1)):
+                pending -= contained
+                yield low + start, low + end, *rest
+
+
+def _from_other_holders(texts: DataFrame, runs: DataFrame, open_runs: DataFrame, search: Search) -> DataFrame:
+    """The passages in the open runs that any earlier holder of their signature bears out, each with both runs."""
+    names = [*_PASSAGE, "first", "last", "source_first", "source_last"]
+
+    def excerpts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, tuple[np.ndarray, np.ndarray]]]:
+        for batch in small_batches(batches):
+            yield from zip(batch.drop_columns(["text"]).to_pylist(), _parsed(batch["text"], batch["offset"], search))
+
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for _, tile in groupby(excerpts(batches), lambda excerpt: (excerpt[0]["signature"], excerpt[0]["tile"])):
+            holders = _Holders(search)
+            for row, parsed in tile:
+                if row["settled"] is not None:
+                    yield from holders.repeats(row, *parsed)
+                if row["holds"]:
+                    holders.add(row, *parsed)
+
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = pieces(batches)
+        while some := list(islice(found, _BATCH_ROWS)):
+            yield pa.record_batch(list(map(np.array, zip(*some))), names=[*names, "similarity"])
+
+    schema = ", ".join(f"{name} long" for name in names) + ", similarity double"
+    return store(_tiles(texts, runs, open_runs, search).mapInArrow(verify, schema))

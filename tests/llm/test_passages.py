@@ -88,6 +88,54 @@ def test_a_verbatim_repeat_is_found_even_if_earlier_fragments_hold_all_its_signa
     assert_sound_and_complete(rows, repeats)
 
 
+def near_repeats(rows):
+    """By brute force, the fifty words that begin and end like those of an earlier document and are similar enough."""
+    earlier, found = defaultdict(list), []
+    for doc_id, text in sorted(rows):
+        own = list(re.finditer(r"\S+", text))
+        for first, last in zip(own, own[49:]):
+            passage = text[first.start() : last.end()]
+            ours, others = shingle_set(passage), earlier[(*passage.split()[:5], *passage.split()[-5:])]
+            if any(other < doc_id and len(ours & theirs) / len(ours | theirs) >= 0.8 for other, theirs in others):
+                found.append((doc_id, first.start(), last.end()))
+            others.append((doc_id, ours))
+    return found
+
+
+@pytest.mark.parametrize("tile_runs", [1000, 2])
+def test_near_repeats_behind_earlier_fragments_equal_brute_force(spark, monkeypatch, tile_runs):
+    monkeypatch.setattr("pledgeline.llm.passages._TILE_RUNS", tile_runs, raising=False)
+    random, texts, expected = Random(16), [], []
+    for _ in range(10):
+        passage = words(random, 60)
+        copies = [[*passage[:30], word, *passage[31:]] for word in (passage[30], "one", "other", "third")]
+        fragments = [passage[at : at + 49] for at in (0, 4, 8, 11) * 2]
+        texts += [" ".join(words(random, 20) + own + words(random, 20)) for own in fragments + copies]
+        expected += [(len(texts) - later, 60) for later in (3, 2, 1)]
+    rows = list(enumerate(texts))
+    # With so many signatures every similar pair shares one, so only a holder that is passed over can lose it.
+    repeats = find_repeats(documents(spark, rows), Search(signatures=12)).collect()
+    assert_sound_and_complete(rows, repeats)
+    wanted = near_repeats(rows)
+    assert {repeat.doc_id for repeat in repeats} == {doc_id for doc_id, _, _ in wanted}
+    for doc_id, start, end in wanted:
+        assert any(r.doc_id == doc_id and r.start <= start and end <= r.end for r in repeats)
+    assert sorted((repeat.doc_id, repeat.words) for repeat in repeats) == expected
+
+
+def test_earlier_fragments_hide_no_near_repeat(spark):
+    random, fragments, pairs = Random(17), [], []
+    for _ in range(100):
+        passage = words(random, 60)
+        fragments += [" ".join(words(random, 20) + own + words(random, 20)) for own in (passage[:49], passage[11:])]
+        pairs += [" ".join(passage), " ".join([*passage[:30], "other", *passage[31:]])]
+    alone, behind = (
+        {repeat.doc_id for repeat in find_repeats(documents(spark, enumerate(before + pairs, -len(before)))).collect()}
+        for before in ([], fragments)
+    )
+    assert len(behind) == len(alone) >= 97 and behind == alone
+
+
 def test_sample_documents_against_brute_force(spark, sample_data):
     stored = pq.read_table(sample_data / "sf0.01" / "documents.parquet")
     rows = zip(stored["doc_id"].to_pylist(), stored["text"].to_pylist())
