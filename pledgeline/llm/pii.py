@@ -50,14 +50,16 @@ def first_letters(term: Column) -> Column:
 class Policy:
     """When a term counts as revealing, and what may stand in for it.
 
-    A term must disclose at least `max_disclosure`, and occur `min_occurrences` times in the distinct texts that
-    hold the entity: seen once, every misspelling would seem to identify its author. `generalise` maps a
-    lower-case term to a broader one, for example through a taxonomy, or to null if there is none.
+    A term must disclose at least `max_disclosure`. Fewer than `min_occurrences` in the distinct texts that hold
+    the entity are slight evidence, so the estimate is then smoothed, as if the term were also in `prior_docs`
+    documents drawn at random. A unique name beside a unique address still counts from about 250 documents on.
+    `generalise` maps a lower-case term to a broader one, for example through a taxonomy, or to null if there is none.
     """
 
     max_disclosure: float = 0.8
     min_occurrences: int = 2
     generalise: Callable[[Column], Column] = first_letters
+    prior_docs: float = 2.0
 
 
 def find_personal_data(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
@@ -218,7 +220,6 @@ def _revealing_notions(texts: DataFrame, prose: DataFrame, mentions: DataFrame,
         .select("subject", "subject_docs", "copies", F.inline_outer(occurrences).alias("notion", "first"))
         .groupBy("subject", "subject_docs", "notion")
         .agg(F.expr("sum(if(first, copies, 0)) AS joint_docs"), F.expr("count(*) AS occurrences"))
-        .where(F.col("occurrences") >= policy.min_occurrences)
     )
     wanted = broadcast_if_small(store(together.select("notion").distinct()))
     held = F.array_distinct(_notions(F.array_distinct(_terms()), policy))
@@ -226,8 +227,10 @@ def _revealing_notions(texts: DataFrame, prose: DataFrame, mentions: DataFrame,
     holders = everywhere.join(wanted, "notion", "semi").groupBy("notion")
     frequencies = store(holders.agg(F.expr("count(*) AS notion_docs")))
 
-    information = -F.log(F.col("subject_docs") / max(texts.count(), 1))
-    mutual_information = F.log(F.col("joint_docs") / F.col("notion_docs")) + information
+    share = F.col("subject_docs") / max(texts.count(), 1)
+    prior = F.when(F.col("occurrences") < policy.min_occurrences, policy.prior_docs).otherwise(0)
+    information = -F.log(share)
+    mutual_information = F.log((F.col("joint_docs") + prior * share) / (F.col("notion_docs") + prior)) + information
     disclosing = F.try_divide(mutual_information, information) >= policy.max_disclosure
     return together.join(frequencies, "notion").where(disclosing).select("subject", "notion")
 

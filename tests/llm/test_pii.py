@@ -99,5 +99,12 @@ def test_the_threshold_and_the_generalisation_are_the_callers(corpus):
     ]
 
 
+@pytest.mark.parametrize("copies", [1, 50])
+def test_a_person_who_is_named_once_is_hidden(spark, copies):
+    others = [f"Write to the market, stall {n}" for n in range(1000)]
+    cleaned = sanitise(documents(spark, enumerate([*others, *["Write to Quillfeather: jo@example.org"] * copies])))
+    assert_same_rows(cleaned.select("doc_id", "text"), enumerate([*others, *["Write to [REMOVED]: [EMAIL]"] * copies]))
+
+
 def test_an_empty_table_stays_empty(spark):
     assert sanitise(documents(spark, [])).collect() == []
