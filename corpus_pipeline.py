@@ -15,7 +15,7 @@ from pledgeline.llm.steps import read, store
 from pledgeline.llm.toxicity import drop_toxic, fit_toxicity
 
 # No document is repeated, which would undo the deduplication. So the scarcest domain limits the budget.
-MIXTURE = Mixture(TARGET_WEIGHTS, budget=0.55, max_rate=1.0)
+MIXTURE = Mixture(TARGET_WEIGHTS, budget=None, max_rate=1.0)
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -38,17 +38,26 @@ class Mixture:
     """What to aim for: `budget` times the corpus's tokens, shared out by `weights`, no document over `max_rate`.
 
     A domain without a weight is not wanted. Weights of domains that the classifier does not know are shared
-    among the others, and if it knows none of them the corpus keeps its proportions.
+    among the others, and if it knows none of them the corpus keeps its proportions. A `budget` of None is the
+    largest that the scarcest wanted domain can fill at `max_rate`; a domain without any tokens sets no limit.
     """
 
     weights: Mapping[str, float]
-    budget: float = 1.0
+    budget: float | None = 1.0
     max_rate: float = 4.0
 
     def __post_init__(self):
-        if min([self.budget, self.max_rate, *self.weights.values()]) < 0:
+        if min([self.budget or 0, self.max_rate, *self.weights.values()]) < 0:
             raise ValueError("weights, budget and max_rate cannot be negative")
 
+    def with_budget(self, domains: tuple[str, ...], available: np.ndarray) -> "Mixture":
+        """This mixture, with an open budget derived from the `available` tokens of the domains."""
+        if self.budget is not None:
+            return self
+        whole = replace(self, budget=1.0).targets(domains, available)
+        limiting = (whole > 0) & (available > 0)
+        return replace(self, budget=self.max_rate * float(min(available[limiting] / whole[limiting], default=1.0)))
+
     def targets(self, domains: tuple[str, ...], available: np.ndarray) -> np.ndarray:
         wanted = np.array([self.weights.get(domain, 0.0) for domain in domains])
         return self.budget * (wanted / wanted.sum() * available.sum() if wanted.any() else available)
@@ -149,6 +158,7 @@ def fit_rates(
         return np.array([total or 0.0 for total in sums])
 
     available = totals(F.lit(1.0))
+    mixture = mixture.with_budget(domains, available)
     targets = mixture.targets(domains, available)
     rates = Rates(mixture, available, targets, min(mixture.budget, mixture.max_rate) * available)
     before, streak, near = rates.expected, 0, tolerance * targets.sum()

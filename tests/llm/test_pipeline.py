@@ -2,8 +2,10 @@
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
+from pledgeline.llm.mixing import fit_rates
 from pledgeline.llm.steps import read
 from pledgeline.llm.toxicity import TOXIC_FROM, fit_toxicity
 from tests.llm.test_jaccard_join import brute_force_classes
@@ -50,6 +52,20 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, sample_data, tmp_pa
     assert count_gapless_sequences(packed, 2048) < len(mixed)
 
 
+@pytest.mark.parametrize(
+    ("available", "kept"),
+    [
+        ({"en": 450, "de": 180, "fr": 180, "es": 140, "low_quality": 50}, [450, 180, 180, 140, 50]),
+        ({"en": 562, "de": 180, "fr": 180, "es": 28, "low_quality": 50}, [90, 36, 36, 28, 10]),
+        ({"unlabelled": 1000}, [1000]),
+    ],
+)
+def test_mixing_keeps_as_much_as_the_scarcest_domain_allows(spark, available, kept):
+    rows = [((tokens, [float(other == domain) for other in available]),) for domain, tokens in available.items()]
+    profiles = spark.createDataFrame(rows, "profile struct<tokens: long, posterior: array<double>>").coalesce(1)
+    assert fit_rates(profiles, tuple(available), corpus_pipeline.MIXTURE).expected == pytest.approx(kept, abs=0.5)
+
+
 def test_an_empty_corpus_gives_an_empty_plan(spark, sample_data, tmp_path):
     for name in ("documents.parquet", "labels.parquet"):
         pq.write_table(pq.read_table(sample_data / "sf0.001" / name)[:0], tmp_path / name)
