@@ -20,9 +20,7 @@ part. Rows with the same id are one document and never each other's source.
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from functools import reduce
-from itertools import accumulate, groupby, islice
-from operator import or_
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +30,17 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from pledgeline.llm.spans import replace_spans
 from pledgeline.llm.steps import ORDER_SENSITIVE, broadcast_if_small, look_up, read, store, texts_of
-from pledgeline.llm.words import Ragged, Words, combine, distinct, run_starts, shingles, small_batches, text_slices
+from pledgeline.llm.words import (
+    Ragged,
+    Words,
+    combine,
+    distinct,
+    ranges,
+    run_starts,
+    shingles,
+    small_batches,
+    text_slices,
+)
 
 # Multiplying by these scatters 32-bit positions and gathers them again.
 _SCATTER = 0x9E3779B1
@@ -42,13 +50,20 @@ _LOW = (1 << 32) - 1
 # A signature's low bits are its number among the signatures of a passage.
 _MAX_SIGNATURES = 16
 
-# About so many holders of one signature meet so many of its open runs at a time. More are dealt over several tiles.
+# Up to so many holders of one signature meet so many of its open runs in one tile. More are dealt over several.
+# Their sides grow with the root of the count, by a bounded factor, so that fewer copies of each excerpt are shuffled.
 _TILE_RUNS = 1000
+_MAX_TILE_GROWTH = 16
 _BATCH_ROWS = 10_000
 
+# So many pairs of a holder and one shingle of an open run are weighed at a time.
+_BLOCK_CELLS = 1 << 16
+_ROUNDING = 1e-3
+
 _RUN = ("signature", "doc_id", "first", "last")
 _ORIGIN = ("source_doc_id", "source_start", "source_end")
 _PASSAGE = ("doc_id", "text_hash", "first_word", "end_word", "start", "end", *_ORIGIN)
+_PIECE = (*_PASSAGE, "first", "last", "source_first", "source_last")
 
 
 @dataclass(frozen=True)
@@ -215,6 +230,11 @@ def _candidates(matches: DataFrame, search: Search) -> DataFrame:
     return store(spans.where(F.col("depth") >= search.min_shared).drop("stretch", "depth"))
 
 
+def _list_owners(lists: pa.ListArray) -> np.ndarray:
+    """The row that each element of the lists is in."""
+    return np.repeat(np.arange(len(lists)), lists.value_lengths().fill_null(0).to_numpy())
+
+
 def _excerpts(texts: DataFrame, requests: DataFrame, search: Search) -> DataFrame:
     """The `text`, and its `offset` in the document, of the passages that start from word `first` to word `last`.
 
@@ -225,16 +245,17 @@ def _excerpts(texts: DataFrame, requests: DataFrame, search: Search) -> DataFram
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            excerpts = []
-            for row, spans in zip(batch.to_pylist(), Words(batch["text"]).spans().runs()):
-                for request in row.pop("requests"):
-                    words = spans[request["first"] : request["last"] + search.min_words]
-                    if len(words) >= search.min_words:
-                        start, end = int(words[0, 0]), int(words[-1, 1])
-                        named = {"doc_id": row["doc_id"], **request, "text_hash": row["text_hash"]}
-                        excerpts.append(named | {"offset": start, "text": row["text"][start:end]})
-            if excerpts:
-                yield pa.RecordBatch.from_pylist(excerpts, arrow_schema)
+            spans, asked = Words(batch["text"]).spans(), pa.RecordBatch.from_struct_array(batch["requests"].flatten())
+            owners = _list_owners(batch["requests"])
+            firsts, lasts = (spans.bounds[owners] + asked[name].to_numpy() for name in ("first", "last"))
+            ends = np.minimum(lasts + search.min_words, spans.bounds[owners + 1])
+            if len(whole := np.flatnonzero(ends - firsts >= search.min_words)):
+                owners, starts, ends = owners[whole], spans.values[firsts[whole], 0], spans.values[ends[whole] - 1, 1]
+                documents, places = batch["text"].to_pylist(), zip(owners.tolist(), starts.tolist(), ends.tolist())
+                columns = {name: asked[name].take(whole) for name in asked.schema.names}
+                columns |= {name: batch[name].take(owners) for name in ("doc_id", "text_hash")}
+                columns |= {"offset": starts, "text": [documents[owner][start:end] for owner, start, end in places]}
+                yield pa.RecordBatch.from_pydict(columns, arrow_schema)
 
     # The distinct requests of a document are bounded by its length, however many others quote it.
     listed = F.collect_set(F.struct(*requests.drop("doc_id").columns))
@@ -377,7 +398,7 @@ def _tiles(texts: DataFrame, runs: DataFrame, open_runs: DataFrame, search: Sear
     Both sides are salted, and a tile is a pair of salts, so each open run meets each holder in exactly one tile.
     A row is a source there if it `holds`, and looks for one if its `settled` is not null.
     """
-    salts = f"ceil(count(*) / {_TILE_RUNS})"
+    salts = f"ceil(greatest(sqrt(count(*) / {_TILE_RUNS}), count(*) / {_TILE_RUNS * _MAX_TILE_GROWTH}))"
     asked = store(open_runs.groupBy("signature").agg(F.expr("max(doc_id) AS latest"), F.expr(f"{salts} AS open_salts")))
     holders = store(runs.join(broadcast_if_small(asked), "signature").where("doc_id <= latest").drop("latest"))
     sizes = store(holders.groupBy("signature").agg(F.expr(f"{salts} AS held_salts")))
@@ -395,79 +416,144 @@ def _tiles(texts: DataFrame, runs: DataFrame, open_runs: DataFrame, search: Sear
     return tiles.repartition("signature", "tile").sortWithinPartitions(tiles.columns[:5])
 
 
-class _Holders:
-    """The distinct excerpts of a tile so far, in document order. A set of them is held as the bits of a number."""
-
-    def __init__(self, search: Search):
-        self._search, self._excerpts, self._seen, self._by_shingle = search, [], set(), {}
-
-    def add(self, row: dict, tokens: np.ndarray, spans: np.ndarray) -> None:
-        if (key := tokens.tobytes()) not in self._seen:
-            self._seen.add(key)
-            bit, by_shingle = 1 << len(self._excerpts), self._by_shingle
-            self._excerpts.append((row, tokens, spans))
-            for shingle in tokens.tolist():
-                by_shingle[shingle] = by_shingle.get(shingle, 0) | bit
-
-    def repeats(self, row: dict, tokens: np.ndarray, spans: np.ndarray) -> Iterator[tuple]:
-        """The pieces that settle the open starts of an excerpt, from the earliest documents that have them."""
-        search, own, overhang = self._search, tokens.tolist(), self._search.shingle_words - 1
-        first, starts = row["first"], set(range(len(own) - search.width + 1))
-        for known in row["settled"]:
-            if known["text_hash"] == row["text_hash"]:
-                starts = {at for at in starts if not known["first"] <= first + at <= known["last"]}
-
-        # A span begins and ends on shared shingles, which rules out all holders of a shorter fragment at once.
-        holders = [self._by_shingle.get(shingle, 0) for shingle in own]
-        up_to = list(accumulate(holders[: len(own) - search.width + 1], or_))
-        from_on = list(accumulate(reversed(holders[search.width - 1 :]), or_))[::-1]
-        around = {at: both for at in starts if (both := up_to[at] & from_on[at])}
-        untried = reduce(or_, around.values(), 0)
-        # Counting for all holders together costs about as much as trying two of them.
-        if untried.bit_count() > 2:
-            unseen = dict(zip(own, holders))
-            lacking = _lacking_too_many([untried & ~unseen.pop(shingle, untried) for shingle in own], search)
-            around = {at: near for at, both in around.items() if (near := both & ~lacking[at])}
-            untried = reduce(or_, around.values(), 0)
-        while untried:
-            bit = untried & -untried
-            source, source_tokens, source_spans = self._excerpts[bit.bit_length() - 1]
-            if source["doc_id"] == row["doc_id"]:
-                return
-            untried ^= bit
-            possible = sorted(at for at, both in around.items() if both & bit)
-            for start, end, source_start, source_end, similarity in _covering(tokens, source_tokens, possible, search):
-                place = first + start, first + end + overhang, spans[start, 0], spans[end + overhang - 1, 1]
-                origin = source["doc_id"], source_spans[source_start, 0], source_spans[source_end + overhang - 1, 1]
-                source_run = source["first"], source["first"] + len(source_tokens) - search.width
-                run = first, first + len(own) - search.width
-                yield row["doc_id"], row["text_hash"], *place, *origin, *run, *source_run, similarity
-                around = {at: both for at, both in around.items() if not start <= at <= end - search.width}
-                untried &= reduce(or_, around.values(), 0)
-
-
-def _lacking_too_many(missing: list[int], search: Search) -> list[int]:
-    """For each shortest passage, the holders that cannot reach the threshold, given those `missing` each shingle.
-
-    Every holder has an allowance of missing shingles, held as one bit in each of `digits`. The last is its sign.
+def _tile_starts(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+    return run_starts(rows["signature"].to_numpy()) | run_starts(rows["tile"].to_numpy())
+
+
+def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The same rows in small tables that cut no tile."""
+    held = []
+    for batch in small_batches(batches):
+        rows = pa.Table.from_batches([*held, batch])
+        if last := int(np.flatnonzero(_tile_starts(rows))[-1]):
+            yield rows[:last]
+        held = rows[last:].to_batches()
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+class _TileIndex:
+    """The excerpts of some whole tiles, with a list of the distinct holders of each shingle in each tile.
+
+    The shingles of all excerpts lie in one flat array. A shortest passage is known by its start in there.
     """
-    allowance = sum(shared / search.width >= search.threshold for shared in range(search.width))
-    digits, overdrawn = [-(allowance >> place & 1) for place in range(search.width.bit_length() + 1)], []
-    for borrow, carry in zip(missing, [0] * search.width + missing):
-        for place, digit in enumerate(digits):
-            digit ^= borrow
-            digits[place], borrow, carry = digit ^ carry, borrow & digit, carry & digit
-        overdrawn.append(digits[-1])
-    return overdrawn[search.width - 1 :]
+
+    def __init__(self, rows: pa.Table, search: Search):
+        self._rows, self._search, texts = rows, search, rows["text"]
+        parts = [shingles(Words(texts[part]).hashes(), search.shingle_words) for part in text_slices(texts)]
+        tokens = Ragged.of_sizes(*map(np.concatenate, zip(*((part.values, part.sizes) for part in parts))))
+        owners, numbers, new_tile = tokens.owners, np.arange(len(rows)), _tile_starts(rows)
+        tile_starts = np.maximum.accumulate(numbers * new_tile)
+        document_starts = np.maximum.accumulate(numbers * (new_tile | run_starts(rows["doc_id"].to_numpy())))
+
+        # Of equal excerpts only the first is a holder. A row's earlier holders are those from `_lows` to `_highs`.
+        places = (np.arange(len(owners)) - tokens.bounds[owners]).view(np.uint64)
+        prints = np.add.reduceat(combine(tokens.values, places), tokens.bounds[:-1]) + tile_starts.view(np.uint64)
+        holding = np.flatnonzero(rows["holds"].to_numpy())
+        self._tokens, self._holders = tokens, np.sort(holding[np.unique(prints[holding], return_index=True)[1]])
+        self._lows, self._highs = np.searchsorted(self._holders, [tile_starts, document_starts])
+        holder_numbers = np.full(len(rows), len(rows))
+        holder_numbers[self._holders] = np.arange(len(self._holders))
+
+        used = np.flatnonzero(((holder_numbers < len(rows)) | rows["settled"].is_valid().to_numpy())[owners])
+        order = used[np.argsort(tokens.values[used], kind="stable")]
+        new_shingle = run_starts(tokens.values[order]) | run_starts(tile_starts[owners[order]])
+        fresh, holders = new_shingle | run_starts(owners[order]), holder_numbers[owners[order]]
+        # A shingle enters and leaves a sliding passage only where no equal one is near.
+        apart = fresh | (np.diff(order, prepend=0) >= search.width)
+        self._fresh, self._enters, self._leaves, earlier = np.zeros((4, len(owners)), bool)
+        self._fresh[order], self._enters[order], self._leaves[order] = fresh, apart, np.roll(apart, -1)
+        lists, listed = np.cumsum(new_shingle) - 1, fresh & (holders < len(rows))
+        self._keys = np.zeros(len(owners), np.int64)
+        self._keys[order] = lists << 32
+        self._entries, self._ranks = (lists << 32 | holders)[listed], np.cumsum(self._fresh)[order[listed]]
+        self._repeats_none = np.logical_and.reduceat(self._fresh, tokens.bounds[:-1])
+        self._sizes = np.maximum(self._count_distinct(np.ones(len(owners), bool), slice(None)), 1)
+
+        earliest = np.minimum.reduceat(holders, np.flatnonzero(new_shingle))
+        earlier[order] = earliest[lists] < self._highs[owners[order]]
+        self._open = self._open_starts(earlier, owners)
+
+    def repeats(self) -> Iterator[tuple[int, int, int, int, int, int, float]]:
+        """The spans that settle open starts, from the earliest holders: both rows, both spans and their similarity."""
+        values, bounds, width = self._tokens.values, self._tokens.bounds.tolist(), self._search.width
+        for row in np.flatnonzero(np.logical_or.reduceat(self._open, bounds[:-1])).tolist():
+            own = slice(bounds[row], bounds[row + 1])
+            starts, block = self._open[own][: 1 - width], max(_BLOCK_CELLS // (own.stop - own.start), 1)
+            tried = set()
+            for low in range(self._lows[row], self._highs[row], block):
+                for source, allowed in self._possible(own, starts, low, min(low + block, self._highs[row]), tried):
+                    if pending := (allowed & starts).nonzero()[0].tolist():
+                        theirs = values[bounds[source] : bounds[source + 1]]
+                        for start, end, *rest in _covering(values[own], theirs, set(pending), self._search):
+                            starts[start : end - width + 1] = False
+                            yield row, source, start, end, *rest
+                    if not starts.any():
+                        break
+                if not starts.any():
+                    break
+
+    def _count_distinct(self, marked: np.ndarray, own: slice) -> np.ndarray:
+        """For each shortest passage among the shingles `own`, how many of its distinct ones are marked."""
+        width = self._search.width
+        gone = marked[..., : 1 - width] & self._leaves[own][: 1 - width]
+        return (marked & self._enters[own]).cumsum(-1)[..., width - 1 :] - gone.cumsum(-1) + gone
+
+    def _open_starts(self, earlier: np.ndarray, owners: np.ndarray) -> np.ndarray:
+        """Marks the unsettled starts, but for those that even all `earlier` shingles together cannot bear out."""
+        rows, bounds, width = self._rows, self._tokens.bounds, self._search.width
+        settled, counts = rows["settled"].combine_chunks(), self._tokens.sizes - width + 1
+        is_open = np.zeros(len(owners), bool)
+        is_open[ranges(bounds[:-1], counts * settled.is_valid().to_numpy(zero_copy_only=False))] = True
+        known, row = settled.flatten(), _list_owners(settled)
+        first, last = (known.field(name).to_numpy() - rows["first"].to_numpy()[row] for name in ("first", "last"))
+        low, high = np.clip([first, last + 1], 0, counts[row])
+        same_text = known.field("text_hash").to_numpy() == rows["text_hash"].to_numpy()[row]
+        is_open[ranges(bounds[row] + low, (high - low) * same_text)] = False
+
+        at, before = np.flatnonzero(is_open), np.append(0, np.cumsum(earlier))
+        enough = self._count_distinct(earlier, slice(None))[at] / self._sizes[at] >= self._search.threshold
+        # A span begins and ends on shared shingles.
+        begins = before[at + 1] > before[bounds[owners[at]]]
+        ends = before[bounds[owners[at] + 1]] > before[at + width - 1]
+        is_open[at] = enough & begins & ends
+        return is_open
+
+    def _possible(
+        self, own: slice, starts: np.ndarray, low: int, high: int, tried: set[bytes | int]
+    ) -> Iterator[tuple[int, np.ndarray]]:
+        """The rows of the holders from `low` to `high` that may bear out open starts of an excerpt, and which ones."""
+        keys, threshold, width = self._keys[own], self._search.threshold, self._search.width
+        firsts = self._entries.searchsorted(keys + low)
+        counts = self._entries.searchsorted(keys + high) - firsts
+        met, ranks = ranges(firsts, counts), np.zeros((high - low, len(keys)), np.int64)
+        ranks[(self._entries[met] & _LOW) - low, np.arange(len(keys)).repeat(counts)] = self._ranks[met]
+        shared = ranks > 0
+        possible = starts & (self._count_distinct(shared, own) / self._sizes[own][: len(starts)] >= threshold)
+        near = possible.any(1).nonzero()[0]
+        shared, ranks = shared[near], ranks[near]
+
+        # The union of a span holds its own unshared shingles, and all that the source first has between the span's
+        # ends, which their ranks count. So the shared ones beyond the threshold are at most a difference of two
+        # running sums, and the best span around every start follows from a running minimum and maximum.
+        surplus = np.where(shared, 1, -threshold * self._fresh[own]).cumsum(1) - threshold * ranks
+        begin = np.minimum.accumulate(np.where(shared, surplus, np.inf)[:, : len(starts)], 1)
+        end = np.maximum.accumulate(np.where(shared, surplus, -np.inf)[:, : width - 2 : -1], 1)[:, ::-1]
+        possible = possible[near] & (end - begin >= threshold - 1 - _ROUNDING)
+
+        # Holders that have the same shingles at the same distances fare alike, unless they repeat a shingle.
+        layouts = np.where(shared, ranks - ranks.max(1, keepdims=True), 1)
+        for place in possible.any(1).nonzero()[0].tolist():
+            source = int(self._holders[low + near[place]])
+            if (layout := layouts[place].tobytes() if self._repeats_none[source] else source) not in tried:
+                tried.add(layout)
+                yield source, possible[place]
 
 
 def _covering(
-    own: np.ndarray, source: np.ndarray, starts: list[int], search: Search
+    own: np.ndarray, source: np.ndarray, pending: set[int], search: Search
 ) -> Iterator[tuple[int, int, int, int, float]]:
     """Similar spans that contain the shortest passages at these starts, first from all of `own` and then one by one."""
-    ours, theirs = own.tolist(), set(source.tolist())
-    passages = ((at, set(ours[at : at + search.width])) for at in starts)
-    pending = {at for at, passage in passages if len(passage & theirs) / len(passage) >= search.threshold}
     for low, high in [(0, len(own)), *((at, at + search.width) for at in sorted(pending))]:
         if pending.isdisjoint(range(low, high - search.width + 1)):
             continue
@@ -477,27 +563,36 @@ def _covering(
                 yield low + start, low + end, *rest
 
 
-def _from_other_holders(texts: DataFrame, runs: DataFrame, open_runs: DataFrame, search: Search) -> DataFrame:
-    """The passages in the open runs that any earlier holder of their signature bears out, each with both runs."""
-    names = [*_PASSAGE, "first", "last", "source_first", "source_last"]
+def _pieces(rows: pa.Table, search: Search) -> Iterator[pa.RecordBatch]:
+    """The passages that settle the open runs of some whole tiles, each with both runs."""
+    overhang = search.shingle_words - 1
+
+    def located(chosen: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> dict[str, np.ndarray]:
+        numbers, owners = np.unique(chosen, return_inverse=True)
+        spans = Words(rows["text"].take(numbers)).spans()
+        row = {name: rows[name].to_numpy()[chosen] for name in ("doc_id", "text_hash", "first", "offset")}
+        return row | {
+            "last": row["first"] + spans.sizes[owners] - search.min_words,
+            "first_word": row["first"] + starts,
+            "end_word": row["first"] + ends + overhang,
+            "start": row["offset"] + spans.values[spans.bounds[owners] + starts, 0],
+            "end": row["offset"] + spans.values[spans.bounds[owners] + ends + overhang - 1, 1],
+        }
+
+    found = _TileIndex(rows, search).repeats()
+    while some := list(islice(found, _BATCH_ROWS)):
+        own, source, start, end, source_start, source_end, similarity = map(np.array, zip(*some))
+        columns = located(own, start, end) | {"similarity": similarity}
+        columns |= {f"source_{name}": values for name, values in located(source, source_start, source_end).items()}
+        yield pa.record_batch({name: columns[name] for name in (*_PIECE, "similarity")})
 
-    def excerpts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, tuple[np.ndarray, np.ndarray]]]:
-        for batch in small_batches(batches):
-            yield from zip(batch.drop_columns(["text"]).to_pylist(), _parsed(batch["text"], batch["offset"], search))
 
-    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for _, tile in groupby(excerpts(batches), lambda excerpt: (excerpt[0]["signature"], excerpt[0]["tile"])):
-            holders = _Holders(search)
-            for row, parsed in tile:
-                if row["settled"] is not None:
-                    yield from holders.repeats(row, *parsed)
-                if row["holds"]:
-                    holders.add(row, *parsed)
+def _from_other_holders(texts: DataFrame, runs: DataFrame, open_runs: DataFrame, search: Search) -> DataFrame:
+    """The passages in the open runs that any earlier holder of their signature bears out, each with both runs."""
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = pieces(batches)
-        while some := list(islice(found, _BATCH_ROWS)):
-            yield pa.record_batch(list(map(np.array, zip(*some))), names=[*names, "similarity"])
+        for rows in _whole_tiles(batches):
+            yield from _pieces(rows, search)
 
-    schema = ", ".join(f"{name} long" for name in names) + ", similarity double"
+    schema = ", ".join(f"{name} long" for name in _PIECE) + ", similarity double"
     return store(_tiles(texts, runs, open_runs, search).mapInArrow(verify, schema))

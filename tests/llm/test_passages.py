@@ -1,11 +1,15 @@
 import re
 from collections import defaultdict
 from random import Random
+from types import SimpleNamespace
+from unittest.mock import Mock
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from pledgeline.llm import passages
 from pledgeline.llm.passages import Search, compact_windows, find_repeats, remove_repeats, repeated_passages
 from pledgeline.llm.words import Ragged, mix
 from tests.llm.support import documents, prose, words
@@ -178,3 +182,34 @@ def test_the_shortest_near_repeats_at_the_threshold_are_nearly_all_found(spark,
     repeats = find_repeats(documents(spark, rows)).collect()
     assert_sound_and_complete(rows, repeats)
     assert len({repeat.doc_id for repeat in repeats}) >= 970
+
+
+@pytest.mark.parametrize("batch_rows", [1000, 7])
+def test_holders_under_the_threshold_are_not_compared_one_by_one(monkeypatch, batch_rows):
+    # With four neighbouring words changed, texts share 38 of their 46 shingles but have a similarity of only 38/54.
+    random = Random(18)
+    passage = words(random, 50)
+    texts = [[*passage[:20], *words(random, 4), *passage[24:]] for _ in range(200)]
+    texts.append([*texts[150][:21], "other", *texts[150][22:]])
+    unrelated = [{"text_hash": -1, "first": 0, "last": 0}]
+    run = {"signature": 1, "tile": 0, "first": 0, "offset": 0, "holds": True, "settled": unrelated}
+    tile = pa.Table.from_pylist([run | {"doc_id": n, "text_hash": n, "text": " ".join(t)} for n, t in enumerate(texts)])
+    in_this_process = SimpleNamespace(mapInArrow=lambda verify, _: verify(iter(tile.to_batches(batch_rows))))
+    monkeypatch.setattr(passages, "_tiles", lambda *_: in_this_process)
+    monkeypatch.setattr(passages, "store", pa.Table.from_batches)
+    monkeypatch.setattr(passages, "_similar_spans", compared := Mock(wraps=passages._similar_spans))
+
+    found = passages._from_other_holders(None, None, None, Search()).to_pylist()
+    assert [(row["doc_id"], row["source_doc_id"], row["similarity"]) for row in found] == [(200, 150, 41 / 51)]
+    assert compared.call_count == 1
+
+
+def test_the_tiles_of_a_frequent_signature_grow_in_number_like_its_runs(spark, monkeypatch):
+    monkeypatch.setattr(passages, "_TILE_RUNS", 2)
+    texts = documents(spark, [(n, prose(Random(n), 50)) for n in range(50)]).select("doc_id", "text")
+    runs = texts.selectExpr("1L AS signature", "doc_id", "0L AS first", "0L AS last")
+    open_runs = runs.selectExpr("*", "array(struct(0L AS text_hash, 0L AS first, 0L AS last)) AS settled")
+    rows = passages._tiles(texts, runs, open_runs, Search()).collect()
+    assert len({row.tile for row in rows}) <= 25
+    met = [(a.doc_id, b.doc_id) for a in rows if a.settled for b in rows if b.holds and a.tile == b.tile]
+    assert sorted(met) == [(a, b) for a in range(50) for b in range(50)]
