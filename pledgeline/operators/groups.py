@@ -5,12 +5,16 @@ windows on the same or finer keys run in place. But a window keeps a group in on
 execution cannot split it. `by_group_size` therefore counts the groups first and applies one piece
 of logic in two ways: with windows and plain joins to ordinary groups, and with two-stage aggregates
 and salted joins to hot ones. Both ways give the same rows.
+
+The same count sets the number of tasks that gather ordinary groups. Adaptive execution would go by
+compressed bytes, but a task holds its rows unpacked, and once for each sort behind the shuffle.
 """
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from itertools import starmap
+from math import ceil
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -22,6 +26,10 @@ from pledgeline.sources.scratch import stash
 HOT_GROUP_ROWS_SETTING = "spark.pledgeline.hotGroupRows"
 DEFAULT_HOT_GROUP_ROWS = 100_000
 
+# Ordinary groups are gathered into tasks of about this many rows.
+TASK_ROWS_SETTING = "spark.pledgeline.taskRows"
+DEFAULT_TASK_ROWS = 100_000
+
 # Up to this many hot keys are collected, so that a scan can skip what holds none. More stay in a table.
 MAX_LISTED_KEYS = 10_000
 
@@ -45,14 +53,26 @@ def join_on(
 class OrdinaryGroups:
     """Operations on groups that are each known to fit a task.
 
-    The `keys` given to the methods must include the keys that the groups were counted on.
+    The `keys` given to the methods must include the keys that the groups were counted on. Without a
+    number of `tasks`, Spark chooses one.
     """
 
     group_keys: tuple[str, ...]
+    tasks: int | None = None
 
     def gather(self, rows: DataFrame) -> DataFrame:
         """Shuffle once, so that later totals, windows and aggregates within a group need no shuffle."""
-        return rows.repartition(*self.group_keys)
+        return rows.repartition(self.tasks, *self.group_keys) if self.tasks else rows.repartition(*self.group_keys)
+
+    def gather_with(self, rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """`gather` the rows and left-join `other`, whose groups are ordinary too, in the same shuffle.
+
+        A plain join on finer keys than those of the groups would shuffle the rows a second time.
+        """
+        packed = other.dropna(subset=list(keys)).select(*keys, F.struct(*other.drop(*keys).columns).alias("_other"))
+        both = self.gather(rows.unionByName(packed, allowMissingColumns=True))
+        met = self.with_totals(both, keys, _matches="collect_list(_other)")
+        return met.where("_other IS NULL").select(*rows.columns, F.inline_outer("_matches"))
 
     def thin_copies(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """For work to which repeated rows make no difference: drop them if they could make `keys` hot."""
@@ -88,6 +108,9 @@ class HotGroups:
     def gather(self, rows: DataFrame) -> DataFrame:
         return rows
 
+    def gather_with(self, rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+        return self.join(rows, other, keys, "left")
+
     def thin_copies(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         return rows.distinct() if self._is_hot(keys) else rows
 
@@ -138,11 +161,17 @@ class GroupSizes:
         self._keys = tuple(keys)
         self._limit = int(rows.sparkSession.conf.get(HOT_GROUP_ROWS_SETTING, str(DEFAULT_HOT_GROUP_ROWS)))
         self._hot = _hot_keys(rows, keys, self._limit)
-        self._listed = self._hot.orderBy(*keys).take(MAX_LISTED_KEYS + 1)
+        # All ordinary groups are summed under a null key, which sorts first.
+        hot_key = F.when(F.col("_size") > self._limit, F.struct(*keys)).alias("_hot_key")
+        sizes = _sizes(rows, keys).groupBy(hot_key).agg(F.sum("_size")).orderBy("_hot_key").take(MAX_LISTED_KEYS + 2)
+        self._listed = [key for key, _ in sizes if key is not None]
+        task_rows = int(rows.sparkSession.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
+        tasks = ceil(sum(size for key, size in sizes if key is None) / task_rows)
+        self._tasks = max(tasks, rows.sparkSession.sparkContext.defaultParallelism) if tasks > 1 else None
 
     def split(self, rows: DataFrame) -> list[tuple[DataFrame, Groups]]:
         """The rows of ordinary groups and, if there are any, those of hot groups, each with their operations."""
-        ordinary = OrdinaryGroups(self._keys)
+        ordinary = OrdinaryGroups(self._keys, self._tasks)
         if not self._listed:
             return [(rows, ordinary)]
         if len(self._listed) <= MAX_LISTED_KEYS:
@@ -204,8 +233,12 @@ def join_lookup(
     return join_evenly(rows, lookup, keys, how, nulls_match)
 
 
+def _sizes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return rows.groupBy(*keys).agg(F.expr("count(*) AS _size"))
+
+
 def _hot_keys(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame:
-    return rows.groupBy(*keys).agg(F.expr("count(*) AS _size")).where(f"_size > {limit}").drop("_size")
+    return _sizes(rows, keys).where(f"_size > {limit}").drop("_size")
 
 
 def _narrowed_to(rows: DataFrame, hot_keys: list[Row]) -> DataFrame:

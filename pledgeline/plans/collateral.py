@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from pledgeline.columns import LINE_NUMBER, ORDER, ORDER_BY_NUMBER, all_present
 from pledgeline.operators.distinct import ROW_DIGEST, row_digest
-from pledgeline.operators.groups import Groups, by_group_size
+from pledgeline.operators.groups import MAX_LOOKUP_ROWS, Groups, by_group_size
 from pledgeline.plans.facts import SUPPLY_SIGNS, with_line_facts
 from pledgeline.plans.purchase_delay import DELAY_INPUTS, Lookups, by_order_size, with_purchase_delay
 from pledgeline.plans.run import DEFAULT_RUN, Run
@@ -74,7 +74,10 @@ def sibling_inputs(staging: DataFrame, run: Run, *keep: str | Column) -> DataFra
 
 def with_slow_purchases(lines: DataFrame, groups: Groups, lookups: Lookups, run: Run) -> DataFrame:
     """Add each line's purchase delay, and whether any line of its order bought that article too slowly."""
-    delayed = groups.gather(with_purchase_delay(lines, groups, lookups, run))
+    delayed = with_purchase_delay(lines, groups, lookups, run, gather=True)
+    if lookups.cadence_rows > MAX_LOOKUP_ROWS:
+        # Joining more cadences than can be broadcast has scattered the orders again.
+        delayed = groups.gather(delayed)
     return groups.with_totals(
         delayed, ORDERED_ARTICLE, slow_purchase="max(cause_dispo_retard_oa > 0 AND num_art IS NOT NULL)"
     )

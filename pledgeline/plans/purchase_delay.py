@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pledgeline.columns import LINE_NUMBER, ORDER_BY_NUMBER, PACKED_ARTICLE
+from pledgeline.columns import LINE_NUMBER, PACKED_ARTICLE
 from pledgeline.functions.calendar import BusinessCalendar
 from pledgeline.operators.groups import Groups, GroupSizes, by_group_size
 from pledgeline.operators.merge import KeySet
@@ -20,7 +20,8 @@ from pledgeline.sources.scratch import stash
 from pledgeline.sources.tables import read_table
 
 # The order system does not know the order date, so a reused order number matches across dates.
-RESERVED_LINE = ("num_cmd", "num_ett", LINE_NUMBER, "num_art")
+RESERVED_ORDER = ("num_cmd", "num_ett")
+RESERVED_LINE = (*RESERVED_ORDER, LINE_NUMBER, "num_art")
 
 DELAY_INPUTS = (*PACKED_ARTICLE, LINE_NUMBER, "num_foucom", "retard_non_annule")
 DELAY_COLUMNS = ("delai_oa_cc", "cause_dispo_retard_oa")
@@ -74,20 +75,35 @@ class Lookups:
 def by_order_size(
     lines: DataFrame, lookups: Lookups, run: Run, step: Callable[[DataFrame, Groups, Lookups, Run], DataFrame]
 ) -> DataFrame:
-    """Apply a step of the job to ordinary and to hot orders, which share one computation of the lookups."""
-    parts = GroupSizes(lines, ORDER_BY_NUMBER).split(lines)
-    shared = lookups.computed() if len(parts) > 1 else lookups
-    return reduce(DataFrame.unionByName, (step(rows, groups, shared, run) for rows, groups in parts))
+    """Apply a step of the job to ordinary and to hot orders, each with their own part of the reservations.
 
+    An order's lines and reservations are gathered in one task, so both count towards its size.
+    """
+    lookups = lookups.computed()
+    orders = lines.select(*RESERVED_ORDER).union(lookups.reservations.select(*RESERVED_ORDER))
+    sizes = GroupSizes(orders, RESERVED_ORDER)
+    results = (
+        step(rows, groups, replace(lookups, reservations=reservations), run)
+        for (rows, groups), (reservations, _) in zip(sizes.split(lines), sizes.split(lookups.reservations))
+    )
+    return reduce(DataFrame.unionByName, results)
 
-def with_purchase_delay(lines: DataFrame, groups: Groups, lookups: Lookups, run: Run) -> DataFrame:
+
+def with_purchase_delay(
+    lines: DataFrame, groups: Groups, lookups: Lookups, run: Run, gather: bool = False
+) -> DataFrame:
     """Add the delay in business days and its cause, once per matching reservation day and cadence.
 
     A line that is still unreserved has waited until the run's date. The cause is 0 within the
     allowance or if the supplier has no delivery day. Otherwise it is 1 for a weekly supplier, 2 for
     a more frequent one and 3 if no cadence is known. Repeated lines may or may not stay repeated.
+    With `gather`, the shuffle that takes lines to their reservations also gathers their groups.
     """
-    reserved = groups.join(groups.thin_copies(lines, RESERVED_LINE), lookups.reservations, RESERVED_LINE, "left")
+    lines = groups.thin_copies(lines, RESERVED_LINE)
+    if gather:
+        reserved = groups.gather_with(lines, lookups.reservations, RESERVED_LINE)
+    else:
+        reserved = groups.join(lines, lookups.reservations, RESERVED_LINE, "left")
     waited = lookups.calendar.days_between("date_cre_cmd", f"coalesce(reserved_on, {run.today})")
     allowance = f"if(nb_cadence_semaine = 1, {WEEKLY_ALLOWANCE}, {USUAL_ALLOWANCE})"
     cadence_class = "nvl2(nb_cadence_semaine, least(nb_cadence_semaine, 2), 3)"
