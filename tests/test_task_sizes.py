@@ -11,6 +11,7 @@ from tests.support import session_settings
 CLASSIFYING_JOBS = [
     "cutoff_grace_comparison",
     "retired_rules_comparison",
+    "lateness_depth_totals",
 ]
 
 
