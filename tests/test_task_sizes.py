@@ -12,6 +12,7 @@ CLASSIFYING_JOBS = [
     "cutoff_grace_comparison",
     "retired_rules_comparison",
     "lateness_depth_totals",
+    "late_order_blame",
 ]
 
 
