@@ -34,17 +34,24 @@ def ensure_published(spark: SparkSession, source_dir: str, target: str | None, r
     """The published table under `target`; if there is none yet, `run` fills it."""
     table = published_table(spark, target)
     if not table.exists:
-        table.write(promise_lines(spark, source_dir, run))
+        table.write(promise_lines(spark, source_dir, run), dated_like=_lines_in_window(spark, source_dir, run))
     return table
 
 
-def refresh_window(table: DatedTable, rows: DataFrame, window_start: date | None) -> None:
-    """Put `rows` in the place of all stored rows promised from `window_start`, or of the whole table."""
+def refresh_window(
+    table: DatedTable, rows: DataFrame, window_start: date | None, dated_like: DataFrame | None = None
+) -> None:
+    """Put `rows` in the place of all stored rows promised from `window_start`, or of the whole table.
+
+    With the staging rows that they come from as `dated_like`, they are computed only once.
+    """
     if window_start is None or not table.exists:
-        table.write(rows, replacing=table.periods)
+        table.write(rows, replacing=table.periods, dated_like=dated_like)
         return
     before_window = table.read([table.period.of(window_start)]).where(f"date_liv_initiale < DATE'{window_start}'")
-    table.write(before_window.unionByName(rows), replacing=table.periods_since(window_start))
+    if dated_like is not None:
+        dated_like = dated_like.union(before_window.select(dated_like.columns))
+    table.write(before_window.unionByName(rows), replacing=table.periods_since(window_start), dated_like=dated_like)
 
 
 class Backfill:
@@ -89,6 +96,7 @@ class Backfill:
         self._table.write(
             published_rows(self._staging.where(siblings), self._lookups, self._run).where(in_step),
             replacing=step,
+            dated_like=self._staging.where(siblings & in_step),
             backfill={
                 "run": self._run.digest,
                 "clock": str(self._run.clock),
@@ -114,7 +122,7 @@ def promise_publish(
     Appending twice stores the rows twice; scheduled reruns use `promise_window_refresh`.
     """
     table = published_table(spark, target)
-    table.write(promise_lines(spark, source_dir, run))
+    table.write(promise_lines(spark, source_dir, run), dated_like=_lines_in_window(spark, source_dir, run))
     return table.read()
 
 
@@ -123,7 +131,8 @@ def promise_window_refresh(
 ) -> DataFrame:
     """Replace the rolling window of the published table; older rows keep their verdicts."""
     table = published_table(spark, target)
-    refresh_window(table, promise_lines(spark, source_dir, run), run.window_start)
+    rows = promise_lines(spark, source_dir, run)
+    refresh_window(table, rows, run.window_start, _lines_in_window(spark, source_dir, run))
     return table.read().select(*MAIN_COLUMNS)
 
 
@@ -174,3 +183,7 @@ def promise_backfill(
             F.expr(f"count(DISTINCT {LATE_ORDER_ID}) AS verdict_orders"),
         )
     )
+
+
+def _lines_in_window(spark: SparkSession, source_dir: str, run: Run) -> DataFrame:
+    return read_table(spark, source_dir, "staging_lines").where(run.in_window)

@@ -15,13 +15,16 @@ import uuid
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from datetime import date
+from math import ceil
 from typing import Any, Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from pledgeline.operators.groups import join_lookup
 from pledgeline.sources.folder import Folder
+from pledgeline.sources.scratch import stash
 
 # The folder name that Spark gives to a null partition value.
 UNDATED = "__HIVE_DEFAULT_PARTITION__"
@@ -30,6 +33,9 @@ UNDATED = "__HIVE_DEFAULT_PARTITION__"
 FILE_ROWS_SETTING = "spark.pledgeline.fileRows"
 DEFAULT_FILE_ROWS = 2_000_000
 
+# About the most rows that one task sorts and writes, where the rows have been counted beforehand.
+RANGE_ROWS = 250_000
+
 
 @dataclass(frozen=True)
 class Period:
@@ -131,19 +137,32 @@ class DatedTable:
         self.spark.conf.set(self._view_setting, view)
 
     def write(
-        self, rows: DataFrame, replacing: Collection[str] = (), replacing_files: Collection[str] = (), **notes: Any
+        self,
+        rows: DataFrame,
+        replacing: Collection[str] = (),
+        replacing_files: Collection[str] = (),
+        dated_like: DataFrame | None = None,
+        **notes: Any,
     ) -> None:
         """Add `rows`, retire the partitions in `replacing` and the files in `replacing_files`, and record `notes`.
 
         Tasks get ranges of equally many rows, so a hot month is written by many of them. The rows of one hot
         key stay spread over as many tasks as they arrive from.
+
+        Spark finds the ranges by sampling, for which it runs the last stage of `rows` twice. Where that is costly
+        and files are clustered by a date first, give `dated_like`: cheap rows with about as many of each period
+        and date. They decide only which task writes a row.
         """
         if self.exists and rows.schema.simpleString() != self._schema().simpleString():
             raise ValueError(f"{self.path} holds {self._schema().simpleString()}, not {rows.schema.simpleString()}")
         version = self._state["version"] + 1
         write = f"write={version}-{uuid.uuid4().hex}"
         order = (self.period.name, *self.period.file_order)
-        ranges = rows.select("*", self.period.column).repartitionByRange(*order, F.spark_partition_id())
+        dated = rows.select("*", self.period.column)
+        if dated_like is None:
+            ranges = dated.repartitionByRange(*order, F.spark_partition_id())
+        else:
+            ranges = _in_counted_ranges(dated, dated_like.select(self.period.column, order[1]), order)
         writer = ranges.sortWithinPartitions(*order).write.partitionBy(self.period.name)
         file_rows = self.spark.conf.get(FILE_ROWS_SETTING, str(DEFAULT_FILE_ROWS))
         writer.option("maxRecordsPerFile", file_rows).parquet(f"{self.path}/data/{write}")
@@ -171,5 +190,20 @@ class DatedTable:
         return {"/".join(path.split("/")[-3:]) for path in paths}
 
 
+def _in_counted_ranges(rows: DataFrame, days: DataFrame, order: tuple[str, ...]) -> DataFrame:
+    """Deal out the rows in ranges that hold equally many of `days`. A day on an edge is split by a hash of `order`."""
+    counts = days.groupBy(*days.columns).agg(F.expr("count(*) AS _size"))
+    # The calendar bounds what this window sees.
+    before = f"sum(_size) OVER (ORDER BY {', '.join(days.columns)}) - _size AS _before"
+    places = stash(counts.selectExpr("*", before))
+    day_count, total = places.selectExpr("count(*)", "coalesce(sum(_size), 1)").first()
+    tasks = max(ceil(total / RANGE_ROWS), rows.sparkSession.sparkContext.defaultParallelism)
+    scattered = rows.withColumn("_hash", F.xxhash64(*order, F.spark_partition_id()))
+    placed = join_lookup(scattered, places, days.columns, "left", nulls_match=True, most_rows=day_count)
+    place = f"coalesce(_before + pmod(_hash, _size), pmod(_hash, {total}))"
+    numbered = placed.select(*rows.columns, F.expr(f"int({place} * {tasks} div {total}) AS _task"))
+    return numbered.repartitionById(tasks, "_task").drop("_task")
+
+
 def _period_of_file(file: str) -> str:
     return file.split("/")[1].partition("=")[2]

@@ -5,6 +5,7 @@ from datetime import date, datetime
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from pledgeline.loads.publishing import (
     MAIN_COLUMNS,
@@ -178,3 +179,18 @@ def test_verdict_changes_equal_comparing_two_whole_runs(spark, sources):
     ]
     assert {row[-1] for row in expected} == {"added", "removed", "changed"}
     assert_same_rows(verdict_changes(spark, sources), expected)
+
+
+def test_a_refresh_computes_each_published_row_once(spark, awkward_sources, tmp_path, monkeypatch):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(label):
+        computed.add(1)
+        return label
+
+    def counted_lines(*arguments):
+        return promise_lines(*arguments).withColumn("responsabilite", F.udf(counted)("responsabilite"))
+
+    monkeypatch.setattr("pledgeline.loads.publishing.promise_lines", counted_lines)
+    stored = [promise_window_refresh(spark, awkward_sources, str(tmp_path)).count() for _ in range(2)]
+    assert computed.value == sum(stored) > 0

@@ -101,6 +101,14 @@ class TestDatedTable:
             table.write(spark.range(0, 8000, 1, 8).selectExpr("1 AS id", f"DATE'{JANUARY}' AS day"))
         assert max(table.read_files([file]).count() for file in table.files()) <= 2000
 
+    def test_counted_ranges_split_a_hot_day_and_keep_rows_that_were_not_counted(self, spark, tmp_path, monkeypatch):
+        monkeypatch.setattr("pledgeline.sources.dated_table.RANGE_ROWS", 1000)
+        table = DatedTable(spark, str(tmp_path), Period("month", "day", clustered_by=("day", "id")))
+        hot_day = spark.range(8000).selectExpr("int(id) AS id", f"DATE'{JANUARY}' AS day")
+        table.write(rows := hot_day.union(dated(spark, *STORED)), dated_like=hot_day)
+        assert max(table.read_files([file]).count() for file in table.files()) <= 1200
+        assert_same_rows(table.read(), rows)
+
     def test_its_name_in_sql_follows_later_writes(self, spark, table):
         table.offer_as("dated")
         reopened(table).write(dated(spark, (4, FEBRUARY)), replacing=["2022-02-01"])
