@@ -14,6 +14,7 @@ CLASSIFYING_JOBS = [
     "lateness_depth_totals",
     "late_order_blame",
     "line_responsibility",
+    "verdict_fanout",
 ]
 
 
