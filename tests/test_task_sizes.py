@@ -15,6 +15,7 @@ CLASSIFYING_JOBS = [
     "late_order_blame",
     "line_responsibility",
     "verdict_fanout",
+    "rule_shadowing",
 ]
 
 
