@@ -16,6 +16,7 @@ CLASSIFYING_JOBS = [
     "line_responsibility",
     "verdict_fanout",
     "rule_shadowing",
+    "stream_promise_publish",
 ]
 
 
