@@ -17,6 +17,7 @@ CLASSIFYING_JOBS = [
     "verdict_fanout",
     "rule_shadowing",
     "stream_promise_publish",
+    "audit_sample",
 ]
 
 
