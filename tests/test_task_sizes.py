@@ -18,6 +18,7 @@ CLASSIFYING_JOBS = [
     "rule_shadowing",
     "stream_promise_publish",
     "audit_sample",
+    "promise_backfill",
 ]
 
 
