@@ -19,6 +19,7 @@ CLASSIFYING_JOBS = [
     "stream_promise_publish",
     "audit_sample",
     "promise_backfill",
+    "responsibility_by_month",
 ]
 
 
