@@ -20,6 +20,7 @@ CLASSIFYING_JOBS = [
     "audit_sample",
     "promise_backfill",
     "responsibility_by_month",
+    "late_orders",
 ]
 
 
