@@ -109,6 +109,11 @@ class TestPlans:
         shuffles = re.findall(r"\) Exchange\nInput .*", plan("line_responsibility"))
         assert shuffles and not any("commentaire" in shuffle for shuffle in shuffles)
 
+    def test_whole_staging_rows_are_shuffled_only_once(self, spark, plan):
+        with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+            shuffles = re.findall(r"\) Exchange\nInput .*", plan("promise_lines"))
+        assert sum("_staging" in shuffle for shuffle in shuffles) == 1
+
     def test_top_lists_are_cut_before_their_shuffle(self, plan):
         assert re.search(r"WindowGroupLimit .*Partial", plan("top_late_articles", "simple"))
 
