@@ -22,6 +22,7 @@ CLASSIFYING_JOBS = [
     "responsibility_by_month",
     "late_orders",
     "weekly_promise_rate",
+    "audit_late_counts",
 ]
 
 
