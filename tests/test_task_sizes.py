@@ -23,6 +23,7 @@ CLASSIFYING_JOBS = [
     "late_orders",
     "weekly_promise_rate",
     "audit_late_counts",
+    "audit_order_lookup",
 ]
 
 
