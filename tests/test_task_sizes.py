@@ -24,6 +24,7 @@ CLASSIFYING_JOBS = [
     "weekly_promise_rate",
     "audit_late_counts",
     "audit_order_lookup",
+    "audit_sample_lines",
 ]
 
 
