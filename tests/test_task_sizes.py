@@ -25,6 +25,7 @@ CLASSIFYING_JOBS = [
     "audit_late_counts",
     "audit_order_lookup",
     "audit_sample_lines",
+    "party_late_extracts",
 ]
 
 
