@@ -26,6 +26,7 @@ CLASSIFYING_JOBS = [
     "audit_order_lookup",
     "audit_sample_lines",
     "party_late_extracts",
+    "promise_incremental_refresh",
 ]
 
 
