@@ -37,6 +37,7 @@ MAX_LISTED_KEYS = 10_000
 MAX_LOOKUP_ROWS = 500_000
 
 _SLICE = "_slice"
+_KEY = "_key"
 
 
 def join_on(
@@ -88,8 +89,17 @@ class OrdinaryGroups:
     def join(
         self, rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner", nulls_match: bool = False
     ) -> DataFrame:
-        """Join `other`, which has few rows per key, to the rows."""
-        return join_on(rows, other, keys, how, nulls_match)
+        """Join `other`, which has few rows per key, in the counted tasks if the session's partitions are fewer.
+
+        Only `other` is dealt out here. The rows follow it, or stay in place if it is small enough to be broadcast.
+        """
+        if (self.tasks or 0) <= int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+            return join_on(rows, other, keys, how, nulls_match)
+        if not nulls_match:
+            return join_on(rows, other.repartition(self.tasks, *keys), keys, how)
+        # A null-safe join would deal both sides out anew. Inside a struct, nulls are equal as they are.
+        key = F.struct(*keys)
+        return self.join(rows.withColumn(_KEY, key), other.withColumn(_KEY, key).drop(*keys), [_KEY], how).drop(_KEY)
 
 
 class HotGroups:

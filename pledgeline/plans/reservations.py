@@ -127,7 +127,7 @@ def _first_of_each_entry(snapshots: Snapshots, run: Run) -> DataFrame:
 
     def keep_first(rows: DataFrame, groups: Groups) -> DataFrame:
         # Inside a struct, null is the least value; a plain minimum would skip it.
-        timed = groups.with_totals(rows, ENTRY, _first="min(struct(a_createddate))")
+        timed = groups.with_totals(groups.gather(rows), ENTRY, _first="min(struct(a_createddate))")
         return timed.where("a_createddate <=> _first.a_createddate").drop("_first")
 
     orders, entries = concurrently(

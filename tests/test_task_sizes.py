@@ -1,12 +1,16 @@
 """The tasks that classify lines hold a bounded number of rows, whatever the session's partitions."""
 
+from datetime import datetime, timedelta
+
 import pytest
 from pyspark.sql import functions as F
 
 from pledgeline.jobs import JOBS
-from pledgeline.operators.groups import TASK_ROWS_SETTING, OrdinaryGroups
+from pledgeline.operators.groups import TASK_ROWS_SETTING, OrdinaryGroups, join_evenly, join_on
+from pledgeline.plans.reservations import Snapshots, first_reservation_times
 from pledgeline.plans.responsibility import OWN_MATCHES
-from tests.support import session_settings
+from pledgeline.plans.run import DEFAULT_RUN
+from tests.support import assert_same_rows, session_settings, write_sources
 
 CLASSIFYING_JOBS = [
     "cutoff_grace_comparison",
@@ -45,3 +49,43 @@ def test_more_lines_make_more_tasks_and_not_larger_ones(spark, sources, monkeypa
     with session_settings(spark, {TASK_ROWS_SETTING: "1500", "spark.sql.shuffle.partitions": "1"}):
         JOBS[job](spark, sources)
     assert sum(task_rows) > 7500 and max(task_rows) <= 3000
+
+
+@pytest.fixture
+def one_partition(spark):
+    """A session that by itself would put all rows of a shuffle into one task, while 200 rows fill a task."""
+    settings = {"spark.sql.shuffle.partitions": "1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with session_settings(spark, settings | {TASK_ROWS_SETTING: "200"}):
+        yield
+
+
+def most_rows_in_a_task(rows):
+    return rows.rdd.glom().map(len).max()
+
+
+@pytest.mark.usefixtures("one_partition")
+@pytest.mark.parametrize("nulls_match", [False, True])
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_join_of_many_rows_is_spread_and_gives_the_same_rows(spark, how, nulls_match):
+    keys = ("nullif(id div 4, 0) AS number", "nullif(id % 4, 0) AS store")
+    rows, other = spark.range(2000).selectExpr("id", *keys), spark.range(0, 2000, 3).selectExpr(*keys, "id AS value")
+    joined = join_evenly(rows, other, ["number", "store"], how, nulls_match)
+    plain = join_on(rows, other, ["number", "store"], how, nulls_match)
+    assert joined.schema == plain.schema and most_rows_in_a_task(joined) <= 400
+    assert_same_rows(joined, plain)
+
+
+@pytest.mark.usefixtures("one_partition")
+def test_first_reservations_are_picked_in_tasks_of_bounded_size(spark, tmp_path):
+    day, numbers = datetime(2021, 1, 1), range(2000)
+    line = {"partition_date": day, "purchase_orders_line_item_id": 1, "tc_po_line_id": "1"}
+    order = {"partition_date": day, "num_bu": "001"}
+    reservation = {"partition_date": day, "a_orderlineid": "1", "a_invobjectid": "ST1"}
+    folder = write_sources(
+        tmp_path,
+        oms_orders=[order | {"purchase_orders_id": n, "tc_purchase_orders_id": f"001-380-{n}"} for n in numbers],
+        oms_order_lines=[line | {"purchase_orders_id": n, "created_dttm": day + timedelta(minutes=n)} for n in numbers],
+        oms_allocations=[reservation | {"a_orderid": str(n)} for n in numbers],
+    )
+    times = first_reservation_times(Snapshots.read(spark, folder), DEFAULT_RUN)
+    assert times.count() == 2000 and most_rows_in_a_task(times) <= 400
