@@ -5,7 +5,7 @@ narrow row travels on: to meet its reservations, and then to the rest of its ord
 evidence is gathered and the winning rule is picked without another shuffle.
 """
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -36,6 +36,9 @@ EVIDENCE = (IT_FLAG, SUPPLY_FLAG, *DELAY_COLUMNS)
 
 NOT_KNOWN_PUNCTUAL = "top_retard_expedito IS DISTINCT FROM 0"
 
+# Work on classified lines that never combines the lines of different orders.
+OrderStep = Callable[[DataFrame], DataFrame]
+
 
 def responsibility_inputs(staging: DataFrame, run: Run, *keep: str | Column) -> DataFrame:
     """Staging rows cut down to what `assign_responsibility` needs, plus `keep`.
@@ -63,24 +66,38 @@ def assign_responsibility(lines: DataFrame, groups: Groups, lookups: Lookups, ru
     )
 
 
-def classify_lines(staging: DataFrame, lookups: Lookups, run: Run, *keep: str | Column) -> DataFrame:
+def classify_lines(
+    staging: DataFrame, lookups: Lookups, run: Run, *keep: str | Column, per_order: OrderStep | None = None
+) -> DataFrame:
     """Verdicts for the lines in the run's window, with the staging columns or expressions in `keep`.
 
     Staging rows that differ only in columns that are neither needed nor kept come out as one row.
     That suits questions about lines and orders; use `classified_rows` to count rows.
+
+    `per_order` is applied while ordinary orders are still gathered. Once hot orders have joined them,
+    an aggregate by order would shuffle them all again, into tasks that grow with the table.
     """
-    return by_order_size(responsibility_inputs(staging, run, *keep), lookups, run, assign_responsibility)
+
+    def classify(lines: DataFrame, groups: Groups, lookups: Lookups, run: Run) -> DataFrame:
+        classified = assign_responsibility(lines, groups, lookups, run)
+        return per_order(classified) if per_order else classified
+
+    return by_order_size(responsibility_inputs(staging, run, *keep), lookups, run, classify)
 
 
-def classified_lines(spark: SparkSession, source_dir: str, run: Run, *keep: str | Column) -> DataFrame:
+def classified_lines(
+    spark: SparkSession, source_dir: str, run: Run, *keep: str | Column, per_order: OrderStep | None = None
+) -> DataFrame:
     """`classify_lines` over the source tables."""
     staging = read_table(spark, source_dir, "staging_lines")
-    return classify_lines(staging, Lookups.read(spark, source_dir, run), run, *keep)
+    return classify_lines(staging, Lookups.read(spark, source_dir, run), run, *keep, per_order=per_order)
 
 
-def classified_rows(spark: SparkSession, source_dir: str, run: Run, *keep: str | Column) -> DataFrame:
+def classified_rows(
+    spark: SparkSession, source_dir: str, run: Run, *keep: str | Column, per_order: OrderStep | None = None
+) -> DataFrame:
     """`classified_lines` with exactly one row for each row that the job would publish."""
-    return classified_lines(spark, source_dir, run, row_digest(STAGING_COLUMNS), *keep)
+    return classified_lines(spark, source_dir, run, row_digest(STAGING_COLUMNS), *keep, per_order=per_order)
 
 
 def line_responsibility(spark: SparkSession, source_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:

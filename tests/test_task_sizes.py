@@ -1,16 +1,17 @@
 """The tasks that classify lines hold a bounded number of rows, whatever the session's partitions."""
 
+import re
 from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
-from pledgeline.jobs import JOBS
-from pledgeline.operators.groups import TASK_ROWS_SETTING, OrdinaryGroups, join_evenly, join_on
+from pledgeline.jobs import JOBS, stated_jobs
+from pledgeline.operators.groups import HOT_GROUP_ROWS_SETTING, TASK_ROWS_SETTING, OrdinaryGroups, join_evenly, join_on
 from pledgeline.plans.reservations import Snapshots, first_reservation_times
 from pledgeline.plans.responsibility import OWN_MATCHES
 from pledgeline.plans.run import DEFAULT_RUN
-from tests.support import assert_same_rows, session_settings, write_sources
+from tests.support import assert_as_stated, assert_same_rows, plan_of, session_settings, write_sources
 
 CLASSIFYING_JOBS = [
     "cutoff_grace_comparison",
@@ -33,6 +34,10 @@ CLASSIFYING_JOBS = [
     "promise_incremental_refresh",
 ]
 
+REPORTS_BY_ORDER = [
+    "late_order_blame",
+]
+
 
 @pytest.mark.parametrize("job", CLASSIFYING_JOBS)
 def test_more_lines_make_more_tasks_and_not_larger_ones(spark, sources, monkeypatch, job):
@@ -89,3 +94,13 @@ def test_first_reservations_are_picked_in_tasks_of_bounded_size(spark, tmp_path)
     )
     times = first_reservation_times(Snapshots.read(spark, folder), DEFAULT_RUN)
     assert times.count() == 2000 and most_rows_in_a_task(times) <= 400
+
+
+@pytest.mark.parametrize("job", REPORTS_BY_ORDER)
+def test_a_hot_order_does_not_send_the_other_orders_through_another_shuffle(spark, awkward_sources, job):
+    with session_settings(spark, {HOT_GROUP_ROWS_SETTING: "250"}):
+        report = JOBS[job](spark, awkward_sources)
+        plan = plan_of(report)
+        after_routes_meet = plan.partition("Union")[0]
+        assert "LeftAnti" in plan and not re.search(r"Exchange .*num_cmd", after_routes_meet)
+        assert assert_as_stated(report, awkward_sources, stated_jobs()[job]) > 0
