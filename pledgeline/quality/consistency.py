@@ -133,17 +133,16 @@ def verdict_fanout(spark: SparkSession, source_dir: str, run: Run = DEFAULT_RUN)
         "n_it_flags": IT_FLAG,
         "n_labels": "responsabilite",
     }
-    return (
-        classified_rows(spark, source_dir, run)
-        .where(all_present(PACKED_ARTICLE))
-        .groupBy(*PACKED_ARTICLE)
-        .agg(
+
+    def count_rows(rows: DataFrame) -> DataFrame:
+        articles = rows.where(all_present(PACKED_ARTICLE)).groupBy(*PACKED_ARTICLE)
+        return articles.agg(
             F.count_distinct(ROW_DIGEST).alias("staging_rows"),
             F.count("*").alias("published_rows"),
             *(F.expr(f"bigint(size(collect_set({value}))) AS {name}") for name, value in variety.items()),
         )
-        .where("published_rows > staging_rows")
-    )
+
+    return classified_rows(spark, source_dir, run, per_order=count_rows).where("published_rows > staging_rows")
 
 
 def _findings(rows: DataFrame, finding: Column) -> DataFrame:

@@ -36,6 +36,7 @@ CLASSIFYING_JOBS = [
 
 REPORTS_BY_ORDER = [
     "late_order_blame",
+    "verdict_fanout",
 ]
 
 
