@@ -85,10 +85,17 @@ def on_days(day: str, days: Collection[date | None]) -> str:
     return f"({day} IN ({listed})" + (f" OR {day} IS NULL)" if None in days else ")")
 
 
-def replace_keys(table: DatedTable, touched: KeySet, rows: DataFrame) -> None:
-    """Put `rows` in the place of all stored rows of the touched keys. A key may end with no rows."""
-    files = touched.files_in(table)
-    table.write(touched.others(table.read_files(files)).unionByName(rows) if files else rows, replacing_files=files)
+def replace_keys(table: DatedTable, touched: KeySet, rows: DataFrame, dated_like: DataFrame | None = None) -> None:
+    """Put `rows` in the place of all stored rows of the touched keys. A key may end with no rows.
+
+    `dated_like` stands in for `rows` as in `DatedTable.write`. The rewritten files are counted with it.
+    """
+    if files := touched.files_in(table):
+        stored = table.read_files(files)
+        rows = touched.others(stored).unionByName(rows)
+        if dated_like is not None:
+            dated_like = dated_like.unionByName(stored, allowMissingColumns=True)
+    table.write(rows, replacing_files=files, dated_like=dated_like)
 
 
 def upsert(table: DatedTable, rows: DataFrame, keys: Sequence[str]) -> None:

@@ -17,7 +17,7 @@ from pledgeline.plans.rules import FORMER_GRACE_MINUTES, missed_cutoff
 from pledgeline.plans.run import DEFAULT_RUN, Run
 from pledgeline.plans.verdicts import LATE_MEASURE, LATE_ORDER_ID, published_rows
 from pledgeline.sources.dated_table import DatedTable, Period
-from pledgeline.sources.scratch import new_folder
+from pledgeline.sources.scratch import new_folder, stash
 from pledgeline.streaming.runner import CATCH_UP, Pace, each_batch
 
 SHIP_MONTH = Period("ship_month", "ship_day")
@@ -85,12 +85,11 @@ def stream_promise_publish(
     lookups = Lookups.read(spark, source_dir, run).computed()
 
     def republish(batch: DataFrame, batch_id: int) -> None:
-        if received.notes.get("last_batch") != batch_id:
-            received.write(batch, last_batch=batch_id)
         touched = KeySet(batch, ORDER)
-        whole_orders = touched.stored_in(received)
-        their_lookups = replace(lookups, reservations=touched.matching_on(lookups.reservations, ["num_cmd"]))
-        replace_keys(published, touched, published_rows(whole_orders, their_lookups, run))
+        whole_orders = _receive(received, batch, batch_id, touched)
+        their_lookups = replace(lookups, reservations=stash(touched.matching_on(lookups.reservations, ["num_cmd"])))
+        rows = published_rows(whole_orders, their_lookups, run)
+        replace_keys(published, touched, rows, dated_like=whole_orders.where(run.in_window))
 
     feed = pace.read(spark, source_dir, "staging_lines")
     pace.run(spark, target, published=each_batch(feed, republish))
@@ -99,6 +98,20 @@ def stream_promise_publish(
     )
 
 
+def _receive(received: DatedTable, batch: DataFrame, batch_id: int, touched: KeySet) -> DataFrame:
+    """Store a batch unless an earlier attempt did, and return all rows so far of the orders that it touches.
+
+    The files of a new batch hold nothing but those orders, so only the older files are searched.
+    """
+    if received.notes.get("last_batch") == batch_id:
+        return touched.stored_in(received)
+    older_files = received.files()
+    siblings = touched.stored_in(received) if older_files else None
+    received.write(batch, dated_like=batch, last_batch=batch_id)
+    arrived = received.read_files(received.files() - older_files)
+    return arrived if siblings is None else arrived.unionByName(siblings)
+
+
 def _current_statuses(sightings: DataFrame) -> DataFrame:
     """Each order's gravest status in its newest extract, and when it was first seen late."""
     gravity = -F.array_position(F.lit(list(STATUSES)), F.col("status"))

@@ -1,8 +1,9 @@
 """The tasks that classify lines hold a bounded number of rows, whatever the session's partitions."""
 
 import re
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -105,3 +106,26 @@ def test_a_hot_order_does_not_send_the_other_orders_through_another_shuffle(spar
         after_routes_meet = plan.partition("Union")[0]
         assert "LeftAnti" in plan and not re.search(r"Exchange .*num_cmd", after_routes_meet)
         assert assert_as_stated(report, awkward_sources, stated_jobs()[job]) > 0
+
+
+@pytest.mark.usefixtures("one_partition")
+class TestWritingOneMonth:
+    """Each task writes one file per month, so the largest file tells how many rows a task had to sort."""
+
+    @pytest.fixture
+    def folder(self, tmp_path, monkeypatch):
+        monkeypatch.setattr("pledgeline.sources.dated_table.RANGE_ROWS", 200)
+        order = {"num_ett": "380", "date_cre_cmd": date(2022, 1, 3), "date_liv_initiale": date(2022, 1, 10)}
+        lines = [order | {"num_cmd": number} for number in range(2000)]
+        updates = [line | {"extract_ts": datetime(2022, 4, 1)} for line in lines[::20]]
+        return write_sources(tmp_path / "sources", staging_lines=lines, staging_updates=updates)
+
+    @staticmethod
+    def file_rows(table, version):
+        return [pq.read_metadata(file).num_rows for file in table.glob(f"data/write={version}-*/*/part-*")]
+
+    def test_a_large_batch_of_the_stream_is_stored_and_published_by_many_tasks(self, spark, folder, tmp_path):
+        JOBS["stream_promise_publish"](spark, folder, str(tmp_path))
+        for table in ("received", "published"):
+            sizes = self.file_rows(tmp_path / table, 1)
+            assert sum(sizes) == 2000 and max(sizes) <= 400
