@@ -24,10 +24,11 @@ def responsibility_by_month(spark: SparkSession, source_dir: str, run: Run = DEF
     """Rows and orders per promise month and cause, with the cause's share and its change on the month before."""
     by_month = "OVER (PARTITION BY responsabilite ORDER BY promise_month)"
     month_before = f"if(lag(promise_month) {by_month} = add_months(promise_month, -1), lag(n_rows) {by_month}, 0)"
+    causes = (F.expr("trunc(date_liv_initiale, 'month') AS promise_month"), "responsabilite")
     return (
-        classified_rows(spark, source_dir, run)
-        .groupBy(F.expr("trunc(date_liv_initiale, 'month') AS promise_month"), "responsabilite")
-        .agg(F.count("*").alias("n_rows"), F.count_distinct(*ORDER).alias("n_orders"))
+        classified_rows(spark, source_dir, run, per_order=lambda rows: rows.groupBy(*ORDER, *causes).count())
+        .groupBy("promise_month", "responsabilite")
+        .agg(F.sum("count").alias("n_rows"), F.expr(f"count_if({all_present(ORDER)}) AS n_orders"))
         .selectExpr(
             "promise_month",
             "responsabilite",
