@@ -39,6 +39,7 @@ REPORTS_BY_ORDER = [
     "late_order_blame",
     "verdict_fanout",
     "responsibility_by_month",
+    "late_orders",
 ]
 
 
