@@ -155,7 +155,8 @@ def promise_incremental_refresh(
         lambda: not_superseded(DatedTable(spark, f"{target}/extract_times", ORDER_MONTH), updates),
         lambda: quarantine_updates(updates, f"{target}/quarantine"),
     )
-    replace_keys(table, KeySet(current, ORDER), published_rows(current.drop("extract_ts"), lookups, run))
+    rows = published_rows(current.drop("extract_ts"), lookups, run)
+    replace_keys(table, KeySet(current, ORDER), rows, dated_like=current.where(run.in_window))
     return touched.mark(table.read().select(*MAIN_COLUMNS), "refreshed")
 
 

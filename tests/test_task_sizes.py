@@ -132,3 +132,9 @@ class TestWritingOneMonth:
         for table in ("received", "published"):
             sizes = self.file_rows(tmp_path / table, 1)
             assert sum(sizes) == 2000 and max(sizes) <= 400
+
+    def test_the_files_that_a_refresh_touches_are_rewritten_by_many_tasks(self, spark, folder, tmp_path):
+        refreshed = JOBS["promise_incremental_refresh"](spark, folder, str(tmp_path))
+        assert_same_rows(refreshed.groupBy("refreshed").count(), [(True, 100), (False, 1900)])
+        sizes = self.file_rows(tmp_path / "published", 2)
+        assert sum(sizes) > 1000 and max(sizes) <= 400
