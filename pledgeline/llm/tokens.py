@@ -16,8 +16,12 @@ from pledgeline.llm.words import small_batches
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 
-# Bounds the memory that a Python worker spends on the ids of words it has seen, to about 100 MB.
-MAX_KNOWN_WORDS = 700_000
+# These bound the memory that a Python worker spends on the ids of words it has seen, to about 35 MB.
+MAX_KNOWN_WORDS = 170_000
+MAX_ENTRY_BYTES = 64
+
+# About this many of the latest unknown words leave a byte of their hash, by which a second sighting is told.
+_SIGHTINGS = 1 << 18
 
 # The steps before the model in a tokenizer that lower-cases, drops white space and never looks across it.
 _WORD_NORMALIZERS = [
@@ -41,12 +45,16 @@ _PIECES = pa.schema({"doc_id": pa.int64(), "piece": pa.int32(), "start": pa.int6
 
 
 class _KnownWords(dict):
-    """The packed ids of each word. The tokenizer is asked once per distinct word, not once per occurrence."""
+    """The packed ids of each word, so that the tokenizer is not asked for every occurrence.
+
+    Most distinct words occur only once. They would crowd out the others, so a word is kept when it comes again.
+    """
 
     def __init__(self, tokenizer: Tokenizer):
         self._tokenizer, self._model = tokenizer, tokenizer.model
         split = tokenizer.pre_tokenizer.pre_tokenize_str
         self._model_alphabet = {code: split(chr(code))[0][0] for code in range(0xC0, 0x100)}
+        self._sightings = bytearray(_SIGHTINGS)
 
     def __missing__(self, word: bytes) -> bytes:
         text = word.decode(errors="replace")
@@ -54,15 +62,18 @@ class _KnownWords(dict):
         if not plain:
             ids = _packed(self._tokenizer, text)
         elif text in (letters := plain[1].lower(), plain[2]):
-            found = self._model.tokenize(text.translate(self._model_alphabet))
+            found = self._model.tokenize(text if text.isascii() else text.translate(self._model_alphabet))
             ids = array("I", [token.id for token in found]).tobytes()
         else:
             ids = self[letters.encode()] + self[plain[2].encode()]
-        if len(self) >= MAX_KNOWN_WORDS:
-            # Frequent words were met early, so the latest ones are forgotten.
-            for _ in range(MAX_KNOWN_WORDS // 4):
-                self.popitem()
-        if len(word) <= 64:
+        slot, mark = divmod(hash(word) % (256 * _SIGHTINGS), 256)
+        if self._sightings[slot] != mark:
+            self._sightings[slot] = mark
+        elif len(word) + len(ids) <= MAX_ENTRY_BYTES:
+            if len(self) >= MAX_KNOWN_WORDS:
+                # Frequent words were met early, so the latest ones are forgotten.
+                for _ in range(MAX_KNOWN_WORDS // 4):
+                    self.popitem()
             self[word] = ids
         return ids
 

@@ -1,8 +1,10 @@
 import os
+import tracemalloc
 from collections import defaultdict
 from math import ceil
 from pathlib import Path
 from random import Random
+from string import ascii_lowercase
 from zlib import crc32
 
 import numpy as np
@@ -53,6 +55,19 @@ def test_the_encoder_gives_the_tokenizers_own_ids(monkeypatch, name):
         assert list(np.frombuffer(encode(text.encode()), "<u4")) == tokenizer.encode(text, add_special_tokens=False).ids
 
 
+@pytest.mark.parametrize(("letters", "occurrences"), [(8, 1), (60, 2)])
+def test_the_encoder_spends_no_memory_on_one_off_or_very_long_words(letters, occurrences):
+    random, encode = Random(3), encoder(definition())
+    texts = [("".join(random.choices(ascii_lowercase, k=letters)) + " ").encode() * occurrences for _ in range(20_000)]
+    tracemalloc.start()
+    try:
+        assert all(map(encode, texts))
+        held, _ = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert held < 200_000
+
+
 def test_an_item_goes_to_the_fullest_bin_that_holds_it():
     assert best_fit([6, 7, 3, 4, 1], 10) == ([0, 1, 1, 0, 4], [0, 0, 7, 6, 0])
 
