@@ -1,11 +1,11 @@
 """What the operators share: reading their tables, storing steps, and joining only what is known to be small."""
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pledgeline.session import step_defaults
 from pledgeline.sources.scratch import stash
 
 # The most rows of a table of a few numbers or words that are broadcast. Larger tables are shuffled.
@@ -47,7 +47,7 @@ def store(rows: DataFrame, settings: Mapping[str, str] | None = None) -> DataFra
     A join of stored steps is also one that adaptive execution may split wherever a key is hot.
     """
     use_small_batches(rows.sparkSession)
-    with _defaults(rows.sparkSession, {**_STEP_SETTINGS, **(settings or {})}):
+    with step_defaults(rows.sparkSession, {**_STEP_SETTINGS, **(settings or {})}):
         return stash(rows)
 
 
@@ -83,16 +83,3 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFr
     present = known.agg(F.max("label").alias("label")).join(texts.select("doc_id").distinct(), "doc_id")
     chosen = F.broadcast(hash_sample(store(present), "doc_id", max_rows))
     return texts.join(chosen, "doc_id").groupBy("doc_id", "label").agg(F.max("text").alias("text"))
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply those settings for which the session has made no choice of its own."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

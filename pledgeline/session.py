@@ -1,7 +1,8 @@
-"""Session defaults for the command line and the tests, and a way to overlap independent jobs."""
+"""Session defaults for the command line, the tests and single steps, and a way to overlap independent jobs."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -17,6 +18,10 @@ DEFAULT_SETTINGS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
+# For a step that shuffles whole rows. Once a shuffle has over 200 partitions, each task holds all rows that it
+# sends, and spills what does not fit. Unpacked, they take some twenty times their size in Parquet.
+SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "32m"}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the defaults above; without `master`, spark-submit's choice applies."""
@@ -24,6 +29,19 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def step_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Within the block, apply those settings for which the session has made no choice of its own."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order.
 

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pledgeline.operators.groups import join_lookup
+from pledgeline.session import SMALL_SPLITS, step_defaults
 from pledgeline.sources.folder import Folder
 from pledgeline.sources.scratch import stash
 
@@ -165,7 +166,8 @@ class DatedTable:
             ranges = _in_counted_ranges(dated, dated_like.select(self.period.column, order[1]), order)
         writer = ranges.sortWithinPartitions(*order).write.partitionBy(self.period.name)
         file_rows = self.spark.conf.get(FILE_ROWS_SETTING, str(DEFAULT_FILE_ROWS))
-        writer.option("maxRecordsPerFile", file_rows).parquet(f"{self.path}/data/{write}")
+        with step_defaults(rows.sparkSession, SMALL_SPLITS):
+            writer.option("maxRecordsPerFile", file_rows).parquet(f"{self.path}/data/{write}")
 
         files = sorted(self.files() - self.files(replacing) - set(replacing_files) | self._files_written(write))
         changes = {"version": version, "schema": rows.schema.jsonValue(), "files": files, "notes": self.notes | notes}

@@ -3,6 +3,8 @@
 import re
 from datetime import date, datetime, timedelta
 
+import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -12,6 +14,7 @@ from pledgeline.operators.groups import HOT_GROUP_ROWS_SETTING, TASK_ROWS_SETTIN
 from pledgeline.plans.reservations import Snapshots, first_reservation_times
 from pledgeline.plans.responsibility import OWN_MATCHES
 from pledgeline.plans.run import DEFAULT_RUN
+from pledgeline.sources.dated_table import DatedTable, Period
 from tests.support import assert_as_stated, assert_same_rows, plan_of, session_settings, write_sources
 
 CLASSIFYING_JOBS = [
@@ -138,3 +141,27 @@ class TestWritingOneMonth:
         assert_same_rows(refreshed.groupBy("refreshed").count(), [(True, 100), (False, 1900)])
         sizes = self.file_rows(tmp_path / "published", 2)
         assert sum(sizes) > 1000 and max(sizes) <= 400
+
+
+class TestWritingFromALargeFile:
+    """A task holds all rows that it sends into a wide shuffle, so it must not read too many."""
+
+    @pytest.fixture
+    def task_sizes(self, spark, tmp_path):
+        """The rows that each task reads of a file of 80 MB, which is not split for the sake of idle cores."""
+        file = tmp_path / "large.parquet"
+        pq.write_table(pa.table({"noise": np.random.default_rng(0).random(10_000_000)}), file, use_dictionary=False)
+        tasks = spark.read.parquet(str(file)).select(F.spark_partition_id().alias("task"))
+        with session_settings(spark, {"spark.sql.files.minPartitionNum": "1"}):
+            yield tasks.groupBy("task").count().withColumn("day", F.lit(date(2022, 1, 3)))
+        assert spark.conf.get("spark.sql.files.maxPartitionBytes", None) is None
+
+    @staticmethod
+    def assert_spread(stored):
+        sizes = [row["count"] for row in stored.collect()]
+        assert sum(sizes) == 10_000_000 and max(sizes) <= 5_000_000
+
+    def test_a_dated_table_is_filled_by_small_tasks(self, spark, task_sizes, tmp_path):
+        table = DatedTable(spark, str(tmp_path / "table"), Period("month", "day"))
+        table.write(task_sizes)
+        self.assert_spread(table.read())
