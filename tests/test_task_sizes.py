@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pledgeline.jobs import JOBS, stated_jobs
+from pledgeline.loads.catalog import insert_into_catalog
 from pledgeline.operators.groups import HOT_GROUP_ROWS_SETTING, TASK_ROWS_SETTING, OrdinaryGroups, join_evenly, join_on
 from pledgeline.plans.reservations import Snapshots, first_reservation_times
 from pledgeline.plans.responsibility import OWN_MATCHES
@@ -165,3 +166,8 @@ class TestWritingFromALargeFile:
         table = DatedTable(spark, str(tmp_path / "table"), Period("month", "day"))
         table.write(task_sizes)
         self.assert_spread(table.read())
+
+    def test_a_named_table_is_filled_by_small_tasks(self, spark, task_sizes):
+        task_sizes.limit(0).write.saveAsTable("task_sizes")
+        insert_into_catalog(task_sizes, "task_sizes")
+        self.assert_spread(spark.table("task_sizes"))
