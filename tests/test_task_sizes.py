@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from pledgeline.jobs import JOBS, stated_jobs
 from pledgeline.loads.catalog import insert_into_catalog
+from pledgeline.loads.exports import TextExport
 from pledgeline.operators.groups import HOT_GROUP_ROWS_SETTING, TASK_ROWS_SETTING, OrdinaryGroups, join_evenly, join_on
 from pledgeline.plans.reservations import Snapshots, first_reservation_times
 from pledgeline.plans.responsibility import OWN_MATCHES
@@ -171,3 +172,8 @@ class TestWritingFromALargeFile:
         task_sizes.limit(0).write.saveAsTable("task_sizes")
         insert_into_catalog(task_sizes, "task_sizes")
         self.assert_spread(spark.table("task_sizes"))
+
+    def test_an_export_is_filled_by_small_tasks(self, spark, task_sizes, tmp_path):
+        export = TextExport(spark, str(tmp_path / "export"))
+        export.write(task_sizes, apart_by=["day"])
+        self.assert_spread(export.read())
