@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from pledgeline.jobs import JOBS, stated_jobs
@@ -177,3 +178,17 @@ class TestWritingFromALargeFile:
         export = TextExport(spark, str(tmp_path / "export"))
         export.write(task_sizes, apart_by=["day"])
         self.assert_spread(export.read())
+
+
+@pytest.mark.parametrize("job", ["promise_backfill"])
+def test_whole_rows_are_published_from_small_splits(spark, awkward_sources, monkeypatch, job):
+    write, split_sizes = DataFrameWriter.parquet, set()
+
+    def noting_write(writer, path):
+        if "/published/" in path:
+            split_sizes.add(spark.conf.get("spark.sql.files.maxPartitionBytes"))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting_write)
+    JOBS[job](spark, awkward_sources)
+    assert split_sizes == {"32m"}
