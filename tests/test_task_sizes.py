@@ -180,7 +180,7 @@ class TestWritingFromALargeFile:
         self.assert_spread(export.read())
 
 
-@pytest.mark.parametrize("job", ["promise_backfill", "audit_order_lookup"])
+@pytest.mark.parametrize("job", ["promise_backfill", "audit_order_lookup", "audit_sample_lines"])
 def test_whole_rows_are_published_from_small_splits(spark, awkward_sources, monkeypatch, job):
     write, split_sizes = DataFrameWriter.parquet, set()
 
